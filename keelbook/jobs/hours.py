@@ -58,6 +58,11 @@ def number_time_logs(spark: SparkSession, source: str) -> DataFrame:
     return ordered.number_rows(logs, ["work_date", "time_log_id"], "journal_no")
 
 
+def car_double_booking(spark: SparkSession, source: str) -> DataFrame:
+    """Pairs of time logs that claim the same car at the same time, so that no miles are claimed twice."""
+    return hours.car_double_booking(read_table(spark, source, TIME_LOGS))
+
+
 def register_periods(
     spark: SparkSession,
     source: str,

@@ -10,12 +10,14 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType
 
 from keelbook.functions.sql import constant_sql, literal, quoted, struct_sql
 from keelbook.operators.relational import lookup
 from keelbook.operators.slicing import SLICE, slice_crowded_groups
 
 MIN_TEXTS_PER_SLICE = 100_000
+MAX_DECIMAL_DIGITS = 38
 
 
 class Total(NamedTuple):
@@ -24,10 +26,15 @@ class Total(NamedTuple):
     aggregate: Callable[[Column | str], Column]
     value: Column | str
 
-    def combine(self, earlier: Column, later: Column) -> Column:
-        if self.aggregate is F.sum:
-            return F.coalesce(earlier + later, earlier, later)
-        return {F.min: F.least, F.max: F.greatest}[self.aggregate](earlier, later)
+    def combine(self, earlier: Column, later: Column, data_type: DataType) -> Column:
+        """The total over two stretches of rows, from the total of each."""
+        if self.aggregate is not F.sum:
+            return {F.min: F.least, F.max: F.greatest}[self.aggregate](earlier, later)
+        if isinstance(data_type, DecimalType):
+            # To add two decimals of full precision, Spark would round away their last place.
+            operand = DecimalType(min(data_type.precision, MAX_DECIMAL_DIGITS - 1), data_type.scale)
+            earlier, later = earlier.cast(operand), later.cast(operand)
+        return F.coalesce(earlier + later, earlier, later).cast(data_type)
 
 
 def running(
@@ -50,9 +57,8 @@ def running(
     if not slicing:
         return local
 
-    types = {field.name: field.dataType for field in local.schema.toNullable()}
     earlier_slices = _from_start(by, [SLICE], include_current=False)
-    carry = [total.aggregate(name).over(earlier_slices).cast(types[name]).alias(name) for name, total in totals.items()]
+    carry = [total.aggregate(name).over(earlier_slices).alias(name) for name, total in totals.items()]
     carries = (
         sliced.where(slicing.crowded)
         .groupBy(*parts)
@@ -60,7 +66,8 @@ def running(
         .select(F.struct(*parts).alias("_part"), F.struct(*carry).alias("_carry"))
     )
     combined = {
-        name: total.combine(F.col("_carry")[name], F.col(name)).cast(types[name]) for name, total in totals.items()
+        name: total.combine(F.col("_carry")[name], F.col(name), local.schema[name].dataType)
+        for name, total in totals.items()
     }
     joined = local.join(F.broadcast(carries), F.struct(*parts) == F.col("_part"), "left")
     return joined.withColumns(combined).drop(SLICE, "_part", "_carry")
