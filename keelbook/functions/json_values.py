@@ -46,7 +46,7 @@ def read_value_sql(field: str, text: str, data_type: str) -> str:
         accepted, value = f"NOT ({looks_nested}) OR {kind} = 'STRING'", text
     elif data_type in INTEGER_TYPES:
         # The number 7.0 prints as 7, so its text alone does not show the fraction.
-        accepted = f"{has_form_sql(text, INTEGER)} AND {kind} IN ('BIGINT', 'STRING')"
+        accepted = f"{kind} = 'BIGINT' OR {kind} = 'STRING' AND {has_form_sql(text, INTEGER)}"
     elif data_type.startswith("decimal"):
         accepted = has_form_sql(text, NUMBER)
     elif data_type in ("float", "double"):

@@ -24,6 +24,15 @@ def struct_sql(names: Iterable[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
 
+def computed_once_sql(*columns: str) -> str:
+    """A select item that adds the named expressions as columns, and keeps later filters from inlining them.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, once per
+    mention. It cannot push one below a generator.
+    """
+    return f"inline_outer(array(struct({', '.join(columns)})))"
+
+
 def any_sql(conditions: Iterable[str]) -> str:
     """True if one of the conditions holds; false if there are none."""
     return "(" + (" OR ".join(conditions) or "false") + ")"

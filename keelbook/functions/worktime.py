@@ -28,11 +28,6 @@ def worked_minutes_sql(
     return f"({end} - {minute_of_day_sql(start_time)} - ({break_end} - {break_start}))"
 
 
-def minute_of_day(column: str) -> Column:
-    """`minute_of_day_sql` as a column."""
-    return F.expr(minute_of_day_sql(column))
-
-
 def worked_minutes() -> Column:
     """The worked minutes of a time log. Sum these and divide once: sums of integers are exact."""
     return F.expr(worked_minutes_sql())

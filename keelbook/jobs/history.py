@@ -12,17 +12,17 @@ from keelbook.plans.fleet import fuel_ledger, ledger
 from keelbook.session import cached
 from keelbook.sources.outputs import OutputFolder, Versions, open_output
 from keelbook.sources.scratch import Scratch, materialize
-from keelbook.sources.snapshot_files import INBOX, SNAPSHOT, open_snapshots
-from keelbook.sources.snapshot_rows import public, sound_snapshots, source_rows, typed_objects
+from keelbook.sources.snapshot_files import INBOX, open_snapshots
+from keelbook.sources.snapshot_rows import sound_snapshots, source_rows, source_rows_by_snapshot, typed_objects
 from keelbook.sources.tables import read_tables
 
 
 def snapshot_diff(spark: SparkSession, source: str, *, table: str = "customer_master", catalog: Catalog = BUSINESS) -> DataFrame:
     """List every row added or removed and every value changed between successive snapshots of a table."""
     spec = catalog[table]
-    files = open_snapshots(spark, source, catalog=catalog).of(table).without_inbox()
-    objects = materialize(typed_objects(files.entries(), spec))
-    return history.snapshot_diff(spec.select(source_rows(objects, spec), public(SNAPSHOT)), spec, sound_snapshots(objects))
+    files = open_snapshots(spark, source, catalog=catalog).without_inbox()
+    objects = materialize(typed_objects(files, spec))
+    return history.snapshot_diff(source_rows_by_snapshot(objects, spec), spec, sound_snapshots(objects))
 
 
 def customer_history(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -33,14 +33,14 @@ def customer_history(spark: SparkSession, source: str, out: str | None = None) -
     """
     spec = BUSINESS["customer_master"]
     versions = Versions(open_output(spark, out, "customer_history", source) / "versions")
-    files = open_snapshots(spark, source).of(spec.name).after(versions.latest_number(default=INBOX))
+    files = open_snapshots(spark, source).after(versions.latest_number(default=INBOX))
 
     def publish(snapshot: int, rows: DataFrame) -> None:
         versions.publish(snapshot, lambda version: version.publish_table("history", rows))
 
-    with cached(typed_objects(files.entries(), spec)) as objects:
+    with cached(typed_objects(files, spec)) as objects:
         snapshots = sound_snapshots(objects)
-        rows = spec.select(source_rows(objects, spec), public(SNAPSHOT))
+        rows = source_rows_by_snapshot(objects, spec)
         if not versions.numbers():
             publish(max(snapshots, default=INBOX), history.build_history(rows, spec, snapshots))
         else:
@@ -62,10 +62,10 @@ def refresh_monthly_costs(spark: SparkSession, source: str, out: str | None = No
     versions.publish(0, lambda version: version.publish_table("totals", initial))
     current, number = versions.latest(), versions.latest_number()
 
-    files = open_snapshots(spark, source, snapshot=INBOX).of(FILL_UPS.name)
+    files = open_snapshots(spark, source, snapshot=INBOX)
     applied = current.table("corrections") if number else fuel_ledger(fill_ups).limit(0)
     with Scratch(spark) as scratch:
-        pending = scratch.save(fuel_ledger(source_rows(typed_objects(files.entries(), FILL_UPS), FILL_UPS)).subtract(applied))
+        pending = scratch.save(fuel_ledger(source_rows(typed_objects(files, FILL_UPS), FILL_UPS)).subtract(applied))
 
         def write(version: OutputFolder) -> None:
             replaced = _layered(fuel_ledger(fill_ups), applied).join(pending, "row_id", "left_semi")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from keelbook.catalog import BUSINESS, Catalog, TableSpec
 from keelbook.operators.integrity import orphan_rows
 from keelbook.operators.merge import ACTION, MergeOptions, merge
-from keelbook.plans.sync import sync_summary, validated_snapshot
-from keelbook.session import cached, concurrently
+from keelbook.plans.sync import merge_flawless_tables, sync_summary
+from keelbook.session import cached
 from keelbook.sources.constants import empty_frame
 from keelbook.sources.outputs import OutputFolder, Versions, open_output
 from keelbook.sources.snapshot_files import INBOX, LATEST_SNAPSHOT, NAME_PATTERN, SnapshotFiles, open_snapshots
@@ -43,13 +43,11 @@ def import_snapshot(
     selection = {"folder": folder, "snapshot": snapshot, "file_filter": file_filter, "pattern": pattern, "recursive": recursive}
     output = open_output(spark, out, "import_snapshot", source, selection, options, stored)
     before = read_database(spark, source, stored)
-    with validated_snapshot(open_snapshots(spark, source, catalog=stored, **selection), output) as validated:
 
-        def publish(table: str) -> DataFrame:
-            spec = stored[table]
-            return output.publish_table(table, merge(before[table], validated.rows(spec), spec, options).table)
+    def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return output.publish_table(spec.name, merge(before[spec.name], rows, spec, options).table)
 
-        merged = dict(zip(validated.mergeable, concurrently(spark, publish, validated.mergeable)))
+    statuses, merged = merge_flawless_tables(open_snapshots(spark, source, catalog=stored, **selection), output, publish)
     orphans = output.publish_report("orphans", orphan_rows({**before, **merged}, stored))
     inherit_tables(output, source)
 
@@ -57,7 +55,7 @@ def import_snapshot(
     outcome = (f"{ACTION} = 'INSERT' AS inserted", f"{ACTION} = 'UPDATE' AS updated", f"-int({ACTION} != 'INSERT') AS deleted")
     counts = [(table, rows.selectExpr("1 AS deleted" if table in merged else "1 AS row_count")) for table, rows in before.items()]
     counts += [(table, rows.selectExpr(*outcome, "1 AS row_count")) for table, rows in merged.items()]
-    return output.publish_report("summary", sync_summary(validated.statuses, counts, orphans))
+    return output.publish_report("summary", sync_summary(statuses, counts, orphans))
 
 
 def apply_snapshots(
@@ -99,7 +97,7 @@ def _apply_snapshot(
     target: DataFrame, files: SnapshotFiles, snapshot: int, spec: TableSpec, output: OutputFolder, versions: Versions
 ) -> bool:
     """Publish the version for one snapshot. Returns False, and does not, if none of its files can be read."""
-    with cached(typed_objects(files.entries(), spec)) as objects:
+    with cached(typed_objects(files, spec)) as objects:
         output.publish_report(f"quarantine-{snapshot}", quarantined(objects))
         if not has_sound_file(objects):
             return False

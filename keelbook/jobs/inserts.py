@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.catalog.business import LOAN_TRANSACTIONS
-from keelbook.functions.sql import literal
 from keelbook.operators import inserts
 from keelbook.operators.relational import lookup
 from keelbook.session import cached
+from keelbook.sources.conversion import RAW_TEXT, REASON, VERDICT, convert_entries
 from keelbook.sources.outputs import open_output
 from keelbook.sources.scratch import Scratch
 from keelbook.sources.snapshot_files import FIELDS, FILE_ORDER, INBOX, open_snapshots
-from keelbook.sources.snapshot_rows import RAW_TEXT, REASON, VERDICT, accepted, converted, public, quarantined, typed_objects
+from keelbook.sources.snapshot_rows import accepted, convertible, public, quarantined
 from keelbook.sources.tables import inherit_tables, read_table
 
 RUN_TIME = datetime(2023, 2, 1)
@@ -29,7 +29,7 @@ NEW_TRANSACTIONS = replace(
 
 def apply_defaults(spark: SparkSession, source: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """Fill what incoming loan transactions leave out with the declared defaults. Explicit nulls stay."""
-    return converted(_incoming(spark, source, run_time)).selectExpr(
+    return convertible(_incoming(spark, source, run_time)).selectExpr(
         *map(public, FILE_ORDER),
         *LOAN_TRANSACTIONS.column_names,
         "currency_defaulted",
@@ -59,8 +59,8 @@ def assign_identity(spark: SparkSession, source: str, out: str | None = None, *,
 def _incoming(spark: SparkSession, source: str, run_time: datetime) -> DataFrame:
     defaults = inserts.default_values(LOAN_TRANSACTIONS, run_time)
     entries = open_snapshots(spark, source, snapshot=INBOX).of(LOAN_TRANSACTIONS.name).entries()
-    flags = (f"NOT map_contains_key({FIELDS}, {literal(name)}) AS {name}_defaulted" for name in defaults)
-    return typed_objects(entries.selectExpr("*", *flags), NEW_TRANSACTIONS, defaults)
+    flags = {f"{name}_defaulted": ~F.map_contains_key(FIELDS, name) for name in defaults}
+    return convert_entries(entries.withColumns(flags), NEW_TRANSACTIONS, defaults)
 
 
 def _reject_taken_ids(objects: DataFrame, table: DataFrame) -> DataFrame:

@@ -3,13 +3,19 @@
 These jobs read the file table of `source`, or the real `folder` if one is given.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelbook.catalog import BUSINESS, Catalog
+from keelbook.catalog import BUSINESS, Catalog, TableSpec
+from keelbook.functions.sql import literal
+from keelbook.operators.relational import union_all
 from keelbook.plans import snapshot_checks
+from keelbook.plans.snapshot_checks import TypedTables
 from keelbook.session import cached, concurrently
-from keelbook.sources.outputs import open_output
+from keelbook.sources.conversion import convert_entries
+from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.scratch import Scratch
 from keelbook.sources.snapshot_files import (
     FILE_ORDER,
@@ -18,9 +24,10 @@ from keelbook.sources.snapshot_files import (
     NAME_PATTERN,
     SNAPSHOT,
     TABLE,
+    SnapshotFiles,
     open_snapshots,
 )
-from keelbook.sources.snapshot_rows import RAW_TEXT, REASON, VERDICT, accepted, converted, public, quarantined, typed_objects
+from keelbook.sources.snapshot_rows import accepted, convertible, public, quarantined, typed_objects
 
 
 def read_snapshot(
@@ -55,9 +62,9 @@ def read_json_typed(
     spec = catalog[table]
     output = open_output(spark, out, "read_json_typed", source, folder, snapshot, strict, spec)
     files = open_snapshots(spark, source, folder=folder, snapshot=snapshot, catalog=catalog)
-    with cached(typed_objects(files.of(table).entries(), spec, strict=strict)) as objects:
+    with cached(typed_objects(files, spec, strict=strict)) as objects:
         output.publish_report("quarantine", quarantined(objects))
-        rows = spec.select(converted(objects), *FILE_ORDER)
+        rows = spec.select(convertible(objects), *FILE_ORDER)
         return output.publish_table(spec.name, rows.selectExpr(*map(public, FILE_ORDER), "*").drop(*FILE_ORDER))
 
 
@@ -66,7 +73,8 @@ def check_columns(
 ) -> DataFrame:
     """Find snapshot values that break a not-null rule, a declared length, a precision or the column's type."""
     output = open_output(spark, out, "check_columns", source, folder, catalog)
-    return output.publish_report("violations", snapshot_checks.column_violations(_inspect(spark, source, folder, catalog)))
+    files = open_snapshots(spark, source, folder=folder, catalog=catalog)
+    return _check(snapshot_checks.column_violations, files, output)
 
 
 def check_unique(
@@ -74,7 +82,8 @@ def check_unique(
 ) -> DataFrame:
     """Find the primary and unique keys that a snapshot holds more than once."""
     output = open_output(spark, out, "check_unique", source, folder, catalog)
-    return output.publish_report("violations", snapshot_checks.key_violations(_inspect(spark, source, folder, catalog)))
+    files = open_snapshots(spark, source, folder=folder, catalog=catalog)
+    return _check(snapshot_checks.key_violations, files, output)
 
 
 def snapshot_field_drift(
@@ -87,28 +96,37 @@ def snapshot_field_drift(
 def quarantine_snapshot(
     spark: SparkSession, source: str | None = None, out: str | None = None, *, folder: str | None = None, catalog: Catalog = BUSINESS
 ) -> DataFrame:
-    """Split all files into typed rows under `<out>/accepted` and a quarantine, and account for everything.
+    """Split all files into typed rows in `<out>/accepted` and the rest in `<out>/quarantine`, and count both.
 
     New loan transactions in the inbox may still lack their ids; `assign_identity` takes those in.
     """
     output = open_output(spark, out, "quarantine_snapshot", source, folder, catalog)
     awaits_ids = (F.col("snapshot_no") == INBOX) & (F.col(TABLE) == "loan_transactions")
-    entries = open_snapshots(spark, source, folder=folder, catalog=catalog).where(~awaits_ids).entries()
+    files = open_snapshots(spark, source, folder=folder, catalog=catalog).where(~awaits_ids)
     with Scratch(spark) as scratch:
-        with cached(snapshot_checks.inspect_objects(entries, catalog)) as inspected:
-            judged = scratch.save(snapshot_checks.judge_objects(inspected), TABLE)
-        summary = output.publish_report("summary", snapshot_checks.intake_summary(judged))
-        output.publish_report("quarantine", quarantined(judged))
-
-        def publish_accepted(table: str) -> None:
-            objects = accepted(judged).where(F.col(TABLE) == table).drop(VERDICT, REASON, RAW_TEXT)
-            rows = catalog[table].select(typed_objects(objects, catalog[table]), public(SNAPSHOT))
-            (output / "accepted").publish_table(table, rows, "snapshot_no")
-
-        concurrently(spark, publish_accepted, summary.where("accepted > 0").agg(F.collect_set("table_name")).first()[0])
-    return summary
+        outcomes = concurrently(spark, lambda table: _split_table(*table, output), files.by_table(scratch))
+        return output.publish_report("summary", snapshot_checks.intake_summary(spark, outcomes))
 
 
-def _inspect(spark: SparkSession, source: str | None, folder: str | None, catalog: Catalog) -> DataFrame:
-    files = open_snapshots(spark, source, folder=folder, catalog=catalog).without_inbox()
-    return snapshot_checks.inspect_objects(files.entries(), catalog)
+def _check(
+    check: Callable[[SparkSession, TypedTables], DataFrame], files: SnapshotFiles, output: OutputFolder
+) -> DataFrame:
+    with Scratch(output.spark) as scratch:
+        tables = [(spec, typed_objects(own, spec)) for spec, own in files.without_inbox().by_table(scratch)]
+        return output.publish_report("violations", check(output.spark, tables))
+
+
+def _split_table(spec: TableSpec, files: SnapshotFiles, output: OutputFolder) -> DataFrame:
+    """Publish one table's accepted rows and quarantine, and return a verdict per file and per written row."""
+    with (
+        cached(convert_entries(files.entries(), spec, keep_text=True)) as objects,
+        cached(snapshot_checks.last_copies(objects, spec)) as lasts,
+    ):
+        judged = snapshot_checks.mark_superseded(objects, lasts, spec)
+        rejected = (output / "quarantine").publish_table(spec.name, quarantined(judged))
+        rows = (output / "accepted").publish_table(spec.name, spec.select(accepted(judged), public(SNAPSHOT)), "snapshot_no")
+    verdicts = ((files.files, "'file'"), (rejected, "verdict"), (rows, "'accepted'"))
+    return union_all(
+        counted.selectExpr("snapshot_no", f"{literal(spec.name)} AS table_name", f"{verdict} AS verdict")
+        for counted, verdict in verdicts
+    )

@@ -15,7 +15,7 @@ from keelbook.plans.sync import rows_dropped_by
 from keelbook.session import concurrently
 from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.scratch import Scratch, materialize
-from keelbook.sources.snapshot_files import FIRST_SNAPSHOT, LATEST_SNAPSHOT, SNAPSHOT, SnapshotFiles, open_snapshots
+from keelbook.sources.snapshot_files import FIRST_SNAPSHOT, LATEST_SNAPSHOT, SNAPSHOT, open_snapshots
 from keelbook.sources.snapshot_rows import has_sound_file, source_rows, typed_objects
 from keelbook.sources.tables import read_database
 
@@ -48,7 +48,7 @@ def check_foreign_keys(
 
         def after_sync(spec: TableSpec) -> DataFrame:
             files = open_snapshots(spark, source, folder=folder, snapshot=snapshot, catalog=catalog)
-            objects = scratch.save(_objects(files, spec))
+            objects = scratch.save(typed_objects(files, spec))
             return source_rows(objects, spec) if has_sound_file(objects) else tables[spec.name]
 
         synced = stored.only(*synced_tables)
@@ -75,7 +75,7 @@ def check_dangling_links(spark: SparkSession, source: str, out: str | None = Non
 def delete_impact(spark: SparkSession, source: str, *, snapshot: int = LATEST_SNAPSHOT, folder: str | None = None) -> DataFrame:
     """For each customer that a sync would delete, count the rows that depend on it and would block that."""
     tables = read_database(spark, source, BUSINESS.only(CUSTOMER_MASTER.name, *CUSTOMER_DEPENDENTS))
-    objects = _objects(open_snapshots(spark, source, folder=folder, snapshot=snapshot), CUSTOMER_MASTER)
+    objects = typed_objects(open_snapshots(spark, source, folder=folder, snapshot=snapshot), CUSTOMER_MASTER)
     doomed = materialize(rows_dropped_by(objects, tables[CUSTOMER_MASTER.name], CUSTOMER_MASTER).select("customer_id"))
     counts = deletion.count_dependents(tables, BUSINESS, CUSTOMER_MASTER.name, doomed)
     return counts.selectExpr("customer_id", *CUSTOMER_DEPENDENTS, f"{' + '.join(CUSTOMER_DEPENDENTS)} = 0 AS deletable")
@@ -91,7 +91,7 @@ def cascade_delete(
     output = open_output(spark, out, "cascade_delete", source, current, snapshot)
     files = open_snapshots(spark, source).numbered(current, snapshot)
     with Scratch(spark) as scratch:
-        objects = dict(zip(ACCOUNT_TABLES, concurrently(spark, lambda spec: scratch.save(_objects(files, spec)), ACCOUNT_TABLES.values())))
+        objects = dict(zip(ACCOUNT_TABLES, concurrently(spark, lambda spec: scratch.save(typed_objects(files, spec)), ACCOUNT_TABLES.values())))
         tables = {name: source_rows(rows.where(F.col(SNAPSHOT) == current), ACCOUNT_TABLES[name]) for name, rows in objects.items()}
         doomed = {
             name: rows_dropped_by(objects[name].where(F.col(SNAPSHOT) == snapshot), tables[name], ACCOUNT_TABLES[name])
@@ -112,10 +112,6 @@ def cascade_delete(
         return output.publish_report("deleted", union_all(_deleted_rows(marked[name], spec) for name, spec in ACCOUNT_TABLES.items()))
 
 
-def _objects(files: SnapshotFiles, spec: TableSpec) -> DataFrame:
-    return typed_objects(files.of(spec.name).entries(), spec)
-
-
 def _deleted_rows(marked: DataFrame, spec: TableSpec) -> DataFrame:
     causes = " ".join(f"WHEN array('{parent}') THEN '{cause}'" for parent, cause in {DIRECT: DIRECT, **CASCADE_CAUSES}.items())
     return marked.where(IS_DELETED).selectExpr(

@@ -144,15 +144,15 @@ def merge_changes(
 
 def override_union(spark: SparkSession, source: str) -> DataFrame:
     """Layer the inbox's reissued invoice lines over the stored ones: such an invoice loses all its old lines."""
-    files = open_snapshots(spark, source, snapshot=INBOX).of(INVOICE_LINES.name)
-    reissued = INVOICE_LINES.select(source_rows(typed_objects(files.entries(), INVOICE_LINES), INVOICE_LINES))
+    files = open_snapshots(spark, source, snapshot=INBOX)
+    reissued = INVOICE_LINES.select(source_rows(typed_objects(files, INVOICE_LINES), INVOICE_LINES))
     return relational.override_union(read_table(spark, source, INVOICE_LINES), materialize(reissued), ["invoice_id"])
 
 
 @contextmanager
 def _usable_objects(files: SnapshotFiles, spec: TableSpec, output: OutputFolder) -> Iterator[DataFrame]:
     """Parse a table's files once, publish the quarantine, and hold the objects for the merge."""
-    with cached(typed_objects(files.of(spec.name).entries(), spec)) as objects:
+    with cached(typed_objects(files, spec)) as objects:
         output.publish_report("quarantine", quarantined(objects))
         yield objects
 

@@ -51,7 +51,7 @@ def running(
     """
     slicing = slice_crowded_groups(rows, by, order_by)
     parts = [*by, SLICE] if slicing else list(by)
-    sliced = rows.withColumn(SLICE, slicing.number) if slicing else rows
+    sliced = slicing.assign(rows) if slicing else rows
     so_far = _from_start(parts, order_by, include_current)
     local = sliced.withColumns({name: total.aggregate(total.value).over(so_far) for name, total in totals.items()})
     if not slicing:
@@ -76,7 +76,7 @@ def running(
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number all rows from `start` without gaps: a row number per slice plus the slice's offset."""
     slicing = slice_crowded_groups(rows, [], order_by)
-    sliced = rows.withColumn(SLICE, slicing.number if slicing else F.lit(0))
+    sliced = slicing.assign(rows) if slicing else rows.withColumn(SLICE, F.lit(0))
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start - 1)
     offset = F.expr(f"{constant_sql(list(offsets), 'array<bigint>')}[{SLICE}]")
@@ -112,7 +112,7 @@ def ordered_concat(
     totals = totals or {}
     slicing = slice_crowded_groups(rows, by, order_by, MIN_TEXTS_PER_SLICE)
     if slicing:
-        rows = _concat(rows.withColumn(SLICE, slicing.number), [*by, SLICE], text, order_by, separator, totals)
+        rows = _concat(slicing.assign(rows), [*by, SLICE], text, order_by, separator, totals)
         order_by, totals = [SLICE], {name: Total(total.aggregate, name) for name, total in totals.items()}
     return _concat(rows, by, text, order_by, separator, totals)
 

@@ -31,11 +31,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Of the rows that agree in the SQL expressions `keys`, the one that sorts last by `order_by`.
 
-    As an aggregate, this thins out each task's rows before the shuffle.
+    As an aggregate, this thins out each task's rows before the shuffle. Keys that are plain columns come
+    out of the grouping itself, so that a following join on them needs no further shuffle.
     """
-    last = F.expr(f"max_by({struct_sql(rows.columns)}, {struct_sql(order_by)}) AS _last")
-    groups = [F.expr(f"{key} AS _key_{index}") for index, key in enumerate(keys)]
-    return rows.groupBy(*groups).agg(last).select("_last.*")
+    grouped = [name for name in rows.columns if name in keys or quoted(name) in keys]
+    others = struct_sql(name for name in rows.columns if name not in grouped)
+    lasts = rows.groupBy(*map(F.expr, keys)).agg(F.expr(f"max_by({others}, {struct_sql(order_by)}) AS _last"))
+    return lasts.selectExpr(*(quoted(name) if name in grouped else f"_last.{quoted(name)}" for name in rows.columns))
 
 
 def override_union(defaults: DataFrame, overrides: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,10 +8,9 @@ only makes the slices similar in size.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from keelbook.functions.sql import literal, quoted
+from keelbook.functions.sql import computed_once_sql, literal, quoted
 
 SLICE = "_slice"
 
@@ -25,11 +24,24 @@ _KEEP_MICROSECONDS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 @dataclass(frozen=True)
 class Slicing:
-    """`crowded` marks the rows of the groups that are cut. `number` rises with the order in a group."""
+    """SQL for whether a row's group is `crowded`, for the row's `place`, and for the sorted array of `cuts`."""
 
-    crowded: Column
-    number: Column
-    slices: int
+    crowded: str
+    place: str
+    cuts: str
+    cut_count: int
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `SLICE`, which rises with the order in a crowded group and is 0 in any other.
+
+        It is the number of cuts at or before the row, found by a binary search with one column per step.
+        """
+        steps, found = [f"if({self.crowded}, {self.place}, NULL) AS _place"], "0"
+        for stride in (1 << bit for bit in reversed(range(self.cut_count.bit_length()))):
+            passed = f"_place >= get({self.cuts}, {found} + {stride - 1})"
+            steps.append(f"{found} + if({passed}, {stride}, 0) AS _found_{stride}")
+            found = f"_found_{stride}"
+        return rows.selectExpr("*", *steps).selectExpr(*map(quoted, rows.columns), computed_once_sql(f"{found} AS {SLICE}"))
 
 
 def slice_crowded_groups(
@@ -63,14 +75,9 @@ def slice_crowded_groups(
     if not count:
         return None
 
-    constant = f"from_json({literal(cuts_json)}, {literal(cuts.dtypes[0][1])}, {_KEEP_MICROSECONDS})"
-    crowded = f"{group} IN ({', '.join(f'{value}L' for value in groups)})"
-    number = f"if({crowded}, {_count_not_above_sql(constant, count, place)}, 0)"
-    return Slicing(F.expr(crowded), F.expr(number), count + 1)
-
-
-def _count_not_above_sql(sorted_array: str, size: int, value: str) -> str:
-    """Binary search for the number of elements that are at most `value`."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(size.bit_length())))
-    advance = f"if(get({sorted_array}, _found + _step - 1) <= {value}, _found + _step, _found)"
-    return f"aggregate(array({steps}), 0, (_found, _step) -> {advance})"
+    return Slicing(
+        crowded=f"{group} IN ({', '.join(f'{value}L' for value in groups)})",
+        place=place,
+        cuts=f"from_json({literal(cuts_json)}, {literal(cuts.dtypes[0][1])}, {_KEEP_MICROSECONDS})",
+        cut_count=count,
+    )

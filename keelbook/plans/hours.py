@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.catalog.business import PERIOD_KEY, REPORTED_PERIODS, TIME_LOGS
+from keelbook.functions.sql import computed_once_sql
 from keelbook.functions.weeks import DAY_NAMES, SATURDAY, WorkWeek, week_of_year
-from keelbook.functions.worktime import MINUTES_PER_DAY, minute_of_day, worked_minutes
+from keelbook.functions.worktime import MINUTES_PER_DAY, minute_of_day_sql, worked_minutes
 from keelbook.operators.inserts import assign_identity
 from keelbook.operators.ordered import number_rows
 from keelbook.operators.overlap import overlapping_pairs
@@ -58,7 +59,8 @@ def detailed_time_log(time_logs: DataFrame) -> DataFrame:
 def audit_worked_hours(time_logs: DataFrame) -> DataFrame:
     """The parts of each log's hours, and the first `issue` that makes them misleading, if any."""
     times = ("start_time", "start_break", "end_break", "end_time")
-    return time_logs.select("time_log_id", *(minute_of_day(time).alias(time) for time in times)).selectExpr(
+    in_minutes = time_logs.selectExpr("time_log_id", *(f"{minute_of_day_sql(time)} AS {time}" for time in times))
+    return in_minutes.selectExpr(
         "time_log_id",
         "coalesce(end_time, 0) - start_time AS shift_minutes",
         "coalesce(end_break, 0) - coalesce(start_break, 0) AS break_minutes",
@@ -179,9 +181,10 @@ def link_time_logs(time_logs: DataFrame, periods: DataFrame, weeks: WorkWeek = W
 
 def car_double_booking(time_logs: DataFrame) -> DataFrame:
     """Pairs of logs that claim one car during the same minutes. A shift that ends before it starts runs overnight."""
+    times = (f"{minute_of_day_sql('start_time')} AS from_minute", f"{minute_of_day_sql('end_time')} AS to_minute")
     shifts = (
         time_logs.where("car_id IS NOT NULL")
-        .withColumns({"from_minute": minute_of_day("start_time"), "to_minute": minute_of_day("end_time")})
+        .selectExpr("*", computed_once_sql(*times))
         .selectExpr(
             "time_log_id",
             "car_id",

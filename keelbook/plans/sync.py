@@ -1,10 +1,7 @@
 """From snapshot files to merges: the steps that the file jobs and the database job have in common."""
 
-from __future__ import annotations
-
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +11,12 @@ from keelbook.functions.sql import literal
 from keelbook.operators.integrity import key_names, keyed
 from keelbook.operators.merge import Merge, MergeOptions, merge
 from keelbook.operators.relational import union_all
-from keelbook.plans.snapshot_checks import inspect_objects, rejection_reasons
+from keelbook.plans.snapshot_checks import rejection_reasons
+from keelbook.session import cached, concurrently
 from keelbook.sources.constants import constant_frame
 from keelbook.sources.outputs import OutputFolder
 from keelbook.sources.scratch import Scratch
-from keelbook.sources.snapshot_files import TABLE, SnapshotFiles
+from keelbook.sources.snapshot_files import SnapshotFiles
 from keelbook.sources.snapshot_rows import accepted, has_sound_file, last_in_file_order, source_rows, typed_objects
 
 SUMMARY_COUNTS = ("inserted", "updated", "deleted", "row_count", "orphans")
@@ -44,33 +42,26 @@ def rows_dropped_by(objects: DataFrame, rows: DataFrame, spec: TableSpec) -> Dat
     return dropped.drop(*key_names(key))
 
 
-@dataclass(frozen=True)
-class ValidatedSnapshot:
-    """Each table's status: `untouched` without files, `rejected` after any flaw in them, else `merged`."""
-
-    statuses: Mapping[str, str]
-    entries: DataFrame
-
-    @property
-    def mergeable(self) -> list[str]:
-        return [table for table, status in self.statuses.items() if status == "merged"]
+def merge_flawless_tables(
+    files: SnapshotFiles, output: OutputFolder, merge_table: Callable[[TableSpec, DataFrame], DataFrame]
+) -> tuple[dict[str, str], dict[str, DataFrame]]:
+    """Validate each table's files, and pass the rows of those without any flaw to `merge_table`.
 
-    def rows(self, spec: TableSpec) -> DataFrame:
-        """The typed rows of a table that passed."""
-        return spec.select(accepted(typed_objects(self.entries.where(F.col(TABLE) == spec.name), spec)))
+    Returns every table's status (`untouched`, `rejected` or `merged`) and what `merge_table` published.
+    The reasons for a rejection go to `reports/rejections/<table>.parquet`.
+    """
 
+    def validate_and_merge(spec: TableSpec, own_files: SnapshotFiles) -> DataFrame | None:
+        with cached(typed_objects(own_files, spec)) as objects:
+            flaws = output.publish_report(f"rejections/{spec.name}", rejection_reasons(objects, spec))
+            return merge_table(spec, accepted(objects)) if flaws.isEmpty() else None
 
-@contextmanager
-def validated_snapshot(files: SnapshotFiles, output: OutputFolder) -> Iterator[ValidatedSnapshot]:
-    """Parse and check all files in one pass, and publish the reasons of every rejection."""
     with Scratch(output.spark) as scratch:
-        inspected = inspect_objects(files.entries(), files.catalog, _merge_key)
-        entries = scratch.save(inspected, TABLE)
-        rejections = output.publish_report("rejections", rejection_reasons(entries))
-        findings = entries.selectExpr(TABLE, "false AS flawed").union(rejections.selectExpr("table_name", "true"))
-        status = F.expr("if(any(flawed), 'rejected', 'merged')")
-        found = dict(findings.groupBy(TABLE).agg(status).collect())
-        yield ValidatedSnapshot({table: found.get(table, "untouched") for table in files.catalog}, entries.drop("faults", "keys"))
+        tables = files.by_table(scratch)
+        results = concurrently(output.spark, lambda table: validate_and_merge(*table), tables)
+    merged = {spec.name: result for (spec, _), result in zip(tables, results) if result is not None}
+    statuses = {spec.name: "merged" if spec.name in merged else "rejected" for spec, _ in tables}
+    return {name: statuses.get(name, "untouched") for name in files.catalog}, merged
 
 
 def sync_summary(statuses: Mapping[str, str], counts: list[tuple[str, DataFrame]], orphans: DataFrame) -> DataFrame:
@@ -91,8 +82,3 @@ def sync_summary(statuses: Mapping[str, str], counts: list[tuple[str, DataFrame]
     )
     totals = (F.sum(name).alias(name) for name in SUMMARY_COUNTS)
     return union_all(aligned).groupBy("table_name").agg(F.max("status").alias("status"), *totals)
-
-
-def _merge_key(spec: TableSpec) -> dict[str, tuple[str, ...]]:
-    key = spec.merge_key or spec.primary_key
-    return {"merge": key} if key else {}

@@ -17,7 +17,8 @@ from keelbook.errors import DeclarationError
 from keelbook.functions.sql import constant_sql, literal
 from keelbook.sources.constants import constant_frame
 from keelbook.sources.location import Location
-from keelbook.sources.tables import read_table
+from keelbook.sources.scratch import Scratch
+from keelbook.sources.tables import read_table_spread
 
 # Number 0 holds corrections and new rows; every higher number is a full export. The other two are the
 # snapshots that jobs use unless told otherwise.
@@ -58,6 +59,7 @@ class SnapshotFiles:
 
     files: DataFrame
     catalog: Catalog
+    in_folder: bool = False
 
     def of(self, *tables: str) -> SnapshotFiles:
         """Only the files that belong to these tables."""
@@ -82,6 +84,16 @@ class SnapshotFiles:
         """The rising numbers of the snapshots that the files come from."""
         return self.files.agg(F.sort_array(F.collect_set("snapshot_no"))).first()[0]
 
+    def by_table(self, scratch: Scratch) -> list[tuple[TableSpec, SnapshotFiles]]:
+        """The tables that have files, each with its files, in such a way that reading one skips the others.
+
+        A folder allows that as it is. A file table is sorted out once, instead of being scanned per table.
+        """
+        routed = self.files.where(F.col(TABLE).isNotNull())
+        separable = replace(self, files=routed if self.in_folder else scratch.save(routed, TABLE))
+        present = separable.files.agg(F.collect_set(TABLE)).first()[0]
+        return [(spec, separable.of(name)) for name, spec in self.catalog.items() if name in present]
+
     def entries(self) -> DataFrame:
         """One row per object of every file that belongs to a table.
 
@@ -134,7 +146,7 @@ def open_snapshots(
     if folder:
         files = read_folder(spark, folder, FIRST_SNAPSHOT if snapshot is None else snapshot)
     elif source:
-        files = read_table(spark, source, FILE_TABLE)
+        files = read_table_spread(spark, source, FILE_TABLE)
     else:
         raise DeclarationError("name either a source with a file table or a folder of snapshot files")
     routed = route_files(files, catalog, file_filter, pattern, recursive)
@@ -153,7 +165,8 @@ def route_files(
     `pattern` is a Java regular expression with the groups `schema` and `table`. It is searched for in
     the column `dataset_path` if there is one, and in `file_path` otherwise.
     """
-    path = "dataset_path" if "dataset_path" in files.columns else "file_path"
+    in_folder = "dataset_path" in files.columns
+    path = "dataset_path" if in_folder else "file_path"
     if not recursive:
         files = files.where(f"NOT contains({path}, '/')")
     if file_filter != "*":
@@ -168,7 +181,7 @@ def route_files(
         "names[1] AS table_name",
         f"{constant_sql(tables, 'map<string, string>')}[array_join(names, ']')] AS {TABLE}",
     )
-    return SnapshotFiles(routed, catalog)
+    return SnapshotFiles(routed, catalog, in_folder)
 
 
 def read_folder(spark: SparkSession, folder: str, snapshot_no: int) -> DataFrame:

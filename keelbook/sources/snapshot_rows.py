@@ -1,76 +1,21 @@
-"""Turns the JSON objects of snapshot files into typed rows by imposing a table's declaration.
+"""The typed objects of one table's snapshot files: those to merge, and those to quarantine."""
 
-Every entry gets a verdict: a `broken` file, an `empty` array, a `bad` object (a value does not convert),
-an `incomplete` one (a required column is null), or an `accepted` one.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.catalog import TableSpec
-from keelbook.functions.json_values import read_value_sql
-from keelbook.functions.sql import any_sql, literal, quoted, struct_sql
+from keelbook.functions.sql import any_sql, quoted, struct_sql
 from keelbook.operators.relational import last_per_key
-from keelbook.sources.snapshot_files import (
-    BROKEN_TEXT,
-    FIELDS,
-    FILE_ORDER,
-    FILE_PATH,
-    POSITION,
-    SNAPSHOT,
-    TABLE,
-)
-
-VERDICT = "_verdict"
-REASON = "_reason"
-RAW_TEXT = "_raw_text"
-
-BROKEN_REASON = "the file is not one JSON array of objects"
-IS_REJECTED = f"{VERDICT} NOT IN ('accepted', 'empty')"
-RAW_TEXT_IF_REJECTED = f"if({IS_REJECTED}, coalesce({BROKEN_TEXT}, to_json({FIELDS})), NULL) AS {RAW_TEXT}"
-
-
-def typed_objects(
-    entries: DataFrame, spec: TableSpec, defaults: Mapping[str, str] | None = None, strict: bool = False
-) -> DataFrame:
-    """The entries of one table with its columns in place of the JSON fields, and a verdict on each.
-
-    Field names are case-sensitive and unknown fields are ignored. `defaults` gives the text to assume
-    for a field that is absent; an explicit null stays null. With `strict`, a broken file or bad value
-    fails the read.
-    """
-    cells, values, bad, incomplete = [], [], [], []
-    for index, column in enumerate(spec.columns):
-        name, field, text = quoted(column.name), f"_field_{index}", f"_text_{index}"
-        supplied = f"{FIELDS}[{literal(column.name)}]"
-        if defaults and column.name in defaults:
-            supplied = f"coalesce({supplied}, CAST({literal(defaults[column.name])} AS variant))"
-        cells += [f"{supplied} AS {field}", f"CAST({field} AS string) AS {text}"]
-        values.append(f"{read_value_sql(field, text, column.type)} AS {name}")
-        bad.append(_ruling(f"{name} IS NULL AND {text} IS NOT NULL", "bad", f"{column.name} is not a valid {column.type}"))
-        if column.required:
-            incomplete.append(_ruling(f"{name} IS NULL", "incomplete", f"{column.name} is required"))
-
-    rulings = [
-        _ruling(f"{BROKEN_TEXT} IS NOT NULL", "broken", BROKEN_REASON),
-        _ruling(f"{POSITION} IS NULL", "empty", "the file is an empty array"),
-        *bad,
-        *incomplete,
-    ]
-    passed_on = [quoted(name) for name in entries.columns if name not in (FIELDS, BROKEN_TEXT)]
-    objects = (
-        entries.selectExpr("*", *cells)
-        # Filters are not pushed through a generator, so each value is converted once and not per use.
-        .selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-        .selectExpr("*", f"CASE {' '.join(rulings)} ELSE array('accepted', NULL) END AS _ruling")
-        .selectExpr("*", f"_ruling[0] AS {VERDICT}", f"_ruling[1] AS {REASON}")
-    )
-    if strict:
-        problem = f"concat_ws(' ', {FILE_PATH}, concat('object ', {POSITION}), '-', {REASON})"
-        objects = objects.where(f"if({VERDICT} IN ('broken', 'bad'), raise_error({problem}), true)")
-    return spec.select(objects, *passed_on, VERDICT, REASON, RAW_TEXT_IF_REJECTED)
+from keelbook.sources.conversion import IS_REJECTED, RAW_TEXT, REASON, VERDICT, convert_entries, fail_on_bad_input
+from keelbook.sources.snapshot_files import FILE_ORDER, SNAPSHOT, TABLE, SnapshotFiles
+
+
+def typed_objects(files: SnapshotFiles, spec: TableSpec, strict: bool = False) -> DataFrame:
+    """Every entry of a table's files under the declared schema, with its origin and verdict."""
+    objects = convert_entries(files.of(spec.name).entries(), spec)
+    return fail_on_bad_input(objects) if strict else objects
 
 
 def accepted(objects: DataFrame) -> DataFrame:
@@ -78,35 +23,40 @@ def accepted(objects: DataFrame) -> DataFrame:
     return objects.where(f"{VERDICT} = 'accepted'")
 
 
-def converted(objects: DataFrame) -> DataFrame:
+def convertible(objects: DataFrame) -> DataFrame:
     """The objects whose values all convert, complete or not."""
     return objects.where(f"{VERDICT} IN ('accepted', 'incomplete')")
 
 
 def source_rows(objects: DataFrame, spec: TableSpec) -> DataFrame:
-    """The accepted objects, and of those that share a primary key in a snapshot only the last."""
+    """The accepted objects of one snapshot; of those that share a primary key, only the last."""
     return last_in_file_order(accepted(objects), spec, spec.primary_key or spec.match_key)
 
 
+def source_rows_by_snapshot(objects: DataFrame, spec: TableSpec) -> DataFrame:
+    """The `source_rows` of several snapshots, told apart by `snapshot_no`."""
+    rows = spec.select(accepted(objects), SNAPSHOT, *FILE_ORDER)
+    return spec.select(last_per_key(rows, [*spec.key_sql(spec.primary_key), SNAPSHOT], FILE_ORDER), public(SNAPSHOT))
+
+
 def last_in_file_order(objects: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
-    """The last object per snapshot and key. A key with a null part equals no other."""
-    groups = [SNAPSHOT, *spec.key_sql(key)]
+    """The last object per key. A key with a null part equals no other."""
+    groups = spec.key_sql(key)
     null_parts = [f"{quoted(name)} IS NULL" for name in key if not spec.column(name).required]
     if null_parts:
         groups.append(f"if({any_sql(null_parts)}, {struct_sql(FILE_ORDER)}, NULL)")
-    return last_per_key(objects.drop(TABLE, VERDICT, REASON, RAW_TEXT), groups, FILE_ORDER)
+    return last_per_key(spec.select(objects, *FILE_ORDER), groups, FILE_ORDER)
 
 
 def quarantined(objects: DataFrame) -> DataFrame:
     """The broken files and rejected objects, each with its place, the reason and its text."""
-    columns = (SNAPSHOT, TABLE, FILE_PATH, POSITION, VERDICT, REASON, RAW_TEXT)
+    columns = (SNAPSHOT, TABLE, *FILE_ORDER, VERDICT, REASON, RAW_TEXT)
     return objects.where(IS_REJECTED).selectExpr(*map(public, columns))
 
 
-def has_sound_file(entries: DataFrame) -> bool:
-    """Whether any file among the entries, typed or not, could be read. If none could, nothing may change."""
-    sound = f"{VERDICT} != 'broken'" if VERDICT in entries.columns else f"{BROKEN_TEXT} IS NULL"
-    return not entries.where(sound).isEmpty()
+def has_sound_file(objects: DataFrame) -> bool:
+    """Whether any of the files could be read, even as an empty array."""
+    return not objects.where(f"{VERDICT} != 'broken'").isEmpty()
 
 
 def sound_snapshots(objects: DataFrame) -> list[int]:
@@ -117,7 +67,3 @@ def sound_snapshots(objects: DataFrame) -> list[int]:
 def public(column: str) -> str:
     """A bookkeeping column under the name that reports give it."""
     return f"{column} AS {column.removeprefix('_')}"
-
-
-def _ruling(condition: str, verdict: str, reason: str) -> str:
-    return f"WHEN {condition} THEN array('{verdict}', {literal(reason)})"

@@ -6,17 +6,22 @@ output is then a complete database that the next job can take as its source.
 
 import json
 from collections.abc import Iterable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.catalog import BUSINESS, Catalog, TableSpec
 from keelbook.errors import SchemaMismatchError
+from keelbook.functions.sql import quoted
 from keelbook.session import concurrently
 from keelbook.sources.location import Location
 from keelbook.sources.outputs import OutputFolder
 
 INHERITED_TABLES = "_inherited.json"
 
+SCAN_BYTES_PER_TASK = 4 << 20
+SPREAD_BYTES_PER_TASK = 256 << 10
+
 
 def locate_table(spark: SparkSession, source: str, name: str) -> Location:
     """Where a table of the database at `source` lies."""
@@ -32,6 +37,18 @@ def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     return spec.select(rows)
 
 
+def read_table_spread(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
+    """`read_table` for costly per-row work, such as parsing or rendering.
+
+    Spark gives a task at least a few megabytes of compressed input, which can leave most cores idle. Such
+    a small table is spread over them first. A large one has enough splits and is not shuffled.
+    """
+    rows, cores = read_table(spark, source, spec), spark.sparkContext.defaultParallelism
+    size = locate_table(spark, source, spec.name).size()
+    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks, quoted(spec.columns[0].name)) if tasks >= 2 * ceil(size / SCAN_BYTES_PER_TASK) else rows
+
+
 def read_tables(spark: SparkSession, source: str, *names: str, catalog: Catalog = BUSINESS) -> list[DataFrame]:
     """The named tables, in that order."""
     return concurrently(spark, lambda name: read_table(spark, source, catalog[name]), names)

@@ -19,7 +19,7 @@ def upsert_from_files(files: DataFrame, initial: DataFrame, spec: TableSpec, out
     Every row remembers where it came from, so a late file of an old snapshot cannot overwrite newer
     data. Nothing is deleted. Broken files and unusable objects go to the table `quarantine`.
     """
-    objects = typed_objects(route_files(files, Catalog([spec])).entries(), spec)
+    objects = typed_objects(route_files(files, Catalog([spec])), spec)
 
     def newest(versions: DataFrame) -> DataFrame:
         return last_per_key(versions, spec.key_sql(spec.primary_key), VERSION)
