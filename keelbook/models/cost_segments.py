@@ -33,7 +33,7 @@ def cost_shares(entries: DataFrame) -> DataFrame:
 
 def assign_segments(shares: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each car's `segment`, counted from 0. `shares` is read several times and should be stored."""
-    if shares.isEmpty():
+    if len(shares.select(*SHARES).distinct().take(2)) < 2:
         return shares.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
     estimators = [

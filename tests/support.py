@@ -31,6 +31,10 @@ ARROW_TYPES = {
 FILLERS = {"string": "x", "boolean": False, "date": "2020-01-01", "timestamp_ntz": "2020-01-01"}
 
 
+class Stopped(Exception):
+    """Stands for a job that dies halfway."""
+
+
 def sample_folder(name: str) -> str:
     """One of the sample databases, such as `sf0.01`."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
