@@ -32,11 +32,13 @@ from keelbook.jobs import (
     models,
     profiles,
     streams,
+    views,
 )
 from keelbook.session import get_session
+from keelbook.sources.jdbc import JdbcDatabase
 
 SYNC_MODULES = (exports, intake, merges, imports, inserts, integrity, history, databases)
-REPORT_MODULES = (fleet, hours, billing, loans, customers, documents, profiles, models, streams)
+REPORT_MODULES = (fleet, hours, billing, loans, customers, documents, profiles, models, streams, views)
 SHOWN_ROWS = 30
 
 _CONVERTERS = {
@@ -48,19 +50,22 @@ _CONVERTERS = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job modules, by command name."""
+    """The public functions of the job modules that return a report, by command name."""
     return {
         name.replace("_", "-"): job
         for module in (*SYNC_MODULES, *REPORT_MODULES)
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job) and job.__module__ == module.__name__
+        if not name.startswith("_") and get_type_hints(job)["return"] is DataFrame
     }
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keelbook", description="Master-data sync and business reports on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    commands.add_parser("show-catalog", help="Print the built-in table declarations, in the form that --catalog reads.")
+    show = commands.add_parser("show-catalog", help="Print table declarations in the form that --catalog reads.")
+    show.add_argument("--url", help="describe this JDBC database instead of the built-in tables")
+    show.add_argument("--properties", type=_CONVERTERS[Mapping], metavar="JSON_FILE")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
@@ -77,7 +82,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
     if command == "show-catalog":
-        print(BUSINESS.to_json())
+        catalog = Catalog(JdbcDatabase(get_session(), **options).tables()) if options["url"] else BUSINESS
+        print(catalog.to_json())
         return 0
     result, spark = options.pop("result"), get_session(options.pop("master"))
     try:

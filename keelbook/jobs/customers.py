@@ -38,7 +38,7 @@ def consolidate_customers(spark: SparkSession, source: str, out: str | None = No
             return database.publish_table(table, plans.repoint(read_table(spark, source, BUSINESS[table]), survivors))
 
         written = concurrently(spark, publish, [CUSTOMER_MASTER.name, *MOVED])
-        named = union_all(rows.select("customer_id") for rows in written)
+        named = union_all(rows.select("customer_id") for rows in written).distinct()
         require_none(named.join(survivors, "customer_id", "left_semi"), "a row names a removed customer")
         inherit_tables(database, source)
 

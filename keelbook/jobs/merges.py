@@ -16,10 +16,11 @@ from keelbook.catalog import BUSINESS, Catalog, TableSpec
 from keelbook.catalog.business import CUSTOMER_MASTER, INVOICE_LINES, USER_ROLES
 from keelbook.functions.sql import quoted
 from keelbook.operators import relational
-from keelbook.operators.integrity import repeated_keys
-from keelbook.operators.merge import ACTION, Comparison, Merge, MergeOptions
+from keelbook.operators.integrity import repeated_keys, require_none
+from keelbook.operators.merge import ACTION, Comparison, Merge, MergeOptions, apply_changes, reverse_changes, stale_changes
 from keelbook.plans.sync import merge_objects
 from keelbook.session import cached
+from keelbook.sources.location import Location
 from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.scratch import materialize
 from keelbook.sources.snapshot_files import FIRST_SNAPSHOT, INBOX, LATEST_SNAPSHOT, SNAPSHOT, SnapshotFiles, open_snapshots
@@ -142,6 +143,38 @@ def merge_changes(
     )
 
 
+def apply_change_set(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    dry_run: str | None = None,
+    table: str = "cars",
+    undo: bool = False,
+    catalog: Catalog = BUSINESS,
+) -> DataFrame:
+    """Apply exactly the changes that `merge_changes` wrote to the folder `dry_run`, or undo them.
+
+    Nothing is published if the table has since changed in a row that the change set touches. Without a
+    `dry_run`, one is made first. The result is `<out>/database`.
+    """
+    spec = catalog[table]
+    output = open_output(spark, out, "apply_change_set", source, dry_run, undo, spec)
+    if dry_run is None:
+        dry_run = (output / "dry_run").location.path
+        merge_changes(spark, source, dry_run, table=table, catalog=catalog)
+    planned = (OutputFolder(Location(spark, dry_run)) / "reports").table("changes")
+    changes, target = reverse_changes(planned) if undo else planned, read_table(spark, source, spec)
+
+    def write(database: OutputFolder) -> None:
+        require_none(stale_changes(target, changes, spec), f"{spec.name} has changed since the dry run")
+        result = database.publish_table(spec.name, spec.derive(apply_changes(target, changes, spec)))
+        require_none(repeated_keys(result, spec, spec.primary_key or spec.match_key), "an inserted key already exists")
+        inherit_tables(database, source)
+
+    return output.publish_together("database", write).table(spec.name)
+
+
 def override_union(spark: SparkSession, source: str) -> DataFrame:
     """Layer the inbox's reissued invoice lines over the stored ones: such an invoice loses all its old lines."""
     files = open_snapshots(spark, source, snapshot=INBOX)

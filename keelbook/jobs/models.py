@@ -21,11 +21,11 @@ SCORE_FROM = date(2021, 1, 1)
 def fuel_economy_model(spark: SparkSession, source: str, out: str | None = None, *, score_from: date = SCORE_FROM) -> DataFrame:
     """Learn fuel economy from earlier fill-ups and predict later ones, to expose thirsty cars and typos."""
     output = open_output(spark, out, "fuel_economy_model", source, score_from)
-    fill_ups = fuel_economy.measured_fill_ups(*read_tables(spark, source, "fill_ups", "cars"))
+    fill_ups, cars = read_tables(spark, source, "fill_ups", "cars")
+    measured = fuel_economy.measured_fill_ups(fill_ups)
     is_later = F.col("filled_at") >= F.lit(score_from).cast("timestamp_ntz")
-    model = output.publish_together("model", lambda folder: fuel_economy.fit(fill_ups.where(~is_later), folder))
-    scored = fuel_economy.predict(fill_ups.where(is_later), model).select("fill_up_id", "car_id", "actual_mpg", "predicted_mpg")
-    predictions = output.publish_table("predictions", scored)
+    model = output.publish_together("model", lambda folder: fuel_economy.fit(measured.where(~is_later), cars, folder))
+    predictions = output.publish_table("predictions", fuel_economy.predict(measured.where(is_later), cars, model))
     output.publish_table("quality", fuel_economy.quality(predictions, model))
     return predictions
 

@@ -24,32 +24,36 @@ FEATURES = {
 }
 
 
-def measured_fill_ups(fill_ups: DataFrame, cars: DataFrame) -> DataFrame:
-    """The fill-ups of known cars whose `actual_mpg` can be measured."""
-    measured = fill_ups.where("gallons > 0 AND tank_miles > 0")
-    return lookup(measured, cars.select("car_id", *CAR_MODEL), ["car_id"], "inner").selectExpr(
+def measured_fill_ups(fill_ups: DataFrame) -> DataFrame:
+    """The fill-ups whose `actual_mpg` can be measured, with their features."""
+    return fill_ups.where("gallons > 0 AND tank_miles > 0").selectExpr(
         "fill_up_id",
         "car_id",
-        *CAR_MODEL,
         "filled_at",
         "double(tank_miles) / double(gallons) AS actual_mpg",
         *(f"{formula} AS {name}" for name, formula in FEATURES.items()),
     )
 
 
-def fit(training: DataFrame, model: OutputFolder) -> None:
-    """Fit on `measured_fill_ups` and save the result in the folder `model`."""
-    per_car = training.groupBy("car_id", *CAR_MODEL).agg(
-        F.count("*").alias("fill_ups"), F.sum(F.log("actual_mpg")).alias("log_mpg_sum"), F.sum("actual_mpg").alias("mpg_sum")
+def fit(training: DataFrame, cars: DataFrame, model: OutputFolder) -> None:
+    """Fit on the `measured_fill_ups` of known cars and save the result in the folder `model`."""
+    per_car = training.groupBy("car_id").agg(
+        F.count("*").alias("fill_ups"),
+        F.sum(F.log("actual_mpg")).alias("log_mpg_sum"),
+        F.sum("actual_mpg").alias("mpg_sum"),
     )
-    model.publish_table("cars", per_car)
-    residual = F.log("actual_mpg") - F.col("level")
-    fit_least_squares(_with_level(training, model), list(FEATURES), residual).save(model)
+    learned = model.publish_table("cars", per_car.join(cars.select("car_id", *CAR_MODEL), "car_id"))
+    if learned.isEmpty():
+        LinearScore().save(model)
+    else:
+        residual = F.log("actual_mpg") - F.col("level")
+        fit_least_squares(_with_level(training, cars, learned), list(FEATURES), residual).save(model)
 
 
-def predict(rows: DataFrame, model: OutputFolder) -> DataFrame:
-    """Add `predicted_mpg` from a saved model. It is null only if the model had nothing to learn from."""
-    return _with_level(rows, model).withColumn("predicted_mpg", F.exp(F.col("level") + LinearScore.load(model).value()))
+def predict(rows: DataFrame, cars: DataFrame, model: OutputFolder) -> DataFrame:
+    """Score the fill-ups of known cars with a saved model. Only a model without examples predicts null."""
+    predicted = F.exp(F.col("level") + LinearScore.load(model).value()).alias("predicted_mpg")
+    return _with_level(rows, cars, model.table("cars")).select("fill_up_id", "car_id", "actual_mpg", predicted)
 
 
 def quality(predictions: DataFrame, model: OutputFolder) -> DataFrame:
@@ -62,10 +66,13 @@ def quality(predictions: DataFrame, model: OutputFolder) -> DataFrame:
     )
 
 
-def _with_level(rows: DataFrame, model: OutputFolder) -> DataFrame:
-    cars = model.table("cars")
+def _with_level(rows: DataFrame, cars: DataFrame, learned: DataFrame) -> DataFrame:
     mean = F.expr("sum(log_mpg_sum) / sum(fill_ups)")
-    rows = lookup(rows, cars.groupBy(*CAR_MODEL).agg(mean.alias("model_level")), CAR_MODEL)
-    rows = lookup(rows, cars.select("car_id", "fill_ups", "log_mpg_sum"), ["car_id"])
-    prior = rows.withColumn("prior", F.coalesce("model_level", cars.agg(mean).scalar()))
-    return prior.selectExpr("*", f"coalesce((log_mpg_sum + {MODEL_WEIGHT} * prior) / (fill_ups + {MODEL_WEIGHT}), prior) AS level")
+    blended = f"(log_mpg_sum + {MODEL_WEIGHT} * prior) / (fill_ups + {MODEL_WEIGHT})"
+    levels = (
+        lookup(cars, learned.groupBy(*CAR_MODEL).agg(mean.alias("model_level")), CAR_MODEL)
+        .join(learned.drop(*CAR_MODEL), "car_id", "left")
+        .withColumn("prior", F.coalesce("model_level", learned.agg(mean).scalar()))
+        .selectExpr("car_id", f"coalesce({blended}, prior) AS level")
+    )
+    return lookup(rows, levels, ["car_id"], "inner")

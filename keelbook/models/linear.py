@@ -48,8 +48,6 @@ class LinearScore:
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: Column) -> LinearScore:
     """Ridge regression by the normal equations, which take a single pass over the rows."""
-    if rows.isEmpty():
-        return LinearScore()
     model = LinearRegression(solver="normal", regParam=RIDGE).fit(_examples(rows, features, label))
     return LinearScore(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))
 

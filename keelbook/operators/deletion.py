@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.catalog import Catalog, TableSpec
+from keelbook.catalog import Catalog, ForeignKey, TableSpec
 from keelbook.errors import DeclarationError
-from keelbook.functions.sql import literal, quoted
+from keelbook.functions.sql import literal, quoted, struct_sql
 from keelbook.operators.integrity import Tables, key_names, keyed, parent_keys
 from keelbook.operators.relational import lookup, union_all
 
@@ -39,28 +39,31 @@ def cascade_delete(tables: Tables, catalog: Catalog, doomed: Tables) -> dict[str
 def count_dependents(tables: Tables, catalog: Catalog, root: str, doomed: DataFrame) -> DataFrame:
     """For each `doomed` row of `root`, the number of rows in every table that lead to it, each counted once.
 
-    The result has the root's primary key and one column per table that can depend on it.
+    The result has the root's primary key and a count for `root` and each table that can depend on it.
     """
-    root_key = [quoted(name) for name in catalog[root].primary_key]
-    reached = {root: doomed.selectExpr("*", f"struct({', '.join(root_key)}) AS _root", "0L AS _rows")}
+    reached = {root: doomed.selectExpr("*", f"{struct_sql(catalog[root].primary_key)} AS _root", "1L AS _rows")}
     for spec in catalog.parents_first():
         keys = [key for key in spec.foreign_keys if key.parent in reached]
-        if spec.name == root or spec.name not in tables or not keys:
-            continue
-        # Rows that agree in all columns that lead up or down are alike here, so they travel as a count.
-        downward = [key.parent_columns for other in catalog.values() for key in other.foreign_keys if key.parent == spec.name]
-        linking = sorted({name for columns in (*(key.columns for key in keys), *downward) for name in columns})
-        groups = tables[spec.name].groupBy(*map(quoted, linking)).agg(F.count("*").alias("_rows"))
-        paths = []
-        for key in keys:
-            names = key_names(key.columns)
-            roots = parent_keys(reached[key.parent], catalog, key, "_root")
-            paths.append(lookup(keyed(groups, spec, key.columns, "*"), roots, names, "inner").drop(*names))
-        reached[spec.name] = union_all(paths).distinct() if len(paths) > 1 else paths[0]
-
-    counts = union_all(rows.selectExpr("_root", f"{literal(name)} AS _table", "_rows") for name, rows in reached.items())
-    per_table = [F.expr(f"sum(if(_table = {literal(name)}, _rows, 0))").alias(name) for name in reached if name != root]
-    return counts.groupBy("_root").agg(F.lit(None).alias("_none"), *per_table).selectExpr("_root.*", "* EXCEPT (_root, _none)")
+        if keys and spec.name != root and spec.name in tables:
+            groups = _alike_rows(tables[spec.name], spec, keys, catalog)
+            paths = [_follow(groups, spec, key, parent_keys(reached[key.parent], catalog, key, "_root")) for key in keys]
+            reached[spec.name] = union_all(paths).distinct() if len(paths) > 1 else paths[0]
+
+    found = union_all(rows.selectExpr("_root", f"{literal(name)} AS _table", "_rows") for name, rows in reached.items())
+    counts = [F.expr(f"sum(if(_table = {literal(name)}, _rows, 0))").alias(name) for name in reached]
+    return found.groupBy("_root").agg(*counts).selectExpr("_root.*", *map(quoted, reached))
+
+
+def _alike_rows(rows: DataFrame, spec: TableSpec, keys: Sequence[ForeignKey], catalog: Catalog) -> DataFrame:
+    """Rows that agree in all columns that lead to a parent or from a child, as one row with their count."""
+    incoming = (key for other in catalog.values() for key in other.foreign_keys if key.parent == spec.name)
+    linking = {name for key in keys for name in key.columns} | {name for key in incoming for name in key.parent_columns}
+    return rows.groupBy(*map(quoted, sorted(linking))).agg(F.count("*").alias("_rows"))
+
+
+def _follow(rows: DataFrame, spec: TableSpec, key: ForeignKey, parents: DataFrame) -> DataFrame:
+    names = key_names(key.columns)
+    return lookup(keyed(rows, spec, key.columns, "*"), parents, names, "inner").drop(*names)
 
 
 def _mark(rows: DataFrame, spec: TableSpec, columns: Sequence[str], values: DataFrame, cause: str) -> DataFrame:

@@ -88,6 +88,12 @@ def apply_changes(target: DataFrame, changes: DataFrame, spec: TableSpec) -> Dat
     return spec.select(kept).unionByName(changes.where("new IS NOT NULL").select("new.*"))
 
 
+def stale_changes(target: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
+    """The old rows of a change set that `target` no longer holds exactly as the dry run saw them."""
+    current = target.selectExpr(f"{struct_sql(spec.column_names)} AS old")
+    return changes.where("old IS NOT NULL").join(current, "old", "left_anti").select("action", "old.*")
+
+
 def reverse_changes(changes: DataFrame) -> DataFrame:
     """The change set that undoes `changes`."""
     opposite = "CASE action WHEN 'INSERT' THEN 'DELETE' WHEN 'DELETE' THEN 'INSERT' ELSE action END"

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
@@ -103,14 +103,16 @@ def ordered_concat(
     order_by: Sequence[str],
     separator: str = "",
     totals: Mapping[str, Total] | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join the non-null values of the column `text` per group, in order; null if there are none.
 
     A crowded group is sorted and joined slice by slice, and only the finished pieces meet in one task.
-    The result is a single value, so Spark's limit of 2 GB applies to it.
+    The result is a single value, so Spark's limit of 2 GB applies to it. `keys` can offer a cheaper way
+    than `rows` to read the grouping and ordering columns, for finding the crowded groups.
     """
     totals = totals or {}
-    slicing = slice_crowded_groups(rows, by, order_by, MIN_TEXTS_PER_SLICE)
+    slicing = slice_crowded_groups(rows if keys is None else keys, by, order_by, MIN_TEXTS_PER_SLICE)
     if slicing:
         rows = _concat(slicing.assign(rows), [*by, SLICE], text, order_by, separator, totals)
         order_by, totals = [SLICE], {name: Total(total.aggregate, name) for name, total in totals.items()}
@@ -135,6 +137,6 @@ def _aggregates(totals: Mapping[str, Total]) -> list[Column]:
     return [total.aggregate(total.value).alias(name) for name, total in totals.items()]
 
 
-def _from_start(by: Sequence[str], order_by: Sequence[str], include_current: bool) -> Window:
+def _from_start(by: Sequence[str], order_by: Sequence[str], include_current: bool) -> WindowSpec:
     last = Window.currentRow if include_current else -1
     return Window.partitionBy(*by).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, last)

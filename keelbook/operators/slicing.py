@@ -15,9 +15,9 @@ from keelbook.functions.sql import computed_once_sql, literal, quoted
 SLICE = "_slice"
 
 ROWS_PER_SLICE = 2_000_000
-SLICES_PER_CORE = 4
+SLICES_PER_CORE = 8
 MAX_SLICES = 16_384
-SAMPLES_PER_SLICE = 16
+SAMPLES_PER_SLICE = 20
 
 _KEEP_MICROSECONDS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 

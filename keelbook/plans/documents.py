@@ -15,7 +15,7 @@ from keelbook.functions.text import timestamp_text_sql
 from keelbook.functions.xml_text import element, element_sql, escape_sql
 from keelbook.operators.nesting import json_object, nest_json
 from keelbook.operators.ordered import Total, ordered_concat
-from keelbook.operators.relational import lookup
+from keelbook.operators.relational import lookup, union_all
 from keelbook.plans.billing import LINE_AMOUNTS, priced_time
 from keelbook.plans.fleet import SERVICE_SOURCES, records_of
 
@@ -149,6 +149,7 @@ def invoice_xml(
         "time_xml",
         ["time_log_id"],
         totals={"log_count": Total(F.sum, F.lit(1)), "hours": Total(F.sum, "hours"), "cost": Total(F.sum, "cost")},
+        keys=time_logs.where("invoice_id IS NOT NULL"),
     )
     parts = invoices.join(lines, "invoice_id", "left").join(time, "invoice_id", "left")
     parts = lookup(parts, customers.select("customer_id", element("customer", CUSTOMER).alias("customer_xml")), ["customer_id"])
@@ -173,23 +174,22 @@ def invoice_xml(
 
 def fleet_xml(drivers: DataFrame, cars: DataFrame, fill_ups: DataFrame, car_records: DataFrame) -> DataFrame:
     """Each driver as XML with their cars and each car's fuel and service history. No money appears."""
-    columns = ("car_id", "kind", "id", "history_xml")
-    kinds = {source: kind for kind, (source, _, _) in enumerate(CAR_HISTORY)}
-    events = None
-    for source, xml, _ in CAR_HISTORY:
+    events, counts = [], {}
+    for kind, (source, xml, count) in enumerate(CAR_HISTORY):
         if source in SERVICE_SOURCES:
-            rendered = records_of(car_records, source).selectExpr("car_id", str(kinds[source]), "row_id", xml)
+            rows = records_of(car_records, source)
         else:
-            rendered = FILL_UPS.derive(fill_ups).selectExpr("car_id", str(kinds[source]), "fill_up_id", xml)
-        events = rendered.toDF(*columns) if events is None else events.union(rendered)
-    counts = {name: Total(F.sum, F.expr(f"int(kind = {kinds[source]})")) for source, _, name in CAR_HISTORY}
-    histories = ordered_concat(events, ["car_id"], "history_xml", ["kind", "id"], totals=counts)
+            rows = FILL_UPS.derive(fill_ups, "fill_up_id AS row_id")
+        events.append(rows.selectExpr("car_id", f"{kind} AS kind", "row_id", f"{xml} AS history_xml"))
+        counts[count] = Total(F.sum, F.expr(f"int(kind = {kind})"))
+    histories = ordered_concat(union_all(events), ["car_id"], "history_xml", ["kind", "row_id"], totals=counts)
     garages = ordered_concat(
         cars.join(histories, "car_id", "left").withColumn("cars_xml", element("car", CAR, "history_xml")),
         ["driver_id"],
         "cars_xml",
         ["car_id"],
         totals={"car_count": Total(F.sum, F.lit(1)), **{name: Total(F.sum, name) for name in counts}},
+        keys=cars,
     )
     return (
         drivers.withColumnRenamed("entry_id", "driver_id")

@@ -187,10 +187,12 @@ def maintenance_forecast(fill_ups: DataFrame, car_records: DataFrame) -> DataFra
     """Days from each car's latest reading until its open items fall due, at its least-squares daily mileage."""
     trends = (
         fill_ups.where("total_miles > 0")
+        .withColumn("day", F.expr("unix_date(date(filled_at))"))
         .groupBy("car_id")
         .agg(
             F.count("*").alias("readings"),
-            F.expr("regr_slope(total_miles, unix_date(date(filled_at))) AS miles_per_day"),
+            # Merging partial results can leave a single day with a tiny variance, and so with a wild slope.
+            F.expr("if(min(day) < max(day), regr_slope(total_miles, day), NULL) AS miles_per_day"),
             F.expr("max_by(total_miles, struct(filled_at, fill_up_id)) AS last_miles"),
         )
     )

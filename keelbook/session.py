@@ -1,4 +1,4 @@
-"""The Spark session, and two aids for jobs that run several actions on it."""
+"""The Spark session, and aids for jobs that run several actions on it."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile larger methods, so such a stage runs faster as separate operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job over many tables generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -36,6 +40,19 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, while the block runs, those settings that the session does not make itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors while the block runs. Lost blocks are recomputed from lineage."""

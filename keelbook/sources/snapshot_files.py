@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from keelbook.catalog import BUSINESS, Catalog, ColumnSpec, TableSpec
 from keelbook.errors import DeclarationError
 from keelbook.functions.sql import constant_sql, literal
-from keelbook.sources.constants import constant_frame
 from keelbook.sources.location import Location
 from keelbook.sources.scratch import Scratch
 from keelbook.sources.tables import read_table_spread
@@ -197,7 +196,7 @@ def read_folder(spark: SparkSession, folder: str, snapshot_no: int) -> DataFrame
     # The scan passes over files of zero bytes. They must count as broken, or a sync would delete their rows.
     listed = listing.inputFiles()
     if len(listed) > files.count():
-        names = constant_frame(spark, ({"uri": uri} for uri in listed), "uri string")
+        names = spark.createDataFrame([(uri,) for uri in listed], "uri string")
         same_file = _decoded_path(names["uri"]) == _decoded_path(files["uri"])
         files = files.unionByName(names.join(files, same_file, "left_anti").withColumn("file_text", F.lit("")))
 

@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelbook.operators.relational import last_per_key
+from keelbook.session import default_settings
 from keelbook.sources.constants import empty_frame
 from keelbook.sources.outputs import OutputFolder
 
 BATCH = "_batch"
 CHANGES_PER_FULL_COPY = 32
 
+# Without a watermark, state grows with the number of groups, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -85,7 +95,8 @@ class MaintainedTable:
         """Start, or resume from saved progress, with the options of `DataStreamWriter.trigger`."""
         writer = self.stream.writeStream.outputMode("update").foreachBatch(self.on_batch)
         writer = writer.option("checkpointLocation", (self.output.location / "progress").path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.stream.sparkSession, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process all input that has arrived so far, stop, and return the table."""

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from keelbook.catalog import BUSINESS, TableSpec
+from keelbook.errors import IntegrityError
 from keelbook.jobs import exports, history, hours, imports, inserts, merges
 from keelbook.jobs.sql import plain_sql, with_shared
 from tests.support import assert_matches_sql, rows_of, run_sql, snapshot_file, stored_rows, write_database
@@ -117,6 +118,20 @@ def test_a_merge_on_a_business_key_reports_ids_that_it_doubles(spark, tmp_path,
     assert stored_rows(f"{out}/reports", "repeated_ids") == [{"customer_id": 1, "copies": 2}]
 
 
+def test_a_change_set_is_applied_once_and_can_be_undone(spark, tmp_path, out):
+    files = [snapshot_file(3, "customer_master", [{"customer_id": 1, "city": "New"}, {"customer_id": 3}])]
+    source = write_database(tmp_path / "db", customer_master=[{"city": "Old"}, {}], snapshot_files=files)
+    change_set = {"dry_run": str(tmp_path / "dry"), "table": "customer_master"}
+    merges.merge_changes(spark, source, change_set["dry_run"], table="customer_master")
+
+    applied = merges.apply_change_set(spark, source, out, **change_set)
+    assert rows_of(applied, "customer_id", "city") == [(1, "New"), (3, None)]
+    with pytest.raises(IntegrityError, match="has changed since the dry run"):
+        merges.apply_change_set(spark, f"{out}/database", **change_set)
+    undone = merges.apply_change_set(spark, f"{out}/database", undo=True, **change_set)
+    assert rows_of(undone, "customer_id", "city") == [(1, "Old"), (2, None)]
+
+
 def test_a_replay_that_dies_inside_a_snapshot_applies_none_twice(spark, odd_source, out, stopped_at):
     with stopped_at("3"):
         imports.apply_snapshots(spark, odd_source, out)

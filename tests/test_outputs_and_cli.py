@@ -10,10 +10,10 @@ import pytest
 
 from keelbook import cli
 from keelbook.errors import OutputError
-from keelbook.jobs import merges
+from keelbook.jobs import merges, views
 from keelbook.sources.outputs import open_output
 from keelbook.sources.scratch import Scratch, shared_folder
-from tests.support import stored_rows, write_database
+from tests.support import rows_of, stored_rows, write_database
 
 
 def test_a_job_never_writes_into_its_source_or_another_runs_folder(spark, tmp_path, out):
@@ -61,3 +61,10 @@ def test_options_are_typed_and_refusals_end_with_a_message(spark, tmp_path, caps
     source = write_database(tmp_path)
     assert cli.main(["merge-sync", "--source", source, "--out", source]) == 1
     assert "not empty" in capsys.readouterr().err
+
+
+def test_tables_reports_and_the_hours_function_can_be_used_from_sql(spark, tmp_path):
+    source = write_database(tmp_path, time_logs=[{"start_time": "09:00:00", "end_time": "10:30:00"}])
+    query = """SELECT hours, total_hours, worked_hours(start_time, NULL, NULL, '11:00:00')
+        FROM time_logs JOIN Time_Sheets USING (project_id)"""
+    assert rows_of(views.run_sql(spark, source, query=query)) == [(1.5, 1.5, 2)]
