@@ -72,7 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
         hints = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter, hints[parameter.name])
-        command.add_argument("--result", help="write the returned rows to this new Parquet folder instead of showing some")
+        command.add_argument(
+            "--result", help="write the returned rows to this new Parquet folder instead of showing some"
+        )
         command.add_argument("--master", help="the Spark master, if spark-submit does not name one")
     return parser
 

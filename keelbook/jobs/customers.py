@@ -43,6 +43,10 @@ def consolidate_customers(spark: SparkSession, source: str, out: str | None = No
         inherit_tables(database, source)
 
     database = open_output(spark, out, "consolidate_customers", source).publish_together("database", write)
-    moves = union_all(database.table(table).where("repointed").selectExpr("customer_id", f"'{table}' AS moved") for table in MOVED)
-    counts = moves.groupBy("customer_id").agg(*(F.count_if(F.col("moved") == table).alias(name) for table, name in MOVED.items()))
+    moves = union_all(
+        database.table(table).where("repointed").selectExpr("customer_id", f"'{table}' AS moved") for table in MOVED
+    )
+    counts = moves.groupBy("customer_id").agg(
+        *(F.count_if(F.col("moved") == table).alias(name) for table, name in MOVED.items())
+    )
     return database.table(CUSTOMER_MASTER.name).join(counts, "customer_id", "left").fillna(0, list(MOVED.values()))

@@ -13,14 +13,21 @@ from keelbook.sources.xml_files import write_xml_documents
 
 
 def invoice_xml(
-    spark: SparkSession, source: str, out: str | None = None, *, invoice_ids: Sequence[int] | None = None, places: int = 0
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    invoice_ids: Sequence[int] | None = None,
+    places: int = 0,
 ) -> DataFrame:
     """Render all invoices, or the chosen ones, as XML documents in `<out>/invoices.xml`."""
     output = open_output(spark, out, "invoice_xml", source, invoice_ids, places)
     names = ("invoices", "invoice_lines", "time_logs", "customer_master", "master_lists", "projects")
     invoices, lines, logs, customers, lists, projects = read_tables(spark, source, *names)
     if invoice_ids is not None:
-        invoices, lines, logs = (rows.where(F.col("invoice_id").isin(list(invoice_ids))) for rows in (invoices, lines, logs))
+        invoices, lines, logs = (
+            rows.where(F.col("invoice_id").isin(list(invoice_ids))) for rows in (invoices, lines, logs)
+        )
     rendered = documents.invoice_xml(invoices, customers, master_list(lists, "Terms"), lines, logs, projects, places)
     rendered = output.publish_table("documents", rendered)
     output.publish("invoices.xml", lambda target: write_xml_documents(rendered.select("xml_text"), target, "invoices"))

@@ -30,7 +30,9 @@ def service_cost(spark: SparkSession, source: str) -> DataFrame:
 def tire_warranty(spark: SparkSession, source: str) -> DataFrame:
     """When and at what odometer reading each tire purchase leaves its warranty, and what it cost."""
     tires = fleet.records_of(read_table(spark, source, CAR_RECORDS), "Tires")
-    return tires.selectExpr("row_id AS tire_id", "car_id", "recorded_at", "expire_date", "expire_miles", "extended_cost")
+    return tires.selectExpr(
+        "row_id AS tire_id", "car_id", "recorded_at", "expire_date", "expire_miles", "extended_cost"
+    )
 
 
 def combined_costs(spark: SparkSession, source: str) -> DataFrame:

@@ -17,7 +17,9 @@ from keelbook.sources.snapshot_rows import sound_snapshots, source_rows, source_
 from keelbook.sources.tables import read_tables
 
 
-def snapshot_diff(spark: SparkSession, source: str, *, table: str = "customer_master", catalog: Catalog = BUSINESS) -> DataFrame:
+def snapshot_diff(
+    spark: SparkSession, source: str, *, table: str = "customer_master", catalog: Catalog = BUSINESS
+) -> DataFrame:
     """List every row added or removed and every value changed between successive snapshots of a table."""
     spec = catalog[table]
     files = open_snapshots(spark, source, catalog=catalog).without_inbox()

@@ -27,7 +27,9 @@ def worked_hours(spark: SparkSession, source: str) -> DataFrame:
     return hours.audit_worked_hours(read_table(spark, source, TIME_LOGS))
 
 
-def project_weeks(spark: SparkSession, source: str, *, saturday_projects: Sequence[int] = SATURDAY_PROJECTS) -> DataFrame:
+def project_weeks(
+    spark: SparkSession, source: str, *, saturday_projects: Sequence[int] = SATURDAY_PROJECTS
+) -> DataFrame:
     """Each log's working week, under the shifted rule and as a true Saturday-start week."""
     return hours.project_weeks(read_table(spark, source, TIME_LOGS), WorkWeek(saturday_projects))
 

@@ -40,20 +40,35 @@ def import_snapshot(
     merged tables and inherits the rest; `<out>/reports` lists the rejections and the orphaned rows.
     """
     stored, options = catalog.stored(), MergeOptions(add_missing, cleanup)
-    selection = {"folder": folder, "snapshot": snapshot, "file_filter": file_filter, "pattern": pattern, "recursive": recursive}
+    selection = {
+        "folder": folder,
+        "snapshot": snapshot,
+        "file_filter": file_filter,
+        "pattern": pattern,
+        "recursive": recursive,
+    }
     output = open_output(spark, out, "import_snapshot", source, selection, options, stored)
     before = read_database(spark, source, stored)
 
     def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
         return output.publish_table(spec.name, merge(before[spec.name], rows, spec, options).table)
 
-    statuses, merged = merge_flawless_tables(open_snapshots(spark, source, catalog=stored, **selection), output, publish)
+    statuses, merged = merge_flawless_tables(
+        open_snapshots(spark, source, catalog=stored, **selection), output, publish
+    )
     orphans = output.publish_report("orphans", orphan_rows({**before, **merged}, stored))
     inherit_tables(output, source)
 
     # A row of the old table was deleted unless it is among the rows that the merge did not insert.
-    outcome = (f"{ACTION} = 'INSERT' AS inserted", f"{ACTION} = 'UPDATE' AS updated", f"-int({ACTION} != 'INSERT') AS deleted")
-    counts = [(table, rows.selectExpr("1 AS deleted" if table in merged else "1 AS row_count")) for table, rows in before.items()]
+    outcome = (
+        f"{ACTION} = 'INSERT' AS inserted",
+        f"{ACTION} = 'UPDATE' AS updated",
+        f"-int({ACTION} != 'INSERT') AS deleted",
+    )
+    counts = [
+        (table, rows.selectExpr("1 AS deleted" if table in merged else "1 AS row_count"))
+        for table, rows in before.items()
+    ]
     counts += [(table, rows.selectExpr(*outcome, "1 AS row_count")) for table, rows in merged.items()]
     return output.publish_report("summary", sync_summary(statuses, counts, orphans))
 
@@ -105,7 +120,9 @@ def _apply_snapshot(
         def write(version: OutputFolder) -> None:
             table = version.publish_table(spec.name, merge(target, source_rows(objects, spec), spec).table)
             actions = dict(table.select(ACTION).union(target.select(F.lit("BEFORE"))).groupBy(ACTION).count().collect())
-            inserted, updated, unchanged, before = (actions.get(name, 0) for name in ("INSERT", "UPDATE", "NONE", "BEFORE"))
+            inserted, updated, unchanged, before = (
+                actions.get(name, 0) for name in ("INSERT", "UPDATE", "NONE", "BEFORE")
+            )
             record = {
                 "snapshot_no": snapshot,
                 "inserted": inserted,

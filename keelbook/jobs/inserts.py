@@ -23,7 +23,9 @@ ID = LOAN_TRANSACTIONS.identity
 # An insert need not supply the id.
 NEW_TRANSACTIONS = replace(
     LOAN_TRANSACTIONS,
-    columns=tuple(replace(column, required=False) if column.name == ID else column for column in LOAN_TRANSACTIONS.columns),
+    columns=tuple(
+        replace(column, required=False) if column.name == ID else column for column in LOAN_TRANSACTIONS.columns
+    ),
 )
 
 
@@ -38,7 +40,9 @@ def apply_defaults(spark: SparkSession, source: str, *, run_time: datetime = RUN
     )
 
 
-def assign_identity(spark: SparkSession, source: str, out: str | None = None, *, run_time: datetime = RUN_TIME) -> DataFrame:
+def assign_identity(
+    spark: SparkSession, source: str, out: str | None = None, *, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Append the incoming loan transactions, numbering those without an id in file order. Returns the new rows.
 
     The numbered rows are published before the enlarged table, so a restart appends exactly the same ones.

@@ -69,7 +69,12 @@ def read_json_typed(
 
 
 def check_columns(
-    spark: SparkSession, source: str | None = None, out: str | None = None, *, folder: str | None = None, catalog: Catalog = BUSINESS
+    spark: SparkSession,
+    source: str | None = None,
+    out: str | None = None,
+    *,
+    folder: str | None = None,
+    catalog: Catalog = BUSINESS,
 ) -> DataFrame:
     """Find snapshot values that break a not-null rule, a declared length, a precision or the column's type."""
     output = open_output(spark, out, "check_columns", source, folder, catalog)
@@ -78,7 +83,12 @@ def check_columns(
 
 
 def check_unique(
-    spark: SparkSession, source: str | None = None, out: str | None = None, *, folder: str | None = None, catalog: Catalog = BUSINESS
+    spark: SparkSession,
+    source: str | None = None,
+    out: str | None = None,
+    *,
+    folder: str | None = None,
+    catalog: Catalog = BUSINESS,
 ) -> DataFrame:
     """Find the primary and unique keys that a snapshot holds more than once."""
     output = open_output(spark, out, "check_unique", source, folder, catalog)
@@ -94,7 +104,12 @@ def snapshot_field_drift(
 
 
 def quarantine_snapshot(
-    spark: SparkSession, source: str | None = None, out: str | None = None, *, folder: str | None = None, catalog: Catalog = BUSINESS
+    spark: SparkSession,
+    source: str | None = None,
+    out: str | None = None,
+    *,
+    folder: str | None = None,
+    catalog: Catalog = BUSINESS,
 ) -> DataFrame:
     """Split all files into typed rows in `<out>/accepted` and the rest in `<out>/quarantine`, and count both.
 
@@ -124,7 +139,9 @@ def _split_table(spec: TableSpec, files: SnapshotFiles, output: OutputFolder) ->
     ):
         judged = snapshot_checks.mark_superseded(objects, lasts, spec)
         rejected = (output / "quarantine").publish_table(spec.name, quarantined(judged))
-        rows = (output / "accepted").publish_table(spec.name, spec.select(accepted(judged), public(SNAPSHOT)), "snapshot_no")
+        rows = (output / "accepted").publish_table(
+            spec.name, spec.select(accepted(judged), public(SNAPSHOT)), "snapshot_no"
+        )
     verdicts = ((files.files, "'file'"), (rejected, "verdict"), (rows, "'accepted'"))
     return union_all(
         counted.selectExpr("snapshot_no", f"{literal(spec.name)} AS table_name", f"{verdict} AS verdict")

@@ -63,7 +63,9 @@ def check_foreign_keys(
     )
 
 
-def check_dangling_links(spark: SparkSession, source: str, out: str | None = None, *, catalog: Catalog = BUSINESS) -> DataFrame:
+def check_dangling_links(
+    spark: SparkSession, source: str, out: str | None = None, *, catalog: Catalog = BUSINESS
+) -> DataFrame:
     """List the rows whose link columns, which no foreign key guards, point to nothing."""
     output = open_output(spark, out, "check_dangling_links", source, catalog)
     linked = {name for spec in catalog.stored().values() for link in spec.links for name in (spec.name, link.parent)}
@@ -72,7 +74,9 @@ def check_dangling_links(spark: SparkSession, source: str, out: str | None = Non
     return violations.selectExpr("table_name", "column_name", "try_cast(row_key AS bigint) AS row_id", "link_value")
 
 
-def delete_impact(spark: SparkSession, source: str, *, snapshot: int = LATEST_SNAPSHOT, folder: str | None = None) -> DataFrame:
+def delete_impact(
+    spark: SparkSession, source: str, *, snapshot: int = LATEST_SNAPSHOT, folder: str | None = None
+) -> DataFrame:
     """For each customer that a sync would delete, count the rows that depend on it and would block that."""
     tables = read_database(spark, source, BUSINESS.only(CUSTOMER_MASTER.name, *CUSTOMER_DEPENDENTS))
     objects = typed_objects(open_snapshots(spark, source, folder=folder, snapshot=snapshot), CUSTOMER_MASTER)
@@ -82,7 +86,12 @@ def delete_impact(spark: SparkSession, source: str, *, snapshot: int = LATEST_SN
 
 
 def cascade_delete(
-    spark: SparkSession, source: str, out: str | None = None, *, current: int = FIRST_SNAPSHOT, snapshot: int = LATEST_SNAPSHOT
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    current: int = FIRST_SNAPSHOT,
+    snapshot: int = LATEST_SNAPSHOT,
 ) -> DataFrame:
     """Delete the users and roles that a newer snapshot drops, with their links and claims. Lists what went.
 
@@ -91,8 +100,16 @@ def cascade_delete(
     output = open_output(spark, out, "cascade_delete", source, current, snapshot)
     files = open_snapshots(spark, source).numbered(current, snapshot)
     with Scratch(spark) as scratch:
-        objects = dict(zip(ACCOUNT_TABLES, concurrently(spark, lambda spec: scratch.save(typed_objects(files, spec)), ACCOUNT_TABLES.values())))
-        tables = {name: source_rows(rows.where(F.col(SNAPSHOT) == current), ACCOUNT_TABLES[name]) for name, rows in objects.items()}
+        objects = dict(
+            zip(
+                ACCOUNT_TABLES,
+                concurrently(spark, lambda spec: scratch.save(typed_objects(files, spec)), ACCOUNT_TABLES.values()),
+            )
+        )
+        tables = {
+            name: source_rows(rows.where(F.col(SNAPSHOT) == current), ACCOUNT_TABLES[name])
+            for name, rows in objects.items()
+        }
         doomed = {
             name: rows_dropped_by(objects[name].where(F.col(SNAPSHOT) == snapshot), tables[name], ACCOUNT_TABLES[name])
             for name in CASCADE_CAUSES
@@ -105,15 +122,21 @@ def cascade_delete(
                 return database.publish_table(name, marked[name].where(f"NOT {IS_DELETED}").drop(DELETED_BY))
 
             remaining = dict(zip(marked, concurrently(spark, publish, marked)))
-            orphans_after, orphans_before = (integrity.orphan_rows(state, ACCOUNT_TABLES) for state in (remaining, marked))
+            orphans_after, orphans_before = (
+                integrity.orphan_rows(state, ACCOUNT_TABLES) for state in (remaining, marked)
+            )
             integrity.require_none(orphans_after.subtract(orphans_before), "the delete would leave orphans")
 
         output.publish_together("database", write)
-        return output.publish_report("deleted", union_all(_deleted_rows(marked[name], spec) for name, spec in ACCOUNT_TABLES.items()))
+        return output.publish_report(
+            "deleted", union_all(_deleted_rows(marked[name], spec) for name, spec in ACCOUNT_TABLES.items())
+        )
 
 
 def _deleted_rows(marked: DataFrame, spec: TableSpec) -> DataFrame:
-    causes = " ".join(f"WHEN array('{parent}') THEN '{cause}'" for parent, cause in {DIRECT: DIRECT, **CASCADE_CAUSES}.items())
+    causes = " ".join(
+        f"WHEN array('{parent}') THEN '{cause}'" for parent, cause in {DIRECT: DIRECT, **CASCADE_CAUSES}.items()
+    )
     return marked.where(IS_DELETED).selectExpr(
         f"{literal(spec.name)} AS table_name",
         f"concat_ws('|', {', '.join(f'string({part})' for part in spec.key_sql(spec.primary_key))}) AS row_key",

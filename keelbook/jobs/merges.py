@@ -17,13 +17,28 @@ from keelbook.catalog.business import CUSTOMER_MASTER, INVOICE_LINES, USER_ROLES
 from keelbook.functions.sql import quoted
 from keelbook.operators import relational
 from keelbook.operators.integrity import repeated_keys, require_none
-from keelbook.operators.merge import ACTION, Comparison, Merge, MergeOptions, apply_changes, reverse_changes, stale_changes
+from keelbook.operators.merge import (
+    ACTION,
+    Comparison,
+    Merge,
+    MergeOptions,
+    apply_changes,
+    reverse_changes,
+    stale_changes,
+)
 from keelbook.plans.sync import merge_objects
 from keelbook.session import cached
 from keelbook.sources.location import Location
 from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.scratch import materialize
-from keelbook.sources.snapshot_files import FIRST_SNAPSHOT, INBOX, LATEST_SNAPSHOT, SNAPSHOT, SnapshotFiles, open_snapshots
+from keelbook.sources.snapshot_files import (
+    FIRST_SNAPSHOT,
+    INBOX,
+    LATEST_SNAPSHOT,
+    SNAPSHOT,
+    SnapshotFiles,
+    open_snapshots,
+)
 from keelbook.sources.snapshot_rows import quarantined, source_rows, typed_objects
 from keelbook.sources.tables import inherit_tables, read_table
 
@@ -53,9 +68,12 @@ def merge_table(
     return merged.withColumnRenamed(ACTION, "action")
 
 
-def merge_sync(spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT) -> DataFrame:
+def merge_sync(
+    spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT
+) -> DataFrame:
     """Make the invoice lines equal to their snapshot: insert, update and delete."""
-    return merge_table(spark, source, out, table="invoice_lines", snapshot=snapshot).drop("extended_amount", "tax_amount")
+    lines = merge_table(spark, source, out, table="invoice_lines", snapshot=snapshot)
+    return lines.drop("extended_amount", "tax_amount")
 
 
 def merge_upsert(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -63,18 +81,27 @@ def merge_upsert(spark: SparkSession, source: str, out: str | None = None) -> Da
     return merge_table(spark, source, out, table="fill_ups", snapshot=INBOX, cleanup=False)
 
 
-def merge_existing_only(spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT) -> DataFrame:
+def merge_existing_only(
+    spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT
+) -> DataFrame:
     """Update and delete projects to match their snapshot, but add none."""
     return merge_table(spark, source, out, table="projects", snapshot=snapshot, add_missing=False)
 
 
-def merge_update_only(spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT) -> DataFrame:
+def merge_update_only(
+    spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT
+) -> DataFrame:
     """Refresh the existing cars from their snapshot; neither add nor delete any."""
     return merge_table(spark, source, out, table="cars", snapshot=snapshot, add_missing=False, cleanup=False)
 
 
 def merge_changed_only(
-    spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT, compare: Comparison = "loose"
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    snapshot: int = LATEST_SNAPSHOT,
+    compare: Comparison = "loose",
 ) -> DataFrame:
     """Sync the customers, but leave a row alone unless a case-insensitive database would see a change."""
     return merge_table(spark, source, out, table="customer_master", snapshot=snapshot, compare=compare)
@@ -89,15 +116,21 @@ def merge_column_subset(
     update_columns: Sequence[str] = ("project_name",),
 ) -> DataFrame:
     """Sync the projects, updating only the chosen columns so that locally kept values survive."""
-    return merge_table(spark, source, out, table="projects", snapshot=snapshot, compare="loose", update_columns=update_columns)
+    return merge_table(
+        spark, source, out, table="projects", snapshot=snapshot, compare="loose", update_columns=update_columns
+    )
 
 
-def merge_natural_key(spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT) -> DataFrame:
+def merge_natural_key(
+    spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT
+) -> DataFrame:
     """Sync the reported periods on their declared merge key, project and week, keeping the local ids."""
     return merge_table(spark, source, out, table="reported_periods", snapshot=snapshot)
 
 
-def merge_nullable_key(spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT) -> DataFrame:
+def merge_nullable_key(
+    spark: SparkSession, source: str, out: str | None = None, *, snapshot: int = LATEST_SNAPSHOT
+) -> DataFrame:
     """Sync the customers on their accounting address, and list every row's fate, deletions included.
 
     A customer without an address matches nothing, so it is deleted and inserted again.
@@ -109,7 +142,12 @@ def merge_nullable_key(spark: SparkSession, source: str, out: str | None = None,
 
 
 def merge_key_only(
-    spark: SparkSession, source: str, out: str | None = None, *, current: int = FIRST_SNAPSHOT, snapshot: int = LATEST_SNAPSHOT
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    current: int = FIRST_SNAPSHOT,
+    snapshot: int = LATEST_SNAPSHOT,
 ) -> DataFrame:
     """Sync the links of users to roles from one snapshot to another. A link is all key, so none is updated."""
     output = open_output(spark, out, "merge_key_only", source, current, snapshot)
@@ -134,7 +172,9 @@ def merge_changes(
     output = open_output(spark, out, "merge_changes", source, folder, snapshot, spec)
     files = open_snapshots(spark, source, folder=folder, snapshot=snapshot, catalog=catalog)
     with _usable_objects(files, spec, output) as objects:
-        changes = output.publish_report("changes", merge_objects(read_table(spark, source, spec), objects, spec).changes)
+        changes = output.publish_report(
+            "changes", merge_objects(read_table(spark, source, spec), objects, spec).changes
+        )
     values = [name for name in spec.column_names if name not in spec.match_key]
     return changes.selectExpr(
         *(f"coalesce(new.{name}, old.{name}) AS {name}" for name in map(quoted, spec.match_key)),

@@ -18,7 +18,9 @@ from keelbook.sources.tables import read_table, read_tables
 SCORE_FROM = date(2021, 1, 1)
 
 
-def fuel_economy_model(spark: SparkSession, source: str, out: str | None = None, *, score_from: date = SCORE_FROM) -> DataFrame:
+def fuel_economy_model(
+    spark: SparkSession, source: str, out: str | None = None, *, score_from: date = SCORE_FROM
+) -> DataFrame:
     """Learn fuel economy from earlier fill-ups and predict later ones, to expose thirsty cars and typos."""
     output = open_output(spark, out, "fuel_economy_model", source, score_from)
     fill_ups, cars = read_tables(spark, source, "fill_ups", "cars")
@@ -31,14 +33,21 @@ def fuel_economy_model(spark: SparkSession, source: str, out: str | None = None,
 
 
 def late_payment_model(
-    spark: SparkSession, source: str, out: str | None = None, *, score_from: date = SCORE_FROM, as_of: date = REPORT_DATE
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    score_from: date = SCORE_FROM,
+    as_of: date = REPORT_DATE,
 ) -> DataFrame:
     """Learn from earlier invoices which ones get paid late, and score the later ones."""
     output = open_output(spark, out, "late_payment_model", source, score_from, as_of)
     invoices = late_payment.settled_invoices(read_table(spark, source, INVOICES), as_of)
     is_later = F.col("due_date") >= F.lit(score_from)
     model = output.publish_together("model", lambda folder: late_payment.fit(invoices.where(~is_later), folder))
-    scored = late_payment.predict(invoices.where(is_later), model).select("invoice_id", "customer_id", "is_late", "late_probability")
+    scored = late_payment.predict(invoices.where(is_later), model).select(
+        "invoice_id", "customer_id", "is_late", "late_probability"
+    )
     predictions = output.publish_table("predictions", scored)
     output.publish_table("quality", classifier_quality(predictions, "late_probability", "is_late"))
     return predictions
@@ -52,11 +61,15 @@ def customer_match_model(spark: SparkSession, source: str, out: str | None = Non
         pairs = scratch.save(customer_match.candidate_pairs(customers, surviving_ids(customers)))
         model = output.publish_together("model", lambda folder: customer_match.fit(pairs, folder))
         predictions = output.publish_table("predictions", customer_match.predict(pairs, model))
-    output.publish_table("quality", classifier_quality(predictions.where("held_out"), "match_probability", "linked_by_key"))
+    output.publish_table(
+        "quality", classifier_quality(predictions.where("held_out"), "match_probability", "linked_by_key")
+    )
     return predictions
 
 
-def car_cost_segments(spark: SparkSession, source: str, out: str | None = None, *, segments: int = cost_segments.SEGMENTS) -> DataFrame:
+def car_cost_segments(
+    spark: SparkSession, source: str, out: str | None = None, *, segments: int = cost_segments.SEGMENTS
+) -> DataFrame:
     """Cluster cars by the make-up of their lifetime cost. `<out>/segments.parquet` describes the clusters."""
     output = open_output(spark, out, "car_cost_segments", source, segments)
     entries = ledger(*read_tables(spark, source, "fill_ups", "car_records"))

@@ -7,6 +7,7 @@ WITH linked AS (
     GROUP BY time_log_id, l.project_id, l.period_id
 )
 SELECT time_log_id, linked.project_id,
-       CASE WHEN kept THEN 'kept' WHEN is_new THEN 'new' WHEN NOT is_new THEN 'existing' ELSE 'unlinked' END AS link_status,
+       CASE WHEN kept THEN 'kept' WHEN is_new THEN 'new' WHEN NOT is_new THEN 'existing'
+            ELSE 'unlinked' END AS link_status,
        period_id, period_year, period_month, period_week, first_of_week
 FROM linked LEFT JOIN registered_periods USING (period_id)

@@ -5,8 +5,8 @@ WITH links AS (
 )
 SELECT arg_min(user_id, snapshot_no) AS user_id, arg_min(role_id, snapshot_no) AS role_id,
        CASE WHEN min(snapshot_no) = 3 THEN 'INSERT'
-            WHEN max(snapshot_no) = 1 AND 'user_roles' IN (SELECT table_name FROM readable_tables r WHERE r.snapshot_no = 3)
-                THEN 'DELETE'
+            WHEN max(snapshot_no) = 1
+                AND 'user_roles' IN (SELECT table_name FROM readable_tables r WHERE r.snapshot_no = 3) THEN 'DELETE'
             ELSE 'NONE' END AS action
 FROM links
 GROUP BY primary_key

@@ -1,4 +1,5 @@
-SELECT snapshot_no, table_name, files, broken_files, coalesce(COLUMNS('^(objects|bad|incomplete|superseded|accepted)$'), 0)
+SELECT snapshot_no, table_name, files, broken_files,
+       coalesce(COLUMNS('^(objects|bad|incomplete|superseded|accepted)$'), 0)
 FROM (
     SELECT snapshot_no, table_name, count(*) AS files, count(*) - count(objects) AS broken_files
     FROM routed_files

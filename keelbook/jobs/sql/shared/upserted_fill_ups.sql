@@ -10,7 +10,8 @@ WITH offered AS (
     FROM judged_objects
     WHERE table_name = 'fill_ups' AND snapshot_no = 0 AND verdict = 'accepted'
 )
-SELECT s.*, CASE WHEN t.fill_up_id IS NULL THEN 'INSERT' WHEN s IS DISTINCT FROM t THEN 'UPDATE' ELSE 'NONE' END AS action
+SELECT s.*,
+       CASE WHEN t.fill_up_id IS NULL THEN 'INSERT' WHEN s IS DISTINCT FROM t THEN 'UPDATE' ELSE 'NONE' END AS action
 FROM offered s LEFT JOIN fill_ups t ON s.fill_up_id = t.fill_up_id
 UNION ALL
 SELECT *, 'NONE' FROM fill_ups ANTI JOIN offered USING (fill_up_id)

@@ -7,9 +7,12 @@ WITH cells AS (
     FROM cells JOIN customer_steps USING (snapshot_no)
     WHERE next_no IS NOT NULL
 ), newer AS (
-    SELECT snapshot_no, customer_id, column_name, value FROM cells JOIN customer_steps USING (snapshot_no) WHERE step > 1
+    SELECT snapshot_no, customer_id, column_name, value
+    FROM cells JOIN customer_steps USING (snapshot_no)
+    WHERE step > 1
 )
-SELECT snapshot_no, customer_id, 'changed' AS change_kind, column_name, older.value AS old_value, newer.value AS new_value
+SELECT snapshot_no, customer_id, 'changed' AS change_kind, column_name,
+       older.value AS old_value, newer.value AS new_value
 FROM older JOIN newer USING (snapshot_no, customer_id, column_name)
 WHERE older.value IS DISTINCT FROM newer.value
 UNION

@@ -23,7 +23,9 @@ from keelbook.streaming import fleet, hours, loans, snapshots
 from keelbook.streaming.feeds import BACKFILL_BATCHES, backfill_stream
 
 
-def stream_snapshot_upsert(spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_snapshot_upsert(
+    spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Keep the customers current as snapshot files arrive; a late old file never overwrites newer data."""
     output = open_output(spark, out, "stream_snapshot_upsert", source)
     files = backfill_stream(source, FILE_TABLE, output, batches)
@@ -31,39 +33,52 @@ def stream_snapshot_upsert(spark: SparkSession, source: str, out: str | None = N
     return CUSTOMER_MASTER.select(customers.catch_up(), public(SNAPSHOT))
 
 
-def stream_running_balance(spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_running_balance(
+    spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Keep loan balances current as transactions arrive, correcting later ones after a back-dated row."""
     output = open_output(spark, out, "stream_running_balance", source)
-    return loans.running_balances(backfill_stream(source, LOAN_TRANSACTIONS, output, batches), output).catch_up().drop("net")
+    transactions = backfill_stream(source, LOAN_TRANSACTIONS, output, batches)
+    return loans.running_balances(transactions, output).catch_up().drop("net")
 
 
-def stream_monthly_costs(spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_monthly_costs(
+    spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Keep each car's monthly cost and odometer current from the fuel and car-record streams."""
     output = open_output(spark, out, "stream_monthly_costs", source)
     fill_ups, records = (backfill_stream(source, spec, output, batches) for spec in (FILL_UPS, CAR_RECORDS))
     return fleet.monthly_costs(fill_ups, records, output).catch_up()
 
 
-def stream_fill_up_dedup(spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_fill_up_dedup(
+    spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Load fill-ups into a table that holds each purchase once, however often it was entered."""
     output = open_output(spark, out, "stream_fill_up_dedup", source)
     return fleet.unique_fill_ups(backfill_stream(source, FILL_UPS, output, batches), output).catch_up()
 
 
-def stream_maintenance_alerts(spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_maintenance_alerts(
+    spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Raise one alert per open maintenance item once a fill-up shows that the car has reached its mileage."""
     output = open_output(spark, out, "stream_maintenance_alerts", source)
     fill_ups = backfill_stream(source, FILL_UPS, output, batches)
     return fleet.maintenance_alerts(fill_ups, read_table(spark, source, CAR_RECORDS), output).catch_up()
 
 
-def stream_weekly_hours(spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_weekly_hours(
+    spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Keep weekly hours, miles and the backlog of unreported logs current per project."""
     output = open_output(spark, out, "stream_weekly_hours", source)
     return hours.weekly_hours(backfill_stream(source, TIME_LOGS, output, batches), output).catch_up()
 
 
-def stream_invoiced_time(spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_invoiced_time(
+    spark: SparkSession, source: str, out: str | None = None, *, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Match time logs to invoices, whichever arrives first, and append each billed log with its price."""
     output = open_output(spark, out, "stream_invoiced_time", source)
     logs, invoices = (backfill_stream(source, spec, output, batches) for spec in (TIME_LOGS, INVOICES))

@@ -37,7 +37,8 @@ def assign_segments(shares: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return shares.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(shares)
     estimators = [
-        KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment") for seed in range(STARTS)
+        KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
+        for seed in range(STARTS)
     ]
     models = concurrently(shares.sparkSession, lambda estimator: estimator.fit(points), estimators)
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
@@ -45,4 +46,6 @@ def assign_segments(shares: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 def describe_segments(segmented: DataFrame) -> DataFrame:
     """Each segment's number of `cars` and mean shares."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("cars"), *(F.avg(share).alias(share) for share in SHARES))
+    return segmented.groupBy("segment").agg(
+        F.count("*").alias("cars"), *(F.avg(share).alias(share) for share in SHARES)
+    )

@@ -54,7 +54,10 @@ def candidate_pairs(customers: DataFrame, survivors: DataFrame) -> DataFrame:
         .selectExpr(
             "first_customer_id",
             "second_customer_id",
-            *(f"{_agreement_sql(f'first.{name}', f'second.{name}')} AS {feature}" for name, feature in zip(COMPARED, FEATURES)),
+            *(
+                f"{_agreement_sql(f'first.{name}', f'second.{name}')} AS {feature}"
+                for name, feature in zip(COMPARED, FEATURES)
+            ),
             "first.group_id = second.group_id AS linked_by_key",
             f"pmod(xxhash64(least(first.group_id, second.group_id)), {HOLD_OUT_EVERY}) = 0 AS held_out",
         )

@@ -32,10 +32,13 @@ def settled_invoices(invoices: DataFrame, as_of: date) -> DataFrame:
 
 def fit(training: DataFrame, model: OutputFolder) -> None:
     """Fit on `settled_invoices` and save the result in the folder `model`."""
-    terms = model.publish_table("terms", training.groupBy("terms_id").agg(F.count("*").alias("issued"), F.count_if("is_late").alias("late")))
+    terms = model.publish_table(
+        "terms", training.groupBy("terms_id").agg(F.count("*").alias("issued"), F.count_if("is_late").alias("late"))
+    )
     rated = _with_terms(training, terms).selectExpr("*", "int(is_late) - terms_rate AS surprise")
     customers = model.publish_table(
-        "customers", rated.groupBy("customer_id").agg(F.count("*").alias("invoices"), F.sum("surprise").alias("surprises"))
+        "customers",
+        rated.groupBy("customer_id").agg(F.count("*").alias("invoices"), F.sum("surprise").alias("surprises")),
     )
     # An invoice is left out of its own customer's record, or the feature would give its label away.
     lateness = f"(surprises - surprise) / (invoices - 1 + {CUSTOMER_SMOOTHING}) AS customer_lateness"

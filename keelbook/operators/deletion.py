@@ -46,7 +46,9 @@ def count_dependents(tables: Tables, catalog: Catalog, root: str, doomed: DataFr
         keys = [key for key in spec.foreign_keys if key.parent in reached]
         if keys and spec.name != root and spec.name in tables:
             groups = _alike_rows(tables[spec.name], spec, keys, catalog)
-            paths = [_follow(groups, spec, key, parent_keys(reached[key.parent], catalog, key, "_root")) for key in keys]
+            paths = [
+                _follow(groups, spec, key, parent_keys(reached[key.parent], catalog, key, "_root")) for key in keys
+            ]
             reached[spec.name] = union_all(paths).distinct() if len(paths) > 1 else paths[0]
 
     found = union_all(rows.selectExpr("_root", f"{literal(name)} AS _table", "_rows") for name, rows in reached.items())

@@ -6,7 +6,7 @@ them, told apart by `snapshot_no`. A key has at most one row per snapshot, which
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelbook.catalog import TableSpec
@@ -15,25 +15,24 @@ from keelbook.functions.sql import constant_sql, literal, quoted, struct_sql
 
 def snapshot_diff(rows: DataFrame, spec: TableSpec, snapshots: Sequence[int]) -> DataFrame:
     """Each row `added` or `removed` and each value `changed` from one snapshot to the next."""
-
-    def change(condition: str, snapshot: str, kind: str, column: str = "*", old: str = "NULL", new: str = "NULL") -> str:
-        return f"""if({condition}, struct({snapshot} AS snapshot_no, '{kind}' AS change_kind,
-            {literal(column)} AS column_name, string({old}) AS old_value, string({new}) AS new_value), NULL)"""
-
-    changes = [
-        change("previous IS NULL AND step > 1", "snapshot_no", "added"),
-        change("next IS NULL AND next_snapshot IS NOT NULL", "next_snapshot", "removed"),
+    possible_changes = [
+        "previous IS NULL AND step > 1, snapshot_no, 'added', '*', NULL, NULL",
+        "next IS NULL AND next_snapshot IS NOT NULL, next_snapshot, 'removed', '*', NULL, NULL",
     ]
     for name in spec.column_names:
         old, new = f"previous.{quoted(name)}", f"current.{quoted(name)}"
-        changes.append(change(f"previous IS NOT NULL AND NOT ({old} <=> {new})", "snapshot_no", "changed", name, old, new))
-    found = (
+        differs = f"previous IS NOT NULL AND NOT ({old} <=> {new})"
+        possible_changes.append(f"{differs}, snapshot_no, 'changed', {literal(name)}, string({old}), string({new})")
+
+    details = ("change_kind", "column_name", "old_value", "new_value")
+    changes = F.expr(f"stack({len(possible_changes)}, {', '.join(possible_changes)})")
+    return (
         _with_neighbours(rows, spec, snapshots)
         .where("next IS NULL OR NOT (previous <=> current)")
-        .selectExpr("current", f"inline(array_compact(array({', '.join(changes)})))")
+        .select("current", changes.alias("happened", "snapshot_no", *details))
+        .where("happened")
+        .selectExpr("snapshot_no", *(f"current.{quoted(name)}" for name in spec.primary_key), *details)
     )
-    key = (f"current.{quoted(name)}" for name in spec.primary_key)
-    return found.selectExpr("snapshot_no", *key, "change_kind", "column_name", "old_value", "new_value")
 
 
 def build_history(rows: DataFrame, spec: TableSpec, snapshots: Sequence[int]) -> DataFrame:
@@ -41,34 +40,46 @@ def build_history(rows: DataFrame, spec: TableSpec, snapshots: Sequence[int]) ->
 
     A version is valid from its first snapshot up to, and not including, `valid_to`.
     """
-    starts_so_far = "sum(int(NOT (previous <=> current))) OVER (PARTITION BY key ORDER BY step ROWS UNBOUNDED PRECEDING)"
-    last_start = """max(if(previous <=> current, NULL, snapshot_no))
-        OVER (PARTITION BY key ORDER BY step ROWS UNBOUNDED PRECEDING)"""
-    return (
-        _with_neighbours(rows, spec, snapshots)
-        .selectExpr("*", f"int({starts_so_far}) AS version_no", f"{last_start} AS valid_from")
-        .where("NOT (next <=> current)")
-        .selectExpr("current.*", "version_no", "valid_from", "next_snapshot AS valid_to", "next_snapshot IS NULL AS is_current")
+    so_far = Window.partitionBy("key").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run_start = F.expr("if(previous <=> current, NULL, snapshot_no)")
+    version = _version(
+        "current", F.count(run_start).over(so_far), F.max(run_start).over(so_far), F.col("next_snapshot")
     )
+    run_ends = _with_neighbours(rows, spec, snapshots).withColumn("version", version).where("NOT (next <=> current)")
+    return _flatten(run_ends)
 
 
 def extend_history(history: DataFrame, rows: DataFrame, spec: TableSpec, snapshot: int) -> DataFrame:
     """Add the `rows` of one newer snapshot to a history, without going back to the older snapshots."""
-    values = struct_sql(spec.column_names)
-    versions = history.selectExpr(f"{_key_sql(spec)} AS key", f"{values} AS known", "version_no", "valid_from", "valid_to")
-    offered = rows.selectExpr(f"{_key_sql(spec)} AS key", f"{values} AS offered")
-    continues = "valid_to IS NULL AND known <=> offered"
-    earlier = f"struct(known AS row, version_no, valid_from, if({continues}, NULL, coalesce(valid_to, {snapshot})) AS valid_to)"
-    opened = f"struct(offered AS row, coalesce(version_no, 0) + 1 AS version_no, {snapshot} AS valid_from, int(NULL) AS valid_to)"
-    opens = f"is_latest AND offered IS NOT NULL AND NOT ({continues})"
-    return (
-        versions.join(offered, "key", "full_outer")
-        .withColumn("is_latest", F.expr("version_no <=> max(version_no) OVER (PARTITION BY key)"))
-        .selectExpr(f"inline(array_compact(array(if(known IS NULL, NULL, {earlier}), if({opens}, {opened}, NULL))))")
-        .selectExpr("row.*", "version_no", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
+    key, values = f"{_key_sql(spec)} AS key", struct_sql(spec.column_names)
+    known = history.selectExpr(key, f"{values} AS known", "version_no", "valid_from", "valid_to")
+    offered = rows.selectExpr(key, f"{values} AS offered")
+
+    continues = F.expr("valid_to IS NULL AND known <=> offered")
+    end = F.when(~continues, F.coalesce("valid_to", F.lit(snapshot)))
+    kept = F.when(F.col("known").isNotNull(), _version("known", F.col("version_no"), F.col("valid_from"), end))
+    opened = F.when(
+        F.expr("offered IS NOT NULL AND version_no <=> last_version_no") & ~continues,
+        _version("offered", F.expr("coalesce(version_no, 0) + 1"), F.lit(snapshot), F.lit(None)),
+    )
+    return _flatten(
+        known.join(offered, "key", "full_outer")
+        .withColumn("last_version_no", F.max("version_no").over(Window.partitionBy("key")))
+        .select(F.explode(F.array(kept, opened)).alias("version"))
+        .where("version IS NOT NULL")
     )
 
 
+def _version(values: str, number: Column, valid_from: Column, valid_to: Column) -> Column:
+    details = {"version_no": number, "valid_from": valid_from, "valid_to": valid_to}
+    return F.struct(F.col(values).alias("row"), *(value.cast("int").alias(name) for name, value in details.items()))
+
+
+def _flatten(versions: DataFrame) -> DataFrame:
+    validity = ("version_no", "valid_from", "valid_to", "valid_to IS NULL AS is_current")
+    return versions.select("version.*").selectExpr("row.*", *validity)
+
+
 def _key_sql(spec: TableSpec) -> str:
     return f"struct({', '.join(spec.key_sql(spec.primary_key))})"
 

@@ -21,14 +21,20 @@ def missing_parents(tables: Tables, catalog: Catalog) -> DataFrame:
 
     Children are counted per value first, so only distinct values are shuffled and looked up.
     """
-    found = [_no_rows(tables, "table_name string, column_name string, missing_key string, child_rows bigint, first_child string")]
+    found = [
+        _no_rows(
+            tables, "table_name string, column_name string, missing_key string, child_rows bigint, first_child string"
+        )
+    ]
     for spec, key in _checkable_keys(tables, catalog, links=False):
         children = _children(tables, spec, key, f"{quoted(spec.columns[0].name)} AS child")
         names = key_names(key.columns)
         values = children.groupBy(*names).agg(F.count("*").alias("child_rows"), F.min("child").alias("child"))
         missing = values.join(parent_keys(tables[key.parent], catalog, key), names, "left_anti")
         found.append(
-            missing.selectExpr(*_labels(spec, key), f"{_text_sql(names)} AS missing_key", "child_rows", "string(child) AS first_child")
+            missing.selectExpr(
+                *_labels(spec, key), f"{_text_sql(names)} AS missing_key", "child_rows", "string(child) AS first_child"
+            )
         )
     return union_all(found)
 
@@ -41,7 +47,9 @@ def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False) -> DataFr
             parent_keys(tables[key.parent], catalog, key), key_names(key.columns), "left_anti"
         )
         row_key = _text_sql(spec.primary_key or spec.column_names)
-        found.append(orphans.selectExpr(*_labels(spec, key), f"{row_key} AS row_key", f"{_text_sql(key.columns)} AS link_value"))
+        found.append(
+            orphans.selectExpr(*_labels(spec, key), f"{row_key} AS row_key", f"{_text_sql(key.columns)} AS link_value")
+        )
     return union_all(found)
 
 

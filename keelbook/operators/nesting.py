@@ -30,6 +30,7 @@ def nest_json(
     attached = children.dropna(subset=list(on)).withColumnRenamed("json_text", "_items")
     arrays = ordered_concat(attached, on, "_items", order_by, ",", totals)
     field = literal(json.dumps(name) + ":[")
-    extended = f"concat(left(json_text, length(json_text) - 1), if(json_text = '{{}}', '', ','), {field}, _items, ']}}')"
+    reopened = "if(json_text = '{}', '{', concat(left(json_text, length(json_text) - 1), ','))"
+    extended = f"concat({reopened}, {field}, _items, ']}}')"
     nested = parents.join(arrays, list(on), "left")
     return nested.withColumn("json_text", F.expr(f"coalesce({extended}, json_text)")).drop("_items")

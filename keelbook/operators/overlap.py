@@ -21,9 +21,9 @@ def overlapping_pairs(intervals: DataFrame, key: str, identifier: str, cell_widt
     )
     covering = rows.selectExpr("key", "explode(sequence(first_cell, last_cell)) AS cell", "row AS earlier")
     starting = rows.selectExpr("key", "first_cell AS cell", "row AS later")
-    in_order = f"earlier.start < later.start OR earlier.start = later.start AND earlier.{identifier} < later.{identifier}"
+    wins_tie = f"earlier.start = later.start AND earlier.{identifier} < later.{identifier}"
     return (
         covering.join(starting, ["key", "cell"])
-        .where(f"later.start < earlier.`end` AND ({in_order})")
+        .where(f"later.start < earlier.`end` AND (earlier.start < later.start OR {wins_tie})")
         .select("earlier", "later", F.expr("least(earlier.`end`, later.`end`) - later.start AS overlap"))
     )

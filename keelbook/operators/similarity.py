@@ -28,7 +28,9 @@ MAX_DIRECT_PARTNERS = 32
 def near_texts(queries: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs (`query`, `known`, `distance`) within `MAX_EDITS`. Each input is one column of distinct texts."""
     scratch = Scratch(queries.sparkSession)
-    queries, known = (texts.toDF("text").selectExpr("text", "text AS rest", "0L AS bucket") for texts in (queries, known))
+    queries, known = (
+        texts.toDF("text").selectExpr("text", "text AS rest", "0L AS bucket") for texts in (queries, known)
+    )
     candidates = []
     while True:
         queries, known = _signatures(queries, _edit_shapes()), _signatures(known, _edit_shapes(unchanged=True))
@@ -37,7 +39,9 @@ def near_texts(queries: DataFrame, known: DataFrame) -> DataFrame:
         candidates.append(lookup(direct, known.selectExpr("bucket", "text AS known"), ["bucket"], "inner"))
         if crowded.isEmpty():
             break
-        queries, known = (scratch.save(lookup(side, crowded, ["bucket"], "left_semi").distinct()) for side in (queries, known))
+        queries, known = (
+            scratch.save(lookup(side, crowded, ["bucket"], "left_semi").distinct()) for side in (queries, known)
+        )
     measured = union_all(candidates).selectExpr("query", "known", f"levenshtein(query, known, {MAX_EDITS}) AS distance")
     return measured.where("distance >= 0").distinct()
 

@@ -41,7 +41,9 @@ class Slicing:
             passed = f"_place >= get({self.cuts}, {found} + {stride - 1})"
             steps.append(f"{found} + if({passed}, {stride}, 0) AS _found_{stride}")
             found = f"_found_{stride}"
-        return rows.selectExpr("*", *steps).selectExpr(*map(quoted, rows.columns), computed_once_sql(f"{found} AS {SLICE}"))
+        return rows.selectExpr("*", *steps).selectExpr(
+            *map(quoted, rows.columns), computed_once_sql(f"{found} AS {SLICE}")
+        )
 
 
 def slice_crowded_groups(

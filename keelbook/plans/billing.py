@@ -50,7 +50,9 @@ def tracked_time(time_logs: DataFrame, projects: DataFrame, invoices: DataFrame)
 
 def with_totals(invoices: DataFrame, invoice_lines: DataFrame, time_logs: DataFrame, projects: DataFrame) -> DataFrame:
     """Invoices with the sums of their line amounts and, apart from those, their `hours` and `time_cost`."""
-    lines = INVOICE_LINES.derive(invoice_lines).groupBy("invoice_id").agg(*(F.sum(name).alias(name) for name in LINE_AMOUNTS))
+    lines = INVOICE_LINES.derive(invoice_lines).groupBy("invoice_id").agg(
+        *(F.sum(name).alias(name) for name in LINE_AMOUNTS)
+    )
     time = (
         time_logs.groupBy("invoice_id", "project_id")
         .agg(F.sum(worked_minutes()).alias("minutes"))

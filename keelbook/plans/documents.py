@@ -152,8 +152,14 @@ def invoice_xml(
         keys=time_logs.where("invoice_id IS NOT NULL"),
     )
     parts = invoices.join(lines, "invoice_id", "left").join(time, "invoice_id", "left")
-    parts = lookup(parts, customers.select("customer_id", element("customer", CUSTOMER).alias("customer_xml")), ["customer_id"])
-    parts = lookup(parts, terms.select(F.col("entry_id").alias("terms_id"), element("terms", TERMS).alias("terms_xml")), ["terms_id"])
+    parts = lookup(
+        parts, customers.select("customer_id", element("customer", CUSTOMER).alias("customer_xml")), ["customer_id"]
+    )
+    parts = lookup(
+        parts,
+        terms.select(F.col("entry_id").alias("terms_id"), element("terms", TERMS).alias("terms_xml")),
+        ["terms_id"],
+    )
     children = (
         "customer_xml",
         "terms_xml",

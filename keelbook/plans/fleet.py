@@ -95,7 +95,9 @@ def cost_rollup(entries: DataFrame) -> DataFrame:
 def costs_by_source(entries: DataFrame) -> DataFrame:
     """Each car's unrounded lifetime cost per source, 0 where there is none, and the `total_cost`."""
     amounts = {name: f"if(row_source = '{source}', amount, NULL)" for source, name in COST_COLUMNS.items()}
-    sums = [F.expr(f"coalesce(sum({amount}), 0) AS {name}") for name, amount in {**amounts, "total_cost": "amount"}.items()]
+    sums = [
+        F.expr(f"coalesce(sum({amount}), 0) AS {name}") for name, amount in {**amounts, "total_cost": "amount"}.items()
+    ]
     return entries.groupBy("car_id").agg(*sums)
 
 
@@ -116,7 +118,9 @@ def yearly_costs(entries: DataFrame, cars: DataFrame) -> DataFrame:
         with_month(entries)
         .groupBy("car_id", "year")
         .agg(F.sum("amount").alias("cost"), F.max("total_miles").alias("total_miles"))
-        .withColumns({"last_cost": F.max("cost").over(year_before), "last_miles": F.max("total_miles").over(year_before)})
+        .withColumns(
+            {"last_cost": F.max("cost").over(year_before), "last_miles": F.max("total_miles").over(year_before)}
+        )
     )
     return years.join(cars.select("car_id", "starting_miles"), "car_id", "left").selectExpr(
         "car_id",
@@ -196,13 +200,14 @@ def maintenance_forecast(fill_ups: DataFrame, car_records: DataFrame) -> DataFra
             F.expr("max_by(total_miles, struct(filled_at, fill_up_id)) AS last_miles"),
         )
     )
+    days_left = "(scheduled_miles - last_miles) / miles_per_day"
     return lookup(open_schedules(car_records), trends, ["car_id"]).selectExpr(
         "schedule_id",
         "car_id",
         "coalesce(readings, 0) AS readings",
         "miles_per_day",
         "last_miles",
-        f"if(miles_per_day >= {MIN_MILES_PER_DAY}D, (scheduled_miles - last_miles) / miles_per_day, NULL) AS days_until_due",
+        f"if(miles_per_day >= {MIN_MILES_PER_DAY}D, {days_left}, NULL) AS days_until_due",
     )
 
 
@@ -213,7 +218,11 @@ def first_reaching_fill_ups(items: DataFrame, fill_ups: DataFrame) -> DataFrame:
     mileage, so that the fill-ups that reach an item are exactly the rows before it.
     """
     readings = fill_ups.selectExpr(
-        "car_id", "-total_miles AS falling_miles", "0 AS kind", "fill_up_id AS id", "struct(filled_at, fill_up_id, total_miles) AS fill_up"
+        "car_id",
+        "-total_miles AS falling_miles",
+        "0 AS kind",
+        "fill_up_id AS id",
+        "struct(filled_at, fill_up_id, total_miles) AS fill_up",
     )
     marks = items.where("scheduled_miles IS NOT NULL").selectExpr(
         "car_id", "-scheduled_miles AS falling_miles", "1 AS kind", "schedule_id AS id"

@@ -138,11 +138,20 @@ def missing_periods(time_logs: DataFrame, periods: DataFrame, weeks: WorkWeek =
     that number. So a shifted Saturday that is alone in its week registers nothing.
     """
     roles = F.array(
-        F.struct(weeks.period_number().alias("period_week"), F.col("period_id").isNull().alias("needed"), F.lit(None).cast("date").alias("start")),
+        F.struct(
+            weeks.period_number().alias("period_week"),
+            F.col("period_id").isNull().alias("needed"),
+            F.lit(None).cast("date").alias("start"),
+        ),
         F.struct(weeks.number().alias("period_week"), F.lit(False).alias("needed"), weeks.first_day().alias("start")),
     )
     needed = (
-        time_logs.select("project_id", F.year("work_date").alias("period_year"), F.month("work_date").alias("period_month"), F.inline(roles))
+        time_logs.select(
+            "project_id",
+            F.year("work_date").alias("period_year"),
+            F.month("work_date").alias("period_month"),
+            F.inline(roles),
+        )
         .groupBy(*PERIOD_KEY)
         .agg(F.max("needed").alias("needed"), F.min("start").alias("first_of_week"))
         .where("needed AND first_of_week IS NOT NULL")

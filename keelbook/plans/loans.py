@@ -24,7 +24,9 @@ def postings(transactions: DataFrame) -> DataFrame:
 def running_balance(transactions: DataFrame) -> DataFrame:
     """Every transaction with its account's balance up to and including it."""
     rows = transactions.drop("related_id").withColumn("currency_key", fold("currency"))
-    balances = running(rows, ["customer_id", "currency_key"], POSTING_ORDER, {"balance": Total(F.sum, F.expr(NET_AMOUNT))})
+    balances = running(
+        rows, ["customer_id", "currency_key"], POSTING_ORDER, {"balance": Total(F.sum, F.expr(NET_AMOUNT))}
+    )
     return balances.drop("currency_key").withColumn("balance", F.col("balance").cast(LOAN_TOTAL))
 
 
@@ -35,22 +37,32 @@ def loan_statements(transactions: DataFrame) -> DataFrame:
     """
     by_month = Window.partitionBy(*ACCOUNT).orderBy("month")
     active_months = (
-        transactions.groupBy("customer_id", fold("currency").alias("currency"), F.expr("trunc(date(posted_at), 'month') AS month"))
+        transactions.groupBy(
+            "customer_id", fold("currency").alias("currency"), F.expr("trunc(date(posted_at), 'month') AS month")
+        )
         .agg(
             F.count("*").alias("postings"),
             F.expr("coalesce(sum(credit), 0) AS credit"),
             F.expr("coalesce(sum(debit), 0) AS debit"),
         )
-        .withColumns({"closing": F.sum(F.col("credit") - F.col("debit")).over(by_month), "next_month": F.lead("month").over(by_month)})
+        .withColumns(
+            {
+                "closing": F.sum(F.col("credit") - F.col("debit")).over(by_month),
+                "next_month": F.lead("month").over(by_month),
+            }
+        )
     )
     months_to_next = "(year(next_month) - year(month)) * 12 + month(next_month) - month(month)"
-    return active_months.selectExpr("*", f"explode(sequence(0, coalesce({months_to_next}, 1) - 1)) AS months_later").selectExpr(
+    all_months = active_months.selectExpr("*", f"explode(sequence(0, coalesce({months_to_next}, 1) - 1)) AS later")
+    # Two spare digits keep Spark from rounding away a decimal place to make room for the result.
+    opening = "CAST(closing AS decimal(36,8)) - credit + debit"
+    return all_months.selectExpr(
         *ACCOUNT,
-        "add_months(month, months_later) AS month_start",
-        "if(months_later = 0, postings, 0) AS transactions",
-        f"CAST(if(months_later = 0, CAST(closing AS decimal(36,8)) - credit + debit, closing) AS {LOAN_TOTAL}) AS opening_balance",
-        f"CAST(if(months_later = 0, credit, 0) AS {LOAN_TOTAL}) AS credits",
-        f"CAST(if(months_later = 0, debit, 0) AS {LOAN_TOTAL}) AS debits",
+        "add_months(month, later) AS month_start",
+        "if(later = 0, postings, 0) AS transactions",
+        f"CAST(if(later = 0, {opening}, closing) AS {LOAN_TOTAL}) AS opening_balance",
+        f"CAST(if(later = 0, credit, 0) AS {LOAN_TOTAL}) AS credits",
+        f"CAST(if(later = 0, debit, 0) AS {LOAN_TOTAL}) AS debits",
         f"CAST(closing AS {LOAN_TOTAL}) AS closing_balance",
     )
 
@@ -58,7 +70,8 @@ def loan_statements(transactions: DataFrame) -> DataFrame:
 def loan_chain_roots(transactions: DataFrame) -> DataFrame:
     """Each transaction's opening row and distance from it, with the chain's size and balance per currency."""
     roots = find_roots(transactions.select("transaction_id", "related_id"))
-    members = roots.toDF("transaction_id", "chain_status", "root_id", "depth").join(postings(transactions), "transaction_id")
+    roots = roots.toDF("transaction_id", "chain_status", "root_id", "depth")
+    members = roots.join(postings(transactions), "transaction_id")
     per_currency = members.groupBy("root_id", "currency").agg(
         F.count("*").alias("members"), F.sum("net").cast(LOAN_TOTAL).alias("chain_balance")
     )

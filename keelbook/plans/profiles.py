@@ -22,14 +22,21 @@ SKETCH_BITS = 14
 
 def null_counts(spark: SparkSession, tables: Tables, catalog: Catalog) -> DataFrame:
     """One row per table and stored column, with the table's rows and the column's nulls."""
-    counts = [empty_frame(spark, "schema_name string, table_name string, column_name string, row_count bigint, null_count bigint")]
+    counts = [
+        empty_frame(
+            spark, "schema_name string, table_name string, column_name string, row_count bigint, null_count bigint"
+        )
+    ]
     for spec in catalog.values():
         columns = ", ".join(
-            f"struct({literal(name)} AS column_name, count(*) AS row_count, count(*) - count({quoted(name)}) AS null_count)"
+            f"struct({literal(name)} AS column_name, count(*) AS row_count, "
+            f"count(*) - count({quoted(name)}) AS null_count)"
             for name in spec.column_names
         )
         per_column = tables[spec.name].selectExpr(f"inline(array({columns}))")
-        counts.append(per_column.selectExpr(f"{literal(spec.schema)} AS schema_name", f"{literal(spec.name)} AS table_name", "*"))
+        counts.append(
+            per_column.selectExpr(f"{literal(spec.schema)} AS schema_name", f"{literal(spec.name)} AS table_name", "*")
+        )
     return union_all(counts)
 
 

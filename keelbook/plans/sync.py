@@ -22,7 +22,9 @@ from keelbook.sources.snapshot_rows import accepted, has_sound_file, last_in_fil
 SUMMARY_COUNTS = ("inserted", "updated", "deleted", "row_count", "orphans")
 
 
-def merge_objects(target: DataFrame, objects: DataFrame, spec: TableSpec, options: MergeOptions = MergeOptions()) -> Merge:
+def merge_objects(
+    target: DataFrame, objects: DataFrame, spec: TableSpec, options: MergeOptions = MergeOptions()
+) -> Merge:
     """Merge what is usable of one snapshot's typed objects. Of those that share a key, the last counts.
 
     Files that are all missing or broken are no evidence that rows were deleted, so nothing changes then.
@@ -38,7 +40,9 @@ def rows_dropped_by(objects: DataFrame, rows: DataFrame, spec: TableSpec) -> Dat
     if not has_sound_file(objects):
         return rows.limit(0)
     key = spec.primary_key
-    dropped = keyed(rows, spec, key, "*").join(keyed(accepted(objects), spec, key).distinct(), key_names(key), "left_anti")
+    dropped = keyed(rows, spec, key, "*").join(
+        keyed(accepted(objects), spec, key).distinct(), key_names(key), "left_anti"
+    )
     return dropped.drop(*key_names(key))
 
 

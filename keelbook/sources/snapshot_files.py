@@ -123,7 +123,10 @@ class SnapshotFiles:
             self.files.where(F.col(TABLE).isNotNull())
             .selectExpr("*", f"{_PARSED} AS parsed")
             .selectExpr("*", f"if({_IS_SOUND} AND is_valid_utf8(file_text), parsed._objects, NULL) AS objects")
-            .selectExpr("* EXCEPT (file_text, parsed)", f"if(objects IS NULL, make_valid_utf8(file_text), NULL) AS {BROKEN_TEXT}")
+            .selectExpr(
+                "* EXCEPT (file_text, parsed)",
+                f"if(objects IS NULL, make_valid_utf8(file_text), NULL) AS {BROKEN_TEXT}",
+            )
         )
 
 

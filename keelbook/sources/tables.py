@@ -45,8 +45,8 @@ def read_table_spread(spark: SparkSession, source: str, spec: TableSpec) -> Data
     """
     rows, cores = read_table(spark, source, spec), spark.sparkContext.defaultParallelism
     size = locate_table(spark, source, spec.name).size()
-    tasks = min(cores, size // SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks, quoted(spec.columns[0].name)) if tasks >= 2 * ceil(size / SCAN_BYTES_PER_TASK) else rows
+    scan_tasks, tasks = max(ceil(size / SCAN_BYTES_PER_TASK), 1), min(cores, size // SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks, quoted(spec.columns[0].name)) if tasks >= 2 * scan_tasks else rows
 
 
 def read_tables(spark: SparkSession, source: str, *names: str, catalog: Catalog = BUSINESS) -> list[DataFrame]:

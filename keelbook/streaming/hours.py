@@ -24,7 +24,9 @@ def weekly_hours(time_logs: DataFrame, output: OutputFolder, weeks: WorkWeek = W
     return maintain_aggregate(hours.weekly_hours(time_logs, weeks), hours.WEEK_KEY, output, "weekly_hours")
 
 
-def invoiced_time(time_logs: DataFrame, invoices: DataFrame, projects: DataFrame, output: OutputFolder) -> MaintainedTable:
+def invoiced_time(
+    time_logs: DataFrame, invoices: DataFrame, projects: DataFrame, output: OutputFolder
+) -> MaintainedTable:
     """Each log, priced by the fixed `projects`, as soon as both it and its invoice have arrived.
 
     Without a watermark, a stream-stream join would hold every log forever, and all logs of one invoice in
@@ -39,14 +41,19 @@ def invoiced_time(time_logs: DataFrame, invoices: DataFrame, projects: DataFrame
     arrivals = (
         time_logs.where("invoice_id IS NOT NULL")
         .select(log.alias("log"))
-        .unionByName(invoices.select(F.struct("invoice_id", "customer_id", "invoice_date").alias("invoice")), allowMissingColumns=True)
+        .unionByName(
+            invoices.select(F.struct("invoice_id", "customer_id", "invoice_date").alias("invoice")),
+            allowMissingColumns=True,
+        )
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             known.add(batch_id, batch.where("invoice IS NOT NULL").select("invoice.*"))
             logs = waiting.read(batch_id).unionByName(batch.where("log IS NOT NULL").select("log.*"))
-            matched = logs.join(known.read(), "invoice_id").join(projects.select("project_id", "hourly_rate"), "project_id", "left")
+            matched = logs.join(known.read(), "invoice_id").join(
+                projects.select("project_id", "hourly_rate"), "project_id", "left"
+            )
             billed.add(batch_id, _priced(matched))
             waiting.replace(batch_id, logs.join(known.read(), "invoice_id", "left_anti"))
 

@@ -10,19 +10,74 @@ from collections.abc import Sequence
 
 from keelbook.catalog import BUSINESS, ColumnSpec, TableSpec
 
-ROW_COUNTS = {"master_lists": 30, "cars": 8, "projects": 8, "invoices": 14, "customer_master": 16, "reported_periods": 14}
+ROW_COUNTS = {
+    "master_lists": 30,
+    "cars": 8,
+    "projects": 8,
+    "invoices": 14,
+    "customer_master": 16,
+    "reported_periods": 14,
+}
 LARGE_TABLE_ROWS = 150
 
-TEXTS = ["", "  ", "Ann", "ANN ", " ann", "Ánn", 'a"b\\c', "<&>'", "tab\tline\r\nend", "\x01x￿", "[1]", "{", "漢😀", "é" * 300]
-TIMES = ["09:00:00", "09:00:59", "12:00:00.5", "12:30:00", "17:00:00", "22:00:00", "06:00:00", "00:00:00", "24:00:00", "9:00", "09:00:00\n", ""]
-DAYS = ["2000-12-31", "2015-03-16", "2016-03-04", "2016-03-05", "2016-03-07", "2016-03-12", "2017-01-31", "2021-03-14", "2022-01-01", "2022-11-01", "2022-12-31"]
+TEXTS = [
+    "",
+    "  ",
+    "Ann",
+    "ANN ",
+    " ann",
+    "Ánn",
+    'a"b\\c',
+    "<&>'",
+    "tab\tline\r\nend",
+    "\x01x￿",
+    "[1]",
+    "{",
+    "漢😀",
+    "é" * 300,
+]
+TIMES = [
+    "09:00:00",
+    "09:00:59",
+    "12:00:00.5",
+    "12:30:00",
+    "17:00:00",
+    "22:00:00",
+    "06:00:00",
+    "00:00:00",
+    "24:00:00",
+    "9:00",
+    "09:00:00\n",
+    "",
+]
+DAYS = [
+    "2000-12-31",
+    "2015-03-16",
+    "2016-03-04",
+    "2016-03-05",
+    "2016-03-07",
+    "2016-03-12",
+    "2017-01-31",
+    "2021-03-14",
+    "2022-01-01",
+    "2022-11-01",
+    "2022-12-31",
+]
 # Half past two does not exist in New York on 2021-03-14.
 CLOCKS = ["T00:00:00", "T00:00:00", "T02:30:00", "T23:59:59.999999"]
 STATIONS = ["North", "NORTH  ", " North", "Nörth", "Nroth", "South", "", "N"]
 
 BY_NAME = {
     "list_name": ["Drivers", "Drivers", "Stations", "Stations", "Terms", "Other"],
-    "row_source": ["Payments", "InsurancePayments", "OilChanges", "OtherServices", "Tires", "MaintenanceSchedules", "FillUps"],
+    "row_source": [
+        "Payments",
+        "InsurancePayments",
+        "OilChanges",
+        "OtherServices",
+        "Tires",
+        "MaintenanceSchedules",
+        "FillUps",
+    ],
     "entry_name": STATIONS[:2] + ["South Side", "<Bo>"],
     "station": STATIONS,
     "currency": ["USD", "usd ", "EUR", " EUR", ""],
@@ -62,12 +117,19 @@ BROKEN_FILES = ["", '[{"id": 1', "{}", "[null]", "[1]", "[{}] trailing"]
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     """Rows for all stored tables and for the file table. Only primary keys and required columns hold."""
     chance = random.Random(seed)
-    tables = {name: _rows(spec, chance, ROW_COUNTS.get(name, LARGE_TABLE_ROWS)) for name, spec in BUSINESS.stored().items()}
-    tables["fill_ups"] += [{**row, "fill_up_id": -row["fill_up_id"], "notes": "again"} for row in tables["fill_ups"][::9]]
+    tables = {
+        name: _rows(spec, chance, ROW_COUNTS.get(name, LARGE_TABLE_ROWS)) for name, spec in BUSINESS.stored().items()
+    }
+    tables["fill_ups"] += [
+        {**row, "fill_up_id": -row["fill_up_id"], "notes": "again"} for row in tables["fill_ups"][::9]
+    ]
     for row in tables["loan_transactions"][10:]:
         row["related_id"] = chance.choice([None, 999, row["transaction_id"], *[row["transaction_id"] - 1] * 20])
 
-    files = [{"file_path": path, "snapshot_no": 3, "file_text": "[]"} for path in ("notes.txt", "[a].[b].json", "[vehicles].[cars].JSON")]
+    files = [
+        {"file_path": path, "snapshot_no": 3, "file_text": "[]"}
+        for path in ("notes.txt", "[a].[b].json", "[vehicles].[cars].JSON")
+    ]
     for snapshot in (0, 1, 3, 7):
         for spec in BUSINESS.values():
             files += _files(spec, snapshot, tables.get(spec.name) or _rows(spec, chance, 8), chance)
@@ -95,12 +157,19 @@ def _files(spec: TableSpec, snapshot: int, stored: Sequence[dict], chance: rando
         column = chance.choice(spec.columns[1:])
         row[column.name] = _value(column, chance)
     objects = [_object(spec, row, chance, is_dirty) for row in chance.sample(rows, len(rows))]
-    texts = [json.dumps(objects[::2]), "﻿" + json.dumps(objects[1::2], indent=1, ensure_ascii=False).replace("\n", "\r\n")]
+    texts = [
+        json.dumps(objects[::2]),
+        "﻿" + json.dumps(objects[1::2], indent=1, ensure_ascii=False).replace("\n", "\r\n"),
+    ]
     if is_dirty:
         texts = chance.choice([texts] * 6 + [[], ["[]"]]) + [chance.choice(BROKEN_FILES)]
     name = f"[{spec.schema}].[{spec.name}]"
     return [
-        {"file_path": f"{snapshot}/{part}/{name.title() if part else name}.json", "snapshot_no": snapshot, "file_text": text}
+        {
+            "file_path": f"{snapshot}/{part}/{name.title() if part else name}.json",
+            "snapshot_no": snapshot,
+            "file_text": text,
+        }
         for part, text in enumerate(texts)
     ]
 

@@ -56,7 +56,9 @@ def arrow_table(spec: TableSpec, rows: Sequence[Mapping[str, object]]) -> pa.Tab
     assert {name for row in rows for name in row} <= set(spec.column_names)
     return pa.table(
         {
-            column.name: pa.array([cell(column, n, row) for n, row in enumerate(rows, start=1)], _arrow_type(column.type))
+            column.name: pa.array(
+                [cell(column, n, row) for n, row in enumerate(rows, start=1)], _arrow_type(column.type)
+            )
             for column in spec.columns
         }
     )
@@ -71,7 +73,9 @@ def frame(spark: SparkSession, table: str | TableSpec, rows: Sequence[Mapping[st
 def tuples_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A DataFrame from tuples, for a schema of simple types."""
     fields = [field.split() for field in ddl.split(", ")]
-    columns = {name: pa.array([row[index] for row in rows], _arrow_type(kind)) for index, (name, kind) in enumerate(fields)}
+    columns = {
+        name: pa.array([row[index] for row in rows], _arrow_type(kind)) for index, (name, kind) in enumerate(fields)
+    }
     return spark.createDataFrame(pa.table(columns), ddl)
 
 

@@ -21,7 +21,8 @@ FORMATS = {
     "city state=state_name postal=postal_code country email-accounting=accounting_email email=contract_email phone "
     "note=notes",
     "terms": "id=entry_id name=entry_name details",
-    "line-item": "id=line_id description quantity unit-price tax-rate extended-amount tax-amount line-total=total_amount",
+    "line-item": "id=line_id description quantity unit-price tax-rate extended-amount tax-amount "
+    "line-total=total_amount",
     "line-item-total": "extended-amount tax-amount line-total=total_amount",
     "tracked-time": "id=time_log_id date=work_date hours project=project_name project-rate=hourly_rate cost",
     "tracked-time-total": "hours cost=time_cost",
@@ -82,7 +83,10 @@ def test_invoice_documents(spark, any_source):
 
 
 def test_chosen_invoices_are_totalled_before_rounding(spark, tmp_path):
-    lines = [{"invoice_id": 2, "quantity": 2.5, "unit_price": 10.25, "tax_rate": 0.07}, {"invoice_id": 2, "unit_price": 4.75}]
+    lines = [
+        {"invoice_id": 2, "quantity": 2.5, "unit_price": 10.25, "tax_rate": 0.07},
+        {"invoice_id": 2, "unit_price": 4.75},
+    ]
     source = write_database(tmp_path, invoices=[{}, {}], invoice_lines=lines)
     for places, expected in {0: ["26", "5", "30", None], 2: ["25.63", "4.75", "30.38", None]}.items():
         ((text,),) = rows_of(documents.invoice_xml(spark, source, invoice_ids=[2], places=places), "xml_text")
@@ -90,18 +94,25 @@ def test_chosen_invoices_are_totalled_before_rounding(spark, tmp_path):
 
 
 def test_fleet_documents(spark, any_source, out):
-    warranties = f"car_records LEFT JOIN (SELECT tire_id, expire_date, expire_miles FROM ({plain_sql('tire_warranty')})) ON tire_id = row_id"
-    lists, cars, fill_ups, records = (select(any_source, rows) for rows in ("master_lists", "cars", "priced_fill_ups", warranties))
+    tires = f"SELECT tire_id, expire_date, expire_miles FROM ({plain_sql('tire_warranty')})"
+    warranties = f"car_records LEFT JOIN ({tires}) ON tire_id = row_id"
+    lists, cars, fill_ups, records = (
+        select(any_source, rows) for rows in ("master_lists", "cars", "priced_fill_ups", warranties)
+    )
     services = {"oil-changes": "OilChanges", "other-services": "OtherServices", "tires": "Tires"}
 
     def history(car: int) -> list[tuple]:
-        serviced = [(tag, row) for tag, kind in services.items() for row in having(records, car_id=car, row_source=kind)]
+        serviced = [
+            (tag, row) for tag, kind in services.items() for row in having(records, car_id=car, row_source=kind)
+        ]
         return [("fill-up", row) for row in having(fill_ups, car_id=car)] + serviced
 
     drivers = having(lists, list_name="Drivers")
     for (key, text, *counts), driver in zip(rows_of(documents.fleet_xml(spark, any_source, out)), drivers, strict=True):
         element = ElementTree.fromstring(text)
-        assert_element(element, "driver", driver, [("car", car, history(car["car_id"])) for car in having(cars, driver_id=key)])
+        assert_element(
+            element, "driver", driver, [("car", car, history(car["car_id"])) for car in having(cars, driver_id=key)]
+        )
         assert counts == [len(list(element.iter(tag))) for tag in ("car", "fill-up", *services)]
 
     roots = [ElementTree.parse(part).getroot() for part in Path(out, "drivers.xml").glob("part-*")]

@@ -26,13 +26,19 @@ def roc_area(scored: list[tuple[bool, float]]) -> float:
 def test_quantiles_are_values_near_their_rank(spark, any_source):
     exact = """SELECT make, model_name, year(filled_at), count(*), list(miles_per_gallon ORDER BY miles_per_gallon)
         FROM priced_fill_ups JOIN cars USING (car_id) WHERE gallons > 0 AND tank_miles > 0 GROUP BY ALL"""
-    groups = {row[:4]: [value for value in row[4] if value is not None] for row in run_sql(with_shared(exact), any_source)[1]}
+    groups = {
+        row[:4]: [value for value in row[4] if value is not None] for row in run_sql(with_shared(exact), any_source)[1]
+    }
     estimates = rows_of(profiles.approx_mpg_quantiles(spark, any_source))
     assert {row[:4] for row in estimates} == groups.keys()
     for row in estimates:
         values = groups[row[:4]]
         for share, estimate in zip((0.1, 0.5, 0.9), row[4:]):
-            near = [value for place, value in enumerate(values, 1) if abs(place - share * len(values)) <= len(values) / 100 + 1]
+            near = [
+                value
+                for place, value in enumerate(values, 1)
+                if abs(place - share * len(values)) <= len(values) / 100 + 1
+            ]
             assert estimate in (near or [None])
 
 
@@ -51,12 +57,20 @@ def test_key_profiles_are_near_the_exact_count(spark, any_source):
         for name, columns in candidates.items():
             keys = [tuple(folded(row[column]) for column in columns) for row in stored_rows(any_source, table)]
             filled = [key for key in keys if None not in key]
-            assert profile[name] == [len(keys), len(keys) - len(filled), pytest.approx(len(set(filled)), rel=0.05, abs=2)]
+            assert profile[name] == [
+                len(keys),
+                len(keys) - len(filled),
+                pytest.approx(len(set(filled)), rel=0.05, abs=2),
+            ]
 
 
 def test_station_suggestions_are_all_near_pairs(spark, any_source):
     typed = [folded(row["station"]) for row in stored_rows(any_source, "fill_ups")]
-    stations = {row["entry_id"]: folded(row["entry_name"]) for row in stored_rows(any_source, "master_lists") if row["list_name"] == "Stations"}
+    stations = {
+        row["entry_id"]: folded(row["entry_name"])
+        for row in stored_rows(any_source, "master_lists")
+        if row["list_name"] == "Stations"
+    }
     expected = [
         (text, key, distance, typed.count(text))
         for text in set(typed) - {"", *stations.values()}
@@ -74,7 +88,9 @@ def test_fuel_economy_halves_the_error_of_the_training_mean(spark, out):
 
 
 def test_late_payments_are_ranked_better_than_chance(spark, out):
-    area = roc_area(rows_of(models.late_payment_model(spark, sample_folder("sf0.1"), out), "is_late", "late_probability"))
+    area = roc_area(
+        rows_of(models.late_payment_model(spark, sample_folder("sf0.1"), out), "is_late", "late_probability")
+    )
     assert area >= 0.68
     assert stored_rows(out, "quality")[0]["roc_area"] == pytest.approx(area, abs=0.001)
 
@@ -88,7 +104,7 @@ def test_scores_do_not_depend_on_the_outcome_of_the_scored_rows(spark, tmp_path)
         invoices.append({"due_date": "2021-06-01", "paid_at": paid_at})
         invoices = [{**row, "invoice_date": "2020-01-01", "customer_id": chance.randrange(3)} for row in invoices]
         source = write_database(tmp_path / name, cars=[{}], fill_ups=fill_ups, invoices=invoices)
-        return models.fuel_economy_model(spark, source).first()[-1], models.late_payment_model(spark, source).first()[-1]
+        return [model(spark, source).first()[-1] for model in (models.fuel_economy_model, models.late_payment_model)]
 
     assert scores("a", 10, None) == pytest.approx(scores("b", 90, "2021-05-01"))
 
@@ -109,13 +125,17 @@ def test_cost_segments_are_tight(spark, out, scale):
     assert shares.sum(axis=1) == pytest.approx(1)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
     assert ((shares - means[segments]) ** 2).sum() <= 0.3 * ((shares - shares.mean(axis=0)) ** 2).sum()
-    assert {row["segment"]: row["cars"] for row in stored_rows(out, "segments")} == dict(enumerate(np.bincount(segments)))
+    assert {
+        row["segment"]: row["cars"] for row in stored_rows(out, "segments")
+    } == dict(enumerate(np.bincount(segments)))
 
 
 def test_models_give_usable_scores_on_any_data(spark, any_source):
     assert all(math.isfinite(mpg) for (mpg,) in rows_of(models.fuel_economy_model(spark, any_source), "predicted_mpg"))
     assert all(0 <= late <= 1 for (late,) in rows_of(models.late_payment_model(spark, any_source), "late_probability"))
-    assert all(0 <= same <= 1 for (same,) in rows_of(models.customer_match_model(spark, any_source), "match_probability"))
+    assert all(
+        0 <= same <= 1 for (same,) in rows_of(models.customer_match_model(spark, any_source), "match_probability")
+    )
     assert all(0 <= segment < 4 for (segment,) in rows_of(models.car_cost_segments(spark, any_source), "segment"))
 
 

@@ -18,7 +18,12 @@ from keelbook.jobs.sql import with_shared
 from keelbook.sources import snapshot_export
 from tests.support import rows_of, run_sql, stored_rows, write_database
 
-PARSERS = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, "binary": base64.b64decode, "double": float}
+PARSERS = {
+    "date": date.fromisoformat,
+    "timestamp_ntz": datetime.fromisoformat,
+    "binary": base64.b64decode,
+    "double": float,
+}
 
 
 def test_every_file_is_one_array_and_together_they_hold_the_table(spark, odd_source, out):
@@ -32,7 +37,10 @@ def test_every_file_is_one_array_and_together_they_hold_the_table(spark, odd_sou
         order = [*spec.column_names, *spec.computed]
         assert all(list(item) == [name for name in order if item.get(name) is not None] for item in objects)
         parsed = [
-            {c.name: PARSERS.get(c.type, lambda same: same)(item[c.name]) if c.name in item else None for c in spec.columns}
+            {
+                c.name: PARSERS.get(c.type, lambda same: same)(item[c.name]) if c.name in item else None
+                for c in spec.columns
+            }
             for item in objects
         ]
         assert parsed == stored_rows(odd_source, spec.name)
@@ -76,7 +84,12 @@ def test_exported_objects_parse_to_the_original_values(spark, any_source, layout
 
 
 def test_xml_files_are_well_formed_and_hold_dates_and_bytes(spark, tmp_path, out):
-    invoice = {"notes": ' "a"\t<b>\r\n\x01', "remark": "", "due_date": "2020-02-29", "rendered_invoice": bytes(range(99))}
+    invoice = {
+        "notes": ' "a"\t<b>\r\n\x01',
+        "remark": "",
+        "due_date": "2020-02-29",
+        "rendered_invoice": bytes(range(99)),
+    }
     result = exports.export_xml(spark, write_database(tmp_path / "db", invoices=[invoice]), out, table="invoices")
     (element,) = (row for part in Path(out, "invoices.xml").glob("part-*") for row in ElementTree.parse(part).getroot())
     assert element.tag == "invoices" and "paid_at" not in element.attrib
@@ -88,11 +101,15 @@ def test_every_table_survives_a_round_trip(spark, odd_source, out):
     exports.snapshot_round_trip(spark, odd_source, out, tables=list(BUSINESS.stored()))
     for spec in BUSINESS.stored().values():
         restored = stored_rows(f"{out}/restored", spec.name)
-        assert [{name: row[name] for name in spec.column_names} for row in restored] == stored_rows(odd_source, spec.name)
+        assert [
+            {name: row[name] for name in spec.column_names} for row in restored
+        ] == stored_rows(odd_source, spec.name)
 
 
 def test_a_restore_that_differs_is_not_published(spark, tmp_path, out, monkeypatch):
-    monkeypatch.setattr(snapshot_export, "write_value_sql", lambda value, kind: f"upper({value})" if kind == "string" else value)
+    monkeypatch.setattr(
+        snapshot_export, "write_value_sql", lambda value, kind: f"upper({value})" if kind == "string" else value
+    )
     with pytest.raises(IntegrityError, match="the restored invoices differs"):
         exports.snapshot_round_trip(spark, write_database(tmp_path / "db", invoices=[{}]), out)
     assert not Path(out, "restored").exists()

@@ -54,7 +54,9 @@ def test_every_overlap_is_found_once(spark, cell_width):
         for a, b in combinations(intervals, 2)
         if a[1] == b[1] and (shared := min(a[3], b[3]) - max(a[2], b[2])) > 0
     ]
-    pairs = overlapping_pairs(tuples_frame(spark, intervals, "id int, room int, start int, end int"), "room", "id", cell_width)
+    pairs = overlapping_pairs(
+        tuples_frame(spark, intervals, "id int, room int, start int, end int"), "room", "id", cell_width
+    )
     assert rows_of(pairs, "least(earlier.id, later.id)", "greatest(earlier.id, later.id)", "overlap") == expected
 
 

@@ -28,12 +28,22 @@ PARSERS = {
 
 def brute_force_import(source: str) -> list[tuple]:
     """The summary of importing snapshot 3, worked out with dicts."""
-    files = run_sql(with_shared("SELECT table_name, objects IS NULL FROM routed_files WHERE belongs AND snapshot_no = 3"), source)[1]
-    objects = run_sql(with_shared("SELECT table_name, bad OR incomplete OR too_long, object FROM judged_objects WHERE snapshot_no = 3"), source)[1]
+    files = run_sql(
+        with_shared("SELECT table_name, objects IS NULL FROM routed_files WHERE belongs AND snapshot_no = 3"), source
+    )[1]
+    objects = run_sql(
+        with_shared(
+            "SELECT table_name, bad OR incomplete OR too_long, object FROM judged_objects WHERE snapshot_no = 3"
+        ),
+        source,
+    )[1]
 
     def typed(spec: TableSpec, text: str) -> dict:
         fields = json.loads(text, parse_float=Decimal)
-        return {c.name: None if fields.get(c.name) is None else PARSERS[c.type.partition("(")[0]](fields[c.name]) for c in spec.columns}
+        return {
+            c.name: None if fields.get(c.name) is None else PARSERS[c.type.partition("(")[0]](fields[c.name])
+            for c in spec.columns
+        }
 
     def key_of(spec: TableSpec, row: dict) -> tuple:
         return tuple(row[name] for name in spec.match_key)
@@ -61,7 +71,10 @@ def brute_force_import(source: str) -> list[tuple]:
             }
             for key in spec.foreign_keys
         }
-        return sum(any(row[name] is not None and row[name] not in ids for name, ids in allowed.items()) for row in tables[spec.name])
+        return sum(
+            any(row[name] is not None and row[name] not in ids for name, ids in allowed.items())
+            for row in tables[spec.name]
+        )
 
     return sorted((name, *outcome, len(tables[name]), orphans(BUSINESS[name])) for name, outcome in outcomes.items())
 
@@ -75,7 +88,9 @@ def test_a_stopped_import_resumes_and_a_second_import_changes_nothing(spark, tmp
         snapshot_file(3, "customer_master", [{"customer_id": 1, "city": "New"}, {"customer_id": 3}]),
         snapshot_file(3, "projects", [{"project_id": 1, "project_name": "p", "customer_id": 1}] * 2),
     ]
-    source = write_database(tmp_path / "db", customer_master=[{}, {}], projects=[{"customer_id": 2}], snapshot_files=files)
+    source = write_database(
+        tmp_path / "db", customer_master=[{}, {}], projects=[{"customer_id": 2}], snapshot_files=files
+    )
     with stopped_at("orphans.parquet"):
         imports.import_snapshot(spark, source, out)
 
@@ -83,7 +98,10 @@ def test_a_stopped_import_resumes_and_a_second_import_changes_nothing(spark, tmp
         return rows_of(summary.where("status != 'untouched'"))
 
     rejected = ("projects", "rejected", 0, 0, 0, 1, 1)
-    assert touched(imports.import_snapshot(spark, source, out)) == [("customer_master", "merged", 1, 1, 1, 2, 0), rejected]
+    assert touched(imports.import_snapshot(spark, source, out)) == [
+        ("customer_master", "merged", 1, 1, 1, 2, 0),
+        rejected,
+    ]
     assert not Path(out, "projects.parquet").exists()
     reasons = stored_rows(f"{out}/reports/rejections", "projects")
     assert [row["reason"] for row in reasons] == ['the merge key {"project_id":1} occurs 2 times']
@@ -92,11 +110,17 @@ def test_a_stopped_import_resumes_and_a_second_import_changes_nothing(spark, tmp
 
 @pytest.mark.parametrize(
     ("options", "cars", "projects"),
-    [({}, [2, 3], []), ({"cleanup": False}, [1, 2, 3], [1]), ({"add_missing": False, "file_filter": "*cars*"}, [2], None)],
+    [
+        ({}, [2, 3], []),
+        ({"cleanup": False}, [1, 2, 3], [1]),
+        ({"add_missing": False, "file_filter": "*cars*"}, [2], None),
+    ],
 )
 def test_an_exported_folder_is_imported_into_another_database(spark, tmp_path, out, options, cars, projects):
     folder = str(tmp_path / "export")
-    exports.export_snapshot(spark, write_database(tmp_path / "a", cars=[{"car_id": 2}, {"car_id": 3}]), folder, write_empty=True)
+    exports.export_snapshot(
+        spark, write_database(tmp_path / "a", cars=[{"car_id": 2}, {"car_id": 3}]), folder, write_empty=True
+    )
     target = write_database(tmp_path / "b", cars=[{}, {}], projects=[{}])
     imports.import_snapshot(spark, target, out, folder=folder, catalog=BUSINESS.only("cars", "projects"), **options)
     assert sorted(row["car_id"] for row in stored_rows(out, "cars")) == cars
@@ -107,7 +131,9 @@ def test_an_exported_folder_is_imported_into_another_database(spark, tmp_path, o
 @pytest.mark.parametrize(("texts", "ids"), [([], [(1,)]), (["[{"], [(1,)]), (["[]"], [])])
 def test_only_a_readable_file_can_empty_a_table(spark, tmp_path, texts, ids):
     files = [snapshot_file(3, "invoice_lines", text) for text in texts]
-    assert rows_of(merges.merge_sync(spark, write_database(tmp_path, invoice_lines=[{}], snapshot_files=files)), "line_id") == ids
+    assert rows_of(
+        merges.merge_sync(spark, write_database(tmp_path, invoice_lines=[{}], snapshot_files=files)), "line_id"
+    ) == ids
 
 
 def test_a_merge_on_a_business_key_reports_ids_that_it_doubles(spark, tmp_path, out):
@@ -140,25 +166,48 @@ def test_a_replay_that_dies_inside_a_snapshot_applies_none_twice(spark, odd_sour
 
 
 def test_adding_snapshots_one_at_a_time_gives_the_full_history(spark, tmp_path, out):
-    cities = {1: {1: "A", 2: "B", 3: "C"}, 2: {1: "A", 3: "c"}, 4: {}, 5: {1: "A", 2: "B", 3: None}, 6: {1: "A", 3: "C", 4: "D"}}
+    cities = {
+        1: {1: "A", 2: "B", 3: "C"},
+        2: {1: "A", 3: "c"},
+        4: {},
+        5: {1: "A", 2: "B", 3: None},
+        6: {1: "A", 3: "C", 4: "D"},
+    }
     files = [snapshot_file(3, "customer_master", "[{")]
     for snapshot, rows in cities.items():
-        files.append(snapshot_file(snapshot, "customer_master", [{"customer_id": key, "city": city} for key, city in rows.items()]))
+        files.append(
+            snapshot_file(
+                snapshot, "customer_master", [{"customer_id": key, "city": city} for key, city in rows.items()]
+            )
+        )
         source = write_database(tmp_path / "db", snapshot_files=files)
         assert_matches_sql(history.customer_history(spark, source, out), plain_sql("customer_history"), source)
     assert rows_of(history.customer_history(spark, source, out)) == rows_of(history.customer_history(spark, source))
 
 
 def test_corrections_are_applied_once_and_can_be_corrected_again(spark, tmp_path, out):
-    fill_up = {"fill_up_id": 1, "car_id": 1, "cost_per_gallon": 2, "gallons": 5, "octane": 87, "tank_miles": 1, "total_miles": 1, "station": "s"}
+    fill_up = {
+        "fill_up_id": 1,
+        "car_id": 1,
+        "cost_per_gallon": 2,
+        "gallons": 5,
+        "octane": 87,
+        "tank_miles": 1,
+        "total_miles": 1,
+        "station": "s",
+    }
     files = []
     for version, month in enumerate((2, 3), start=1):
         files.append(snapshot_file(0, "fill_ups", [{**fill_up, "filled_at": f"2020-0{month}-01T00:00:00"}], str(month)))
         source = write_database(tmp_path / "db", fill_ups=[fill_up], snapshot_files=files)
         for _ in range(2):
-            assert_matches_sql(history.refresh_monthly_costs(spark, source, out), plain_sql("refresh_monthly_costs"), source)
+            assert_matches_sql(
+                history.refresh_monthly_costs(spark, source, out), plain_sql("refresh_monthly_costs"), source
+            )
             assert max(path.name for path in Path(out, "versions").iterdir()) == str(version)
-        assert [(row["month"], row["amount"]) for row in stored_rows(f"{out}/versions/{version}", "totals")] == [(month, 10)]
+        assert [
+            (row["month"], row["amount"]) for row in stored_rows(f"{out}/versions/{version}", "totals")
+        ] == [(month, 10)]
 
 
 def test_new_rows_get_the_same_ids_after_a_stop(spark, tmp_path, out, stopped_at):
@@ -168,7 +217,9 @@ def test_new_rows_get_the_same_ids_after_a_stop(spark, tmp_path, out, stopped_at
     source = write_database(tmp_path / "db", loan_transactions=[{}, {}], snapshot_files=files)
     with stopped_at("loan_transactions.parquet"):
         inserts.assign_identity(spark, source, out)
-    assert rows_of(inserts.assign_identity(spark, source, out), "position", "transaction_id") == [(0, 8), (2, 7), (4, 9)]
+    assert rows_of(
+        inserts.assign_identity(spark, source, out), "position", "transaction_id"
+    ) == [(0, 8), (2, 7), (4, 9)]
     assert sorted(row["transaction_id"] for row in stored_rows(out, "loan_transactions")) == [1, 2, 7, 8, 9]
     rejected = {row["position"]: row["verdict"] for row in stored_rows(f"{out}/reports", "quarantine")}
     assert rejected == {1: "conflict", 3: "conflict", 5: "incomplete"}

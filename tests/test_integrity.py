@@ -16,7 +16,11 @@ CITY_COLUMNS = (ColumnSpec("country", "string"), ColumnSpec("code", "int"))
 
 CITIES = TableSpec("s", "cities", CITY_COLUMNS, CITY_KEY)
 SHOPS = TableSpec(
-    "s", "shops", (ColumnSpec("id", "int"), *CITY_COLUMNS), ("id",), foreign_keys=(ForeignKey(CITY_KEY, "cities", CITY_KEY, cascade=True),)
+    "s",
+    "shops",
+    (ColumnSpec("id", "int"), *CITY_COLUMNS),
+    ("id",),
+    foreign_keys=(ForeignKey(CITY_KEY, "cities", CITY_KEY, cascade=True),),
 )
 ROUTES = TableSpec(
     "s",
@@ -46,7 +50,9 @@ def test_a_key_of_several_columns_must_match_as_a_whole_unless_a_part_is_null(ta
 def test_a_delete_cascades_through_levels_but_only_along_cascading_keys(tables):
     marked = deletion.cascade_delete(tables, CATALOG, {"cities": tables["cities"].where("code = 1")})
     assert rows_of(marked["shops"].where(deletion.IS_DELETED), "id") == [(1,), (2,)]
-    assert rows_of(marked["routes"].where(deletion.IS_DELETED), "id", deletion.DELETED_BY) == [(1, ["shops"]), (2, ["shops"])]
+    assert rows_of(
+        marked["routes"].where(deletion.IS_DELETED), "id", deletion.DELETED_BY
+    ) == [(1, ["shops"]), (2, ["shops"])]
 
 
 def test_a_row_that_depends_in_two_ways_counts_once(tables):
@@ -58,12 +64,16 @@ def test_fingerprints_ignore_row_order_but_not_the_place_of_a_null(spark):
     def fingerprint(*rows):
         return rows_of(integrity.fingerprint(tuples_frame(spark, rows, "a string, b string")))
 
-    assert fingerprint(("x", None), ("y", "z")) == fingerprint(("y", "z"), ("x", None)) != fingerprint(("y", "z"), (None, "x"))
+    original = fingerprint(("x", None), ("y", "z"))
+    assert fingerprint(("y", "z"), ("x", None)) == original
+    assert fingerprint((None, "x"), ("y", "z")) != original
 
 
 def test_defaults_fill_absent_columns_but_not_given_nulls(spark):
     run_time = datetime(2023, 2, 1)
-    rows = apply_defaults(tuples_frame(spark, [(1, None)], "customer_id bigint, currency string"), BUSINESS["loan_transactions"], run_time)
+    rows = apply_defaults(
+        tuples_frame(spark, [(1, None)], "customer_id bigint, currency string"), BUSINESS["loan_transactions"], run_time
+    )
     assert rows_of(rows, "transaction_id", "currency", "posted_at") == [(None, None, run_time)]
 
 

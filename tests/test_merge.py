@@ -41,7 +41,12 @@ def test_an_update_overwrites_every_column_even_with_null(spark):
 
 @pytest.mark.parametrize(
     ("add_missing", "cleanup", "ids"),
-    [(True, True, [1, 2, 3, 4, 6]), (True, False, [1, 2, 3, 4, 5, 6]), (False, True, [1, 2, 3, 4]), (False, False, [1, 2, 3, 4, 5])],
+    [
+        (True, True, [1, 2, 3, 4, 6]),
+        (True, False, [1, 2, 3, 4, 5, 6]),
+        (False, True, [1, 2, 3, 4]),
+        (False, False, [1, 2, 3, 4, 5]),
+    ],
 )
 def test_inserts_and_deletes_can_be_switched_off(spark, add_missing, cleanup, ids):
     table = merged(spark, TARGET, SOURCE, add_missing=add_missing, cleanup=cleanup).table

@@ -55,7 +55,9 @@ def test_running_sums_carry_every_digit_across_slices(table, rows):
         return total if amount is None else amount + (total or 0)
 
     expected = [
-        (row[2], total) for _, members in groups(rows) for row, total in zip(members, accumulate((m[3] for m in members), add))
+        (row[2], total)
+        for _, members in groups(rows)
+        for row, total in zip(members, accumulate((m[3] for m in members), add))
     ]
     result = running(table, ["team"], ["day", "id"], {"total": Total(F.sum, "amount")})
     assert rows_of(result, "id", "total") == in_order(expected)
@@ -104,7 +106,9 @@ def test_spark_splits_a_frequent_key_in_a_lookup_of_its_own_totals(spark, capsys
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
-    facts = session.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key", "xxhash64(id) AS value")
+    facts = session.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, nullif(id % 500, 7)) AS key", "xxhash64(id) AS value"
+    )
     joined = lookup(facts, facts.groupBy("key").count(), ["key"]).groupBy("key").agg(F.max("value"), F.max("count"))
     joined.collect()
     joined.explain()

@@ -45,10 +45,15 @@ def test_tables_of_another_database_are_exported_and_merged_from_the_command_lin
     catalog.write_text(json.dumps([{"schema": "shop", "name": "prices", "columns": columns, "merge_key": ["code"]}]))
     for name, prices in {"upstream": {"a": 2.0, "b": 3.0}, "local": {"A": 1.0, "c": 9.0}}.items():
         (tmp_path / name).mkdir()
-        pq.write_table(pa.table({"code": list(prices), "unit price": list(prices.values())}), tmp_path / name / "prices.parquet")
-
-    assert cli.main(f"export-snapshot --catalog {catalog} --source {tmp_path}/upstream --out {tmp_path}/files".split()) == 0
-    options = f"--source {tmp_path}/local --folder {tmp_path}/files --out {out} --no-cleanup --result {tmp_path}/summary.parquet"
+        pq.write_table(
+            pa.table({"code": list(prices), "unit price": list(prices.values())}), tmp_path / name / "prices.parquet"
+        )
+
+    assert cli.main(
+        f"export-snapshot --catalog {catalog} --source {tmp_path}/upstream --out {tmp_path}/files".split()
+    ) == 0
+    inputs = f"--source {tmp_path}/local --folder {tmp_path}/files"
+    options = f"{inputs} --out {out} --no-cleanup --result {tmp_path}/summary.parquet"
     assert cli.main(f"import-snapshot --catalog {catalog} {options}".split()) == 0
     assert {row["code"]: row["unit price"] for row in stored_rows(out, "prices")} == {"A": 2.0, "b": 3.0, "c": 9.0}
     assert stored_rows(str(tmp_path), "summary")[0]["row_count"] == 3

@@ -30,10 +30,15 @@ VALUE_FORMS = {
         {"[1]": "type", "{}": "type", '"toolong"': "length"},
     ),
     "boolean": ({"true": True, "false": False}, {"1": "type", '"yes"': "type"}),
-    "date": ({'"2020-02-29"': date(2020, 2, 29)}, dict.fromkeys(['"2021-02-29"', '"2020"', '"2020-01-01T00:00:00"'], "type")),
+    "date": (
+        {'"2020-02-29"': date(2020, 2, 29)},
+        dict.fromkeys(['"2021-02-29"', '"2020"', '"2020-01-01T00:00:00"'], "type"),
+    ),
     "timestamp_ntz": (
         {'"2021-03-14T02:30:00.1234567"': datetime(2021, 3, 14, 2, 30, 0, 123456)},
-        dict.fromkeys(['"2021-03-14"', '"2021-03-14 02:30:00"', '"2021-03-14T24:00:00"', '"2021-03-14T02:30:00Z"'], "type"),
+        dict.fromkeys(
+            ['"2021-03-14"', '"2021-03-14 02:30:00"', '"2021-03-14T24:00:00"', '"2021-03-14T02:30:00Z"'], "type"
+        ),
     ),
     "binary": ({'"AP8="': b"\x00\xff", '""': b""}, dict.fromkeys(['"AP8"', '"A P8"', "1234"], "type")),
 }
@@ -45,14 +50,30 @@ def test_value_forms(spark, data_type):
     spec = TableSpec("s", "t", (ColumnSpec("position", data_type, max_length=5 if data_type == "string" else None),))
     text = "[" + ",".join(f'{{"position": {value}}}' for value in [*good, *bad]) + "]"
     files = frame(spark, "snapshot_files", [{"file_path": "[S].[T].json", "snapshot_no": 1, "file_text": text}])
-    found = rows_of(typed_objects(route_files(files, Catalog([spec])), spec), "_position", "position", "_faults[0].rule")
+    found = rows_of(
+        typed_objects(route_files(files, Catalog([spec])), spec), "_position", "position", "_faults[0].rule"
+    )
     assert [row[1:] for row in found[: len(good)]] == [(value, None) for value in good.values()]
     assert dict(zip(bad, (rule for _, _, rule in found[len(good) :]))) == bad
 
 
 def test_only_one_array_of_objects_is_a_sound_file(spark):
     sound = {"[]": 0, "﻿ [ {} ,\r\n {} ] \n": 2, '[{"a": 1, "a": 2}]': 1}
-    broken = ["", "null", "{}", "[{}", "[{},]", "[{}] x", "[{}][{}]", "[{}]}", "{}\n{}", "[null]", "[[]]", "[{'a': 1}]", '[{"a": NaN}]']
+    broken = [
+        "",
+        "null",
+        "{}",
+        "[{}",
+        "[{},]",
+        "[{}] x",
+        "[{}][{}]",
+        "[{}]}",
+        "{}\n{}",
+        "[null]",
+        "[[]]",
+        "[{'a': 1}]",
+        '[{"a": NaN}]',
+    ]
     texts = [*sound, *broken]
     files = frame(spark, "snapshot_files", [snapshot_file(number, "cars", text) for number, text in enumerate(texts)])
     found = [row[1:] for row in rows_of(route_files(files).inventory(), "snapshot_no", "status", "object_count")]
@@ -102,7 +123,9 @@ def test_bad_objects_are_quarantined_or_fail_a_strict_read(spark, tmp_path, out)
     files = [snapshot_file(3, "cars", [CAR, {**CAR, "model_year": "new"}]), snapshot_file(3, "cars", "[{", "b")]
     source = write_database(tmp_path / "db", snapshot_files=files)
     assert rows_of(intake.read_json_typed(spark, source, out), "position") == [(0,)]
-    bad, broken = rows_of(spark.read.parquet(f"{out}/reports/quarantine.parquet"), "verdict", "position", "reason", "raw_text")
+    bad, broken = rows_of(
+        spark.read.parquet(f"{out}/reports/quarantine.parquet"), "verdict", "position", "reason", "raw_text"
+    )
     assert bad[:3] == ("bad", 1, "model_year breaks the type rule") and json.loads(bad[3])["model_year"] == "new"
     assert (broken[0], broken[3]) == ("broken", "[{")
 
@@ -112,11 +135,18 @@ def test_bad_objects_are_quarantined_or_fail_a_strict_read(spark, tmp_path, out)
 
 def test_a_stopped_split_resumes_and_doubles_nothing(spark, tmp_path, out, stopped_at):
     objects = [CAR, {**CAR, "make": "later"}, {"car_id": 2}, {"car_id": "x"}]
-    source = write_database(tmp_path / "db", snapshot_files=[snapshot_file(1, "cars", objects), snapshot_file(2, "cars", [CAR])])
+    source = write_database(
+        tmp_path / "db", snapshot_files=[snapshot_file(1, "cars", objects), snapshot_file(2, "cars", [CAR])]
+    )
     with stopped_at("summary.parquet"):
         intake.quarantine_snapshot(spark, source, out)
-    assert rows_of(intake.quarantine_snapshot(spark, source, out)) == [(1, "cars", 1, 0, 4, 1, 1, 1, 1), (2, "cars", 1, 0, 1, 0, 0, 0, 1)]
-    assert rows_of(spark.read.parquet(f"{out}/accepted/cars.parquet"), "snapshot_no", "make") == [(1, "later"), (2, "m")]
+    assert rows_of(intake.quarantine_snapshot(spark, source, out)) == [
+        (1, "cars", 1, 0, 4, 1, 1, 1, 1),
+        (2, "cars", 1, 0, 1, 0, 0, 0, 1),
+    ]
+    assert rows_of(
+        spark.read.parquet(f"{out}/accepted/cars.parquet"), "snapshot_no", "make"
+    ) == [(1, "later"), (2, "m")]
     quarantine = rows_of(spark.read.parquet(f"{out}/quarantine/cars.parquet"), "position", "verdict", "raw_text")
     expected = [(0, "superseded", objects[0]), (2, "incomplete", objects[2]), (3, "bad", objects[3])]
     assert [(position, verdict, json.loads(text)) for position, verdict, text in quarantine] == expected

@@ -13,7 +13,13 @@ from tests.support import assert_same_rows, frame, rows_of
 
 FILL_UP_ROWS = [
     {"filled_at": "2015-03-16", "gallons": 10, "cost_per_gallon": "2.5", "tank_miles": 250, "total_miles": 10000},
-    {"filled_at": "2015-03-16 08:00", "gallons": "12.345", "cost_per_gallon": "2.499", "tank_miles": 300, "total_miles": 10300},
+    {
+        "filled_at": "2015-03-16 08:00",
+        "gallons": "12.345",
+        "cost_per_gallon": "2.499",
+        "tank_miles": 300,
+        "total_miles": 10300,
+    },
     {"filled_at": "2017-01-05", "gallons": 0, "cost_per_gallon": 3, "total_miles": 20000},
 ]
 
@@ -97,7 +103,10 @@ def test_miles_count_from_the_purchase_after_a_gap_year(entries, cars):
 
 
 def test_the_cut_off_applies_to_costs_but_not_to_logged_miles(spark, entries):
-    trips = [{"car_id": 1, "work_date": "2015-02-01", "miles": 100}, {"car_id": 1, "work_date": "2015-07-01", "miles": 400}]
+    trips = [
+        {"car_id": 1, "work_date": "2015-02-01", "miles": 100},
+        {"car_id": 1, "work_date": "2015-07-01", "miles": 400},
+    ]
     use = fleet.business_use(frame(spark, "time_logs", trips), entries)
     assert_same_rows(rows_of(use), [(1, 2015, D("164.6002"), 500.0, 2000, "25%", 41.15005)])
 
@@ -158,7 +167,13 @@ def test_every_log_is_linked_under_either_week_rule(spark, logs, aligned, period
 
 
 def test_balances_break_ties_by_id_and_ignore_the_case_of_the_currency(spark):
-    rows = [(1, "USD", 100, None), (2, "USD", None, 30), (2, "USD", 5, 10), (3, "EUR", None, 20), (4, "usd", None, None)]
+    rows = [
+        (1, "USD", 100, None),
+        (2, "USD", None, 30),
+        (2, "USD", 5, 10),
+        (3, "EUR", None, 20),
+        (4, "usd", None, None),
+    ]
     transactions = [
         {"posted_at": f"2020-01-0{day}", "currency": currency, "credit": credit, "debit": debit}
         for day, currency, credit, debit in rows
