@@ -29,7 +29,8 @@ SORT_ORDERS = (
     ("address1", "postal_code", "last_name"),
 )
 
-FEATURES = tuple(f"{name}_agreement" for name in COMPARED)
+# Agreeing and differing get separate weights: a shared street says much, a different one little.
+FEATURES = tuple(f"{name}_{outcome}" for name in COMPARED for outcome in ("agrees", "differs"))
 
 # Texts that are further apart than this simply disagree.
 MAX_TYPOS = 3
@@ -54,10 +55,7 @@ def candidate_pairs(customers: DataFrame, survivors: DataFrame) -> DataFrame:
         .selectExpr(
             "first_customer_id",
             "second_customer_id",
-            *(
-                f"{_agreement_sql(f'first.{name}', f'second.{name}')} AS {feature}"
-                for name, feature in zip(COMPARED, FEATURES)
-            ),
+            *(feature for name in COMPARED for feature in _comparison_sql(name)),
             "first.group_id = second.group_id AS linked_by_key",
             f"pmod(xxhash64(least(first.group_id, second.group_id)), {HOLD_OUT_EVERY}) = 0 AS held_out",
         )
@@ -93,7 +91,8 @@ def _neighbours(records: DataFrame) -> DataFrame:
     )
 
 
-def _agreement_sql(one: str, other: str) -> str:
-    """From 1 for equal texts down to -1 for unrelated ones; 0 if either is missing."""
-    typos = f"levenshtein({one}, {other}, {MAX_TYPOS})"
-    return f"coalesce(if({typos} < 0, -1, greatest(1 - 4 * {typos} / greatest(length({one}), length({other})), -1)), 0)"
+def _comparison_sql(name: str) -> list[str]:
+    """How far a column agrees and how far it differs, each from 0 to 1. A missing value does neither."""
+    typos = f"levenshtein(first.{name}, second.{name}, {MAX_TYPOS})"
+    likeness = f"if({typos} < 0, 0, 1 - {typos} / greatest(length(first.{name}), length(second.{name})))"
+    return [f"coalesce({likeness}, 0) AS {name}_agrees", f"coalesce(1 - {likeness}, 0) AS {name}_differs"]

@@ -7,6 +7,7 @@ parse them, one file at a time, and no shuffle is involved.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from keelbook.errors import DeclarationError
 from keelbook.functions.sql import constant_sql, literal
 from keelbook.sources.location import Location
 from keelbook.sources.scratch import Scratch
-from keelbook.sources.tables import read_table_spread
+from keelbook.sources.tables import read_table, spreading
 
 # Number 0 holds corrections and new rows; every higher number is a full export. The other two are the
 # snapshots that jobs use unless told otherwise.
@@ -26,6 +27,7 @@ FIRST_SNAPSHOT = 1
 LATEST_SNAPSHOT = 3
 
 NAME_PATTERN = r"\[(?<schema>[^\[\]]+)\]\.\[(?<table>[^\[\]]+)\]\.json\z"
+PART_FILE = r"/part-\d+-[^/]*\z"
 
 FILE_TABLE = TableSpec(
     "files",
@@ -59,6 +61,7 @@ class SnapshotFiles:
     files: DataFrame
     catalog: Catalog
     in_folder: bool = False
+    spread: Callable[[DataFrame], DataFrame] | None = None
 
     def of(self, *tables: str) -> SnapshotFiles:
         """Only the files that belong to these tables."""
@@ -89,7 +92,7 @@ class SnapshotFiles:
         A folder allows that as it is. A file table is sorted out once, instead of being scanned per table.
         """
         routed = self.files.where(F.col(TABLE).isNotNull())
-        separable = replace(self, files=routed if self.in_folder else scratch.save(routed, TABLE))
+        separable = replace(self, files=routed if self.in_folder else scratch.save(routed, TABLE), spread=None)
         present = separable.files.agg(F.collect_set(TABLE)).first()[0]
         return [(spec, separable.of(name)) for name, spec in self.catalog.items() if name in present]
 
@@ -119,8 +122,9 @@ class SnapshotFiles:
         return read.unionByName(unread)
 
     def _parsed(self) -> DataFrame:
+        routed = self.files.where(F.col(TABLE).isNotNull())
         return (
-            self.files.where(F.col(TABLE).isNotNull())
+            (self.spread(routed) if self.spread else routed)
             .selectExpr("*", f"{_PARSED} AS parsed")
             .selectExpr("*", f"if({_IS_SOUND} AND is_valid_utf8(file_text), parsed._objects, NULL) AS objects")
             .selectExpr(
@@ -146,12 +150,12 @@ def open_snapshots(
     A real `folder` takes the place of that table and counts as a single snapshot.
     """
     if folder:
-        files = read_folder(spark, folder, FIRST_SNAPSHOT if snapshot is None else snapshot)
+        files, spread = read_folder(spark, folder, FIRST_SNAPSHOT if snapshot is None else snapshot), None
     elif source:
-        files = read_table_spread(spark, source, FILE_TABLE)
+        files, spread = read_table(spark, source, FILE_TABLE), spreading(spark, source, FILE_TABLE)
     else:
         raise DeclarationError("name either a source with a file table or a folder of snapshot files")
-    routed = route_files(files, catalog, file_filter, pattern, recursive)
+    routed = replace(route_files(files, catalog, file_filter, pattern, recursive), spread=spread)
     return routed if snapshot is None else routed.numbered(snapshot)
 
 
@@ -189,8 +193,9 @@ def route_files(
 def read_folder(spark: SparkSession, folder: str, snapshot_no: int) -> DataFrame:
     """One row per file under `folder`, with paths relative to it.
 
-    The `part-*` files of an exported table go by the name of their folder, which `dataset_path` holds.
-    The paths derive from file metadata, so that filters on them skip files without opening them.
+    The `part-*` files of an exported table go by the name of their folder, which `dataset_path` holds,
+    and may have one object per line. The paths derive from file metadata, so that filters on them skip
+    files without opening them.
     """
     root = Location(spark, folder)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.pattern)
@@ -204,11 +209,14 @@ def read_folder(spark: SparkSession, folder: str, snapshot_no: int) -> DataFrame
         files = files.unionByName(names.join(files, same_file, "left_anti").withColumn("file_text", F.lit("")))
 
     relative = F.substr(_decoded_path(F.col("uri")), F.lit(len(root.path_in_system.rstrip("/")) + 2))
-    return files.select(
-        relative.alias("file_path"),
-        F.regexp_replace(relative, r"/part-\d+-[^/]*\z", "").alias("dataset_path"),
-        F.lit(snapshot_no).alias("snapshot_no"),
-        "file_text",
+    named = files.withColumns({"file_path": relative, "dataset_path": F.regexp_replace(relative, PART_FILE, "")})
+    holds_lines = "file_path != dataset_path AND startswith(file_text, '{')"
+    lines_as_array = r"concat('[', replace(trim(TRAILING '\n' FROM file_text), '\n', ','), ']')"
+    return named.selectExpr(
+        "file_path",
+        "dataset_path",
+        f"{snapshot_no} AS snapshot_no",
+        f"if({holds_lines}, {lines_as_array}, file_text) AS file_text",
     )
 
 

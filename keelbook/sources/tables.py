@@ -5,7 +5,7 @@ output is then a complete database that the next job can take as its source.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from keelbook.sources.outputs import OutputFolder
 INHERITED_TABLES = "_inherited.json"
 
 SCAN_BYTES_PER_TASK = 4 << 20
-SPREAD_BYTES_PER_TASK = 256 << 10
+SPREAD_BYTES_PER_TASK = 512 << 10
 
 
 def locate_table(spark: SparkSession, source: str, name: str) -> Location:
@@ -37,16 +37,20 @@ def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     return spec.select(rows)
 
 
-def read_table_spread(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
-    """`read_table` for costly per-row work, such as parsing or rendering.
+def spreading(spark: SparkSession, source: str, spec: TableSpec) -> Callable[[DataFrame], DataFrame]:
+    """A step to put before costly per-row work on a table, such as parsing or rendering.
 
     Spark gives a task at least a few megabytes of compressed input, which can leave most cores idle. Such
     a small table is spread over them first. A large one has enough splits and is not shuffled.
     """
-    rows, cores = read_table(spark, source, spec), spark.sparkContext.defaultParallelism
-    size = locate_table(spark, source, spec.name).size()
+    size, cores = locate_table(spark, source, spec.name).size(), spark.sparkContext.defaultParallelism
     scan_tasks, tasks = max(ceil(size / SCAN_BYTES_PER_TASK), 1), min(cores, size // SPREAD_BYTES_PER_TASK)
-    return rows.repartition(tasks, quoted(spec.columns[0].name)) if tasks >= 2 * scan_tasks else rows
+    return lambda rows: rows.repartition(tasks, quoted(spec.columns[0].name)) if tasks >= 2 * scan_tasks else rows
+
+
+def read_table_spread(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
+    """`read_table`, followed by its `spreading`."""
+    return read_table(spark, source, spec).transform(spreading(spark, source, spec))
 
 
 def read_tables(spark: SparkSession, source: str, *names: str, catalog: Catalog = BUSINESS) -> list[DataFrame]:

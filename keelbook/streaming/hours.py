@@ -51,17 +51,15 @@ def invoiced_time(
         with cached(batch):
             known.add(batch_id, batch.where("invoice IS NOT NULL").select("invoice.*"))
             logs = waiting.read(batch_id).unionByName(batch.where("log IS NOT NULL").select("log.*"))
-            matched = logs.join(known.read(), "invoice_id").join(
-                projects.select("project_id", "hourly_rate"), "project_id", "left"
-            )
-            billed.add(batch_id, _priced(matched))
-            waiting.replace(batch_id, logs.join(known.read(), "invoice_id", "left_anti"))
+            with cached(logs.join(known.read().withColumn("is_known", F.lit(True)), "invoice_id", "left")) as joined:
+                billed.add(batch_id, _priced(joined.where("is_known"), projects))
+                waiting.replace(batch_id, joined.where("is_known IS NULL").select(*logs.columns))
 
     return MaintainedTable(arrivals, on_batch, billed, output)
 
 
-def _priced(matched: DataFrame) -> DataFrame:
-    return matched.selectExpr(
+def _priced(matched: DataFrame, projects: DataFrame) -> DataFrame:
+    return matched.join(projects.select("project_id", "hourly_rate"), "project_id", "left").selectExpr(
         "time_log_id",
         "invoice_id",
         "customer_id",

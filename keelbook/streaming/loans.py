@@ -5,45 +5,58 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.numbers import LOAN_TOTAL
 from keelbook.operators.ordered import Total, running
-from keelbook.operators.relational import last_per_key, lookup, union_all
+from keelbook.operators.relational import lookup
 from keelbook.plans.loans import ACCOUNT, POSTING_ORDER, postings
 from keelbook.session import cached
 from keelbook.sources.outputs import OutputFolder
-from keelbook.streaming.sinks import BATCH, BatchTable, MaintainedTable, newest_by
+from keelbook.streaming.sinks import BatchTable, MaintainedTable, newest_by
 
 ENTRY = (
     "transaction_id bigint, customer_id bigint, currency string, posted_at timestamp_ntz, "
     f"net {LOAN_TOTAL}, entry_no bigint, balance {LOAN_TOTAL}"
 )
+ACCOUNT_TOTAL = f"customer_id bigint, currency string, entries bigint, net {LOAN_TOTAL}"
 
 
 def running_balances(transactions: DataFrame, output: OutputFolder) -> MaintainedTable:
     """Each transaction's place and balance in its account.
 
-    A batch rewrites an account only from its earliest new posting onward. The written table is the only
-    state, so no account has to fit into the memory of one task.
+    A batch rewrites an account only from its earliest new posting onward. What lies before follows from
+    the account's stored total, so old history is not read, and no account has to fit into one task.
     """
     balances = BatchTable(output / "balances", ENTRY, newest_by("transaction_id"))
+    accounts = BatchTable(output / "accounts", ACCOUNT_TOTAL, _per_account)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(_rows_to_add_up(batch, balances.versions(batch_id))) as rows:
-            totals = {"entry_no": Total(F.sum, "entries"), "balance": Total(F.sum, "net")}
-            updated = running(rows, ACCOUNT, POSTING_ORDER, totals).where("NOT is_opening")
-            balances.add(batch_id, updated.drop("entries", "is_opening"))
+        with cached(batch.withColumn("entries", F.lit(1).cast("bigint"))) as new:
+            with cached(_rows_to_add_up(new, balances.versions(batch_id), accounts.versions(batch_id))) as rows:
+                totals = {"entry_no": Total(F.sum, "entries"), "balance": Total(F.sum, "net")}
+                updated = running(rows, ACCOUNT, POSTING_ORDER, totals)
+                balances.add(batch_id, updated.where("transaction_id IS NOT NULL").drop("entries"))
+            accounts.add(batch_id, _per_account(new))
 
     return MaintainedTable(postings(transactions), on_batch, balances, output)
 
 
-def _rows_to_add_up(new: DataFrame, written: DataFrame) -> DataFrame:
-    """The new postings, the written ones that they displace, and one opening row for all that lies before."""
+def _per_account(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*ACCOUNT).agg(F.sum("entries").alias("entries"), F.sum("net").cast(LOAN_TOTAL).alias("net"))
+
+
+def _rows_to_add_up(new: DataFrame, written: DataFrame, account_totals: DataFrame) -> DataFrame:
+    """The new postings, the written ones that they displace, and an opening row for all that lies before.
+
+    An opening row has no time and no id, so it sorts first in its account.
+    """
     place = F.struct(*POSTING_ORDER)
-    earliest_new = new.groupBy(*ACCOUNT).agg(F.min(place).alias("earliest_new"))
-    touched = lookup(written, earliest_new, ACCOUNT, "inner")
-    opening = last_per_key(touched.where(place < F.col("earliest_new")), ACCOUNT, [*POSTING_ORDER, BATCH])
-    displaced = touched.where(place > F.col("earliest_new")).select(*new.columns).distinct()
-    return union_all(
-        [
-            opening.selectExpr(*ACCOUNT, *POSTING_ORDER, "balance AS net", "entry_no AS entries", "true AS is_opening"),
-            displaced.unionByName(new).selectExpr("*", "1L AS entries", "false AS is_opening"),
-        ]
+    touched = new.groupBy(*ACCOUNT).agg(F.min(place).alias("earliest_new"))
+    # As a constant, the batch's earliest time lets the scan skip the files of older history.
+    horizon = F.lit(new.agg(F.min("posted_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    displaced = (
+        lookup(written.where(F.col("posted_at") >= horizon), touched, ACCOUNT, "inner")
+        .where(place > F.col("earliest_new"))
+        .selectExpr(*ACCOUNT, *POSTING_ORDER, "net", "1L AS entries")
+        .distinct()
     )
+    so_far = lookup(account_totals, touched, ACCOUNT, "left_semi").select(*ACCOUNT, "entries", "net")
+    opening = _per_account(so_far.union(displaced.selectExpr(*ACCOUNT, "-entries", "-net")))
+    return new.unionByName(displaced).unionByName(opening, allowMissingColumns=True)

@@ -41,16 +41,15 @@ class BatchTable:
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Record the new or changed rows of a batch."""
-        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         changes = [name for name in self._parts(batch_id) if "-changes" in name]
         if self.resolve and len(changes) >= self.changes_per_copy:
-            self._publish(batch_id, "full", self.resolve(self.versions(batch_id).unionByName(rows)))
+            self.replace(batch_id, self.resolve(_stamped(rows, batch_id).unionByName(self.versions(batch_id))))
         else:
             self._publish(batch_id, "changes", rows)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Record the whole table as it stands after a batch."""
-        self._publish(batch_id, "full", rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")))
+        self._publish(batch_id, "full", rows)
 
     def versions(self, before_batch: int | None = None) -> DataFrame:
         """The written rows, superseded ones included, each with the `BATCH` that wrote it."""
@@ -74,7 +73,11 @@ class BatchTable:
             # A stateful stream saves its state only while its output is computed, so compute it again.
             rows.write.format("noop").mode("append").save()
         else:
-            self.folder.publish_table(name, rows)
+            self.folder.publish_table(name, _stamped(rows, batch_id))
+
+
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
 
 
 def newest_by(*key: str) -> Callable[[DataFrame], DataFrame]:

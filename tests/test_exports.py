@@ -13,7 +13,7 @@ import pytest
 
 from keelbook.catalog import BUSINESS
 from keelbook.errors import IntegrityError, SchemaMismatchError
-from keelbook.jobs import exports, profiles
+from keelbook.jobs import exports, merges, profiles
 from keelbook.jobs.sql import with_shared
 from keelbook.sources import snapshot_export
 from tests.support import rows_of, run_sql, stored_rows, write_database
@@ -83,6 +83,14 @@ def test_exported_objects_parse_to_the_original_values(spark, any_source, layout
         assert all(row[name] == fields.get(name) for name in exports.SHOWN_FILL_UP_FIELDS)
 
 
+@pytest.mark.parametrize("layout", ["array", "lines"])
+def test_either_layout_can_be_merged_into_an_empty_table(spark, odd_source, out, layout):
+    exports.export_json(spark, odd_source, out, layout=layout)
+    merged = merges.merge_table(spark, write_database(Path(out).parent / "db"), table="fill_ups", folder=out)
+    stored = [tuple(row.values()) for row in stored_rows(odd_source, "fill_ups")]
+    assert rows_of(BUSINESS["fill_ups"].select(merged)) == sorted(stored)
+
+
 def test_xml_files_are_well_formed_and_hold_dates_and_bytes(spark, tmp_path, out):
     invoice = {
         "notes": ' "a"\t<b>\r\n\x01',

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moment, and streams whose input keeps arriving."""
 
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,6 +12,7 @@ from keelbook.jobs import streams
 from keelbook.jobs.sql import plain_sql, statement_names
 from keelbook.sources.location import Location
 from keelbook.sources.outputs import open_output
+from keelbook.streaming import sinks
 from keelbook.streaming.feeds import folder_stream
 from keelbook.streaming.loans import running_balances
 from keelbook.streaming.sinks import BatchTable, MaintainedTable, newest_by
@@ -53,6 +55,13 @@ def test_a_back_dated_row_rewrites_only_the_balances_after_it(spark, tmp_path, o
     assert deliver(4)[-1] == (4, 11110)
 
 
+def test_an_aggregate_keeps_its_state_across_full_copies(spark, odd_source, monkeypatch):
+    monkeypatch.setattr(sinks, "BatchTable", partial(BatchTable, changes_per_copy=1))
+    weekly = streams.stream_weekly_hours(spark, odd_source, batches=4)
+    assert_matches_sql(weekly, plain_sql("stream_weekly_hours"), odd_source)
+    assert all("-full.parquet" in path for path in weekly.inputFiles())
+
+
 def test_readers_start_at_the_newest_full_copy(spark, out):
     table = BatchTable(open_output(spark, out, "table"), "key int, value int", newest_by("key"), changes_per_copy=2)
     for batch_id in (0, 1, 2, 2, 3):
