@@ -41,6 +41,32 @@ SYNC_MODULES = (exports, intake, merges, imports, inserts, integrity, history, d
 REPORT_MODULES = (fleet, hours, billing, loans, customers, documents, profiles, models, streams, views)
 SHOWN_ROWS = 30
 
+OPTION_HELP = {
+    "source": "the database: a folder of Parquet tables",
+    "out": "a new output folder, or that of a run to resume",
+    "folder": "a folder of snapshot files to read instead of the source's file table",
+    "snapshot": "the number of the snapshot in the file table",
+    "current": "the number of the snapshot that holds the present state",
+    "file_filter": "wildcards that a file's name must fit",
+    "pattern": "a regular expression that finds the groups 'schema' and 'table' in a path",
+    "recursive": "look into subfolders",
+    "name_pattern": "the name of a table's data set",
+    "write_empty": "write an empty array for an empty table, so that an import empties its target",
+    "add_missing": "insert the rows that only the snapshot has",
+    "cleanup": "delete the rows that the snapshot lacks",
+    "compare": "'loose' overlooks case, trailing spaces and changes to or from null",
+    "merge_key": "match rows on these columns instead of the declared key",
+    "update_columns": "compare and overwrite only these columns",
+    "catalog": "table declarations, as show-catalog prints them",
+    "url": "the JDBC URL",
+    "properties": "connection properties, such as user and password",
+    "connections": "the most connections to open per table",
+    "saturday_projects": "the projects whose weeks start on Saturday",
+    "aligned": "let their Saturdays open the next week",
+    "after": "count only the car costs after this moment",
+    "score_from": "learn from the rows before this date and score the others",
+}
+
 _CONVERTERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
@@ -115,10 +141,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
 
     required = parameter.default is inspect.Parameter.empty
     has_plain_default = not required and kind is not Catalog and parameter.default not in (None, ())
+    notes = [OPTION_HELP.get(parameter.name), f"(default: {parameter.default})" if has_plain_default else None]
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
         required=required,
         default=argparse.SUPPRESS,
-        help=f"default: {parameter.default}" if has_plain_default else None,
+        help=" ".join(filter(None, notes)),
         **form,
     )

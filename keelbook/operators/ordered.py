@@ -114,23 +114,24 @@ def ordered_concat(
     totals = totals or {}
     slicing = slice_crowded_groups(rows if keys is None else keys, by, order_by, MIN_TEXTS_PER_SLICE)
     if slicing:
-        rows = _concat(slicing.assign(rows), [*by, SLICE], text, order_by, separator, totals)
+        rows = concat_small_groups(slicing.assign(rows), [*by, SLICE], text, order_by, separator, totals)
         order_by, totals = [SLICE], {name: Total(total.aggregate, name) for name, total in totals.items()}
-    return _concat(rows, by, text, order_by, separator, totals)
+    return concat_small_groups(rows, by, text, order_by, separator, totals)
 
 
-def _concat(
+def concat_small_groups(
     rows: DataFrame,
     by: Sequence[str],
     text: str,
     order_by: Sequence[str],
-    separator: str,
-    totals: Mapping[str, Total],
+    separator: str = "",
+    totals: Mapping[str, Total] | None = None,
 ) -> DataFrame:
+    """`ordered_concat` in a single step, for groups whose size is known to be bounded."""
     piece = f"struct({struct_sql(order_by)} AS place, {quoted(text)} AS text)"
     pieces = f"collect_list(if({quoted(text)} IS NULL, NULL, {piece}))"
     joined = f"if(size({pieces}) = 0, NULL, concat_ws({literal(separator)}, sort_array({pieces}).text))"
-    return rows.groupBy(*by).agg(F.expr(joined).alias(text), *_aggregates(totals))
+    return rows.groupBy(*by).agg(F.expr(joined).alias(text), *_aggregates(totals or {}))
 
 
 def _aggregates(totals: Mapping[str, Total]) -> list[Column]:

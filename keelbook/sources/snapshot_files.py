@@ -1,7 +1,7 @@
 """Finds snapshot files, routes each to a table by its name, and splits it into JSON objects.
 
 The files come from a real folder or from a table with one row per file. Either way, the executors
-parse them, one file at a time, and no shuffle is involved.
+parse them where they read them; only a file too large for one task is shuffled.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from keelbook.catalog import BUSINESS, Catalog, ColumnSpec, TableSpec
 from keelbook.errors import DeclarationError
 from keelbook.functions.sql import constant_sql, literal
+from keelbook.operators.relational import lookup
+from keelbook.sources.json_arrays import cut_into_arrays, parse_arrays
 from keelbook.sources.location import Location
-from keelbook.sources.scratch import Scratch
+from keelbook.sources.scratch import Scratch, materialize
 from keelbook.sources.tables import read_table, spreading
 
 # Number 0 holds corrections and new rows; every higher number is a full export. The other two are the
@@ -44,14 +46,8 @@ FIELDS = "_fields"
 BROKEN_TEXT = "_broken_text"
 FILE_ORDER = (FILE_PATH, POSITION)
 
-# `from_json` takes a lone object for an array and ignores whatever follows the first value. Making the
-# file a field of an envelope object exposes both: the envelope's last field is then never reached.
-_PARSED = f"""from_json(
-    concat('{{"_objects":', if(startswith(file_text, '\\uFEFF'), substr(file_text, 2), file_text), ',"_end":true}}'),
-    '_objects array<map<string, variant>>, _end boolean, _error string',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')
-)"""
-_IS_SOUND = "parsed._end AND parsed._error IS NULL AND forall(parsed._objects, object -> object IS NOT NULL)"
+# A larger file in a folder is cut into pieces first, so that no task has to parse all of it.
+MAX_WHOLE_FILE_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +56,7 @@ class SnapshotFiles:
 
     files: DataFrame
     catalog: Catalog
-    in_folder: bool = False
+    folder: Location | None = None
     spread: Callable[[DataFrame], DataFrame] | None = None
 
     def of(self, *tables: str) -> SnapshotFiles:
@@ -92,7 +88,7 @@ class SnapshotFiles:
         A folder allows that as it is. A file table is sorted out once, instead of being scanned per table.
         """
         routed = self.files.where(F.col(TABLE).isNotNull())
-        separable = replace(self, files=routed if self.in_folder else scratch.save(routed, TABLE), spread=None)
+        separable = replace(self, files=routed if self.folder else scratch.save(routed, TABLE), spread=None)
         present = separable.files.agg(F.collect_set(TABLE)).first()[0]
         return [(spec, separable.of(name)) for name, spec in self.catalog.items() if name in present]
 
@@ -102,36 +98,34 @@ class SnapshotFiles:
         A file without objects gives one row with a null position, so that it is still accounted for.
         `BROKEN_TEXT` holds the text of a file that is not exactly one JSON array of objects.
         """
-        return self._parsed().selectExpr(
+        objects = self._parsed().selectExpr("*", f"posexplode_outer(objects) AS (index, {FIELDS})")
+        return objects.selectExpr(
             f"snapshot_no AS {SNAPSHOT}",
             TABLE,
             f"file_path AS {FILE_PATH}",
+            f"first_position + index AS {POSITION}",
+            FIELDS,
             BROKEN_TEXT,
-            f"posexplode_outer(objects) AS ({POSITION}, {FIELDS})",
         )
 
     def inventory(self) -> DataFrame:
         """One row per file: `skipped`, `unknown_table`, `broken`, or `read` with its `object_count`."""
         names = ("file_path", "snapshot_no", "schema_name", "table_name")
-        read = self._parsed().selectExpr(
-            *names, "if(objects IS NULL, 'broken', 'read') AS status", "bigint(array_size(objects)) AS object_count"
-        )
+        counted = self._parsed().groupBy(*names).agg(F.sum(F.array_size("objects")).alias("object_count"))
+        read = counted.selectExpr(*names, "if(object_count IS NULL, 'broken', 'read') AS status", "object_count")
         unread = self.files.where(F.col(TABLE).isNull()).selectExpr(
             *names, "if(table_name IS NULL, 'skipped', 'unknown_table') AS status", "bigint(NULL) AS object_count"
         )
         return read.unionByName(unread)
 
     def _parsed(self) -> DataFrame:
-        routed = self.files.where(F.col(TABLE).isNotNull())
-        return (
-            (self.spread(routed) if self.spread else routed)
-            .selectExpr("*", f"{_PARSED} AS parsed")
-            .selectExpr("*", f"if({_IS_SOUND} AND is_valid_utf8(file_text), parsed._objects, NULL) AS objects")
-            .selectExpr(
-                "* EXCEPT (file_text, parsed)",
-                f"if(objects IS NULL, make_valid_utf8(file_text), NULL) AS {BROKEN_TEXT}",
-            )
-        )
+        texts = self.files.where(F.col(TABLE).isNotNull()).withColumn("first_position", F.lit(0))
+        if self.folder:
+            texts = _with_large_files_cut(texts, self.folder)
+        if self.spread:
+            texts = self.spread(texts)
+        broken_text = f"if(objects IS NULL, make_valid_utf8(file_text), NULL) AS {BROKEN_TEXT}"
+        return parse_arrays(texts).selectExpr("* EXCEPT (file_text)", broken_text)
 
 
 def open_snapshots(
@@ -149,13 +143,16 @@ def open_snapshots(
 
     A real `folder` takes the place of that table and counts as a single snapshot.
     """
+    selection = (catalog, file_filter, pattern, recursive)
     if folder:
-        files, spread = read_folder(spark, folder, FIRST_SNAPSHOT if snapshot is None else snapshot), None
+        root = Location(spark, folder)
+        files = read_folder(root, FIRST_SNAPSHOT if snapshot is None else snapshot)
+        routed = replace(route_files(files, *selection, path="dataset_path"), folder=root)
     elif source:
-        files, spread = read_table(spark, source, FILE_TABLE), spreading(spark, source, FILE_TABLE)
+        files = read_table(spark, source, FILE_TABLE)
+        routed = replace(route_files(files, *selection), spread=spreading(spark, source, FILE_TABLE))
     else:
         raise DeclarationError("name either a source with a file table or a folder of snapshot files")
-    routed = replace(route_files(files, catalog, file_filter, pattern, recursive), spread=spread)
     return routed if snapshot is None else routed.numbered(snapshot)
 
 
@@ -165,14 +162,13 @@ def route_files(
     file_filter: str = "*",
     pattern: str = NAME_PATTERN,
     recursive: bool = True,
+    path: str = "file_path",
 ) -> SnapshotFiles:
     """Keep the files whose name fits the wildcards of `file_filter`, and find each one's table.
 
     `pattern` is a Java regular expression with the groups `schema` and `table`. It is searched for in
-    the column `dataset_path` if there is one, and in `file_path` otherwise.
+    the column `path`.
     """
-    in_folder = "dataset_path" in files.columns
-    path = "dataset_path" if in_folder else "file_path"
     if not recursive:
         files = files.where(f"NOT contains({path}, '/')")
     if file_filter != "*":
@@ -182,31 +178,32 @@ def route_files(
     names = f"split(lower(regexp_replace({path}, {whole_path}, {literal('${schema}]${table}')})), ']', 2)"
     tables = {f"{spec.schema}]{spec.name}".lower(): spec.name for spec in catalog.values()}
     routed = files.selectExpr("*", f"if({path} RLIKE {literal(pattern)}, {names}, NULL) AS names").selectExpr(
-        *FILE_TABLE.column_names,
+        *files.columns,
         "names[0] AS schema_name",
         "names[1] AS table_name",
         f"{constant_sql(tables, 'map<string, string>')}[array_join(names, ']')] AS {TABLE}",
     )
-    return SnapshotFiles(routed, catalog, in_folder)
+    return SnapshotFiles(routed, catalog)
 
 
-def read_folder(spark: SparkSession, folder: str, snapshot_no: int) -> DataFrame:
-    """One row per file under `folder`, with paths relative to it.
+def read_folder(root: Location, snapshot_no: int) -> DataFrame:
+    """One row per file under `root`, with paths relative to it.
 
     The `part-*` files of an exported table go by the name of their folder, which `dataset_path` holds,
     and may have one object per line. The paths derive from file metadata, so that filters on them skip
     files without opening them.
     """
-    root = Location(spark, folder)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.pattern)
-    files = listing.selectExpr("_metadata.file_path AS uri", "CAST(content AS string) AS file_text")
+    listing = root.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.pattern)
+    files = listing.selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_size", "CAST(content AS string) AS file_text"
+    )
 
     # The scan passes over files of zero bytes. They must count as broken, or a sync would delete their rows.
     listed = listing.inputFiles()
     if len(listed) > files.count():
-        names = spark.createDataFrame([(uri,) for uri in listed], "uri string")
+        names = root.spark.createDataFrame([(uri,) for uri in listed], "uri string")
         same_file = _decoded_path(names["uri"]) == _decoded_path(files["uri"])
-        files = files.unionByName(names.join(files, same_file, "left_anti").withColumn("file_text", F.lit("")))
+        files = files.union(names.join(files, same_file, "left_anti").selectExpr("uri", "0L", "''"))
 
     relative = F.substr(_decoded_path(F.col("uri")), F.lit(len(root.path_in_system.rstrip("/")) + 2))
     named = files.withColumns({"file_path": relative, "dataset_path": F.regexp_replace(relative, PART_FILE, "")})
@@ -215,11 +212,24 @@ def read_folder(spark: SparkSession, folder: str, snapshot_no: int) -> DataFrame
     return named.selectExpr(
         "file_path",
         "dataset_path",
+        "uri",
+        "file_size",
         f"{snapshot_no} AS snapshot_no",
         f"if({holds_lines}, {lines_as_array}, file_text) AS file_text",
     )
 
 
+def _with_large_files_cut(files: DataFrame, root: Location) -> DataFrame:
+    """Replace each oversized file by its pieces. The parts of an export are of bounded length already."""
+    is_large = (F.col("file_size") > MAX_WHOLE_FILE_BYTES) & (F.col("file_path") == F.col("dataset_path"))
+    large = files.where(is_large).drop("file_text", "first_position")
+    paths = large.agg(F.collect_list("file_path")).first()[0]
+    if not paths:
+        return files
+    pieces = cut_into_arrays(root.spark, [root / path for path in paths])
+    return files.where(~is_large).unionByName(lookup(pieces, materialize(large), ["uri"], "inner"))
+
+
 def _decoded_path(uri: Column) -> Column:
     path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
     return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))

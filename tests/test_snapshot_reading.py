@@ -1,6 +1,7 @@
 """Finding, routing, parsing and typing snapshot files. The corrupted texts are made up for these tests."""
 
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -8,7 +9,8 @@ import pytest
 
 from keelbook.catalog import Catalog, ColumnSpec, TableSpec
 from keelbook.jobs import intake
-from keelbook.sources.snapshot_files import route_files
+from keelbook.sources import json_arrays, snapshot_files
+from keelbook.sources.snapshot_files import open_snapshots, route_files
 from keelbook.sources.snapshot_rows import typed_objects
 from tests.support import frame, rows_of, snapshot_file, write_database
 
@@ -119,6 +121,42 @@ def test_filter_recursion_and_pattern_choose_the_files(spark, folder):
     assert tables(file_filter="*.txt", pattern=r"(?<table>\w+)\.(?<schema>txt)$") == ["notes"]
 
 
+@pytest.mark.parametrize("fragments_per_run", [1, 7])
+def test_a_large_file_read_in_pieces_gives_the_entries_of_the_whole(spark, tmp_path, monkeypatch, fragments_per_run):
+    chance = random.Random(0)
+    values = [1, "}", "{{", '"}', "\\", '\\"},{"', "é😀}", {"a": {"b": "}"}}, [{}, {}], "]"]
+    objects = [{"n": number, "v": chance.choice(values), "w": chance.choice(values)} for number in range(400)]
+    compact, indented = json.dumps(objects, ensure_ascii=False), "\ufeff" + json.dumps(objects, indent=2) + "\r\n"
+    middle = ', {"n": 200,'
+    flaws = [
+        ' {"n": 200,',
+        ',, {"n": 200,',
+        ', 5, {"n": 200,',
+        ', {n": 200,',
+        ', {"n": x,',
+        '][{"n": 200,',
+        '[{"n": 200,',
+    ]
+    texts = [compact, indented, "[]", "[{}]", "", compact[:-1], compact[:9000], compact + "}", compact[:-1] + ",]"]
+    texts += [compact.replace(middle, flaw) for flaw in flaws]
+    contents = [*(text.encode() for text in texts), compact.encode().replace(b'"n": 200', b'"\xff": 200')]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number} [vehicles].[cars].json").write_bytes(content)
+
+    def entries(session) -> list[tuple]:
+        found = open_snapshots(session, folder=str(tmp_path)).entries()
+        return rows_of(found, "_file_path", "_position", "to_json(_fields)", "_broken_text IS NOT NULL")
+
+    whole = entries(spark)
+    assert (len(whole), sum(row[3] for row in whole)) == (815, 13)
+
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    monkeypatch.setattr(snapshot_files, "MAX_WHOLE_FILE_BYTES", 1)
+    monkeypatch.setattr(json_arrays, "FRAGMENTS_PER_RUN", fragments_per_run)
+    assert entries(small_splits) == whole
+
+
 def test_bad_objects_are_quarantined_or_fail_a_strict_read(spark, tmp_path, out):
     files = [snapshot_file(3, "cars", [CAR, {**CAR, "model_year": "new"}]), snapshot_file(3, "cars", "[{", "b")]
     source = write_database(tmp_path / "db", snapshot_files=files)
