@@ -29,7 +29,7 @@ def invoice_xml(
             rows.where(F.col("invoice_id").isin(list(invoice_ids))) for rows in (invoices, lines, logs)
         )
     rendered = documents.invoice_xml(invoices, customers, master_list(lists, "Terms"), lines, logs, projects, places)
-    rendered = output.publish_table("documents", rendered)
+    rendered = output.publish_table("documents", rendered, long_texts=True)
     output.publish("invoices.xml", lambda target: write_xml_documents(rendered.select("xml_text"), target, "invoices"))
     return rendered
 
@@ -38,7 +38,8 @@ def fleet_xml(spark: SparkSession, source: str, out: str | None = None) -> DataF
     """Render each driver's cars with their fuel and service history as XML in `<out>/drivers.xml`."""
     output = open_output(spark, out, "fleet_xml", source)
     lists, *fleet_tables = read_tables(spark, source, "master_lists", "cars", "fill_ups", "car_records")
-    rendered = output.publish_table("documents", documents.fleet_xml(master_list(lists, "Drivers"), *fleet_tables))
+    rendered = documents.fleet_xml(master_list(lists, "Drivers"), *fleet_tables)
+    rendered = output.publish_table("documents", rendered, long_texts=True)
     output.publish("drivers.xml", lambda target: write_xml_documents(rendered.select("xml_text"), target, "drivers"))
     return rendered
 
@@ -50,7 +51,7 @@ def nested_json(spark: SparkSession, source: str, out: str | None = None) -> Dat
     """
     output = open_output(spark, out, "nested_json", source)
     tables = read_tables(spark, source, "customer_master", "invoices", "invoice_lines")
-    rendered = output.publish_table("documents", documents.customer_json(*tables))
+    rendered = output.publish_table("documents", documents.customer_json(*tables), long_texts=True)
     in_order = rendered.orderBy("customer_id").select("json_text")
     output.publish("customers.json", lambda target: in_order.write.text(target.path))
     return rendered

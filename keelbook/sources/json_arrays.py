@@ -18,8 +18,9 @@ from keelbook.operators.relational import lookup
 from keelbook.sources.location import Location
 from keelbook.sources.scratch import Scratch, materialize
 
-# A prime, so that runs cannot keep ending on the same nested brace of evenly shaped objects.
-FRAGMENTS_PER_RUN = 4_999
+# Small, because Spark holds thousands of rows in memory at a time. And prime, so that runs cannot keep
+# ending on the same nested brace of evenly shaped objects.
+FRAGMENTS_PER_RUN = 61
 
 # `from_json` takes a lone object for an array and ignores whatever follows the first value. Making the
 # text a field of an envelope object exposes both: the envelope's last field is then never reached.
@@ -48,8 +49,8 @@ def cut_into_arrays(spark: SparkSession, files: Sequence[Location]) -> DataFrame
     A file that is broken anywhere gives a single row with empty text instead.
     """
     with Scratch(spark) as scratch:
-        runs = scratch.save(_read_runs(spark, files))
-        pieces = materialize(_join_runs(runs, _place_runs(runs)))
+        runs = scratch.save(_read_runs(spark, files), long_texts=True)
+        pieces = materialize(_join_runs(runs, _place_runs(runs)), long_texts=True)
 
     in_file = Window.partitionBy("uri")
     earlier = in_file.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.errors import OutputError
 from keelbook.sources.location import Location, OwnLocation
-from keelbook.sources.scratch import shared_folder
+from keelbook.sources.scratch import shared_folder, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -52,10 +52,9 @@ class OutputFolder:
     def publish_text(self, name: str, text: str) -> Location:
         return self.publish(name, lambda staging: staging.write_text(text))
 
-    def publish_table(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def publish_table(self, name: str, rows: DataFrame, *partition_by: str, long_texts: bool = False) -> DataFrame:
         """Publish `rows` as `<name>.parquet` and return a reader of the published table."""
-        writer = rows.write.partitionBy(*partition_by)
-        table = self.publish(f"{name}.parquet", lambda staging: writer.parquet(staging.path))
+        table = self.publish(f"{name}.parquet", lambda staging: write_parquet(rows, staging, partition_by, long_texts))
         return self.spark.read.schema(rows.schema).parquet(table.pattern)
 
     def publish_report(self, name: str, rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,14 @@ from keelbook.sources.location import Location, OwnLocation
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Spark reads thousands of rows at a time, but never past a row group. Small groups thus bound its memory.
+LONG_TEXT_OPTIONS = {"parquet.block.size": str(2 << 20), "parquet.page.size.row.check.min": "1"}
+
+
+def write_parquet(rows: DataFrame, target: Location, partition_by: Sequence[str], long_texts: bool) -> None:
+    """Write a new table. Set `long_texts` if its rows hold whole files or documents."""
+    rows.write.options(**(LONG_TEXT_OPTIONS if long_texts else {})).partitionBy(*partition_by).parquet(target.path)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -36,13 +45,13 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._folder.remove()
 
-    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+    def save(self, rows: DataFrame, *partition_by: str, long_texts: bool = False) -> DataFrame:
         """Compute `rows` once and return a reader of the written copy."""
         table = OwnLocation(self._folder, "table")
-        rows.write.partitionBy(*partition_by).parquet(table.path)
+        write_parquet(rows, table, partition_by, long_texts)
         return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, long_texts: bool = False) -> DataFrame:
     """Compute `rows` once for a lazy result that reads them several times. The copy is left in place."""
-    return Scratch(rows.sparkSession).save(rows)
+    return Scratch(rows.sparkSession).save(rows, long_texts=long_texts)

@@ -88,7 +88,9 @@ class SnapshotFiles:
         A folder allows that as it is. A file table is sorted out once, instead of being scanned per table.
         """
         routed = self.files.where(F.col(TABLE).isNotNull())
-        separable = replace(self, files=routed if self.folder else scratch.save(routed, TABLE), spread=None)
+        if not self.folder:
+            routed = scratch.save(routed, TABLE, long_texts=True)
+        separable = replace(self, files=routed, spread=None)
         present = separable.files.agg(F.collect_set(TABLE)).first()[0]
         return [(spec, separable.of(name)) for name, spec in self.catalog.items() if name in present]
 
