@@ -12,13 +12,11 @@ from keelbook.catalog import BUSINESS, Catalog, TableSpec
 from keelbook.functions.sql import literal
 from keelbook.operators.relational import union_all
 from keelbook.plans import snapshot_checks
-from keelbook.plans.snapshot_checks import TypedTables
 from keelbook.session import cached, concurrently
 from keelbook.sources.conversion import convert_entries
 from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.scratch import Scratch
 from keelbook.sources.snapshot_files import (
-    FILE_ORDER,
     INBOX,
     LATEST_SNAPSHOT,
     NAME_PATTERN,
@@ -27,12 +25,21 @@ from keelbook.sources.snapshot_files import (
     SnapshotFiles,
     open_snapshots,
 )
-from keelbook.sources.snapshot_rows import accepted, convertible, public, quarantined, typed_objects
+from keelbook.sources.snapshot_rows import (
+    TypedTables,
+    accepted,
+    located_rows,
+    public,
+    quarantined,
+    typed_objects,
+    typed_tables,
+)
 
 
 def read_snapshot(
     spark: SparkSession,
     source: str | None = None,
+    out: str | None = None,
     *,
     folder: str | None = None,
     file_filter: str = "*",
@@ -40,10 +47,18 @@ def read_snapshot(
     recursive: bool = True,
     catalog: Catalog = BUSINESS,
 ) -> DataFrame:
-    """List the files of an export with the table that each belongs to, and whether it can be read."""
-    files = open_snapshots(
-        spark, source, folder=folder, catalog=catalog, file_filter=file_filter, pattern=pattern, recursive=recursive
-    )
+    """List the files of an export with the table that each belongs to, and whether it can be read.
+
+    Given `out`, this also delivers each table's objects there under its declared schema, with their origin
+    and verdict.
+    """
+    selection = {"folder": folder, "file_filter": file_filter, "pattern": pattern, "recursive": recursive}
+    files = open_snapshots(spark, source, catalog=catalog, **selection)
+    if out:
+        output = open_output(spark, out, "read_snapshot", source, selection, catalog)
+        with Scratch(spark) as scratch:
+            tables = {spec.name: objects for spec, objects in typed_tables(files, scratch)}
+            concurrently(spark, lambda name: output.publish_table(name, tables[name]), tables)
     return files.inventory()
 
 
@@ -64,8 +79,7 @@ def read_json_typed(
     files = open_snapshots(spark, source, folder=folder, snapshot=snapshot, catalog=catalog)
     with cached(typed_objects(files, spec, strict=strict)) as objects:
         output.publish_report("quarantine", quarantined(objects))
-        rows = spec.select(convertible(objects), *FILE_ORDER)
-        return output.publish_table(spec.name, rows.selectExpr(*map(public, FILE_ORDER), "*").drop(*FILE_ORDER))
+        return output.publish_table(spec.name, located_rows(objects, spec))
 
 
 def check_columns(
@@ -127,7 +141,7 @@ def _check(
     check: Callable[[SparkSession, TypedTables], DataFrame], files: SnapshotFiles, output: OutputFolder
 ) -> DataFrame:
     with Scratch(output.spark) as scratch:
-        tables = [(spec, typed_objects(own, spec)) for spec, own in files.without_inbox().by_table(scratch)]
+        tables = typed_tables(files.without_inbox(), scratch)
         return output.publish_report("violations", check(output.spark, tables))
 
 

@@ -2,7 +2,7 @@
 
 `merge_table` is the general job; the others are its common uses. All take the usable objects and
 quarantine the rest in `<out>/reports`. The source is never changed: `out` becomes a database that holds
-the merged table and inherits all others.
+the merged table and inherits all others. The table's extra column `_action` says what happened to a row.
 """
 
 from collections.abc import Iterator, Sequence

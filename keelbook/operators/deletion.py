@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.catalog import Catalog, ForeignKey, TableSpec
+from keelbook.catalog import Catalog, TableSpec
 from keelbook.errors import DeclarationError
 from keelbook.functions.sql import literal, quoted, struct_sql
 from keelbook.operators.integrity import Tables, key_names, keyed, parent_keys
 from keelbook.operators.relational import lookup, union_all
+from keelbook.sources.scratch import materialize
 
 DELETED_BY = "_deleted_by"
 DIRECT = "direct"
@@ -43,29 +44,32 @@ def count_dependents(tables: Tables, catalog: Catalog, root: str, doomed: DataFr
     """
     reached = {root: doomed.selectExpr("*", f"{struct_sql(catalog[root].primary_key)} AS _root", "1L AS _rows")}
     for spec in catalog.parents_first():
-        keys = [key for key in spec.foreign_keys if key.parent in reached]
-        if keys and spec.name != root and spec.name in tables:
-            groups = _alike_rows(tables[spec.name], spec, keys, catalog)
-            paths = [
-                _follow(groups, spec, key, parent_keys(reached[key.parent], catalog, key, "_root")) for key in keys
-            ]
-            reached[spec.name] = union_all(paths).distinct() if len(paths) > 1 else paths[0]
+        if spec.name != root and spec.name in tables and any(key.parent in reached for key in spec.foreign_keys):
+            reached[spec.name] = _reach(tables[spec.name], spec, catalog, reached)
 
     found = union_all(rows.selectExpr("_root", f"{literal(name)} AS _table", "_rows") for name, rows in reached.items())
     counts = [F.expr(f"sum(if(_table = {literal(name)}, _rows, 0))").alias(name) for name in reached]
     return found.groupBy("_root").agg(*counts).selectExpr("_root.*", *map(quoted, reached))
 
 
-def _alike_rows(rows: DataFrame, spec: TableSpec, keys: Sequence[ForeignKey], catalog: Catalog) -> DataFrame:
-    """Rows that agree in all columns that lead to a parent or from a child, as one row with their count."""
-    incoming = (key for other in catalog.values() for key in other.foreign_keys if key.parent == spec.name)
-    linking = {name for key in keys for name in key.columns} | {name for key in incoming for name in key.parent_columns}
-    return rows.groupBy(*map(quoted, sorted(linking))).agg(F.count("*").alias("_rows"))
-
-
-def _follow(rows: DataFrame, spec: TableSpec, key: ForeignKey, parents: DataFrame) -> DataFrame:
-    names = key_names(key.columns)
-    return lookup(keyed(rows, spec, key.columns, "*"), parents, names, "inner").drop(*names)
+def _reach(rows: DataFrame, spec: TableSpec, catalog: Catalog, reached: Tables) -> DataFrame:
+    """The `rows` that have a reached parent, once per `_root` that they lead to."""
+    upward = [key for key in spec.foreign_keys if key.parent in reached]
+    incoming = [key for other in catalog.values() for key in other.foreign_keys if key.parent == spec.name]
+    key_columns = [key.columns for key in upward] + [key.parent_columns for key in incoming]
+    linking = sorted({quoted(name) for columns in key_columns for name in columns})
+    if incoming:
+        rows = rows.selectExpr(*linking, "1L AS _rows")
+    else:
+        # Nothing points to these rows, so those with the same parents are alike and travel as a count.
+        rows = rows.groupBy(*linking).agg(F.count("*").alias("_rows"))
+
+    paths = []
+    for key in upward:
+        names, parents = key_names(key.columns), parent_keys(reached[key.parent], catalog, key, "_root")
+        paths.append(lookup(keyed(rows, spec, key.columns, "*"), parents, names, "inner").drop(*names))
+    found = union_all(paths).distinct() if len(paths) > 1 else paths[0]
+    return materialize(found) if incoming else found
 
 
 def _mark(rows: DataFrame, spec: TableSpec, columns: Sequence[str], values: DataFrame, cause: str) -> DataFrame:

@@ -9,8 +9,11 @@ from keelbook.catalog import TableSpec
 from keelbook.functions.sql import any_sql, quoted, struct_sql
 from keelbook.operators.relational import last_per_key
 from keelbook.sources.conversion import IS_REJECTED, RAW_TEXT, REASON, VERDICT, convert_entries, fail_on_bad_input
+from keelbook.sources.scratch import Scratch
 from keelbook.sources.snapshot_files import FILE_ORDER, SNAPSHOT, TABLE, SnapshotFiles
 
+TypedTables = Sequence[tuple[TableSpec, DataFrame]]
+
 
 def typed_objects(files: SnapshotFiles, spec: TableSpec, strict: bool = False) -> DataFrame:
     """Every entry of a table's files under the declared schema, with its origin and verdict."""
@@ -18,6 +21,11 @@ def typed_objects(files: SnapshotFiles, spec: TableSpec, strict: bool = False) -
     return fail_on_bad_input(objects) if strict else objects
 
 
+def typed_tables(files: SnapshotFiles, scratch: Scratch) -> TypedTables:
+    """The `typed_objects` of every table that has files."""
+    return [(spec, typed_objects(own_files, spec)) for spec, own_files in files.by_table(scratch)]
+
+
 def accepted(objects: DataFrame) -> DataFrame:
     """The objects that are neither bad nor incomplete."""
     return objects.where(f"{VERDICT} = 'accepted'")
@@ -28,6 +36,11 @@ def convertible(objects: DataFrame) -> DataFrame:
     return objects.where(f"{VERDICT} IN ('accepted', 'incomplete')")
 
 
+def located_rows(objects: DataFrame, spec: TableSpec) -> DataFrame:
+    """The `convertible` objects as their `file_path` and `position`, followed by the table's columns."""
+    return convertible(objects).selectExpr(*map(public, FILE_ORDER), *map(quoted, spec.column_names))
+
+
 def source_rows(objects: DataFrame, spec: TableSpec) -> DataFrame:
     """The accepted objects of one snapshot; of those that share a primary key, only the last."""
     return last_in_file_order(accepted(objects), spec, spec.primary_key or spec.match_key)

@@ -7,11 +7,12 @@ from decimal import Decimal
 
 import pytest
 
-from keelbook.catalog import Catalog, ColumnSpec, TableSpec
+from keelbook.catalog import BUSINESS, Catalog, ColumnSpec, TableSpec
 from keelbook.jobs import intake
 from keelbook.sources import json_arrays, snapshot_files
 from keelbook.sources.snapshot_files import open_snapshots, route_files
 from keelbook.sources.snapshot_rows import typed_objects
+from keelbook.sources.tables import check_schema
 from tests.support import frame, rows_of, snapshot_file, write_database
 
 CAR = {"car_id": 1, "driver_id": 1, "make": "m", "model_name": "n", "model_year": 2020, "starting_miles": 0}
@@ -112,6 +113,13 @@ def test_a_real_folder_is_accounted_for_including_files_of_zero_bytes(spark, fol
     ]
 
 
+def test_each_tables_objects_are_delivered_under_its_declared_schema(spark, folder, out):
+    intake.read_snapshot(spark, out=out, folder=folder)
+    cars = spark.read.parquet(f"{out}/cars.parquet")
+    check_schema(cars, BUSINESS["cars"])
+    assert rows_of(cars, "_verdict", "model_year") == [("accepted", 2020), ("empty", None)]
+
+
 def test_filter_recursion_and_pattern_choose_the_files(spark, folder):
     def tables(**options):
         return [name for (name,) in rows_of(intake.read_snapshot(spark, folder=folder, **options), "table_name")]
