@@ -9,7 +9,7 @@ from graphlib import CycleError, TopologicalSorter
 
 from pyspark.sql import DataFrame
 
-from keelbook.errors import DeclarationError
+from keelbook.errors import DeclarationError, UnknownTableError
 from keelbook.functions.sql import quoted
 from keelbook.functions.text import fold_sql
 
@@ -117,6 +117,8 @@ class Catalog(Mapping[str, TableSpec]):
                 raise DeclarationError(f"two tables are called {table.name}; handle their schemas separately")
 
     def __getitem__(self, name: str) -> TableSpec:
+        if name.lower() not in self._tables:
+            raise UnknownTableError(f"there is no table {name}")
         return self._tables[name.lower()]
 
     def __iter__(self) -> Iterator[str]:

@@ -9,6 +9,10 @@ class DeclarationError(KeelbookError):
     """A table declaration or an option contradicts itself, or lacks what a job needs."""
 
 
+class UnknownTableError(DeclarationError, KeyError):
+    """The catalog has no table of that name."""
+
+
 class SchemaMismatchError(KeelbookError):
     """A stored table lacks a declared column or holds it with another type."""
 

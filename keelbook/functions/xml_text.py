@@ -13,6 +13,9 @@ FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 # What an attribute value must escape. A parser would turn bare tabs and line breaks into spaces.
 ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\t": "&#9;", "\n": "&#10;", "\r": "&#13;"}
 
+# A child that stands in for others. No rendered text can contain this character.
+GAP = "chr(1)"
+
 
 def drop_forbidden_sql(text: str) -> str:
     """Text without the characters that XML cannot hold."""
@@ -38,3 +41,8 @@ def element_sql(tag: str, attributes: Mapping[str, str], *children: str) -> str:
 def element(tag: str, attributes: Mapping[str, str], *children: str) -> Column:
     """`element_sql` as a column."""
     return F.expr(element_sql(tag, attributes, *children))
+
+
+def sections_sql(element_with_gaps: str) -> str:
+    """A generator of the `xml_text` before, between and after an element's gaps, numbered as `section`."""
+    return f"posexplode_outer(split({element_with_gaps}, {GAP})) AS (section, xml_text)"

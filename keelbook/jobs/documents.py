@@ -22,13 +22,7 @@ def invoice_xml(
 ) -> DataFrame:
     """Render all invoices, or the chosen ones, as XML documents in `<out>/invoices.xml`."""
     output = open_output(spark, out, "invoice_xml", source, invoice_ids, places)
-    names = ("invoices", "invoice_lines", "time_logs", "customer_master", "master_lists", "projects")
-    invoices, lines, logs, customers, lists, projects = read_tables(spark, source, *names)
-    if invoice_ids is not None:
-        invoices, lines, logs = (
-            rows.where(F.col("invoice_id").isin(list(invoice_ids))) for rows in (invoices, lines, logs)
-        )
-    rendered = documents.invoice_xml(invoices, customers, master_list(lists, "Terms"), lines, logs, projects, places)
+    rendered = documents.invoice_xml(_invoice_tables(spark, source, invoice_ids), places)
     rendered = output.publish_table("documents", rendered, long_texts=True)
     output.publish("invoices.xml", lambda target: write_xml_documents(rendered.select("xml_text"), target, "invoices"))
     return rendered
@@ -37,8 +31,7 @@ def invoice_xml(
 def fleet_xml(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Render each driver's cars with their fuel and service history as XML in `<out>/drivers.xml`."""
     output = open_output(spark, out, "fleet_xml", source)
-    lists, *fleet_tables = read_tables(spark, source, "master_lists", "cars", "fill_ups", "car_records")
-    rendered = documents.fleet_xml(master_list(lists, "Drivers"), *fleet_tables)
+    rendered = documents.fleet_xml(_fleet_tables(spark, source))
     rendered = output.publish_table("documents", rendered, long_texts=True)
     output.publish("drivers.xml", lambda target: write_xml_documents(rendered.select("xml_text"), target, "drivers"))
     return rendered
@@ -55,3 +48,35 @@ def nested_json(spark: SparkSession, source: str, out: str | None = None) -> Dat
     in_order = rendered.orderBy("customer_id").select("json_text")
     output.publish("customers.json", lambda target: in_order.write.text(target.path))
     return rendered
+
+
+def invoice_xml_parts(
+    spark: SparkSession,
+    source: str,
+    *,
+    invoice_ids: Sequence[int] | None = None,
+    places: int = 0,
+    elements_per_part: int = documents.ELEMENTS_PER_PART,
+) -> DataFrame:
+    """The invoice documents as numbered parts of bounded length, for invoices too large to hold at once."""
+    return documents.invoice_xml_parts(_invoice_tables(spark, source, invoice_ids), places, elements_per_part)
+
+
+def fleet_xml_parts(
+    spark: SparkSession, source: str, *, elements_per_part: int = documents.ELEMENTS_PER_PART
+) -> DataFrame:
+    """The fleet documents as numbered parts of bounded length, for car pools too large to hold at once."""
+    return documents.fleet_xml_parts(_fleet_tables(spark, source), elements_per_part)
+
+
+def _invoice_tables(spark: SparkSession, source: str, invoice_ids: Sequence[int] | None) -> documents.InvoiceTables:
+    names = ("invoices", "invoice_lines", "time_logs", "projects", "customer_master", "master_lists")
+    *billed, projects, customers, lists = read_tables(spark, source, *names)
+    if invoice_ids is not None:
+        billed = [rows.where(F.col("invoice_id").isin(list(invoice_ids))) for rows in billed]
+    return documents.InvoiceTables(*billed, projects, customers, master_list(lists, "Terms"))
+
+
+def _fleet_tables(spark: SparkSession, source: str) -> documents.FleetTables:
+    lists, *others = read_tables(spark, source, "master_lists", "cars", "fill_ups", "car_records")
+    return documents.FleetTables(master_list(lists, "Drivers"), *others)

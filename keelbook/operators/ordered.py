@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType, DecimalType
 from keelbook.functions.sql import constant_sql, literal, quoted, struct_sql
 from keelbook.operators.relational import lookup
 from keelbook.operators.slicing import SLICE, slice_crowded_groups
+from keelbook.sources.scratch import materialize
 
 MIN_TEXTS_PER_SLICE = 100_000
 MAX_DECIMAL_DIGITS = 38
@@ -119,6 +120,15 @@ def ordered_concat(
     return concat_small_groups(rows, by, text, order_by, separator, totals)
 
 
+def concat_in_parts(
+    rows: DataFrame, by: Sequence[str], text: str, order_by: Sequence[str], rows_per_part: int
+) -> DataFrame:
+    """A group's joined text as consecutive parts, with `part_no` from 1. No task ever holds a whole group."""
+    counted = running(materialize(rows), by, order_by, {"_count": Total(F.sum, F.lit(1))})
+    parted = counted.withColumn("part_no", F.expr(f"(_count - 1) DIV {rows_per_part} + 1"))
+    return concat_small_groups(parted, [*by, "part_no"], text, ["_count"])
+
+
 def concat_small_groups(
     rows: DataFrame,
     by: Sequence[str],

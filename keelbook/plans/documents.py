@@ -2,210 +2,127 @@
 
 Every row is rendered to text where it is read. The texts are then joined per parent with
 `ordered_concat`, one level at a time, so siblings of different kinds never multiply each other.
+
+A whole document is one value and ends up in one task. The `_parts` functions give the same text as
+numbered parts of bounded length instead, and so work for a document of any size.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.catalog.business import FILL_UPS, INVOICE_LINES
 from keelbook.functions.numbers import round_double_sql
-from keelbook.functions.text import timestamp_text_sql
-from keelbook.functions.xml_text import element, element_sql, escape_sql
+from keelbook.functions.xml_text import GAP, element, element_sql, escape_sql, sections_sql
 from keelbook.operators.nesting import json_object, nest_json
-from keelbook.operators.ordered import Total, ordered_concat
+from keelbook.operators.ordered import Total, concat_in_parts, ordered_concat
 from keelbook.operators.relational import lookup, union_all
-from keelbook.plans.billing import LINE_AMOUNTS, priced_time
+from keelbook.plans import document_formats as formats
+from keelbook.plans.billing import LINE_AMOUNTS, priced_time, with_totals
 from keelbook.plans.fleet import SERVICE_SOURCES, records_of
 
-# The document formats: for each element, its attributes in order and the values that fill them.
-INVOICE = {
-    "id": "invoice_id",
-    "notes": escape_sql("notes"),
-    "date-invoice": "invoice_date",
-    "date-due": "due_date",
-    "terms-conditions": escape_sql("terms_and_conditions"),
-    "invoice-number": "invoice_number",
-}
-CUSTOMER = {
-    "id": "customer_id",
-    "name-company": escape_sql("company_name"),
-    "name-first": escape_sql("first_name"),
-    "name-last": escape_sql("last_name"),
-    "address1": escape_sql("address1"),
-    "address2": escape_sql("address2"),
-    "city": escape_sql("city"),
-    "state": escape_sql("state_name"),
-    "postal": escape_sql("postal_code"),
-    "country": escape_sql("country"),
-    "email-accounting": escape_sql("accounting_email"),
-    "email": escape_sql("contract_email"),
-    "phone": escape_sql("phone"),
-    "note": escape_sql("notes"),
-}
-TERMS = {"id": "entry_id", "name": escape_sql("entry_name"), "details": escape_sql("details")}
-LINE = {"id": "line_id", "description": escape_sql("description")}
-LINE_PRICES = {"quantity": "quantity", "unit-price": "unit_price", "tax-rate": "tax_rate"}
-LINE_TOTALS = {"extended-amount": "extended_amount", "tax-amount": "tax_amount", "line-total": "total_amount"}
-TIME_TOTALS = {"hours": "hours", "cost": "cost"}
-
-DRIVER = {"id": "driver_id", "name": escape_sql("entry_name")}
-CAR = {
-    "id": "car_id",
-    "make": escape_sql("make"),
-    "model": escape_sql("model_name"),
-    "sub-model": escape_sql("sub_model"),
-    "starting-miles": "starting_miles",
-    "notes": escape_sql("notes"),
-    "purchase-date": timestamp_text_sql("purchased_at"),
-}
-FILL_UP = {
-    "id": "fill_up_id",
-    "date": timestamp_text_sql("filled_at"),
-    "gallons": "gallons",
-    "octane": "octane",
-    "tank-miles": "tank_miles",
-    "total-miles": "total_miles",
-    "station": escape_sql("station"),
-    "notes": escape_sql("notes"),
-    "miles-per-gallon": "miles_per_gallon",
-}
-OIL_CHANGE = {
-    "id": "row_id",
-    "date": timestamp_text_sql("recorded_at"),
-    "change-miles": "miles",
-    "oil-brand": escape_sql("oil_brand"),
-    "filter-brand": escape_sql("filter_brand"),
-    "location": escape_sql("shop"),
-    "notes": escape_sql("notes"),
-}
-OTHER_SERVICE = {
-    "id": "row_id",
-    "date": timestamp_text_sql("recorded_at"),
-    "miles": "miles",
-    "item": escape_sql("work_item"),
-    "location": escape_sql("shop"),
-    "note": escape_sql("notes"),
-}
-TIRES = {
-    "id": "row_id",
-    "date": timestamp_text_sql("recorded_at"),
-    "miles": "miles",
-    "make": escape_sql("tire_make"),
-    "model": escape_sql("tire_model"),
-    "quantity": "quantity",
-    "warranty-months": "warranty_months",
-    "warranty-miles": "warranty_miles",
-    "note": escape_sql("notes"),
-    "expire-date": timestamp_text_sql("expire_date"),
-    "expire-miles": "expire_miles",
-}
-
-# What a car holds, in document order: the source, its element, and the result column that counts it.
-CAR_HISTORY = (
-    ("FillUps", element_sql("fill-up", FILL_UP), "fill_up_count"),
-    ("OilChanges", element_sql("oil-changes", OIL_CHANGE), "oil_change_count"),
-    ("OtherServices", element_sql("other-services", OTHER_SERVICE), "other_service_count"),
-    ("Tires", element_sql("tires", TIRES), "tire_count"),
-)
-
-
-def invoice_xml(
-    invoices: DataFrame,
-    customers: DataFrame,
-    terms: DataFrame,
-    invoice_lines: DataFrame,
-    time_logs: DataFrame,
-    projects: DataFrame,
-    places: int = 0,
-) -> DataFrame:
+ELEMENTS_PER_PART = 200
+
+
+class InvoiceTables(NamedTuple):
+    invoices: DataFrame
+    invoice_lines: DataFrame
+    time_logs: DataFrame
+    projects: DataFrame
+    customers: DataFrame
+    terms: DataFrame
+
+
+class FleetTables(NamedTuple):
+    drivers: DataFrame
+    cars: DataFrame
+    fill_ups: DataFrame
+    car_records: DataFrame
+
+
+def invoice_xml(tables: InvoiceTables, places: int = 0) -> DataFrame:
     """Each invoice as XML with its customer, terms, lines, tracked time and both totals.
 
     All quantities, rates and amounts are rounded to `places`; the totals are summed before that.
     """
-
-    def rounded(attributes: Mapping[str, str]) -> dict[str, str]:
-        return {name: round_double_sql(value, places) for name, value in attributes.items()}
-
-    line_item = element("line-item", {**LINE, **rounded(LINE_PRICES), **rounded(LINE_TOTALS)})
+    count = Total(F.sum, F.lit(1))
     lines = ordered_concat(
-        INVOICE_LINES.derive(invoice_lines.where("invoice_id IS NOT NULL")).withColumn("lines_xml", line_item),
+        _line_items(tables, places),
         ["invoice_id"],
         "lines_xml",
         ["line_id"],
-        totals={"line_count": Total(F.sum, F.lit(1)), **{name: Total(F.sum, name) for name in LINE_AMOUNTS}},
+        totals={"line_count": count, **{name: Total(F.sum, name) for name in LINE_AMOUNTS}},
     )
-    tracked_time = {
-        "id": "time_log_id",
-        "date": "work_date",
-        **rounded({"hours": "hours"}),
-        "project": escape_sql("project_name"),
-        **rounded({"project-rate": "hourly_rate", "cost": "cost"}),
-    }
     time = ordered_concat(
-        priced_time(time_logs, projects).withColumn("time_xml", element("tracked-time", tracked_time)),
+        _tracked_times(tables, places),
         ["invoice_id"],
         "time_xml",
         ["time_log_id"],
-        totals={"log_count": Total(F.sum, F.lit(1)), "hours": Total(F.sum, "hours"), "cost": Total(F.sum, "cost")},
-        keys=time_logs.where("invoice_id IS NOT NULL"),
-    )
-    parts = invoices.join(lines, "invoice_id", "left").join(time, "invoice_id", "left")
-    parts = lookup(
-        parts, customers.select("customer_id", element("customer", CUSTOMER).alias("customer_xml")), ["customer_id"]
-    )
-    parts = lookup(
-        parts,
-        terms.select(F.col("entry_id").alias("terms_id"), element("terms", TERMS).alias("terms_xml")),
-        ["terms_id"],
-    )
-    children = (
-        "customer_xml",
-        "terms_xml",
-        "lines_xml",
-        element_sql("line-item-total", rounded(LINE_TOTALS)),
-        "time_xml",
-        element_sql("tracked-time-total", rounded(TIME_TOTALS)),
+        totals={"log_count": count, "hours": Total(F.sum, "hours"), "time_cost": Total(F.sum, "cost")},
+        keys=tables.time_logs.where("invoice_id IS NOT NULL"),
     )
-    return parts.selectExpr(
+    invoices = _with_parties(tables.invoices, tables).join(lines, "invoice_id", "left").join(time, "invoice_id", "left")
+    return invoices.selectExpr(
         "invoice_id",
-        f"{element_sql('invoice', INVOICE, *children)} AS xml_text",
+        f"{_invoice_sql('lines_xml', 'time_xml', places)} AS xml_text",
         "coalesce(line_count, 0) AS line_count",
         "coalesce(log_count, 0) AS log_count",
         f"try_cast({round_double_sql('total_amount', 0)} AS bigint) AS line_total",
-        f"try_cast({round_double_sql('cost', 0)} AS bigint) AS time_cost",
+        f"try_cast({round_double_sql('time_cost', 0)} AS bigint) AS time_cost",
     )
 
 
-def fleet_xml(drivers: DataFrame, cars: DataFrame, fill_ups: DataFrame, car_records: DataFrame) -> DataFrame:
+def invoice_xml_parts(tables: InvoiceTables, places: int = 0, elements: int = ELEMENTS_PER_PART) -> DataFrame:
+    """The text of `invoice_xml` in parts of at most so many `elements`."""
+    totalled = with_totals(tables.invoices, tables.invoice_lines, tables.time_logs, tables.projects)
+    frames = _with_parties(totalled, tables).selectExpr("invoice_id", sections_sql(_invoice_sql(GAP, GAP, places)))
+    lines = _line_items(tables, places).selectExpr(
+        "invoice_id", "0 AS section", "line_id AS id", "lines_xml AS xml_text"
+    )
+    times = _tracked_times(tables, places).selectExpr("invoice_id", "1", "time_log_id", "time_xml")
+    children = lookup(lines.union(times), tables.invoices.select("invoice_id"), ["invoice_id"], "left_semi")
+    # A section of the frame has no id, so it sorts before the children that fill the gap after it.
+    fragments = frames.unionByName(children, allowMissingColumns=True)
+    return concat_in_parts(fragments, ["invoice_id"], "xml_text", ["section", "id"], elements)
+
+
+def fleet_xml(tables: FleetTables) -> DataFrame:
     """Each driver as XML with their cars and each car's fuel and service history. No money appears."""
-    events, counts = [], {}
-    for kind, (source, xml, count) in enumerate(CAR_HISTORY):
-        if source in SERVICE_SOURCES:
-            rows = records_of(car_records, source)
-        else:
-            rows = FILL_UPS.derive(fill_ups, "fill_up_id AS row_id")
-        events.append(rows.selectExpr("car_id", f"{kind} AS kind", "row_id", f"{xml} AS history_xml"))
-        counts[count] = Total(F.sum, F.expr(f"int(kind = {kind})"))
-    histories = ordered_concat(union_all(events), ["car_id"], "history_xml", ["kind", "row_id"], totals=counts)
+    counts = {
+        count: Total(F.sum, F.expr(f"int(kind = {kind})")) for kind, (_, _, count) in enumerate(formats.CAR_HISTORY)
+    }
+    histories = ordered_concat(_car_events(tables), ["car_id"], "xml_text", ["kind", "row_id"], totals=counts)
     garages = ordered_concat(
-        cars.join(histories, "car_id", "left").withColumn("cars_xml", element("car", CAR, "history_xml")),
+        tables.cars.join(histories, "car_id", "left").withColumn("cars_xml", element("car", formats.CAR, "xml_text")),
         ["driver_id"],
         "cars_xml",
         ["car_id"],
         totals={"car_count": Total(F.sum, F.lit(1)), **{name: Total(F.sum, name) for name in counts}},
-        keys=cars,
+        keys=tables.cars,
+    )
+    drivers = tables.drivers.withColumnRenamed("entry_id", "driver_id")
+    return drivers.join(garages, "driver_id", "left").selectExpr(
+        "driver_id",
+        f"{element_sql('driver', formats.DRIVER, 'cars_xml')} AS xml_text",
+        *(f"coalesce({name}, 0) AS {name}" for name in ("car_count", *counts)),
     )
-    return (
-        drivers.withColumnRenamed("entry_id", "driver_id")
-        .join(garages, "driver_id", "left")
-        .selectExpr(
-            "driver_id",
-            f"{element_sql('driver', DRIVER, 'cars_xml')} AS xml_text",
-            *(f"coalesce({name}, 0) AS {name}" for name in ("car_count", *counts)),
-        )
+
+
+def fleet_xml_parts(tables: FleetTables, elements: int = ELEMENTS_PER_PART) -> DataFrame:
+    """The text of `fleet_xml` in parts of at most so many `elements`."""
+    drivers = tables.drivers.withColumnRenamed("entry_id", "driver_id")
+    cars = lookup(tables.cars, drivers.select("driver_id"), ["driver_id"], "left_semi")
+    car_frames = cars.selectExpr("driver_id", "car_id", sections_sql(element_sql("car", formats.CAR, GAP)))
+    events = lookup(_car_events(tables), cars.selectExpr("driver_id", "car_id", "0 AS section"), ["car_id"], "inner")
+    contents = car_frames.unionByName(events, allowMissingColumns=True).selectExpr(
+        "driver_id", "0 AS section", "car_id", "section AS car_section", "kind", "row_id", "xml_text"
     )
+    frames = drivers.selectExpr("driver_id", sections_sql(element_sql("driver", formats.DRIVER, GAP)))
+    fragments = frames.unionByName(contents, allowMissingColumns=True)
+    order = ["section", "car_id", "car_section", "kind", "row_id"]
+    return concat_in_parts(fragments, ["driver_id"], "xml_text", order, elements)
 
 
 def customer_json(customers: DataFrame, invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
@@ -241,3 +158,49 @@ def customer_json(customers: DataFrame, invoices: DataFrame, invoice_lines: Data
         "earliest.invoice_id AS first_invoice_id",
         "latest.invoice_id AS last_invoice_id",
     )
+
+
+def _rounded(attributes: Mapping[str, str], places: int) -> dict[str, str]:
+    return {name: round_double_sql(value, places) for name, value in attributes.items()}
+
+
+def _line_items(tables: InvoiceTables, places: int) -> DataFrame:
+    attributes = {**formats.LINE, **_rounded({**formats.LINE_PRICES, **formats.LINE_TOTALS}, places)}
+    lines = INVOICE_LINES.derive(tables.invoice_lines.where("invoice_id IS NOT NULL"))
+    return lines.withColumn("lines_xml", element("line-item", attributes))
+
+
+def _tracked_times(tables: InvoiceTables, places: int) -> DataFrame:
+    attributes = {
+        "id": "time_log_id",
+        "date": "work_date",
+        "hours": round_double_sql("hours", places),
+        "project": escape_sql("project_name"),
+        "project-rate": round_double_sql("hourly_rate", places),
+        "cost": round_double_sql("cost", places),
+    }
+    return priced_time(tables.time_logs, tables.projects).withColumn("time_xml", element("tracked-time", attributes))
+
+
+def _with_parties(invoices: DataFrame, tables: InvoiceTables) -> DataFrame:
+    customers = tables.customers.select("customer_id", element("customer", formats.CUSTOMER).alias("customer_xml"))
+    terms = tables.terms.selectExpr("entry_id AS terms_id", f"{element_sql('terms', formats.TERMS)} AS terms_xml")
+    return lookup(lookup(invoices, customers, ["customer_id"]), terms, ["terms_id"])
+
+
+def _invoice_sql(lines: str, times: str, places: int) -> str:
+    line_total = element_sql("line-item-total", _rounded(formats.LINE_TOTALS, places))
+    time_total = element_sql("tracked-time-total", _rounded(formats.TIME_TOTALS, places))
+    return element_sql("invoice", formats.INVOICE, "customer_xml", "terms_xml", lines, line_total, times, time_total)
+
+
+def _car_events(tables: FleetTables) -> DataFrame:
+    """Every fill-up and service as an element; `kind` is its place among a car's children."""
+    events = []
+    for kind, (source, xml, _) in enumerate(formats.CAR_HISTORY):
+        if source in SERVICE_SOURCES:
+            rows = records_of(tables.car_records, source)
+        else:
+            rows = FILL_UPS.derive(tables.fill_ups, "fill_up_id AS row_id")
+        events.append(rows.selectExpr("car_id", f"{kind} AS kind", "row_id", f"{xml} AS xml_text"))
+    return union_all(events)

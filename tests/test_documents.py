@@ -7,6 +7,8 @@ from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 from xml.etree import ElementTree
 
+import pytest
+
 from keelbook.jobs import documents
 from keelbook.jobs.sql import plain_sql, with_shared
 from tests.support import rows_of, run_sql, write_database
@@ -119,6 +121,16 @@ def test_fleet_documents(spark, any_source, out):
     assert {root.tag for root in roots} == {"drivers"} and sum(map(len, roots)) == len(drivers)
 
 
+@pytest.mark.parametrize("name", ["invoice_xml", "fleet_xml"])
+def test_parts_are_short_and_add_up_to_the_whole_document(spark, any_source, name):
+    joined = {}
+    for key, part_no, text in rows_of(getattr(documents, f"{name}_parts")(spark, any_source, elements_per_part=5)):
+        joined.setdefault(key, []).append(text)
+        assert part_no == len(joined[key]) and len(re.findall("<(?:fill-up|line-item|tracked-time) ", text)) <= 5
+    whole_documents = {key: text for key, text, *_ in rows_of(getattr(documents, name)(spark, any_source))}
+    assert {key: "".join(texts) for key, texts in joined.items()} == whole_documents
+
+
 def test_customer_documents(spark, any_source, out):
     customers, invoices, lines = (select(any_source, rows) for rows in ("customer_master", "invoices", "invoice_lines"))
     invoices.sort(key=lambda row: row["invoice_date"] or date.min)

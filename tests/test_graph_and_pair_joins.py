@@ -44,6 +44,11 @@ def test_roots_of_chains_that_end_around_the_reach_of_a_pass(spark, length, firs
     assert rows_of(find_roots(links)) == in_order(map(walk, parents))
 
 
+def test_nodes_without_links_are_their_own_roots(spark):
+    links = tuples_frame(spark, [(1, None), (2, None)], "node bigint, parent bigint")
+    assert rows_of(find_roots(links)) == [(1, "rooted", 1, 0), (2, "rooted", 2, 0)]
+
+
 @pytest.mark.parametrize("cell_width", [1, 7, 1000])
 def test_every_overlap_is_found_once(spark, cell_width):
     chance = random.Random(cell_width)
