@@ -1,14 +1,13 @@
 """Bringing a whole database, or a table's whole backlog, up to date from snapshots."""
 
-import json
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.catalog import BUSINESS, Catalog, TableSpec
+from keelbook.jobs.sync_steps import merge_flawless_tables, publish_merged
 from keelbook.operators.integrity import orphan_rows
 from keelbook.operators.merge import ACTION, MergeOptions, merge
-from keelbook.plans.sync import merge_flawless_tables, sync_summary
+from keelbook.plans.sync import sync_summary
 from keelbook.session import cached
 from keelbook.sources.constants import empty_frame
 from keelbook.sources.outputs import OutputFolder, Versions, open_output
@@ -16,7 +15,6 @@ from keelbook.sources.snapshot_files import INBOX, LATEST_SNAPSHOT, NAME_PATTERN
 from keelbook.sources.snapshot_rows import has_sound_file, quarantined, source_rows, typed_objects
 from keelbook.sources.tables import inherit_tables, read_database, read_table
 
-APPLIED_RECORD = "applied.json"
 APPLIED = "snapshot_no int, inserted bigint, updated bigint, deleted bigint, unchanged bigint, row_count bigint"
 
 
@@ -51,11 +49,10 @@ def import_snapshot(
     before = read_database(spark, source, stored)
 
     def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return output.publish_table(spec.name, merge(before[spec.name], rows, spec, options).table)
+        return publish_merged(merge(before[spec.name], rows, spec, options), output)
 
-    statuses, merged = merge_flawless_tables(
-        open_snapshots(spark, source, catalog=stored, **selection), output, publish
-    )
+    files = open_snapshots(spark, source, catalog=stored, **selection)
+    statuses, merged = merge_flawless_tables(files, output, publish)
     orphans = output.publish_report("orphans", orphan_rows({**before, **merged}, stored))
     inherit_tables(output, source)
 
@@ -97,8 +94,8 @@ def apply_snapshots(
             break
         target = read_table(spark, versions.latest().location.path if versions.numbers() else source, spec)
         applied += _apply_snapshot(target, files.numbered(snapshot), snapshot, spec, output, versions)
-    records = [(versions[number].location / APPLIED_RECORD).pattern for number in versions.numbers()]
-    return spark.read.schema(APPLIED).json(records) if records else empty_frame(spark, APPLIED)
+    records = [(versions[number].location / "reports/applied.parquet").pattern for number in versions.numbers()]
+    return spark.read.schema(APPLIED).parquet(*records) if records else empty_frame(spark, APPLIED)
 
 
 def replay_snapshots(spark: SparkSession, source: str, out: str | None = None, *, stop_after: int = 1) -> DataFrame:
@@ -119,19 +116,22 @@ def _apply_snapshot(
 
         def write(version: OutputFolder) -> None:
             table = version.publish_table(spec.name, merge(target, source_rows(objects, spec), spec).table)
-            actions = dict(table.select(ACTION).union(target.select(F.lit("BEFORE"))).groupBy(ACTION).count().collect())
-            inserted, updated, unchanged, before = (
-                actions.get(name, 0) for name in ("INSERT", "UPDATE", "NONE", "BEFORE")
-            )
-            record = {
-                "snapshot_no": snapshot,
-                "inserted": inserted,
-                "updated": updated,
-                "deleted": before - updated - unchanged,
-                "unchanged": unchanged,
-                "row_count": inserted + updated + unchanged,
-            }
-            version.publish_text(APPLIED_RECORD, json.dumps(record))
+            version.publish_report("applied", _applied_record(snapshot, target, table))
 
         versions.publish(snapshot, write)
         return True
+
+
+def _applied_record(snapshot: int, before: DataFrame, after: DataFrame) -> DataFrame:
+    def count(*actions: str) -> Column:
+        return F.count_if(F.col(ACTION).isin(*actions))
+
+    rows = after.select(ACTION).union(before.select(F.lit("BEFORE")))
+    return rows.agg(
+        F.lit(snapshot).alias("snapshot_no"),
+        count("INSERT").alias("inserted"),
+        count("UPDATE").alias("updated"),
+        (count("BEFORE") - count("UPDATE", "NONE")).alias("deleted"),
+        count("NONE").alias("unchanged"),
+        count("INSERT", "UPDATE", "NONE").alias("row_count"),
+    )

@@ -3,8 +3,6 @@
 These jobs read the file table of `source`, or the real `folder` if one is given.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,6 @@ from keelbook.sources.snapshot_files import (
     open_snapshots,
 )
 from keelbook.sources.snapshot_rows import (
-    TypedTables,
     accepted,
     located_rows,
     public,
@@ -57,7 +54,7 @@ def read_snapshot(
     if out:
         output = open_output(spark, out, "read_snapshot", source, selection, catalog)
         with Scratch(spark) as scratch:
-            tables = {spec.name: objects for spec, objects in typed_tables(files, scratch)}
+            tables = typed_tables(files, scratch)
             concurrently(spark, lambda name: output.publish_table(name, tables[name]), tables)
     return files.inventory()
 
@@ -92,8 +89,10 @@ def check_columns(
 ) -> DataFrame:
     """Find snapshot values that break a not-null rule, a declared length, a precision or the column's type."""
     output = open_output(spark, out, "check_columns", source, folder, catalog)
-    files = open_snapshots(spark, source, folder=folder, catalog=catalog)
-    return _check(snapshot_checks.column_violations, files, output)
+    files = open_snapshots(spark, source, folder=folder, catalog=catalog).without_inbox()
+    with Scratch(spark) as scratch:
+        violations = snapshot_checks.column_violations(spark, typed_tables(files, scratch))
+        return output.publish_report("violations", violations)
 
 
 def check_unique(
@@ -106,8 +105,10 @@ def check_unique(
 ) -> DataFrame:
     """Find the primary and unique keys that a snapshot holds more than once."""
     output = open_output(spark, out, "check_unique", source, folder, catalog)
-    files = open_snapshots(spark, source, folder=folder, catalog=catalog)
-    return _check(snapshot_checks.key_violations, files, output)
+    files = open_snapshots(spark, source, folder=folder, catalog=catalog).without_inbox()
+    with Scratch(spark) as scratch:
+        violations = snapshot_checks.key_violations(spark, typed_tables(files, scratch), catalog)
+        return output.publish_report("violations", violations)
 
 
 def snapshot_field_drift(
@@ -133,18 +134,11 @@ def quarantine_snapshot(
     awaits_ids = (F.col("snapshot_no") == INBOX) & (F.col(TABLE) == "loan_transactions")
     files = open_snapshots(spark, source, folder=folder, catalog=catalog).where(~awaits_ids)
     with Scratch(spark) as scratch:
-        outcomes = concurrently(spark, lambda table: _split_table(*table, output), files.by_table(scratch))
+        files = files.separated(scratch)
+        outcomes = concurrently(spark, lambda name: _split_table(catalog[name], files.of(name), output), files.tables())
         return output.publish_report("summary", snapshot_checks.intake_summary(spark, outcomes))
 
 
-def _check(
-    check: Callable[[SparkSession, TypedTables], DataFrame], files: SnapshotFiles, output: OutputFolder
-) -> DataFrame:
-    with Scratch(output.spark) as scratch:
-        tables = typed_tables(files.without_inbox(), scratch)
-        return output.publish_report("violations", check(output.spark, tables))
-
-
 def _split_table(spec: TableSpec, files: SnapshotFiles, output: OutputFolder) -> DataFrame:
     """Publish one table's accepted rows and quarantine, and return a verdict per file and per written row."""
     with (

@@ -10,12 +10,13 @@ from keelbook.catalog.business import CUSTOMER_MASTER
 from keelbook.functions.sql import literal
 from keelbook.operators import deletion, integrity
 from keelbook.operators.deletion import DELETED_BY, DIRECT, IS_DELETED
+from keelbook.operators.integrity import Tables
 from keelbook.operators.relational import union_all
 from keelbook.plans.sync import rows_dropped_by
-from keelbook.session import concurrently
+from keelbook.session import concurrently_by_name
 from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.scratch import Scratch, materialize
-from keelbook.sources.snapshot_files import FIRST_SNAPSHOT, LATEST_SNAPSHOT, SNAPSHOT, open_snapshots
+from keelbook.sources.snapshot_files import FIRST_SNAPSHOT, LATEST_SNAPSHOT, SNAPSHOT, SnapshotFiles, open_snapshots
 from keelbook.sources.snapshot_rows import has_sound_file, source_rows, typed_objects
 from keelbook.sources.tables import read_database
 
@@ -45,14 +46,11 @@ def check_foreign_keys(
     output = open_output(spark, out, "check_foreign_keys", source, folder, snapshot, synced_tables, stored)
     tables = read_database(spark, source, stored)
     with Scratch(spark) as scratch:
-
-        def after_sync(spec: TableSpec) -> DataFrame:
-            files = open_snapshots(spark, source, folder=folder, snapshot=snapshot, catalog=catalog)
-            objects = scratch.save(typed_objects(files, spec))
-            return source_rows(objects, spec) if has_sound_file(objects) else tables[spec.name]
-
-        synced = stored.only(*synced_tables)
-        tables.update(zip(synced, concurrently(spark, after_sync, synced.values())))
+        if synced_tables:
+            files = open_snapshots(spark, source, folder=folder, snapshot=snapshot, catalog=stored.only(*synced_tables))
+            for name, objects in _saved_objects(files, scratch).items():
+                if has_sound_file(objects):
+                    tables[name] = source_rows(objects, stored[name])
         violations = output.publish_report("violations", integrity.missing_parents(tables, stored))
     return violations.selectExpr(
         "table_name",
@@ -98,39 +96,41 @@ def cascade_delete(
     The four remaining tables appear together as `<out>/database`, and only if they hold no new orphan.
     """
     output = open_output(spark, out, "cascade_delete", source, current, snapshot)
-    files = open_snapshots(spark, source).numbered(current, snapshot)
+    files = open_snapshots(spark, source, catalog=ACCOUNT_TABLES).numbered(current, snapshot)
     with Scratch(spark) as scratch:
-        objects = dict(
-            zip(
-                ACCOUNT_TABLES,
-                concurrently(spark, lambda spec: scratch.save(typed_objects(files, spec)), ACCOUNT_TABLES.values()),
-            )
-        )
-        tables = {
-            name: source_rows(rows.where(F.col(SNAPSHOT) == current), ACCOUNT_TABLES[name])
-            for name, rows in objects.items()
-        }
-        doomed = {
-            name: rows_dropped_by(objects[name].where(F.col(SNAPSHOT) == snapshot), tables[name], ACCOUNT_TABLES[name])
-            for name in CASCADE_CAUSES
-        }
-        marked = deletion.cascade_delete(tables, ACCOUNT_TABLES, doomed)
-        marked = dict(zip(marked, concurrently(spark, scratch.save, marked.values())))
-
-        def write(database: OutputFolder) -> None:
-            def publish(name: str) -> DataFrame:
-                return database.publish_table(name, marked[name].where(f"NOT {IS_DELETED}").drop(DELETED_BY))
-
-            remaining = dict(zip(marked, concurrently(spark, publish, marked)))
-            orphans_after, orphans_before = (
-                integrity.orphan_rows(state, ACCOUNT_TABLES) for state in (remaining, marked)
-            )
-            integrity.require_none(orphans_after.subtract(orphans_before), "the delete would leave orphans")
-
-        output.publish_together("database", write)
-        return output.publish_report(
-            "deleted", union_all(_deleted_rows(marked[name], spec) for name, spec in ACCOUNT_TABLES.items())
-        )
+        planned = _plan_cascade(_saved_objects(files, scratch), current, snapshot)
+        marked = concurrently_by_name(spark, lambda name: scratch.save(planned[name]), planned)
+        output.publish_together("database", lambda database: _publish_remaining(marked, database))
+        deleted = union_all(_deleted_rows(marked[name], spec) for name, spec in ACCOUNT_TABLES.items())
+        return output.publish_report("deleted", deleted)
+
+
+def _saved_objects(files: SnapshotFiles, scratch: Scratch) -> Tables:
+    """The typed objects of every table in the files' catalog, parsed once."""
+    separated = files.separated(scratch)
+
+    def save(name: str) -> DataFrame:
+        return scratch.save(typed_objects(separated, files.catalog[name]))
+
+    return concurrently_by_name(files.files.sparkSession, save, files.catalog)
+
+
+def _plan_cascade(objects: Tables, current: int, snapshot: int) -> Tables:
+    tables, doomed = {}, {}
+    for name, spec in ACCOUNT_TABLES.items():
+        tables[name] = source_rows(objects[name].where(F.col(SNAPSHOT) == current), spec)
+        if name in CASCADE_CAUSES:
+            doomed[name] = rows_dropped_by(objects[name].where(F.col(SNAPSHOT) == snapshot), tables[name], spec)
+    return deletion.cascade_delete(tables, ACCOUNT_TABLES, doomed)
+
+
+def _publish_remaining(marked: Tables, database: OutputFolder) -> None:
+    def publish(name: str) -> DataFrame:
+        return database.publish_table(name, marked[name].where(f"NOT {IS_DELETED}").drop(DELETED_BY))
+
+    remaining = concurrently_by_name(database.spark, publish, marked)
+    before, after = (integrity.orphan_rows(tables, ACCOUNT_TABLES) for tables in (marked, remaining))
+    integrity.require_none(after.subtract(before), "the delete would leave orphans")
 
 
 def _deleted_rows(marked: DataFrame, spec: TableSpec) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keelbook.catalog import BUSINESS, Catalog, TableSpec
 from keelbook.catalog.business import CUSTOMER_MASTER, INVOICE_LINES, USER_ROLES
 from keelbook.functions.sql import quoted
+from keelbook.jobs.sync_steps import publish_merged
 from keelbook.operators import relational
 from keelbook.operators.integrity import repeated_keys, require_none
 from keelbook.operators.merge import (
@@ -231,11 +232,7 @@ def _usable_objects(files: SnapshotFiles, spec: TableSpec, output: OutputFolder)
 
 
 def _publish(merge: Merge, source: str, output: OutputFolder) -> DataFrame:
-    spec = merge.spec
-    table = output.publish_table(spec.name, merge.table)
-    if spec.merge_key and spec.primary_key:
-        # An inserted row keeps the source's id, which a row that matched on the merge key may hold too.
-        output.publish_report("repeated_ids", repeated_keys(table, spec, spec.primary_key))
+    table = publish_merged(merge, output)
     inherit_tables(output, source)
     return table
 

@@ -46,7 +46,8 @@ def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False) -> DataFr
         orphans = _children(tables, spec, key, "*").join(
             parent_keys(tables[key.parent], catalog, key), key_names(key.columns), "left_anti"
         )
-        row_key = _text_sql(spec.primary_key or spec.column_names)
+        # After a merge on another key, the primary key alone may no longer tell rows apart.
+        row_key = _text_sql(list(dict.fromkeys((*spec.primary_key, *spec.merge_key))) or spec.column_names)
         found.append(
             orphans.selectExpr(*_labels(spec, key), f"{row_key} AS row_key", f"{_text_sql(key.columns)} AS link_value")
         )

@@ -1 +1 @@
-"""The business reports as lazy DataFrame plans. They take tables as arguments and know no paths."""
+"""The business reports as functions from DataFrames to DataFrames. They know no source or output paths."""

@@ -1,6 +1,6 @@
-"""From snapshot files to merges: the steps that the file jobs and the database job have in common."""
+"""What a snapshot's typed objects mean for a table, and the summary of a sync."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,13 +11,8 @@ from keelbook.functions.sql import literal
 from keelbook.operators.integrity import key_names, keyed
 from keelbook.operators.merge import Merge, MergeOptions, merge
 from keelbook.operators.relational import union_all
-from keelbook.plans.snapshot_checks import rejection_reasons
-from keelbook.session import cached, concurrently
 from keelbook.sources.constants import constant_frame
-from keelbook.sources.outputs import OutputFolder
-from keelbook.sources.scratch import Scratch
-from keelbook.sources.snapshot_files import SnapshotFiles
-from keelbook.sources.snapshot_rows import accepted, has_sound_file, last_in_file_order, source_rows, typed_objects
+from keelbook.sources.snapshot_rows import accepted, has_sound_file, last_in_file_order, source_rows
 
 SUMMARY_COUNTS = ("inserted", "updated", "deleted", "row_count", "orphans")
 
@@ -40,34 +35,11 @@ def rows_dropped_by(objects: DataFrame, rows: DataFrame, spec: TableSpec) -> Dat
     if not has_sound_file(objects):
         return rows.limit(0)
     key = spec.primary_key
-    dropped = keyed(rows, spec, key, "*").join(
-        keyed(accepted(objects), spec, key).distinct(), key_names(key), "left_anti"
-    )
+    offered = keyed(accepted(objects), spec, key).distinct()
+    dropped = keyed(rows, spec, key, "*").join(offered, key_names(key), "left_anti")
     return dropped.drop(*key_names(key))
 
 
-def merge_flawless_tables(
-    files: SnapshotFiles, output: OutputFolder, merge_table: Callable[[TableSpec, DataFrame], DataFrame]
-) -> tuple[dict[str, str], dict[str, DataFrame]]:
-    """Validate each table's files, and pass the rows of those without any flaw to `merge_table`.
-
-    Returns every table's status (`untouched`, `rejected` or `merged`) and what `merge_table` published.
-    The reasons for a rejection go to `reports/rejections/<table>.parquet`.
-    """
-
-    def validate_and_merge(spec: TableSpec, own_files: SnapshotFiles) -> DataFrame | None:
-        with cached(typed_objects(own_files, spec)) as objects:
-            flaws = output.publish_report(f"rejections/{spec.name}", rejection_reasons(objects, spec))
-            return merge_table(spec, accepted(objects)) if flaws.isEmpty() else None
-
-    with Scratch(output.spark) as scratch:
-        tables = files.by_table(scratch)
-        results = concurrently(output.spark, lambda table: validate_and_merge(*table), tables)
-    merged = {spec.name: result for (spec, _), result in zip(tables, results) if result is not None}
-    statuses = {spec.name: "merged" if spec.name in merged else "rejected" for spec, _ in tables}
-    return {name: statuses.get(name, "untouched") for name in files.catalog}, merged
-
-
 def sync_summary(statuses: Mapping[str, str], counts: list[tuple[str, DataFrame]], orphans: DataFrame) -> DataFrame:
     """One row per table. Each frame of `counts` adds its columns to those `SUMMARY_COUNTS` of its table."""
     known = ({"table_name": table, "status": status} for table, status in statuses.items())

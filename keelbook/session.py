@@ -40,6 +40,12 @@ def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Ite
         return [future.result() for future in futures]
 
 
+def concurrently_by_name(spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
+    """`concurrently` for named things, such as tables, with each result under its name."""
+    names = list(names)
+    return dict(zip(names, concurrently(spark, work, names)))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, while the block runs, those settings that the session does not make itself."""

@@ -24,7 +24,7 @@ FRAGMENTS_PER_RUN = 61
 
 # `from_json` takes a lone object for an array and ignores whatever follows the first value. Making the
 # text a field of an envelope object exposes both: the envelope's last field is then never reached.
-_WITHOUT_BYTE_ORDER_MARK = r"if(startswith(file_text, '﻿'), substr(file_text, 2), file_text)"
+_WITHOUT_BYTE_ORDER_MARK = r"if(startswith(file_text, '\uFEFF'), substr(file_text, 2), file_text)"
 _ENVELOPE = f"""from_json(
     concat('{{"_objects":', {_WITHOUT_BYTE_ORDER_MARK}, ',"_end":true}}'),
     '_objects array<map<string, variant>>, _end boolean, _error string',

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from keelbook.catalog import BUSINESS, Catalog, ColumnSpec, TableSpec
 from keelbook.errors import DeclarationError
 from keelbook.functions.sql import constant_sql, literal
-from keelbook.operators.relational import lookup
-from keelbook.sources.json_arrays import cut_into_arrays, parse_arrays
+from keelbook.sources.json_arrays import parse_arrays
 from keelbook.sources.location import Location
-from keelbook.sources.scratch import Scratch, materialize
+from keelbook.sources.scratch import Scratch
+from keelbook.sources.snapshot_folder import read_folder, with_large_files_cut
 from keelbook.sources.tables import read_table, spreading
 
 # Number 0 holds corrections and new rows; every higher number is a full export. The other two are the
@@ -29,7 +29,6 @@ FIRST_SNAPSHOT = 1
 LATEST_SNAPSHOT = 3
 
 NAME_PATTERN = r"\[(?<schema>[^\[\]]+)\]\.\[(?<table>[^\[\]]+)\]\.json\z"
-PART_FILE = r"/part-\d+-[^/]*\z"
 
 FILE_TABLE = TableSpec(
     "files",
@@ -46,9 +45,6 @@ FIELDS = "_fields"
 BROKEN_TEXT = "_broken_text"
 FILE_ORDER = (FILE_PATH, POSITION)
 
-# A larger file in a folder is cut into pieces first, so that no task has to parse all of it.
-MAX_WHOLE_FILE_BYTES = 32 << 20
-
 
 @dataclass(frozen=True)
 class SnapshotFiles:
@@ -82,17 +78,19 @@ class SnapshotFiles:
         """The rising numbers of the snapshots that the files come from."""
         return self.files.agg(F.sort_array(F.collect_set("snapshot_no"))).first()[0]
 
-    def by_table(self, scratch: Scratch) -> list[tuple[TableSpec, SnapshotFiles]]:
-        """The tables that have files, each with its files, in such a way that reading one skips the others.
+    def separated(self, scratch: Scratch) -> SnapshotFiles:
+        """The same tables' files, arranged so that reading those `of` one table skips the others.
 
         A folder allows that as it is. A file table is sorted out once, instead of being scanned per table.
         """
+        if self.folder:
+            return self
         routed = self.files.where(F.col(TABLE).isNotNull())
-        if not self.folder:
-            routed = scratch.save(routed, TABLE, long_texts=True)
-        separable = replace(self, files=routed, spread=None)
-        present = separable.files.agg(F.collect_set(TABLE)).first()[0]
-        return [(spec, separable.of(name)) for name, spec in self.catalog.items() if name in present]
+        return SnapshotFiles(scratch.save(routed, TABLE, long_texts=True), self.catalog)
+
+    def tables(self) -> list[str]:
+        """The tables that have files."""
+        return self.files.agg(F.sort_array(F.collect_set(TABLE))).first()[0]
 
     def entries(self) -> DataFrame:
         """One row per object of every file that belongs to a table.
@@ -123,7 +121,7 @@ class SnapshotFiles:
     def _parsed(self) -> DataFrame:
         texts = self.files.where(F.col(TABLE).isNotNull()).withColumn("first_position", F.lit(0))
         if self.folder:
-            texts = _with_large_files_cut(texts, self.folder)
+            texts = with_large_files_cut(texts, self.folder)
         if self.spread:
             texts = self.spread(texts)
         broken_text = f"if(objects IS NULL, make_valid_utf8(file_text), NULL) AS {BROKEN_TEXT}"
@@ -188,54 +186,5 @@ def route_files(
     return SnapshotFiles(routed, catalog)
 
 
-def read_folder(root: Location, snapshot_no: int) -> DataFrame:
-    """One row per file under `root`, with paths relative to it.
-
-    The `part-*` files of an exported table go by the name of their folder, which `dataset_path` holds,
-    and may have one object per line. The paths derive from file metadata, so that filters on them skip
-    files without opening them.
-    """
-    listing = root.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.pattern)
-    files = listing.selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_size", "CAST(content AS string) AS file_text"
-    )
-
-    # The scan passes over files of zero bytes. They must count as broken, or a sync would delete their rows.
-    listed = listing.inputFiles()
-    if len(listed) > files.count():
-        names = root.spark.createDataFrame([(uri,) for uri in listed], "uri string")
-        same_file = _decoded_path(names["uri"]) == _decoded_path(files["uri"])
-        files = files.union(names.join(files, same_file, "left_anti").selectExpr("uri", "0L", "''"))
-
-    relative = F.substr(_decoded_path(F.col("uri")), F.lit(len(root.path_in_system.rstrip("/")) + 2))
-    named = files.withColumns({"file_path": relative, "dataset_path": F.regexp_replace(relative, PART_FILE, "")})
-    holds_lines = "file_path != dataset_path AND startswith(file_text, '{')"
-    lines_as_array = r"concat('[', replace(trim(TRAILING '\n' FROM file_text), '\n', ','), ']')"
-    return named.selectExpr(
-        "file_path",
-        "dataset_path",
-        "uri",
-        "file_size",
-        f"{snapshot_no} AS snapshot_no",
-        f"if({holds_lines}, {lines_as_array}, file_text) AS file_text",
-    )
-
-
-def _with_large_files_cut(files: DataFrame, root: Location) -> DataFrame:
-    """Replace each oversized file by its pieces. The parts of an export are of bounded length already."""
-    is_large = (F.col("file_size") > MAX_WHOLE_FILE_BYTES) & (F.col("file_path") == F.col("dataset_path"))
-    large = files.where(is_large).drop("file_text", "first_position")
-    paths = large.agg(F.collect_list("file_path")).first()[0]
-    if not paths:
-        return files
-    pieces = cut_into_arrays(root.spark, [root / path for path in paths])
-    return files.where(~is_large).unionByName(lookup(pieces, materialize(large), ["uri"], "inner"))
-
-
-def _decoded_path(uri: Column) -> Column:
-    path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
-
-
 def _like_pattern(wildcards: str) -> str:
     return re.sub(r"[\\%_]", r"\\\g<0>", wildcards).replace("*", "%").replace("?", "_")

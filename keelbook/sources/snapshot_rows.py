@@ -12,8 +12,6 @@ from keelbook.sources.conversion import IS_REJECTED, RAW_TEXT, REASON, VERDICT,
 from keelbook.sources.scratch import Scratch
 from keelbook.sources.snapshot_files import FILE_ORDER, SNAPSHOT, TABLE, SnapshotFiles
 
-TypedTables = Sequence[tuple[TableSpec, DataFrame]]
-
 
 def typed_objects(files: SnapshotFiles, spec: TableSpec, strict: bool = False) -> DataFrame:
     """Every entry of a table's files under the declared schema, with its origin and verdict."""
@@ -21,9 +19,10 @@ def typed_objects(files: SnapshotFiles, spec: TableSpec, strict: bool = False) -
     return fail_on_bad_input(objects) if strict else objects
 
 
-def typed_tables(files: SnapshotFiles, scratch: Scratch) -> TypedTables:
+def typed_tables(files: SnapshotFiles, scratch: Scratch) -> dict[str, DataFrame]:
     """The `typed_objects` of every table that has files."""
-    return [(spec, typed_objects(own_files, spec)) for spec, own_files in files.by_table(scratch)]
+    separated = files.separated(scratch)
+    return {name: typed_objects(separated, files.catalog[name]) for name in separated.tables()}
 
 
 def accepted(objects: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ TEXTS = [
     'a"b\\c',
     "<&>'",
     "tab\tline\r\nend",
-    "\x01x￿",
+    "\x01x\uffff",
     "[1]",
     "{",
     "漢😀",
@@ -159,7 +159,7 @@ def _files(spec: TableSpec, snapshot: int, stored: Sequence[dict], chance: rando
     objects = [_object(spec, row, chance, is_dirty) for row in chance.sample(rows, len(rows))]
     texts = [
         json.dumps(objects[::2]),
-        "﻿" + json.dumps(objects[1::2], indent=1, ensure_ascii=False).replace("\n", "\r\n"),
+        "\ufeff" + json.dumps(objects[1::2], indent=1, ensure_ascii=False).replace("\n", "\r\n"),
     ]
     if is_dirty:
         texts = chance.choice([texts] * 6 + [[], ["[]"]]) + [chance.choice(BROKEN_FILES)]

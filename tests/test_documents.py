@@ -13,7 +13,7 @@ from keelbook.jobs import documents
 from keelbook.jobs.sql import plain_sql, with_shared
 from tests.support import rows_of, run_sql, write_database
 
-FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 # Per element, its attributes as `attribute=column`; a bare word is both.
 FORMATS = {

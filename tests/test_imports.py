@@ -141,7 +141,7 @@ def test_a_merge_on_a_business_key_reports_ids_that_it_doubles(spark, tmp_path,
     files = [snapshot_file(3, "customer_master", offered)]
     source = write_database(tmp_path / "db", customer_master=[{"accounting_email": "A"}], snapshot_files=files)
     merges.merge_nullable_key(spark, source, out)
-    assert stored_rows(f"{out}/reports", "repeated_ids") == [{"customer_id": 1, "copies": 2}]
+    assert stored_rows(f"{out}/reports/repeated_ids", "customer_master") == [{"customer_id": 1, "copies": 2}]
 
 
 def test_a_change_set_is_applied_once_and_can_be_undone(spark, tmp_path, out):

@@ -9,7 +9,7 @@ import pytest
 
 from keelbook.catalog import BUSINESS, Catalog, ColumnSpec, TableSpec
 from keelbook.jobs import intake
-from keelbook.sources import json_arrays, snapshot_files
+from keelbook.sources import json_arrays, snapshot_folder
 from keelbook.sources.snapshot_files import open_snapshots, route_files
 from keelbook.sources.snapshot_rows import typed_objects
 from keelbook.sources.tables import check_schema
@@ -61,7 +61,7 @@ def test_value_forms(spark, data_type):
 
 
 def test_only_one_array_of_objects_is_a_sound_file(spark):
-    sound = {"[]": 0, "﻿ [ {} ,\r\n {} ] \n": 2, '[{"a": 1, "a": 2}]': 1}
+    sound = {"[]": 0, "\ufeff [ {} ,\r\n {} ] \n": 2, '[{"a": 1, "a": 2}]': 1}
     broken = [
         "",
         "null",
@@ -160,7 +160,7 @@ def test_a_large_file_read_in_pieces_gives_the_entries_of_the_whole(spark, tmp_p
 
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "5000")
-    monkeypatch.setattr(snapshot_files, "MAX_WHOLE_FILE_BYTES", 1)
+    monkeypatch.setattr(snapshot_folder, "MAX_WHOLE_FILE_BYTES", 1)
     monkeypatch.setattr(json_arrays, "FRAGMENTS_PER_RUN", fragments_per_run)
     assert entries(small_splits) == whole
 
