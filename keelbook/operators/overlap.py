@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.sql import struct_sql
+from keelbook.operators.relational import lookup
+from keelbook.sources.scratch import materialize
+
+CELL = ("key", "cell")
+STARTS_PER_SHARD = 500
 
 
 def overlapping_pairs(intervals: DataFrame, key: str, identifier: str, cell_width: int) -> DataFrame:
@@ -11,7 +16,8 @@ def overlapping_pairs(intervals: DataFrame, key: str, identifier: str, cell_widt
 
     Returns both rows as the structs `earlier` and `later`, and the `overlap`. The axis is cut into
     cells. Of two overlapping intervals the later starts inside the earlier, so they meet in exactly one
-    cell: the one in which the later starts. A frequent key is thus spread over all its cells.
+    cell: the one in which the later starts. A frequent key is thus spread over all its cells, and a cell
+    in which very many intervals start is sharded further.
     """
     rows = intervals.where("`end` > start").selectExpr(
         f"{key} AS key",
@@ -23,7 +29,22 @@ def overlapping_pairs(intervals: DataFrame, key: str, identifier: str, cell_widt
     starting = rows.selectExpr("key", "first_cell AS cell", "row AS later")
     wins_tie = f"earlier.start = later.start AND earlier.{identifier} < later.{identifier}"
     return (
-        covering.join(starting, ["key", "cell"])
+        _join_in_cells(covering, starting)
         .where(f"later.start < earlier.`end` AND (earlier.start < later.start OR {wins_tie})")
         .select("earlier", "later", F.expr("least(earlier.`end`, later.`end`) - later.start AS overlap"))
     )
+
+
+def _join_in_cells(covering: DataFrame, starting: DataFrame) -> DataFrame:
+    """Spark sizes tasks by their input, but a crowded cell's output is far larger, so it is salted by hand."""
+    loads = starting.groupBy(*CELL).agg(F.ceil(F.count("*") / STARTS_PER_SHARD).alias("shards"))
+    crowded = materialize(loads.where("shards > 1"))
+    if crowded.isEmpty():
+        return covering.join(starting, list(CELL))
+
+    def sharded(side: DataFrame, shard: str) -> DataFrame:
+        salted = lookup(side, crowded, CELL).fillna(1, ["shards"]).selectExpr(*side.columns, f"{shard} AS shard")
+        return salted.repartition(int(side.sparkSession.conf.get("spark.sql.shuffle.partitions")), *CELL, "shard")
+
+    every_shard, own_shard = "explode(sequence(0, shards - 1))", "pmod(xxhash64(later), shards)"
+    return sharded(covering, every_shard).join(sharded(starting, own_shard), [*CELL, "shard"])

@@ -6,7 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
-from keelbook.operators import similarity
+from keelbook.operators import overlap, similarity
 from keelbook.operators.graph import connected_components, find_roots
 from keelbook.operators.overlap import overlapping_pairs
 from tests.support import in_order, rows_of, tuples_frame
@@ -50,7 +50,9 @@ def test_nodes_without_links_are_their_own_roots(spark):
 
 
 @pytest.mark.parametrize("cell_width", [1, 7, 1000])
-def test_every_overlap_is_found_once(spark, cell_width):
+@pytest.mark.parametrize("starts_per_shard", [3, overlap.STARTS_PER_SHARD])
+def test_every_overlap_is_found_once(spark, monkeypatch, cell_width, starts_per_shard):
+    monkeypatch.setattr(overlap, "STARTS_PER_SHARD", starts_per_shard)
     chance = random.Random(cell_width)
     starts = [chance.randrange(-40, 40) for _ in range(150)]
     intervals = [(number, number % 2, start, start + chance.randrange(15)) for number, start in enumerate(starts)]

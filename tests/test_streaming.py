@@ -55,11 +55,13 @@ def test_a_back_dated_row_rewrites_only_the_balances_after_it(spark, tmp_path, o
     assert deliver(4)[-1] == (4, 11110)
 
 
-def test_an_aggregate_keeps_its_state_across_full_copies(spark, odd_source, monkeypatch):
+def test_an_aggregate_keeps_its_state_on_disk_and_across_full_copies(spark, odd_source, out, monkeypatch):
     monkeypatch.setattr(sinks, "BatchTable", partial(BatchTable, changes_per_copy=1))
-    weekly = streams.stream_weekly_hours(spark, odd_source, batches=4)
+    weekly = streams.stream_weekly_hours(spark, odd_source, out, batches=4)
     assert_matches_sql(weekly, plain_sql("stream_weekly_hours"), odd_source)
     assert all("-full.parquet" in path for path in weekly.inputFiles())
+    assert list(Path(out, "progress", "state").rglob("*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in sinks.STATE_SETTINGS)
 
 
 def test_readers_start_at_the_newest_full_copy(spark, out):
