@@ -18,8 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile larger methods, so such a stage runs faster as separate operators.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job over many tables generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
