@@ -52,7 +52,7 @@ def judge_by_host(
 ) -> DataFrame:
     """Apply the rules to every document, and reject the hosts whose shrunk failure rate is too high.
 
-    Returns per row the `text_statistics`, the names of the `failed_rules`, `base_failed` if a hard rule is
+    Returns per row the `text_statistics`, the comma-separated `failed_rules`, `base_failed` if a hard rule is
     among them, the `host_failure_rate`, and `kept` if neither a hard rule nor the host rejects it. Repeated
     rows each count. A row without a host has a null rate and is judged by the hard rules alone.
     """
@@ -60,7 +60,7 @@ def judge_by_host(
     checked = materialize(
         text_statistics(docs, host).select(
             "*",
-            F.array_compact(F.array(*names).cast("array<string>")).alias("failed_rules"),
+            F.concat_ws(",", *names).alias("failed_rules"),
             F.expr(" OR ".join(["false", *hard_rules.values()])).alias("base_failed"),
         )
     )
@@ -96,7 +96,7 @@ def text_statistics(docs: DataFrame, host: str = "source") -> DataFrame:
 def host_failure_rates(checked: DataFrame) -> DataFrame:
     """Per `host`, its `n_docs`, the `n_failed` among them and the posterior mean, `host_failure_rate`."""
     hosts = checked.where("host IS NOT NULL").groupBy("host")
-    counts = hosts.agg(F.count("*").alias("n_docs"), F.count_if(F.size("failed_rules") > 0).alias("n_failed"))
+    counts = hosts.agg(F.count("*").alias("n_docs"), F.count_if(F.col("failed_rules") != "").alias("n_failed"))
     counts = materialize(counts)
     prior = fit_prior(counts)
     rate = (F.col("n_failed") + prior.mean * prior.strength) / (F.col("n_docs") + prior.strength)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.errors import DeclarationError
@@ -179,7 +179,7 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"]
     levels = lookup(places, answers, ["gram"]).groupBy(KEY).agg(in_order.alias("levels"))
-    scores = levels.select(*KEY, F.arrow_udf(partial(_score_lists, model.smoothing), "double")("levels").alias("score"))
+    scores = levels.select(*KEY, _score_of_levels(model.smoothing).alias("score"))
     return texts.join(scores, KEY).select(*original_columns(docs), "score")
 
 
@@ -194,9 +194,13 @@ def _probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
     return pa.table({"gram": asked["gram"], "level": levels})
 
 
-def _score_lists(smoothing: Smoothing, levels: pa.Array) -> pa.Array:
-    scores = []
-    for part in chunks(levels.value_lengths()):
-        values, lengths = flat_lists(levels[part])
-        scores.append(smoothing.scores(values.reshape(-1, smoothing.order), offsets_of(lengths // smoothing.order)))
-    return pa.array(np.concatenate(scores))
+def _score_of_levels(smoothing: Smoothing) -> Column:
+    @F.arrow_udf("double")
+    def scores(levels: pa.Array) -> pa.Array:
+        found = []
+        for part in chunks(levels.value_lengths()):
+            values, lengths = flat_lists(levels[part])
+            found.append(smoothing.scores(values.reshape(-1, smoothing.order), offsets_of(lengths // smoothing.order)))
+        return pa.array(np.concatenate(found))
+
+    return scores("levels")

@@ -30,8 +30,9 @@ EQUIVALENT_SPELLINGS = {
     "https": "http",
 }
 
-# A line that starts with a copyright statement, after any comment marks; and the number or letter of a list item.
+# After any comment marks: a copyright statement, the reservation that may close it, and the mark of a list item.
 COPYRIGHT_LINE = r"(copyright[^\p{L}\p{N}\n]*(\(c\)|©|\d{4}|year|yyyy)|©|\(c\) *\d{4})[^\n]*"
+RESERVATION = r"(\n[^\p{L}\p{N}\n]*all rights reserved)?"
 LIST_MARK = r"(\d{1,2}|[a-z])[.)](?= )"
 LINE_START = r"(?md)^[^\p{L}\p{N}\n]*?"
 
@@ -63,7 +64,7 @@ def canonical_lines(text: Column) -> Column:
 
     Line breaks stay, and every word has a space on either side.
     """
-    text = F.regexp_replace(F.lower(text), f"{LINE_START}({COPYRIGHT_LINE}|{LIST_MARK})", "")
+    text = F.regexp_replace(F.lower(text), f"{LINE_START}({COPYRIGHT_LINE}{RESERVATION}|{LIST_MARK})", "")
     text = F.replace(F.replace(text, F.lit("&"), F.lit(" and ")), F.lit("\n"), F.lit(" \n "))
     return _respelled(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", " "))
 
