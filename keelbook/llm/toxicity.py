@@ -4,9 +4,10 @@ One dictionary is trained on toxic documents and one on ordinary ones. A window
 dictionary saves at least a threshold of bytes over the other. That threshold, and the curve from a text's
 hits to a probability, are calibrated on documents that the dictionaries have not seen.
 
-A toxic document is mostly ordinary words, so two steps keep chance from drowning the difference. Words are
-spelled as fixed-width codes, which match whole or not at all. And the training texts keep only common words
-and those that tell the classes apart, as a rare word would land in one dictionary by accident.
+A toxic document is mostly ordinary words, so two steps keep chance from drowning the difference. Every word
+gives two *terms*, itself and its stem, which are spelled as codes of fixed width and so match whole or not
+at all. And the training texts keep only common terms and those that tell the classes apart, as a rare one
+would land in one dictionary by accident.
 """
 
 from collections.abc import Sequence
@@ -15,24 +16,30 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.llm.arrays import flat_lists, list_array, list_sums, offsets_of, scramble
+from keelbook.llm.arrays import flat_lists, list_array, list_sums, offsets_of, positions_in, scramble
 from keelbook.llm.frames import per_text, struct_array, text_column, usable_labels, with_fields
-from keelbook.llm.words import bare, tokenize
+from keelbook.llm.words import Tokens, bare, hash_words, split_words
 from keelbook.operators.relational import union_all
 from keelbook.sources.scratch import Scratch
 
-ORDINARY, TOXIC = LABELS = (0, 1)
+LABELS = (0, 1)
 
-WINDOW_WORDS = 16
+STEM_LETTERS = 5
+WINDOW_TERMS = 16
+PASSAGE_WINDOWS = 8
 CODE_BYTES = 16
-THRESHOLDS = range(2, CODE_BYTES)
+THRESHOLDS = range(2, 2 * CODE_BYTES, 2)
 
-COMMON_WORDS = 128
-MAX_TELLING_WORDS = 1024
+# Texts whose smallest so many term hashes agree are taken for near copies.
+SKETCH_TERMS = 4
+
+COMMON_TERMS = 128
+MAX_TELLING_TERMS = 1024
 MIN_TELLING_RATIO = 16
 MIN_TELLING_DOCUMENTS = 3
 
@@ -42,6 +49,7 @@ TRAINER_OPTIONS = {"k": 4 * CODE_BYTES, "d": 8, "split_point": 1.0}
 MIN_TRAINING_TEXTS, MIN_TRAINING_BYTES = 8, 2048
 
 CALIBRATION_PARTS = 4
+INTERCEPT = np.array([1.0, 0.0, 0.0, 0.0])
 RIDGE = 0.1
 NEWTON_STEPS = 25
 
@@ -68,11 +76,11 @@ class WindowCompressor:
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the toxic dictionary saves on each window, and the offsets of each text's windows."""
-        tokens = tokenize(texts, bare)
-        offsets = offsets_of(-(-tokens.counts // WINDOW_WORDS))
-        padded = np.zeros(offsets[-1] * WINDOW_WORDS, np.uint64)
-        padded[offsets[tokens.owners()] * WINDOW_WORDS + tokens.positions()] = tokens.hashes
-        coded, size = _spell(padded), WINDOW_WORDS * CODE_BYTES
+        tokens = _terms(texts)
+        offsets = offsets_of(-(-tokens.counts // WINDOW_TERMS))
+        padded = np.zeros(offsets[-1] * WINDOW_TERMS, np.uint64)
+        padded[offsets[tokens.owners()] * WINDOW_TERMS + tokens.positions()] = tokens.hashes
+        coded, size = _spell(padded), WINDOW_TERMS * CODE_BYTES
         windows = [coded[start : start + size] for start in range(0, len(coded), size)]
         ordinary, toxic = (np.fromiter(map(len, map(each.compress, windows)), np.int64) for each in self._compressors)
         return ordinary - toxic, offsets
@@ -81,22 +89,22 @@ class WindowCompressor:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 8000) -> ToxicityModel:
     """Learn from documents with a `label` under their `doc_id`: 1 for toxic, 0 for ordinary.
 
-    Of each class, at most `max_examples` documents are used, chosen by a hash of their id. Copies count
-    once, and null or conflicting labels are ignored. Without examples of both classes, every text scores
-    the smoothed share of toxic ones, which is 0.25 if there are no labels at all.
+    Of each class, at most `max_examples` documents are used, chosen by a hash of their id. Copies and most
+    near copies count once, and null or conflicting labels are ignored. Without examples of both classes,
+    every text scores the smoothed share of toxic ones, which is 0.25 if there are no labels at all.
     """
     with Scratch(docs.sparkSession) as scratch:
         labelled = scratch.save(usable_labels(labels).join(docs, "doc_id", "left_semi"))
-        totals = _class_sizes(labelled)
+        ordinary, toxic = _class_sizes(labelled)
         examples = scratch.save(_examples(docs, labelled, max_examples), long_texts=True)
         training = examples.where("NOT calibrates")
-        dictionaries = _train_dictionaries(training, _informative_words(training))
-        counted = per_text(partial(_hit_counts, WindowCompressor(dictionaries)), "array<long>")
-        calibration = examples.where("calibrates").select("label", counted.alias("counts")).toArrow()
+        dictionaries = _train_dictionaries(training, _informative_terms(training))
+        measured = per_text(partial(_evidence_by_threshold, WindowCompressor(dictionaries)), "array<double>")
+        calibration = examples.where("calibrates").select("label", measured.alias("evidence")).toArrow()
 
-    counts = flat_lists(calibration["counts"].combine_chunks())[0].reshape(-1, 1 + len(THRESHOLDS))
-    toxic_share = (totals[TOXIC] + 1) / (sum(totals) + 4)
-    return ToxicityModel(dictionaries, *_calibrate(counts, calibration["label"].to_numpy(), toxic_share))
+    evidence = flat_lists(calibration["evidence"].combine_chunks())[0].reshape(-1, len(THRESHOLDS), len(INTERCEPT))
+    toxic_share = (toxic + 1) / (ordinary + toxic + 4)
+    return ToxicityModel(dictionaries, *_calibrate(evidence, calibration["label"].to_numpy(), toxic_share))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -108,9 +116,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scores(texts: pa.Array) -> pa.Array:
         savings, offsets = compressor.savings(texts)
-        windows, hits = np.diff(offsets), list_sums(savings >= model.threshold, offsets)
-        score = _logistic(_evidence(windows, hits) @ model.weights)
-        return struct_array({"score": score, "n_windows": windows, "n_toxic_windows": hits})
+        is_hit = savings >= model.threshold
+        score, hits = _logistic(_evidence(is_hit, offsets) @ model.weights), list_sums(is_hit, offsets)
+        return struct_array({"score": score, "n_windows": np.diff(offsets), "n_toxic_windows": hits})
 
     results = per_text(scores, "score double, n_windows long, n_toxic_windows long")
     return with_fields(docs, results, ["score", "n_windows", "n_toxic_windows"])
@@ -121,41 +129,51 @@ def _class_sizes(labelled: DataFrame) -> tuple[int, int]:
 
 
 def _examples(docs: DataFrame, labelled: DataFrame, max_examples: int) -> DataFrame:
-    """The sampled texts with their `label`, their distinct `words`, and whether each `calibrates` or trains."""
+    """The sampled texts with their `label`, their distinct `terms`, and whether each `calibrates` or trains."""
     shuffled = labelled.orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = union_all(shuffled.where(F.col("label") == label).limit(max_examples) for label in LABELS)
     texts = docs.select("doc_id", text_column()).join(F.broadcast(chosen), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    calibrates = F.xxhash64("text") % CALIBRATION_PARTS == 0
-    columns = {"calibrates": calibrates, "words": per_text(_distinct_words, "array<long>")}
-    return one_per_id.select("label", "text").distinct().withColumns(columns)
+    listed = one_per_id.withColumn("terms", per_text(_distinct_terms, "array<long>"))
+    alike = listed.groupBy("label", F.xxhash64(F.slice("terms", 1, SKETCH_TERMS)).alias("sketch"))
+    firsts = alike.agg(F.min_by(F.struct("text", "terms"), "doc_id").alias("first"))
+    return firsts.select("label", "first.*", (F.col("sketch") % CALIBRATION_PARTS == 0).alias("calibrates"))
+
+
+def _terms(texts: pa.Array) -> Tokens:
+    """Each word without case and punctuation, followed by its first letters, which its other forms share."""
+    words = split_words(texts)
+    whole = hash_words(words, bare)
+    stems = hash_words(words, lambda spellings: pc.utf8_slice_codeunits(bare(spellings), 0, STEM_LETTERS))
+    return Tokens(np.column_stack([whole.hashes, ~stems.hashes]).ravel(), 2 * whole.offsets)
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    distinct = [np.unique(words.view(np.int64)) for words in tokenize(texts, bare).per_text()]
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    distinct = [np.unique(terms.view(np.int64)) for terms in _terms(texts).per_text()]
     return pa.array(distinct, pa.list_(pa.int64()))
 
 
-def _informative_words(training: DataFrame) -> DataFrame:
-    """The most common words, and those that are most clearly in a larger share of one class than of the other."""
+def _informative_terms(training: DataFrame) -> DataFrame:
+    """The most common terms, and those that are most clearly in a larger share of one class than of the other."""
     sizes = _class_sizes(training)
-    uses = training.select("label", F.explode("words").alias("word")).groupBy("word")
+    uses = training.select("label", F.explode("terms").alias("term")).groupBy("term")
     uses = uses.agg(F.count("*").alias("texts"), F.sum("label").alias("toxic_texts"))
     counts = (F.col("texts") - F.col("toxic_texts"), F.col("toxic_texts"))
     shares = [count / max(size, 1) + 1 / max(sum(sizes), 1) for count, size in zip(counts, sizes)]
-    ratio = F.greatest(*shares) / F.least(*shares)
-    telling = uses.where((ratio >= MIN_TELLING_RATIO) & (F.col("texts") >= MIN_TELLING_DOCUMENTS))
-    clearest = telling.orderBy(ratio.desc(), "word").limit(MAX_TELLING_WORDS)
-    return clearest.union(uses.orderBy(F.desc("texts"), "word").limit(COMMON_WORDS)).select("word").distinct()
+    chosen = [uses.orderBy(F.desc("texts"), "term").limit(COMMON_TERMS)]
+    for ratio in (shares[0] / shares[1], shares[1] / shares[0]):
+        telling = uses.where((ratio >= MIN_TELLING_RATIO) & (F.col("texts") >= MIN_TELLING_DOCUMENTS))
+        chosen.append(telling.orderBy(ratio.desc(), "term").limit(MAX_TELLING_TERMS))
+    return union_all(chosen).select("term").distinct()
 
 
 def _train_dictionaries(training: DataFrame, vocabulary: DataFrame) -> tuple[bytes, bytes]:
-    """Train on the examples' informative words, whose number is bounded however long the texts are."""
-    words = training.select("label", F.xxhash64("text").alias("example"), F.explode("words").alias("word"))
-    kept = words.join(F.broadcast(vocabulary), "word").groupBy("label", "example")
-    reduced = kept.agg(F.sort_array(F.collect_list("word")).alias("words")).toArrow().sort_by("example")
+    """Train on the examples' informative terms, whose number is bounded however long the texts are."""
+    terms = training.select("label", F.xxhash64("text").alias("example"), F.explode("terms").alias("term"))
+    kept = terms.join(F.broadcast(vocabulary), "term").groupBy("label", "example")
+    reduced = kept.agg(F.sort_array(F.collect_list("term")).alias("terms")).toArrow().sort_by("example")
     samples = ([], [])
-    for label, hashes in zip(reduced["label"].to_pylist(), reduced["words"].to_numpy()):
+    for label, hashes in zip(reduced["label"].to_pylist(), reduced["terms"].to_numpy()):
         samples[label].append(_spell(hashes.view(np.uint64)))
     return tuple(map(_train_dictionary, samples))
 
@@ -170,25 +188,29 @@ def _spell(hashes: np.ndarray) -> bytes:
     return np.column_stack([hashes, scramble(hashes)]).tobytes()
 
 
-def _hit_counts(compressor: WindowCompressor, texts: pa.Array) -> pa.Array:
-    """Per text, the number of its windows, followed by its hits under each of the `THRESHOLDS`."""
+def _evidence_by_threshold(compressor: WindowCompressor, texts: pa.Array) -> pa.Array:
     savings, offsets = compressor.savings(texts)
-    counts = np.column_stack([np.diff(offsets), *(list_sums(savings >= least, offsets) for least in THRESHOLDS)])
-    return list_array(counts.ravel(), np.arange(len(texts) + 1) * counts.shape[1])
+    evidence = np.hstack([_evidence(savings >= threshold, offsets) for threshold in THRESHOLDS])
+    return list_array(evidence.ravel(), np.arange(len(texts) + 1) * evidence.shape[1])
 
 
-def _calibrate(counts: np.ndarray, labels: np.ndarray, toxic_share: float) -> tuple[int, np.ndarray]:
+def _calibrate(evidence: np.ndarray, labels: np.ndarray, toxic_share: float) -> tuple[int, np.ndarray]:
     """The threshold whose hits predict the labels best, and its weights for a corpus with that share of toxic texts."""
     if len(set(labels)) < len(LABELS):
-        return THRESHOLDS[-1], np.array([_log_odds(toxic_share), 0, 0])
-    fits = [_fit_logistic(_evidence(counts[:, 0], hits), labels) for hits in counts.T[1:]]
-    best = int(np.argmin([loss for loss, _ in fits]))
-    return THRESHOLDS[best], fits[best][1] + [_log_odds(toxic_share) - _log_odds(labels.mean()), 0, 0]
-
-
-def _evidence(windows: np.ndarray, hits: np.ndarray) -> np.ndarray:
-    """An intercept, how many hits a text has and how dense they are. Without hits, length does not matter."""
-    return np.column_stack([np.ones(len(hits)), np.log1p(hits), np.sqrt(WINDOW_WORDS * hits / (windows + 1))])
+        return THRESHOLDS[-1], INTERCEPT * _log_odds(toxic_share)
+    losses, weights = zip(*(_fit_logistic(each, labels) for each in evidence.swapaxes(0, 1)))
+    best = int(np.argmin(losses))
+    return THRESHOLDS[best], weights[best] + INTERCEPT * (_log_odds(toxic_share) - _log_odds(labels.mean()))
+
+
+def _evidence(is_hit: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text: an intercept, its hits, their density, and the most in one passage, which length cannot dilute."""
+    windows, hits, hits_before = np.diff(offsets), list_sums(is_hit, offsets), offsets_of(is_hit)
+    passage_starts = np.arange(len(is_hit)) - np.minimum(positions_in(windows), PASSAGE_WINDOWS - 1)
+    peaks = np.zeros_like(hits)
+    np.maximum.at(peaks, np.repeat(np.arange(len(hits)), windows), hits_before[1:] - hits_before[passage_starts])
+    density = np.sqrt(PASSAGE_WINDOWS * hits / (windows + 1))
+    return np.column_stack([np.ones(len(hits)), np.log1p(hits), density, np.sqrt(peaks)])
 
 
 def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
