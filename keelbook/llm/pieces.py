@@ -66,7 +66,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 
 
 def build_vocabulary(pieces: Sequence[str | bytes], scores: Sequence[float], byte_pairs: bool) -> Vocabulary:
-    """From pieces in id order: text with plain spaces, a single byte for a byte piece, or no bytes for a special one."""
+    """From pieces in id order: text with plain spaces, one byte for a byte piece, or none for a special one."""
     byte_ids = {piece[0]: number for number, piece in enumerate(pieces) if isinstance(piece, bytes) and piece}
     if len(byte_ids) < 256:
         raise DeclarationError("the vocabulary needs a piece for every byte")

@@ -57,7 +57,8 @@ def test_the_prior_is_recovered_from_the_hosts_even_beside_a_giant(spark):
 
 @pytest.mark.parametrize("hosts, mean", [([], 0), ([(4, 1)], 0.25), ([(5, 0), (9, 0)], 0), ([(1, 0), (1, 1)], 0.5)])
 def test_hosts_that_show_no_spread_get_the_strongest_prior(spark, hosts, mean):
-    assert fit_prior(tuples_frame(spark, hosts, "n_docs bigint, n_failed bigint")) == BetaPrior(mean, MAX_PRIOR_STRENGTH)
+    counts = tuples_frame(spark, hosts, "n_docs bigint, n_failed bigint")
+    assert fit_prior(counts) == BetaPrior(mean, MAX_PRIOR_STRENGTH)
 
 
 def test_the_job_matches_its_sql(spark):

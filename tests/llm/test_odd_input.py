@@ -28,7 +28,7 @@ ODD_DOCUMENTS = [
     (1, prose(3, 60), None, "b"),
     (2, prose(4, 400_000), "en", "b"),
     (3, "7" * 300_000, "en", None),
-    (5, "\x00 😀 ﻿", "en", "b"),
+    (5, "\x00 😀 \uFEFF", "en", "b"),
     (6, prose(2, 60), "en", "b"),
 ]
 ODD_LABELS = [(None, 1, 1), (1, 1, 0), (1, 1, 0), (2, 1, None), (3, 0, 1), (5, 0, 1), (6, None, 0), (77, 0, 0)]

@@ -22,4 +22,5 @@ def test_each_stage_acts_and_clean_documents_come_through_unchanged(spark, tmp_p
     )
     library = sentencepiece.SentencePieceProcessor(model_file=default_piece_model())
     result = rows_of(corpus_pipeline.run(spark, source), "doc_id", "text", "n_chars", "token_ids")
-    assert result == [(doc_id, text, len(text), library.encode(text)) for doc_id, text in (clean | {202: fresh}).items()]
+    expected = clean | {202: fresh}
+    assert result == [(doc_id, text, len(text), library.encode(text)) for doc_id, text in expected.items()]

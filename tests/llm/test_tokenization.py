@@ -84,7 +84,7 @@ def test_every_text_survives_the_round_trip(spark, vocabulary):
 def test_ids_that_spell_nothing_are_skipped(spark, vocabulary, library):
     lists = [None, [1, *library.encode("so"), None, -5, 10**6, 2], [int(vocabulary.byte_ids[0xFF])]]
     rows = spark.createDataFrame(pa.table({"doc_id": range(3), "token_ids": lists}))
-    assert rows_of(decode(rows, vocabulary), "doc_id", "text") == [(0, ""), (1, "so"), (2, "�")]
+    assert rows_of(decode(rows, vocabulary), "doc_id", "text") == [(0, ""), (1, "so"), (2, "\uFFFD")]
 
 
 def test_a_vocabulary_without_byte_pieces_is_refused():

@@ -58,7 +58,7 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 
 def test_a_rule_is_indexed_under_the_token_that_the_fewest_urls_have(spark):
     tokens = tuples_frame(spark, [("com",)] * 5 + [("example",)] * 3 + [("shop",)], "token string")
-    rules = [site_rule("block", "example.com/"), site_rule("allow", "example.com/shop/it"), pattern_rule("block", "a.com")]
+    rules = [site_rule("block", site) for site in ("example.com/", "example.com/shop/it", "a.com")]
     assert rows_of(index_rules(tokens, rules), "token") == [("a",), ("example",), ("shop",)]
 
 
