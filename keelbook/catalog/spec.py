@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from graphlib import CycleError, TopologicalSorter
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from keelbook.errors import DeclarationError, UnknownTableError
-from keelbook.functions.sql import quoted
+from keelbook.functions.sql import literal, quoted
 from keelbook.functions.text import fold_sql
 
 RUN_TIME = "<run time>"
@@ -50,6 +52,7 @@ class TableSpec:
     `merge_key` replaces the primary key when rows are matched. `identity` is a generated id, which a
     merge never changes. `links` point to other rows like foreign keys, but may dangle. `computed` maps
     derived columns to SQL expressions. A table that is not `stored` occurs only in snapshot files.
+    Where two schemas have a table of the same name, a catalog turns `name` into `<schema>.<name>`.
     """
 
     schema: str
@@ -71,6 +74,19 @@ class TableSpec:
             for name in key:
                 self.column(name)
 
+    @property
+    def own_name(self) -> str:
+        """The table's name within its schema."""
+        return self.name.removeprefix(f"{self.schema}.")
+
+    @property
+    def full_name(self) -> str:
+        return f"{self.schema}.{self.own_name}"
+
+    def label_sql(self) -> list[str]:
+        """The constant columns `schema_name` and `table_name` of a report."""
+        return [f"{literal(self.schema)} AS schema_name", f"{literal(self.own_name)} AS table_name"]
+
     @property
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
@@ -108,18 +124,36 @@ class TableSpec:
 
 
 class Catalog(Mapping[str, TableSpec]):
-    """The tables of one database, by name. Names are unique and looked up in any case."""
+    """The tables of one database, looked up in any case by `<schema>.<name>`, or by a name that only one has."""
 
     def __init__(self, tables: Iterable[TableSpec]) -> None:
-        self._tables: dict[str, TableSpec] = {}
-        for table in tables:
-            if self._tables.setdefault(table.name.lower(), table) is not table:
-                raise DeclarationError(f"two tables are called {table.name}; handle their schemas separately")
+        tables = list(tables)
+        self._tables = {table.full_name.lower(): table for table in tables}
+        if len(self._tables) < len(tables):
+            raise DeclarationError("two tables have the same schema and name")
+        uses = Counter(table.own_name.lower() for table in tables)
+        self._full_names = {table.own_name.lower(): name for name, table in self._tables.items()}
+        for name, table in self._tables.items():
+            if uses[table.own_name.lower()] > 1:
+                self._full_names.pop(table.own_name.lower(), None)
+                self._tables[name] = replace(table, name=table.full_name)
+        for name, table in self._tables.items():
+            keys, links = (self._with_parent_names(keys, table.schema) for keys in (table.foreign_keys, table.links))
+            self._tables[name] = replace(table, foreign_keys=keys, links=links)
+
+    def _with_parent_names(self, keys: Iterable[ForeignKey], schema: str) -> tuple[ForeignKey, ...]:
+        """Keys that call their parents as this catalog does. A bare name means the child's own schema first."""
+
+        def known_as(parent: str) -> str:
+            return next((self[name].name for name in (f"{schema}.{parent}", parent) if name in self), parent)
+
+        return tuple(replace(key, parent=known_as(key.parent)) for key in keys)
 
     def __getitem__(self, name: str) -> TableSpec:
-        if name.lower() not in self._tables:
-            raise UnknownTableError(f"there is no table {name}")
-        return self._tables[name.lower()]
+        full_name = self._full_names.get(name.lower(), name.lower())
+        if full_name not in self._tables:
+            raise UnknownTableError(f"there is no table {name}, or one in several schemas")
+        return self._tables[full_name]
 
     def __iter__(self) -> Iterator[str]:
         return (table.name for table in self._tables.values())
@@ -139,16 +173,35 @@ class Catalog(Mapping[str, TableSpec]):
         excluded = {schema.lower() for schema in exclude_schemas}
         return Catalog(spec for spec in self.values() if spec.stored and spec.schema.lower() not in excluded)
 
-    def parents_first(self) -> list[TableSpec]:
-        """The tables in an order in which each follows the other tables that its foreign keys name."""
-        parents = {
-            name: sorted({key.parent.lower() for key in spec.foreign_keys if key.parent in self} - {name})
-            for name, spec in self._tables.items()
-        }
-        try:
-            return [self[name] for name in TopologicalSorter(parents).static_order()]
-        except CycleError as error:
-            raise DeclarationError(f"foreign keys form a circle: {' > '.join(error.args[1])}") from error
+    def parents_first(self, cascades_only: bool = False) -> list[TableSpec]:
+        """The tables in an order in which each follows the other tables that its foreign keys name.
+
+        A circle of keys is opened, if possible at a key that may be null.
+        """
+        required: dict[str, dict[str, bool]] = {name: {} for name in self}
+        for spec in self.values():
+            for key in spec.foreign_keys:
+                if key.parent in self and key.parent != spec.name and (key.cascade or not cascades_only):
+                    is_required = all(spec.column(name).required for name in key.columns)
+                    required[spec.name][key.parent] = is_required or required[spec.name].get(key.parent, False)
+        while True:
+            try:
+                return [self[name] for name in TopologicalSorter(required).static_order()]
+            except CycleError as circle:
+                parent, child = min(pairwise(circle.args[1]), key=lambda pair: required[pair[1]][pair[0]])
+                del required[child][parent]
+
+    def cascade_targets(self, *names: str) -> set[str]:
+        """The tables from which cascading keys can delete rows, once rows of the named ones are deleted."""
+        targets, parents = set(), set(names)
+        while parents:
+            parents = {
+                spec.name
+                for spec in self.values()
+                if spec.name not in targets and any(key.cascade and key.parent in parents for key in spec.foreign_keys)
+            }
+            targets |= parents
+        return targets
 
     def to_json(self) -> str:
         """The declarations as an editable document."""
