@@ -4,6 +4,9 @@ A field is read as a variant, which keeps every decimal digit and tells a JSON n
 field. Spark's casts are lenient (`' 7'` is an integer, `'2020'` a date), so the form is checked first.
 """
 
+import re
+from collections.abc import Iterable
+
 from keelbook.errors import DeclarationError
 from keelbook.functions.numbers import finite_sql
 from keelbook.functions.sql import literal
@@ -34,6 +37,15 @@ def is_number_sql(field: str, text: str) -> str:
     return f"({has_form_sql(text, NUMBER)} OR schema_of_variant({field}) = 'DOUBLE')"
 
 
+def numbers_in_fields(names: Iterable[str]) -> str:
+    """A regular expression for the named fields where they hold a number, with the name and the number as groups.
+
+    A variant forgets how a number was spelled. Quoting it first lets a text column keep `1.50` or `1e3`.
+    """
+    choice = "|".join(map(re.escape, names))
+    return rf'("(?:{choice})"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}}])'
+
+
 def read_value_sql(field: str, text: str, data_type: str) -> str:
     """A JSON field as `data_type`, or null if it does not convert.
 

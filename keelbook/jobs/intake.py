@@ -46,16 +46,14 @@ def read_snapshot(
 ) -> DataFrame:
     """List the files of an export with the table that each belongs to, and whether it can be read.
 
-    Given `out`, this also delivers each table's objects there under its declared schema, with their origin
-    and verdict.
+    Each table's objects are delivered to `out` under its declared schema, with their origin and verdict.
     """
     selection = {"folder": folder, "file_filter": file_filter, "pattern": pattern, "recursive": recursive}
     files = open_snapshots(spark, source, catalog=catalog, **selection)
-    if out:
-        output = open_output(spark, out, "read_snapshot", source, selection, catalog)
-        with Scratch(spark) as scratch:
-            tables = typed_tables(files, scratch)
-            concurrently(spark, lambda name: output.publish_table(name, tables[name]), tables)
+    output = open_output(spark, out, "read_snapshot", source, selection, catalog)
+    with Scratch(spark) as scratch:
+        tables = typed_tables(files, scratch)
+        concurrently(spark, lambda name: output.publish_table(name, tables[name]), tables)
     return files.inventory()
 
 

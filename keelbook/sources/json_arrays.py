@@ -7,74 +7,98 @@ finds the runs that begin between two objects of the array, and the file is cut
 """
 
 import codecs
-from collections.abc import Sequence
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelbook.functions.sql import literal
 from keelbook.operators.ordered import concat_small_groups
 from keelbook.operators.relational import lookup
-from keelbook.sources.location import Location
 from keelbook.sources.scratch import Scratch, materialize
 
 # Small, because Spark holds thousands of rows in memory at a time. And prime, so that runs cannot keep
 # ending on the same nested brace of evenly shaped objects.
 FRAGMENTS_PER_RUN = 61
 
-# `from_json` takes a lone object for an array and ignores whatever follows the first value. Making the
-# text a field of an envelope object exposes both: the envelope's last field is then never reached.
-_WITHOUT_BYTE_ORDER_MARK = r"if(startswith(file_text, '\uFEFF'), substr(file_text, 2), file_text)"
-_ENVELOPE = f"""from_json(
-    concat('{{"_objects":', {_WITHOUT_BYTE_ORDER_MARK}, ',"_end":true}}'),
-    '_objects array<map<string, variant>>, _end boolean, _error string',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error')
-)"""
-_IS_SOUND = """envelope._end AND envelope._error IS NULL AND is_valid_utf8(file_text)
-    AND forall(envelope._objects, object -> object IS NOT NULL)"""
+# Values are built recursively, so their nesting must stay bounded. The parser's limit on names cannot be lifted.
+MAX_NESTING = 1000
+MAX_NAME_LENGTH = 50_000
+UNLIMITED = 2**31 - 1
+
+# `from_json` takes a lone object for an array and ignores whatever follows the first value. Making the text
+# the first of exactly two entries of an envelope exposes both. No text can forge the names of the envelope.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_WITHOUT_BYTE_ORDER_MARK = r"if(startswith(json_text, '\uFEFF'), substr(json_text, 2), json_text)"
 
 # What may follow an object of the array: a comma and the next object, or the end.
 _CONTINUATION = literal(r"\A[ \t\r\n]*(?:,(?=[ \t\r\n]*\{)|(?=\]))")
 
 
-def parse_arrays(texts: DataFrame) -> DataFrame:
-    """Add the `objects` of `file_text` as maps of variants; null unless it is exactly one array of objects."""
-    enveloped = texts.selectExpr("*", f"{_ENVELOPE} AS envelope")
-    return enveloped.selectExpr("* EXCEPT (envelope)", f"if({_IS_SOUND}, envelope._objects, NULL) AS objects")
-
-
-def cut_into_arrays(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
-    """Each file (`uri`) as small arrays (`file_text`), each with the `first_position` of its objects.
+def parse_arrays(texts: DataFrame, name: str, json_text: str = "file_text") -> DataFrame:
+    """Add the `objects` of the SQL `json_text` as maps of variants; null unless it is exactly one array of objects.
 
-    A file that is broken anywhere gives a single row with empty text instead.
+    Texts and numbers may have any length. A text that is sound but beyond the parser's remaining limits must
+    not pass for broken, or a sync would delete its rows. It fails the job, under its value of the column `name`.
     """
-    with Scratch(spark) as scratch:
-        runs = scratch.save(_read_runs(spark, files), long_texts=True)
+    # Tasks read this setting when they run, so it has to stay in place for lazy results.
+    texts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    full, outline = _envelope_sql("map<string, variant>", MAX_NESTING), _envelope_sql(f"struct<{_SEAL} int>", UNLIMITED)
+    long_name = literal(rf'"[^"]{{{MAX_NAME_LENGTH},}}+"\s*:')
+    objects = f"""CASE
+        WHEN NOT is_valid_utf8(file_text) THEN NULL
+        WHEN {_is_sound_sql("envelope")} THEN envelope.{_SEAL}['objects']
+        WHEN exists(array({outline}), parsed -> {_is_sound_sql("parsed")}) OR json_text RLIKE {long_name}
+            THEN raise_error(concat({name}, ' is beyond the limits of the JSON parser'))
+    END"""
+    enveloped = texts.selectExpr("*", f"{json_text} AS json_text").selectExpr("*", f"{full} AS envelope")
+    return enveloped.selectExpr("* EXCEPT (json_text, envelope)", f"{objects} AS objects")
+
+
+def cut_into_arrays(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut files that were read as text, with the closing brace as the line separator.
+
+    Returns each sound file (`uri`) as small arrays (`file_text`), each with the `first_position` of its
+    objects, and the `uri` of each file that is broken anywhere.
+    """
+    with Scratch(fragments.sparkSession) as scratch:
+        runs = scratch.save(_runs_of(fragments), long_texts=True)
         pieces = materialize(_join_runs(runs, _place_runs(runs)), long_texts=True)
 
     in_file = Window.partitionBy("uri")
     earlier = in_file.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    counts = parse_arrays(pieces).selectExpr("uri", "piece", "array_size(objects) AS size")
-    placed = counts.withColumns(
-        {"offset": F.sum("size").over(earlier), "is_sound": F.every(F.col("size").isNotNull()).over(in_file)}
-    )
-    return (
-        pieces.join(materialize(placed), ["uri", "piece"])
-        .where("piece = 1 OR is_sound AND size > 0")
-        .selectExpr("uri", "if(is_sound, file_text, '') AS file_text", "int(coalesce(offset, 0)) AS first_position")
-    )
+    counts = parse_arrays(pieces, "uri").selectExpr("uri", "piece", "array_size(objects) AS size")
+    totals = {"offset": F.sum("size").over(earlier), "is_sound": F.every(F.col("size").isNotNull()).over(in_file)}
+    placed = materialize(counts.withColumns(totals))
+    sound = pieces.join(placed.where("is_sound AND (piece = 1 OR size > 0)"), ["uri", "piece"])
+    broken = placed.where("piece = 1 AND NOT is_sound").select("uri")
+    return sound.selectExpr("uri", "file_text", "int(coalesce(offset, 0)) AS first_position"), broken
+
+
+def _envelope_sql(object_type: str, max_nesting: int) -> str:
+    return f"""from_json(
+        concat('{{"{_SEAL}":{{"objects":', {_WITHOUT_BYTE_ORDER_MARK}, ',"{_SEAL}":[]}}}}'),
+        '{_SEAL} map<string, array<{object_type}>>, _error string',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_error',
+            'maxStringLen', '{UNLIMITED}', 'maxNumLen', '{UNLIMITED}', 'maxNestingDepth', '{max_nesting}')
+    )"""
+
+
+def _is_sound_sql(envelope: str) -> str:
+    return f"""{envelope}._error IS NULL AND map_keys({envelope}.{_SEAL}) = array('objects', '{_SEAL}')
+        AND forall({envelope}.{_SEAL}['objects'], object -> object IS NOT NULL)"""
 
 
-def _read_runs(spark: SparkSession, files: Sequence[Location]) -> DataFrame:
+def _runs_of(fragments: DataFrame) -> DataFrame:
     """The files as ordered runs of fragments. Every fragment gets a closing brace, even a file's last."""
-    fragments = spark.read.text([file.pattern for file in files], lineSep="}").selectExpr(
+    numbered = fragments.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_size",
         "monotonically_increasing_id() AS number",
         f"struct(_metadata.file_block_start, number DIV {FRAGMENTS_PER_RUN} AS number) AS run",
         "concat(value, '}') AS text",
     )
-    return concat_small_groups(fragments, ["uri", "file_size", "run"], "text", ["number"])
+    return concat_small_groups(numbered, ["uri", "file_size", "run"], "text", ["number"])
 
 
 def _place_runs(runs: DataFrame) -> DataFrame:

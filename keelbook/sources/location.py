@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 from keelbook.errors import OutputError
 
+WILDCARDS = r"[\\\[\]{}*?]"
+
 
 class Location:
     """A file or folder, addressed through Hadoop's file system API."""
@@ -29,7 +32,7 @@ class Location:
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which would take brackets and the like for wildcards."""
-        return re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", self.path)
+        return re.sub(WILDCARDS, r"\\\g<0>", self.path)
 
     @property
     def path_in_system(self) -> str:
@@ -53,6 +56,18 @@ class Location:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_entries(self) -> Iterator[Location]:
+        """The files and folders at any depth below this one whose names start with `_` or `.`."""
+        level, path = self.pattern, self.spark._jvm.org.apache.hadoop.fs.Path
+        while self._system.globStatus(path(f"{level}/*")):
+            for entry in self._system.globStatus(path(f"{level}/[_.]*")):
+                yield Location(self.spark, entry.getPath().toString())
+            level += "/*"
+
+    def steps_from(self, ancestor: Location) -> list[str]:
+        """The names on the way from a folder above down to this location."""
+        return self.path.removeprefix(ancestor.path).strip("/").split("/")
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -67,6 +82,11 @@ class Location:
         finally:
             stream.close()
 
+    def copy_to(self, target: Location) -> None:
+        copy, settings = self.spark._jvm.org.apache.hadoop.fs.FileUtil.copy, self.spark._jsc.hadoopConfiguration()
+        if not copy(self._system, self._path, target._system, target._path, False, settings):
+            raise OutputError(f"could not copy {self} to {target}")
+
     def move_to(self, target: Location) -> None:
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keelbook.catalog import BUSINESS, Catalog, ColumnSpec, TableSpec
 from keelbook.errors import DeclarationError
+from keelbook.functions.json_values import numbers_in_fields
 from keelbook.functions.sql import constant_sql, literal
 from keelbook.sources.json_arrays import parse_arrays
 from keelbook.sources.location import Location
@@ -35,6 +36,7 @@ FILE_TABLE = TableSpec(
     "snapshot_files",
     (ColumnSpec("file_path", "string"), ColumnSpec("snapshot_no", "int"), ColumnSpec("file_text", "string")),
 )
+SUPPLEMENT_TABLE = replace(FILE_TABLE, name="snapshot_supplement")
 
 # The columns of `SnapshotFiles.entries`. The underscore keeps them apart from any table's own columns.
 SNAPSHOT = "_snapshot_no"
@@ -119,13 +121,20 @@ class SnapshotFiles:
         return read.unionByName(unread)
 
     def _parsed(self) -> DataFrame:
-        texts = self.files.where(F.col(TABLE).isNotNull()).withColumn("first_position", F.lit(0))
+        texts = self.files.where(F.col(TABLE).isNotNull())
+        texts = texts.selectExpr("*", "0 AS first_position", "false AS known_broken")
         if self.folder:
-            texts = with_large_files_cut(texts, self.folder)
+            texts = with_large_files_cut(texts)
         if self.spread:
             texts = self.spread(texts)
+        patterns = {
+            spec.name: numbers_in_fields(column.name for column in spec.columns if column.type == "string")
+            for spec in self.catalog.values()
+        }
+        pattern, in_quotes = f"{constant_sql(patterns, 'map<string, string>')}[{TABLE}]", literal('$1"$2"')
+        json_text = f"if(known_broken, NULL, regexp_replace(file_text, {pattern}, {in_quotes}))"
         broken_text = f"if(objects IS NULL, make_valid_utf8(file_text), NULL) AS {BROKEN_TEXT}"
-        return parse_arrays(texts).selectExpr("* EXCEPT (file_text)", broken_text)
+        return parse_arrays(texts, "file_path", json_text).selectExpr("* EXCEPT (file_text)", broken_text)
 
 
 def open_snapshots(
@@ -138,8 +147,9 @@ def open_snapshots(
     file_filter: str = "*",
     pattern: str = NAME_PATTERN,
     recursive: bool = True,
+    file_table: str = FILE_TABLE.name,
 ) -> SnapshotFiles:
-    """The files of one `snapshot`, or of all, in the file table of `source`.
+    """The files of one `snapshot`, or of all, in the `file_table` of `source`.
 
     A real `folder` takes the place of that table and counts as a single snapshot.
     """
@@ -149,8 +159,9 @@ def open_snapshots(
         files = read_folder(root, FIRST_SNAPSHOT if snapshot is None else snapshot)
         routed = replace(route_files(files, *selection, path="dataset_path"), folder=root)
     elif source:
-        files = read_table(spark, source, FILE_TABLE)
-        routed = replace(route_files(files, *selection), spread=spreading(spark, source, FILE_TABLE))
+        spec = replace(FILE_TABLE, name=file_table)
+        files = read_table(spark, source, spec)
+        routed = replace(route_files(files, *selection), spread=spreading(spark, source, spec))
     else:
         raise DeclarationError("name either a source with a file table or a folder of snapshot files")
     return routed if snapshot is None else routed.numbered(snapshot)
@@ -176,7 +187,7 @@ def route_files(
 
     whole_path = literal(rf"(?s)\A.*?(?:{pattern}).*\z")
     names = f"split(lower(regexp_replace({path}, {whole_path}, {literal('${schema}]${table}')})), ']', 2)"
-    tables = {f"{spec.schema}]{spec.name}".lower(): spec.name for spec in catalog.values()}
+    tables = {f"{spec.schema}]{spec.own_name}".lower(): spec.name for spec in catalog.values()}
     routed = files.selectExpr("*", f"if({path} RLIKE {literal(pattern)}, {names}, NULL) AS names").selectExpr(
         *files.columns,
         "names[0] AS schema_name",

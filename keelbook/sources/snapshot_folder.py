@@ -1,15 +1,29 @@
-"""Reads a real folder of snapshot files into the shape of the file table."""
+"""Reads a real folder of snapshot files into the shape of the file table.
 
-from pyspark.sql import Column, DataFrame
+Every file must be accounted for, or a sync would delete the rows of those that it missed. Spark's readers
+pass over two kinds: files of zero bytes, and all that has a name starting with `_` or `.`.
+"""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from keelbook.operators.relational import lookup
+from keelbook.operators.relational import lookup, union_all
+from keelbook.session import concurrently
 from keelbook.sources.json_arrays import cut_into_arrays
-from keelbook.sources.location import Location
-from keelbook.sources.scratch import materialize
+from keelbook.sources.location import WILDCARDS, Location, OwnLocation
+from keelbook.sources.scratch import materialize, shared_folder
 
 PART_FILE = r"/part-\d+-[^/]*\z"
 
+# What this library and Spark leave beside their results: unfinished output, markers and checksums.
+BOOKKEEPING = re.compile(r"_staging-[0-9a-f]{32}|_temporary|_SUCCESS|_run\.json|_inherited\.json|\..*\.crc")
+
+# The file names that Spark does not read, even if it is given their path.
+HIDDEN_FILE = r"/(\.[^/]*|_[^/=]*)$"
+
 # A larger file is cut into pieces first, so that no task has to parse all of it.
 MAX_WHOLE_FILE_BYTES = 32 << 20
 
@@ -21,20 +35,13 @@ def read_folder(root: Location, snapshot_no: int) -> DataFrame:
     and may have one object per line. The paths derive from file metadata, so that filters on them skip
     files without opening them.
     """
-    listing = root.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root.pattern)
-    files = listing.selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_size", "CAST(content AS string) AS file_text"
-    )
+    hidden = [entry for entry in root.hidden_entries() if not any(map(BOOKKEEPING.fullmatch, entry.steps_from(root)))]
+    parts = [_read_files(root, [entry for entry in hidden if entry.is_folder()])]
+    unreadable = [entry for entry in hidden if re.search(HIDDEN_FILE, entry.path) and not entry.is_folder()]
+    if unreadable:
+        parts.append(_read_copies(unreadable, root))
 
-    # The scan passes over files of zero bytes. They must count as broken, or a sync would delete their rows.
-    listed = listing.inputFiles()
-    if len(listed) > files.count():
-        names = root.spark.createDataFrame([(uri,) for uri in listed], "uri string")
-        same_file = _decoded_path(names["uri"]) == _decoded_path(files["uri"])
-        files = files.union(names.join(files, same_file, "left_anti").selectExpr("uri", "0L", "''"))
-
-    relative = F.substr(_decoded_path(F.col("uri")), F.lit(len(root.path_in_system.rstrip("/")) + 2))
-    named = files.withColumns({"file_path": relative, "dataset_path": F.regexp_replace(relative, PART_FILE, "")})
+    named = union_all(parts).withColumn("dataset_path", F.regexp_replace("file_path", PART_FILE, ""))
     holds_lines = "file_path != dataset_path AND startswith(file_text, '{')"
     lines_as_array = r"concat('[', replace(trim(TRAILING '\n' FROM file_text), '\n', ','), ']')"
     return named.selectExpr(
@@ -47,17 +54,71 @@ def read_folder(root: Location, snapshot_no: int) -> DataFrame:
     )
 
 
-def with_large_files_cut(files: DataFrame, root: Location) -> DataFrame:
-    """Replace each oversized file by its pieces. The parts of an export are of bounded length already."""
+def with_large_files_cut(files: DataFrame) -> DataFrame:
+    """Replace each oversized file by its pieces. The parts of an export are of bounded length already.
+
+    A broken file stays whole, since the quarantine keeps its text, and is marked as `known_broken`.
+    """
+    spark = files.sparkSession
     is_large = (F.col("file_size") > MAX_WHOLE_FILE_BYTES) & (F.col("file_path") == F.col("dataset_path"))
-    large = files.where(is_large).drop("file_text", "first_position")
-    paths = large.agg(F.collect_list("file_path")).first()[0]
-    if not paths:
+    if files.where(is_large).isEmpty():
         return files
-    pieces = cut_into_arrays(root.spark, [root / path for path in paths])
-    return files.where(~is_large).unionByName(lookup(pieces, materialize(large), ["uri"], "inner"))
+    large = materialize(files.where(is_large).drop("file_text", "first_position", "known_broken"))
+    pieces, broken = cut_into_arrays(_load(spark.read.format("text").option("lineSep", "}"), large))
+    texts = pieces.withColumn("known_broken", F.lit(False))
+    if not broken.isEmpty():
+        whole = _contents(_load(spark.read.format("binaryFile"), broken))
+        texts = texts.unionByName(whole.selectExpr("uri", "file_text", "0 AS first_position", "true AS known_broken"))
+    return files.where(~is_large).unionByName(lookup(texts, large, ["uri"], "inner"))
+
+
+def _read_files(root: Location, hidden_folders: Sequence[Location] = ()) -> DataFrame:
+    reader = root.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listing = reader.load([folder.pattern for folder in (root, *hidden_folders)])
+    files, listed = _contents(listing), listing._jdf.inputFiles()
+    if len(listed) > files.count():
+        names = _uri_frame(root.spark, listed).where(~F.col("uri").rlike(HIDDEN_FILE))
+        same_file = _decoded_path(names["uri"]) == _decoded_path(files["uri"])
+        files = files.union(names.join(files, same_file, "left_anti").selectExpr("uri", "0L", "''"))
+    relative = F.substr(_decoded_path(F.col("uri")), F.lit(len(root.path_in_system.rstrip("/")) + 2))
+    return files.withColumn("file_path", relative)
+
+
+def _read_copies(originals: Sequence[Location], root: Location) -> DataFrame:
+    """Read files through copies in the shared folder, in whose paths every name starts with an added `x`."""
+    copies = OwnLocation(shared_folder(root.spark), "hidden-files")
+
+    def copy(file: Location) -> None:
+        file.copy_to(copies / "/".join(f"x{name}" for name in file.steps_from(root)))
+
+    concurrently(root.spark, copy, originals)
+    return _read_files(copies).withColumn("file_path", F.regexp_replace("file_path", "(^|/)x", "$1"))
+
+
+def _contents(listing: DataFrame) -> DataFrame:
+    return listing.selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_size", "CAST(content AS string) AS file_text"
+    )
+
+
+def _uri_frame(spark: SparkSession, java_uris: object) -> DataFrame:
+    """Spark's own list of files as a frame. The names stay in the JVM, where that list already is."""
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(java_uris)
+    dataset = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(dataset.toDF(), spark).toDF("uri")
+
+
+def _load(reader: DataFrameReader, files: DataFrame) -> DataFrame:
+    """Read the files whose `uri` a frame holds. The names go to Spark's list of files without leaving the JVM."""
+    java = files.sparkSession._jvm
+    patterns = files.select(F.regexp_replace(_decoded(F.col("uri")), WILDCARDS, r"\\$0"))
+    listed = getattr(patterns._jdf, "as")(java.org.apache.spark.sql.Encoders.STRING()).collectAsList()
+    return DataFrame(reader._jreader.load(java.PythonUtils.toSeq(listed)), files.sparkSession)
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
 
 def _decoded_path(uri: Column) -> Column:
-    path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    return F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    return _decoded(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""))

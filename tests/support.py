@@ -11,12 +11,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from keelbook.catalog import BUSINESS, ColumnSpec, TableSpec
-from keelbook.sources.snapshot_files import FILE_TABLE
+from keelbook.catalog import BUSINESS, STAFF, ColumnSpec, TableSpec
+from keelbook.sources.snapshot_files import FILE_TABLE, SUPPLEMENT_TABLE
 
-ALL_TABLES = {**BUSINESS.stored(), FILE_TABLE.name: FILE_TABLE}
+ALL_TABLES = {**BUSINESS.stored(), FILE_TABLE.name: FILE_TABLE, SUPPLEMENT_TABLE.name: SUPPLEMENT_TABLE}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -37,6 +38,8 @@ class Stopped(Exception):
 
 def sample_folder(name: str) -> str:
     """One of the sample databases, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -90,8 +93,9 @@ def write_database(folder: Path, **tables: Sequence[Mapping[str, object]]) -> st
 
 def snapshot_file(snapshot: int, table: str, content: str | list, part: str = "a") -> dict[str, object]:
     """A row of the file table that holds a list of objects, or any text."""
+    spec = BUSINESS.get(table) or STAFF[table]
     return {
-        "file_path": f"{snapshot}/{part}/[{BUSINESS[table].schema}].[{table}].json",
+        "file_path": f"{snapshot}/{part}/[{spec.schema}].[{spec.own_name}].json",
         "snapshot_no": snapshot,
         "file_text": content if isinstance(content, str) else json.dumps(content),
     }

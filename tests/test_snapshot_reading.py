@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from keelbook.catalog import BUSINESS, Catalog, ColumnSpec, TableSpec
-from keelbook.jobs import intake
+from keelbook.jobs import imports, intake, merges
 from keelbook.sources import json_arrays, snapshot_folder
 from keelbook.sources.snapshot_files import open_snapshots, route_files
 from keelbook.sources.snapshot_rows import typed_objects
@@ -29,7 +29,8 @@ VALUE_FORMS = {
     ),
     "double": ({"0.1": 0.1, '"1e-7"': 1e-7, "3": 3.0}, dict.fromkeys(['"NaN"', '"1d"', "1e999"], "type")),
     "string": (
-        {'"[1]"': "[1]", "12": "12", "false": "false", '"\\ud83d\\ude00 "': "😀 ", '""': ""},
+        {'"[1]"': "[1]", "12": "12", "false": "false", '"\\ud83d\\ude00 "': "😀 ", '""': ""}
+        | {number: number for number in ("1.50", "2.0", "1e3", "-0")},
         {"[1]": "type", "{}": "type", '"toolong"': "length"},
     ),
     "boolean": ({"true": True, "false": False}, {"1": "type", '"yes"': "type"}),
@@ -61,7 +62,7 @@ def test_value_forms(spark, data_type):
 
 
 def test_only_one_array_of_objects_is_a_sound_file(spark):
-    sound = {"[]": 0, "\ufeff [ {} ,\r\n {} ] \n": 2, '[{"a": 1, "a": 2}]': 1}
+    sound = {"[]": 0, "\ufeff [ {} ,\r\n {} ] \n": 2, '[{"a": 1, "a": {"k": 1, "k": 2}}]': 1}
     broken = [
         "",
         "null",
@@ -76,6 +77,10 @@ def test_only_one_array_of_objects_is_a_sound_file(spark):
         "[[]]",
         "[{'a': 1}]",
         '[{"a": NaN}]',
+        '[{}],"x":1',
+        '[{}],"objects":[{}]',
+        '[{}],"_end":true} junk',
+        '[{}]},"x":{"objects":[]',
     ]
     texts = [*sound, *broken]
     files = frame(spark, "snapshot_files", [snapshot_file(number, "cars", text) for number, text in enumerate(texts)])
@@ -153,10 +158,10 @@ def test_a_large_file_read_in_pieces_gives_the_entries_of_the_whole(spark, tmp_p
 
     def entries(session) -> list[tuple]:
         found = open_snapshots(session, folder=str(tmp_path)).entries()
-        return rows_of(found, "_file_path", "_position", "to_json(_fields)", "_broken_text IS NOT NULL")
+        return rows_of(found, "_file_path", "_position", "to_json(_fields)", "_broken_text")
 
     whole = entries(spark)
-    assert (len(whole), sum(row[3] for row in whole)) == (815, 13)
+    assert (len(whole), sum(row[3] is not None for row in whole)) == (815, 13)
 
     small_splits = spark.newSession()
     small_splits.conf.set("spark.sql.files.maxPartitionBytes", "5000")
@@ -196,3 +201,34 @@ def test_a_stopped_split_resumes_and_doubles_nothing(spark, tmp_path, out, stopp
     quarantine = rows_of(spark.read.parquet(f"{out}/quarantine/cars.parquet"), "position", "verdict", "raw_text")
     expected = [(0, "superseded", objects[0]), (2, "incomplete", objects[2]), (3, "bad", objects[3])]
     assert [(position, verdict, json.loads(text)) for position, verdict, text in quarantine] == expected
+
+
+def test_long_values_and_repeated_nested_keys_delete_nothing_in_a_plain_session(spark, tmp_path):
+    extras = ['"extra": {"k": 1, "k": 2}', f'"extra": {"7" * 1200}', f'"notes": "{"x" * 21_000_000}"']
+    texts = [f"[{json.dumps({**CAR, 'car_id': n})[:-1]}, {extra}}}]" for n, extra in enumerate(extras, start=1)]
+    files = [snapshot_file(3, "cars", text, str(part)) for part, text in enumerate(texts)]
+    source, plain = write_database(tmp_path, cars=[{}, {}, {}], snapshot_files=files), spark.newSession()
+    assert rows_of(open_snapshots(plain, source).inventory(), "status", "object_count") == [("read", 1)] * 3
+    assert rows_of(merges.merge_changes(plain.newSession(), source), "action") == [("UPDATE",)] * 3
+
+
+@pytest.mark.parametrize("field", [f'"deep": {"[" * 1500}{"]" * 1500}', f'"{"n" * 60_000}": 1'], ids=["depth", "name"])
+def test_a_sound_file_beyond_the_parser_stops_the_job_under_its_name(spark, field):
+    files = frame(spark, "snapshot_files", [snapshot_file(3, "cars", f"[{{{field}}}]", "odd")])
+    with pytest.raises(Exception, match=r"3/odd/.* is beyond the limits"):
+        route_files(files).inventory().collect()
+
+
+def test_names_that_spark_hides_are_imported_but_bookkeeping_is_not(spark, tmp_path):
+    name, root = "[vehicles].[cars].json", tmp_path / "_export"
+    hidden = [f"_b/{name}", f"a/_2_{name}", f".c/_d/.{name}", f"_k=v{name}"]
+    ignored = [f"_staging-{'0' * 32}/{name}", f"a/_temporary/{name}", "a/_SUCCESS", "_run.json"]
+    contents = {path: json.dumps([{**CAR, "car_id": n}]) for n, path in enumerate([name, *hidden, *ignored], start=1)}
+    for path, text in {**contents, "_b/_[dbo].[roles].json": ""}.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_text(text)
+    listed = dict(rows_of(intake.read_snapshot(spark, folder=str(root)), "file_path", "status"))
+    assert listed == {**dict.fromkeys([name, *hidden], "read"), "_b/_[dbo].[roles].json": "broken"}
+    source = write_database(tmp_path / "db", cars=[{}] * 5)
+    summary = imports.import_snapshot(spark, source, folder=str(root), catalog=BUSINESS.only("cars"))
+    assert rows_of(summary, "status", "inserted", "deleted") == [("merged", 0, 0)]
