@@ -1,4 +1,9 @@
-"""Rendering nested documents."""
+"""Rendering nested documents.
+
+Each job writes files and returns a row per document. While all documents are small, they are rendered once,
+for both. If one is large, the files are written from parts of bounded length instead, and whole documents
+are put together only if someone reads the returned rows. Either way the files hold the same documents.
+"""
 
 from collections.abc import Sequence
 
@@ -7,9 +12,12 @@ from pyspark.sql import functions as F
 
 from keelbook.plans import documents
 from keelbook.plans.fleet import master_list
-from keelbook.sources.outputs import open_output
+from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.tables import read_tables
-from keelbook.sources.xml_files import write_xml_documents
+from keelbook.sources.text_files import write_framed, write_framed_parts, write_parts_as_lines
+from keelbook.sources.xml_files import root_element
+
+MAX_WHOLE_ELEMENTS = 10_000
 
 
 def invoice_xml(
@@ -22,19 +30,22 @@ def invoice_xml(
 ) -> DataFrame:
     """Render all invoices, or the chosen ones, as XML documents in `<out>/invoices.xml`."""
     output = open_output(spark, out, "invoice_xml", source, invoice_ids, places)
-    rendered = documents.invoice_xml(_invoice_tables(spark, source, invoice_ids), places)
-    rendered = output.publish_table("documents", rendered, long_texts=True)
-    output.publish("invoices.xml", lambda target: write_xml_documents(rendered.select("xml_text"), target, "invoices"))
-    return rendered
+    tables = _invoice_tables(spark, source, invoice_ids)
+    children = (rows.select("invoice_id") for rows in (tables.invoice_lines, tables.time_logs))
+    if documents.most_children(*children) <= MAX_WHOLE_ELEMENTS:
+        return _publish_whole_xml(documents.invoice_xml(tables, places, all_small=True), output, "invoices")
+    _publish_xml_parts(documents.invoice_xml_parts(tables, places), output, "invoices")
+    return documents.invoice_xml(tables, places)
 
 
 def fleet_xml(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Render each driver's cars with their fuel and service history as XML in `<out>/drivers.xml`."""
-    output = open_output(spark, out, "fleet_xml", source)
-    rendered = documents.fleet_xml(_fleet_tables(spark, source))
-    rendered = output.publish_table("documents", rendered, long_texts=True)
-    output.publish("drivers.xml", lambda target: write_xml_documents(rendered.select("xml_text"), target, "drivers"))
-    return rendered
+    output, tables = open_output(spark, out, "fleet_xml", source), _fleet_tables(spark, source)
+    children = (rows.select("car_id") for rows in (tables.fill_ups, tables.car_records))
+    if documents.most_children(*children, owners=tables.cars.select("car_id", "driver_id")) <= MAX_WHOLE_ELEMENTS:
+        return _publish_whole_xml(documents.fleet_xml(tables, all_small=True), output, "drivers")
+    _publish_xml_parts(documents.fleet_xml_parts(tables), output, "drivers")
+    return documents.fleet_xml(tables)
 
 
 def nested_json(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -43,30 +54,52 @@ def nested_json(spark: SparkSession, source: str, out: str | None = None) -> Dat
     There is one document per line. Read in the order of their names, the files rise by customer id.
     """
     output = open_output(spark, out, "nested_json", source)
-    tables = read_tables(spark, source, "customer_master", "invoices", "invoice_lines")
-    rendered = output.publish_table("documents", documents.customer_json(*tables), long_texts=True)
-    in_order = rendered.orderBy("customer_id").select("json_text")
-    output.publish("customers.json", lambda target: in_order.write.text(target.path))
+    _, invoices, lines = tables = read_tables(spark, source, "customer_master", "invoices", "invoice_lines")
+    rendered, owners = documents.customer_json(*tables), invoices.select("invoice_id", "customer_id")
+    if documents.most_children(lines.select("invoice_id"), owners=owners) <= MAX_WHOLE_ELEMENTS:
+        rendered = output.publish_table("documents", rendered, long_texts=True)
+        in_order = rendered.orderBy("customer_id").select("json_text")
+        output.publish("customers.json", lambda target: in_order.write.text(target.path))
+    else:
+        parts = output.publish_table("parts", documents.customer_json_parts(*tables), long_texts=True)
+        output.publish("customers.json", lambda target: write_parts_as_lines(parts, target))
     return rendered
 
 
 def invoice_xml_parts(
     spark: SparkSession,
     source: str,
+    out: str | None = None,
     *,
     invoice_ids: Sequence[int] | None = None,
     places: int = 0,
     elements_per_part: int = documents.ELEMENTS_PER_PART,
 ) -> DataFrame:
-    """The invoice documents as numbered parts of bounded length, for invoices too large to hold at once."""
-    return documents.invoice_xml_parts(_invoice_tables(spark, source, invoice_ids), places, elements_per_part)
+    """Write the files of `invoice_xml`, but return the documents as numbered parts of bounded length."""
+    output = open_output(spark, out, "invoice_xml_parts", source, invoice_ids, places, elements_per_part)
+    parts = documents.invoice_xml_parts(_invoice_tables(spark, source, invoice_ids), places, elements_per_part)
+    return _publish_xml_parts(parts, output, "invoices")
 
 
 def fleet_xml_parts(
-    spark: SparkSession, source: str, *, elements_per_part: int = documents.ELEMENTS_PER_PART
+    spark: SparkSession, source: str, out: str | None = None, *, elements_per_part: int = documents.ELEMENTS_PER_PART
 ) -> DataFrame:
-    """The fleet documents as numbered parts of bounded length, for car pools too large to hold at once."""
-    return documents.fleet_xml_parts(_fleet_tables(spark, source), elements_per_part)
+    """Write the files of `fleet_xml`, but return the documents as numbered parts of bounded length."""
+    output = open_output(spark, out, "fleet_xml_parts", source, elements_per_part)
+    parts = documents.fleet_xml_parts(_fleet_tables(spark, source), elements_per_part)
+    return _publish_xml_parts(parts, output, "drivers")
+
+
+def _publish_whole_xml(rendered: DataFrame, output: OutputFolder, root: str) -> DataFrame:
+    stored = output.publish_table("documents", rendered, long_texts=True)
+    output.publish(f"{root}.xml", lambda target: write_framed(stored.select("xml_text"), target, root_element(root)))
+    return stored
+
+
+def _publish_xml_parts(parts: DataFrame, output: OutputFolder, root: str) -> DataFrame:
+    stored = output.publish_table("parts", parts, long_texts=True)
+    output.publish(f"{root}.xml", lambda target: write_framed_parts(stored, target, root_element(root)))
+    return stored
 
 
 def _invoice_tables(spark: SparkSession, source: str, invoice_ids: Sequence[int] | None) -> documents.InvoiceTables:

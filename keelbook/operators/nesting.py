@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.functions.sql import literal
+from keelbook.functions.sql import literal, quoted
 from keelbook.operators.ordered import Total, ordered_concat
+from keelbook.operators.relational import lookup
 
 
 def json_object(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -29,8 +30,31 @@ def nest_json(
     """
     attached = children.dropna(subset=list(on)).withColumnRenamed("json_text", "_items")
     arrays = ordered_concat(attached, on, "_items", order_by, ",", totals)
-    field = literal(json.dumps(name) + ":[")
-    reopened = "if(json_text = '{}', '{', concat(left(json_text, length(json_text) - 1), ','))"
-    extended = f"concat({reopened}, {field}, _items, ']}}')"
+    extended = f"concat({_opened_sql(name)}, _items, ']}}')"
     nested = parents.join(arrays, list(on), "left")
     return nested.withColumn("json_text", F.expr(f"coalesce({extended}, json_text)")).drop("_items")
+
+
+def json_sections(parents: DataFrame, children: DataFrame, on: Sequence[str], name: str) -> DataFrame:
+    """Each parent's `json_text` before and after the items of its array `name`, as `section` 0 and 1.
+
+    A parent without children is whole in section 0.
+    """
+    has_children = children.select(*on).distinct().withColumn("_has_children", F.lit(True))
+    sections = f"posexplode(if(_has_children, array({_opened_sql(name)}, ']}}'), array(json_text)))"
+    others = map(quoted, parents.drop("json_text").columns)
+    return lookup(parents, has_children, on).selectExpr(*others, f"{sections} AS (section, json_text)")
+
+
+def json_items(children: DataFrame, on: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """The children as array items: with a comma before the `json_text` of all but their parent's first."""
+    place = F.struct(*order_by)
+    placed = lookup(children, children.groupBy(*on).agg(F.min(place).alias("_first")), on, "inner")
+    comma = F.when(place == F.col("_first"), "").otherwise(",")
+    return placed.withColumn("json_text", F.concat(comma, "json_text")).drop("_first")
+
+
+def _opened_sql(name: str) -> str:
+    """The object in `json_text`, continued up to the first item of a further field that is an array."""
+    reopened = "concat(left(json_text, length(json_text) - 1), if(json_text IN ('{}', ',{}'), '', ','))"
+    return f"concat({reopened}, {literal(json.dumps(name) + ':[')})"

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from keelbook.catalog.business import FILL_UPS, INVOICE_LINES
 from keelbook.functions.numbers import round_double_sql
 from keelbook.functions.xml_text import GAP, element, element_sql, escape_sql, sections_sql
-from keelbook.operators.nesting import json_object, nest_json
-from keelbook.operators.ordered import Total, concat_in_parts, ordered_concat
+from keelbook.operators.nesting import json_items, json_object, json_sections, nest_json
+from keelbook.operators.ordered import Total, concat_in_parts, concat_small_groups, ordered_concat
 from keelbook.operators.relational import lookup, union_all
 from keelbook.plans import document_formats as formats
 from keelbook.plans.billing import LINE_AMOUNTS, priced_time, with_totals
@@ -25,6 +25,11 @@ from keelbook.plans.fleet import SERVICE_SOURCES, records_of
 
 ELEMENTS_PER_PART = 200
 
+CUSTOMER_FIELDS = ("customer_id", "company_name", "last_name")
+INVOICE_FIELDS = ("invoice_id", "invoice_date", "status_code")
+LINE_FIELDS = ("line_id", "description", "quantity", "unit_price", "tax_rate")
+INVOICE_ORDER = ("invoice_date", "invoice_id")
+
 
 class InvoiceTables(NamedTuple):
     invoices: DataFrame
@@ -42,26 +47,26 @@ class FleetTables(NamedTuple):
     car_records: DataFrame
 
 
-def invoice_xml(tables: InvoiceTables, places: int = 0) -> DataFrame:
+def invoice_xml(tables: InvoiceTables, places: int = 0, all_small: bool = False) -> DataFrame:
     """Each invoice as XML with its customer, terms, lines, tracked time and both totals.
 
-    All quantities, rates and amounts are rounded to `places`; the totals are summed before that.
+    All quantities, rates and amounts are rounded to `places`; the totals are summed before that. If the
+    documents are known to be `all_small`, the search for crowded ones is saved.
     """
-    count = Total(F.sum, F.lit(1))
-    lines = ordered_concat(
+    count, concat = Total(F.sum, F.lit(1)), concat_small_groups if all_small else ordered_concat
+    lines = concat(
         _line_items(tables, places),
         ["invoice_id"],
         "lines_xml",
         ["line_id"],
         totals={"line_count": count, **{name: Total(F.sum, name) for name in LINE_AMOUNTS}},
     )
-    time = ordered_concat(
+    time = concat(
         _tracked_times(tables, places),
         ["invoice_id"],
         "time_xml",
         ["time_log_id"],
         totals={"log_count": count, "hours": Total(F.sum, "hours"), "time_cost": Total(F.sum, "cost")},
-        keys=tables.time_logs.where("invoice_id IS NOT NULL"),
     )
     invoices = _with_parties(tables.invoices, tables).join(lines, "invoice_id", "left").join(time, "invoice_id", "left")
     return invoices.selectExpr(
@@ -88,19 +93,19 @@ def invoice_xml_parts(tables: InvoiceTables, places: int = 0, elements: int = EL
     return concat_in_parts(fragments, ["invoice_id"], "xml_text", ["section", "id"], elements)
 
 
-def fleet_xml(tables: FleetTables) -> DataFrame:
+def fleet_xml(tables: FleetTables, all_small: bool = False) -> DataFrame:
     """Each driver as XML with their cars and each car's fuel and service history. No money appears."""
+    concat = concat_small_groups if all_small else ordered_concat
     counts = {
         count: Total(F.sum, F.expr(f"int(kind = {kind})")) for kind, (_, _, count) in enumerate(formats.CAR_HISTORY)
     }
-    histories = ordered_concat(_car_events(tables), ["car_id"], "xml_text", ["kind", "row_id"], totals=counts)
-    garages = ordered_concat(
+    histories = concat(_car_events(tables), ["car_id"], "xml_text", ["kind", "row_id"], totals=counts)
+    garages = concat(
         tables.cars.join(histories, "car_id", "left").withColumn("cars_xml", element("car", formats.CAR, "xml_text")),
         ["driver_id"],
         "cars_xml",
         ["car_id"],
         totals={"car_count": Total(F.sum, F.lit(1)), **{name: Total(F.sum, name) for name in counts}},
-        keys=tables.cars,
     )
     drivers = tables.drivers.withColumnRenamed("entry_id", "driver_id")
     return drivers.join(garages, "driver_id", "left").selectExpr(
@@ -127,22 +132,22 @@ def fleet_xml_parts(tables: FleetTables, elements: int = ELEMENTS_PER_PART) -> D
 
 def customer_json(customers: DataFrame, invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """Each customer as JSON with its invoices by date, and each invoice with its lines."""
-    lines = json_object(invoice_lines, ["line_id", "description", "quantity", "unit_price", "tax_rate"])
+    lines = json_object(invoice_lines, LINE_FIELDS)
     bills = nest_json(
-        json_object(invoices, ["invoice_id", "invoice_date", "status_code"]),
+        json_object(invoices, INVOICE_FIELDS),
         lines,
         on=["invoice_id"],
         name="lines",
         order_by=["line_id"],
         totals={"line_count": Total(F.sum, F.lit(1))},
     )
-    place = F.struct("invoice_date", "invoice_id")
+    place = F.struct(*INVOICE_ORDER)
     documents = nest_json(
-        json_object(customers, ["customer_id", "company_name", "last_name"]),
+        json_object(customers, CUSTOMER_FIELDS),
         bills,
         on=["customer_id"],
         name="invoices",
-        order_by=["invoice_date", "invoice_id"],
+        order_by=INVOICE_ORDER,
         totals={
             "invoice_count": Total(F.sum, F.lit(1)),
             "line_count": Total(F.sum, "line_count"),
@@ -160,6 +165,37 @@ def customer_json(customers: DataFrame, invoices: DataFrame, invoice_lines: Data
     )
 
 
+def customer_json_parts(
+    customers: DataFrame, invoices: DataFrame, invoice_lines: DataFrame, elements: int = ELEMENTS_PER_PART
+) -> DataFrame:
+    """The text of `customer_json` in parts of at most so many `elements`."""
+    invoices = lookup(invoices, customers.select("customer_id"), ["customer_id"], "left_semi")
+    bills = json_items(json_object(invoices, INVOICE_FIELDS), ["customer_id"], INVOICE_ORDER)
+    lines = json_items(json_object(invoice_lines, LINE_FIELDS), ["invoice_id"], ["line_id"])
+    lines = lookup(lines, invoices.selectExpr("customer_id", *INVOICE_ORDER, "0 AS section"), ["invoice_id"], "inner")
+    contents = (
+        json_sections(bills, invoice_lines, ["invoice_id"], "lines")
+        .unionByName(lines, allowMissingColumns=True)
+        .selectExpr("customer_id", "0 AS section", *INVOICE_ORDER, "section AS bill_section", "line_id", "json_text")
+    )
+    frames = json_sections(json_object(customers, CUSTOMER_FIELDS), invoices, ["customer_id"], "invoices")
+    fragments = frames.select("customer_id", "section", "json_text").unionByName(contents, allowMissingColumns=True)
+    order = ["section", *INVOICE_ORDER, "bill_section", "line_id"]
+    return concat_in_parts(fragments, ["customer_id"], "json_text", order, elements)
+
+
+def most_children(*parent_ids: DataFrame, owners: DataFrame | None = None) -> int:
+    """The most rows that name the same parent, out of one-column frames.
+
+    With `owners`, rows of parent and owner, it is the most parents and children that have the same owner.
+    """
+    sizes = union_all(ids.toDF("parent") for ids in parent_ids).dropna().groupBy("parent").count()
+    if owners is not None:
+        owned = owners.toDF("parent", "owner").join(sizes, "parent", "left")
+        sizes = owned.groupBy("owner").agg(F.expr("sum(coalesce(count, 0) + 1) AS count"))
+    return sizes.agg(F.max("count")).first()[0] or 0
+
+
 def _rounded(attributes: Mapping[str, str], places: int) -> dict[str, str]:
     return {name: round_double_sql(value, places) for name, value in attributes.items()}
 

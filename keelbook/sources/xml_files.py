@@ -7,7 +7,7 @@ from keelbook.functions.json_values import write_value_sql
 from keelbook.functions.sql import quoted
 from keelbook.functions.xml_text import drop_forbidden_sql
 from keelbook.sources.location import Location
-from keelbook.sources.text_files import ROWS_PER_FILE, Framing, write_framed
+from keelbook.sources.text_files import ROWS_PER_FILE, Framing
 
 XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
@@ -19,20 +19,20 @@ def write_xml(rows: DataFrame, spec: TableSpec, target: Location, rows_per_file:
     """
     attributes = [f"{_attribute_sql(quoted(c.name), c.type)} AS {_attribute(c.name)}" for c in spec.columns]
     writer = rows.selectExpr(*attributes).write.option("maxRecordsPerFile", rows_per_file)
-    writer.xml(target.path, rowTag=spec.name, rootTag="rows")
+    writer.xml(target.path, rowTag=spec.own_name, rootTag="rows")
 
 
 def read_xml(dataset: Location, spec: TableSpec) -> DataFrame:
     """Read what `write_xml` wrote with the declared schema. Malformed XML fails the read."""
     as_text = ", ".join(f"{_attribute(name)} string" for name in spec.column_names)
     reader = dataset.spark.read.schema(as_text).option("ignoreSurroundingSpaces", "false")
-    elements = reader.xml(dataset.pattern, rowTag=spec.name, mode="FAILFAST")
+    elements = reader.xml(dataset.pattern, rowTag=spec.own_name, mode="FAILFAST")
     return elements.selectExpr(*(f"{_value_sql(_attribute(c.name), c.type)} AS {quoted(c.name)}" for c in spec.columns))
 
 
-def write_xml_documents(documents: DataFrame, target: Location, root: str) -> None:
-    """Write the only column of `documents`, elements as text, into files that each have a `root` element."""
-    write_framed(documents, target, Framing(f"{XML_DECLARATION}\n<{root}>\n", "", f"</{root}>"))
+def root_element(name: str) -> Framing:
+    """The framing of files that hold elements which were rendered as text."""
+    return Framing(f"{XML_DECLARATION}\n<{name}>\n", "", f"</{name}>")
 
 
 def _attribute(name: str) -> str:

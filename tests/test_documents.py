@@ -4,6 +4,7 @@ import json
 import re
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -11,6 +12,9 @@ import pytest
 
 from keelbook.jobs import documents
 from keelbook.jobs.sql import plain_sql, with_shared
+from keelbook.operators.ordered import concat_in_parts
+from keelbook.plans import documents as plans
+from keelbook.sources import text_files
 from tests.support import rows_of, run_sql, write_database
 
 FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
@@ -154,3 +158,25 @@ def test_customer_documents(spark, any_source, out):
 
     written = b"".join(part.read_bytes() for part in sorted(Path(out, "customers.json").glob("part-*")))
     assert written.splitlines() == [text.encode() for _, text, *_ in result]
+
+
+@pytest.mark.parametrize(
+    "name, dataset", [("invoice_xml", "invoices.xml"), ("fleet_xml", "drivers.xml"), ("nested_json", "customers.json")]
+)
+def test_files_of_large_documents_are_written_from_parts(spark, odd_source, out, monkeypatch, name, dataset):
+    def in_short_parts(rows, by, text, order_by, _):
+        return concat_in_parts(rows, by, text, order_by, 3)
+
+    monkeypatch.setattr(documents, "MAX_WHOLE_ELEMENTS", 0)
+    monkeypatch.setattr(plans, "concat_in_parts", in_short_parts)
+    monkeypatch.setattr(text_files, "BYTES_PER_FILE", 5000)
+    whole = [text for _, text, *_ in rows_of(getattr(documents, name)(spark, odd_source, out))]
+    files = sorted(Path(out, dataset).glob("part-*"))
+    assert len(files) > 1 and not Path(out, "documents.parquet").exists()
+    if name == "nested_json":
+        lines = (line for file in files for line in file.read_bytes().splitlines())
+        assert list(map(json.loads, lines)) == list(map(json.loads, whole))
+    else:
+        written = (ElementTree.tostring(element) for file in files for element in ElementTree.parse(file).getroot())
+        canonical = partial(ElementTree.canonicalize, strip_text=True)
+        assert sorted(map(canonical, written)) == sorted(map(canonical, whole))
