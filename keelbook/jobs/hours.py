@@ -96,13 +96,14 @@ def link_time_logs(
     """Register missing periods and link every unreported log to its period, all or nothing.
 
     Both tables appear together as `<out>/database`. A failure leaves its message in `<out>/database.err`.
+    Two periods with the same id are such a failure, since a link to them would be ambiguous.
     """
     weeks = WorkWeek(tuple(saturday_projects), aligned)
     output = open_output(spark, out, "link_time_logs", source, weeks)
 
     def write(database: OutputFolder) -> None:
         logs, periods = read_tables(spark, source, "time_logs", "reported_periods")
-        registered = _publish_periods(database, hours.register_periods(logs, periods, weeks))
+        registered = _publish_periods(database, hours.register_periods(logs, periods, weeks), unique_ids=True)
         database.publish_table("time_logs", hours.link_time_logs(logs, registered, weeks))
         inherit_tables(database, source)
 
@@ -116,15 +117,15 @@ def link_time_logs(
     return linked.select("time_log_id", "project_id", "link_status", *details)
 
 
-def _publish_periods(database: OutputFolder, periods: DataFrame) -> DataFrame:
-    """Write the period table, and fail if a new period repeats an id or a week."""
+def _publish_periods(database: OutputFolder, periods: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """Write the period table. Fail if a new period repeats an id or a week; with `unique_ids`, if any repeats an id."""
     written = database.publish_table("reported_periods", periods)
     clashes = union_all(
         written.groupBy(*key)
-        .agg(F.expr("count(*) > 1 AND any(is_new) AS clashes"))
+        .agg(F.expr(f"count(*) > 1 AND ({old_ones_count} OR any(is_new)) AS clashes"))
         .where("clashes")
         .select(F.to_json(F.struct(*key)).alias("key"))
-        for key in (("period_id",), PERIOD_KEY)
+        for key, old_ones_count in ((("period_id",), unique_ids), (PERIOD_KEY, False))
     )
-    require_none(clashes, "a new period repeats a key")
+    require_none(clashes, "a period repeats a key")
     return written

@@ -3,16 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelbook.catalog import BUSINESS, Catalog, TableSpec
-from keelbook.jobs.sync_steps import merge_flawless_tables, publish_merged
+from keelbook.catalog import BUSINESS, STAFF, Catalog, TableSpec
+from keelbook.jobs.sync_steps import current_rows, merge_flawless_tables
+from keelbook.operators.deletion import cascade_delete, survivors
 from keelbook.operators.integrity import orphan_rows
 from keelbook.operators.merge import ACTION, MergeOptions, merge
-from keelbook.plans.sync import sync_summary
-from keelbook.session import cached
+from keelbook.operators.relational import union_all
+from keelbook.plans.snapshot_checks import rejection_reasons
+from keelbook.plans.sync import deleted_rows, follow_cascades, merge_objects, row_actions, sync_summary
+from keelbook.session import cached, concurrently, concurrently_by_name
 from keelbook.sources.constants import empty_frame
 from keelbook.sources.outputs import OutputFolder, Versions, open_output
-from keelbook.sources.snapshot_files import INBOX, LATEST_SNAPSHOT, NAME_PATTERN, SnapshotFiles, open_snapshots
-from keelbook.sources.snapshot_rows import has_sound_file, quarantined, source_rows, typed_objects
+from keelbook.sources.scratch import Scratch
+from keelbook.sources.snapshot_files import (
+    FIRST_SNAPSHOT,
+    INBOX,
+    LATEST_SNAPSHOT,
+    NAME_PATTERN,
+    SUPPLEMENT_TABLE,
+    SnapshotFiles,
+    open_snapshots,
+)
+from keelbook.sources.snapshot_rows import accepted, has_sound_file, quarantined, source_rows, typed_objects
 from keelbook.sources.tables import inherit_tables, read_database, read_table
 
 APPLIED = "snapshot_no int, inserted bigint, updated bigint, deleted bigint, unchanged bigint, row_count bigint"
@@ -34,8 +46,10 @@ def import_snapshot(
 ) -> DataFrame:
     """Make the database match a snapshot, recheck its foreign keys, and report on every table.
 
-    One flaw in a table's files rejects that table as a whole. `out` becomes a database that holds the
-    merged tables and inherits the rest; `<out>/reports` lists the rejections and the orphaned rows.
+    One flaw in a table's files, or a primary key that the merge would repeat, rejects that table as a whole.
+    Deletes follow the cascading keys; a table that only they can change is reported as `cascaded`. `out`
+    becomes a database that holds the changed tables and inherits the rest. `<out>/reports` lists the
+    rejections and the orphaned rows.
     """
     stored, options = catalog.stored(), MergeOptions(add_missing, cleanup)
     selection = {
@@ -48,11 +62,24 @@ def import_snapshot(
     output = open_output(spark, out, "import_snapshot", source, selection, options, stored)
     before = read_database(spark, source, stored)
 
+    def merged_table(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return merge(before[spec.name], rows, spec, options).table
+
+    def find_flaws(objects: DataFrame, spec: TableSpec) -> DataFrame:
+        return rejection_reasons(objects, spec, merged_table(spec, accepted(objects)) if spec.merge_key else None)
+
     def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return publish_merged(merge(before[spec.name], rows, spec, options), output)
+        table = merged_table(spec, rows)
+        return scratch.save(table) if spec.name in awaiting_cascades else output.publish_table(spec.name, table)
 
     files = open_snapshots(spark, source, catalog=stored, **selection)
-    statuses, merged = merge_flawless_tables(files, output, publish)
+    awaiting_cascades = stored.cascade_targets(*stored)
+    with Scratch(spark) as scratch:
+        statuses, merged = merge_flawless_tables(files, output, publish, find_flaws)
+        merged |= {name: survivors(rows) for name, rows in follow_cascades(before, merged, stored).items()}
+        waiting = awaiting_cascades & merged.keys()
+        merged |= concurrently_by_name(spark, lambda name: output.publish_table(name, merged[name]), waiting)
+    statuses |= {name: "cascaded" for name in merged if statuses[name] == "untouched"}
     orphans = output.publish_report("orphans", orphan_rows({**before, **merged}, stored))
     inherit_tables(output, source)
 
@@ -70,6 +97,48 @@ def import_snapshot(
     return output.publish_report("summary", sync_summary(statuses, counts, orphans))
 
 
+def import_across_schemas(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    current: int = FIRST_SNAPSHOT,
+    snapshot: int = LATEST_SNAPSHOT,
+    file_table: str = SUPPLEMENT_TABLE.name,
+    catalog: Catalog = STAFF,
+) -> DataFrame:
+    """Sync tables that refer to each other, carry deletes down the cascading keys, and list every row's fate.
+
+    Unlike `import_snapshot`, this merges what is usable and puts the rest in `<out>/reports/quarantine`.
+    The tables need an integer key as their first column. They appear together as `<out>/database`.
+    """
+    output = open_output(spark, out, "import_across_schemas", source, current, snapshot, file_table, catalog)
+    files = open_snapshots(spark, source, file_table=file_table, catalog=catalog).numbered(current, snapshot)
+
+    def standing(name: str) -> DataFrame:
+        return current_rows(source, separated.numbered(current), catalog[name], scratch)
+
+    def sync(name: str) -> DataFrame:
+        with cached(typed_objects(separated.numbered(snapshot), catalog[name])) as objects:
+            output.publish_report(f"quarantine/{name}", quarantined(objects))
+            return scratch.save(merge_objects(before[name], objects, catalog[name]).table)
+
+    def write(database: OutputFolder) -> None:
+        concurrently(spark, lambda name: database.publish_table(name, survivors(marked[name])), catalog)
+
+    with Scratch(spark) as scratch:
+        separated = files.separated(scratch)
+        before = concurrently_by_name(spark, standing, catalog)
+        merged = concurrently_by_name(spark, sync, catalog)
+        gone = {name: deleted_rows(before[name], merged[name], spec) for name, spec in catalog.items()}
+        marked = cascade_delete(merged, catalog, gone=gone)
+        database = output.publish_together("database", write)
+        after = read_database(spark, database.location.path, catalog)
+        orphans = output.publish_report("orphans", orphan_rows(after, catalog))
+        fates = (row_actions(before[name], marked[name], orphans, spec) for name, spec in catalog.items())
+        return output.publish_report("actions", union_all(fates))
+
+
 def apply_snapshots(
     spark: SparkSession,
     source: str,

@@ -1,81 +1,159 @@
-"""Appending the inbox's new loan transactions, which may leave out their id, time and currency."""
+"""Appending the inbox's new rows to any declared table. They may leave out their id and the columns with defaults."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelbook.catalog import BUSINESS, STAFF, Catalog, TableSpec
 from keelbook.catalog.business import LOAN_TRANSACTIONS
+from keelbook.errors import DeclarationError
+from keelbook.functions.sql import quoted
+from keelbook.jobs.sync_steps import current_rows
 from keelbook.operators import inserts
-from keelbook.operators.relational import lookup
-from keelbook.session import cached
+from keelbook.operators.relational import lookup, union_all
+from keelbook.session import cached, concurrently
 from keelbook.sources.conversion import RAW_TEXT, REASON, VERDICT, convert_entries
-from keelbook.sources.outputs import open_output
+from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.scratch import Scratch
-from keelbook.sources.snapshot_files import FIELDS, FILE_ORDER, INBOX, open_snapshots
+from keelbook.sources.snapshot_files import (
+    FIELDS,
+    FILE_ORDER,
+    FIRST_SNAPSHOT,
+    INBOX,
+    SUPPLEMENT_TABLE,
+    SnapshotFiles,
+    open_snapshots,
+)
 from keelbook.sources.snapshot_rows import accepted, convertible, public, quarantined
 from keelbook.sources.tables import inherit_tables, read_table
 
 RUN_TIME = datetime(2023, 2, 1)
-ID = LOAN_TRANSACTIONS.identity
-
-# An insert need not supply the id.
-NEW_TRANSACTIONS = replace(
-    LOAN_TRANSACTIONS,
-    columns=tuple(
-        replace(column, required=False) if column.name == ID else column for column in LOAN_TRANSACTIONS.columns
-    ),
-)
+ALL_TABLES = Catalog([*BUSINESS.values(), *STAFF.values()])
 
 
-def apply_defaults(spark: SparkSession, source: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Fill what incoming loan transactions leave out with the declared defaults. Explicit nulls stay."""
-    return convertible(_incoming(spark, source, run_time)).selectExpr(
-        *map(public, FILE_ORDER),
-        *LOAN_TRANSACTIONS.column_names,
-        "currency_defaulted",
-        "posted_at_defaulted",
-        f"{VERDICT} = 'accepted' AS insertable",
+def apply_defaults(
+    spark: SparkSession,
+    source: str,
+    *,
+    table: str = LOAN_TRANSACTIONS.name,
+    run_time: datetime = RUN_TIME,
+    catalog: Catalog = BUSINESS,
+) -> DataFrame:
+    """Fill what a table's incoming rows leave out with the declared defaults. Explicit nulls stay."""
+    spec = catalog[table]
+    objects = _incoming(open_snapshots(spark, source, snapshot=INBOX, catalog=catalog), spec, run_time)
+    flags = (f"{name}_defaulted" for name in sorted(inserts.default_values(spec, run_time)))
+    return convertible(objects).selectExpr(
+        *map(public, FILE_ORDER), *map(quoted, (*spec.column_names, *flags)), f"{VERDICT} = 'accepted' AS insertable"
     )
 
 
 def assign_identity(
-    spark: SparkSession, source: str, out: str | None = None, *, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    table: str = LOAN_TRANSACTIONS.name,
+    run_time: datetime = RUN_TIME,
+    catalog: Catalog = BUSINESS,
+) -> DataFrame:
+    """Append a table's incoming rows, numbering those without an id in file order. Returns the new rows."""
+    spec = catalog[table]
+    output = open_output(spark, out, "assign_identity", source, run_time, spec)
+    objects = _incoming(open_snapshots(spark, source, snapshot=INBOX, catalog=catalog), spec, run_time)
+    inserted, _ = _append(objects, read_table(spark, source, spec), spec, output, output / "reports")
+    inherit_tables(output, source)
+    return inserted
+
+
+def load_inbox(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    *,
+    tables: Sequence[str] = ("time_logs", "invoices", *STAFF),
+    run_time: datetime = RUN_TIME,
+    current: int = FIRST_SNAPSHOT,
+    file_table: str = SUPPLEMENT_TABLE.name,
+    catalog: Catalog = ALL_TABLES,
 ) -> DataFrame:
-    """Append the incoming loan transactions, numbering those without an id in file order. Returns the new rows.
+    """Append the incoming rows of several tables, with their defaults and ids, and say what became of each.
 
-    The numbered rows are published before the enlarged table, so a restart appends exactly the same ones.
+    An object is `bad`, `incomplete` or has a `taken` id, or it is inserted with its id `kept` or `numbered`.
+    The report shows the inserted id and the values of all columns that have a default. `out` becomes a
+    database with the enlarged tables; `<out>/reports/<table>` holds the new rows and the quarantine.
     """
-    output = open_output(spark, out, "assign_identity", source, run_time)
-    table = read_table(spark, source, LOAN_TRANSACTIONS)
+    specs = catalog.only(*tables)
+    output = open_output(spark, out, "load_inbox", source, run_time, current, file_table, specs)
+    defaulted = {c.name: c.type for spec in specs.values() for c in spec.columns if c.default is not None}
+    files = open_snapshots(spark, source, file_table=file_table, catalog=specs).numbered(INBOX, current)
+
+    def load(spec: TableSpec) -> DataFrame:
+        target = current_rows(source, separated.numbered(current), spec, scratch)
+        objects = _incoming(separated.numbered(INBOX), spec, run_time)
+        return _outcomes(*_append(objects, target, spec, output, output / f"reports/{spec.name}"), spec, defaulted)
+
     with Scratch(spark) as scratch:
-        with cached(_incoming(spark, source, run_time)) as incoming:
-            objects = scratch.save(_reject_taken_ids(incoming, table))
-        output.publish_report("quarantine", quarantined(objects))
-        new = LOAN_TRANSACTIONS.select(accepted(objects), *map(public, FILE_ORDER), f"{ID} IS NULL AS id_assigned")
-        inserted = output.publish_report("inserted", inserts.assign_identity(new, table, ID, ["file_path", "position"]))
-    output.publish_table(LOAN_TRANSACTIONS.name, table.unionByName(LOAN_TRANSACTIONS.select(inserted)))
+        separated = files.separated(scratch)
+        outcomes = concurrently(spark, load, specs.values())
     inherit_tables(output, source)
-    return inserted
+    return union_all(outcomes)
 
 
-def _incoming(spark: SparkSession, source: str, run_time: datetime) -> DataFrame:
-    defaults = inserts.default_values(LOAN_TRANSACTIONS, run_time)
-    entries = open_snapshots(spark, source, snapshot=INBOX).of(LOAN_TRANSACTIONS.name).entries()
+def _incoming(files: SnapshotFiles, spec: TableSpec, run_time: datetime) -> DataFrame:
+    """The typed objects of an insert, which need not supply the id."""
+    columns = tuple(replace(each, required=False) if each.name == spec.identity else each for each in spec.columns)
+    defaults = inserts.default_values(spec, run_time)
     flags = {f"{name}_defaulted": ~F.map_contains_key(FIELDS, name) for name in defaults}
-    return convert_entries(entries.withColumns(flags), NEW_TRANSACTIONS, defaults)
+    return convert_entries(files.of(spec.name).entries().withColumns(flags), replace(spec, columns=columns), defaults)
+
+
+def _append(
+    incoming: DataFrame, table: DataFrame, spec: TableSpec, database: OutputFolder, reports: OutputFolder
+) -> tuple[DataFrame, DataFrame]:
+    """Publish the enlarged table, and return the inserted rows and the quarantine.
+
+    The numbered rows are published before the table, so a restart appends exactly the same ones.
+    """
+    if not spec.identity:
+        raise DeclarationError(f"{spec.name} has no identity column to number its rows by")
+    with Scratch(database.spark) as scratch:
+        with cached(incoming):
+            objects = scratch.save(_reject_taken_ids(incoming, table, spec))
+        rejected = reports.publish_table("quarantine", quarantined(objects))
+        new = spec.select(accepted(objects), *FILE_ORDER, f"{quoted(spec.identity)} IS NULL AS id_assigned")
+        numbered = inserts.assign_identity(new, table, spec.identity, FILE_ORDER)
+        inserted = reports.publish_table("inserted", spec.select(numbered, *map(public, FILE_ORDER), "id_assigned"))
+    database.publish_table(spec.name, spec.derive(table.unionByName(spec.select(inserted))))
+    return inserted, rejected
 
 
-def _reject_taken_ids(objects: DataFrame, table: DataFrame) -> DataFrame:
+def _reject_taken_ids(objects: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:
     """Turn down the objects whose supplied id is in the table, or in an earlier accepted object."""
-    place = F.struct(*FILE_ORDER)
-    first_claims = accepted(objects).groupBy(ID).agg(F.min(place).alias("first_claim")).join(table, ID, "left_anti")
-    taken = (F.col(VERDICT) == "accepted") & F.col(ID).isNotNull() & ~place.eqNullSafe(F.col("first_claim"))
+    identity, place = spec.identity, F.struct(*FILE_ORDER)
+    claims = accepted(objects).groupBy(identity).agg(F.min(place).alias("_first_claim"))
+    taken = (F.col(VERDICT) == "accepted") & F.col(identity).isNotNull() & ~place.eqNullSafe(F.col("_first_claim"))
     rejection = {
         VERDICT: F.lit("conflict"),
-        REASON: F.lit(f"the supplied {ID} is already taken"),
-        RAW_TEXT: F.to_json(F.struct(*LOAN_TRANSACTIONS.column_names)),
+        REASON: F.lit(f"the supplied {identity} is already taken"),
+        RAW_TEXT: F.to_json(F.struct(*map(quoted, spec.column_names))),
     }
     judged = {name: F.when(taken, value).otherwise(F.col(name)) for name, value in rejection.items()}
-    return lookup(objects, first_claims, [ID]).withColumns(judged).drop("first_claim")
+    return lookup(objects, claims.join(table, identity, "left_anti"), [identity]).withColumns(judged)
+
+
+def _outcomes(inserted: DataFrame, rejected: DataFrame, spec: TableSpec, shown: dict[str, str]) -> DataFrame:
+    place = ("file_path", "position", *spec.label_sql())
+    values = (
+        quoted(name) if name in spec.column_names else f"CAST(NULL AS {data_type}) AS {quoted(name)}"
+        for name, data_type in shown.items()
+    )
+    added = inserted.selectExpr(
+        *place, "if(id_assigned, 'numbered', 'kept') AS outcome", f"bigint({quoted(spec.identity)}) AS row_id", *values
+    )
+    refused = rejected.where("position IS NOT NULL")
+    outcome = "if(verdict = 'conflict', 'taken', verdict) AS outcome"
+    return added.unionByName(refused.selectExpr(*place, outcome), allowMissingColumns=True)

@@ -118,7 +118,7 @@ def _saved_objects(files: SnapshotFiles, scratch: Scratch) -> Tables:
 def _plan_cascade(objects: Tables, current: int, snapshot: int) -> Tables:
     tables, doomed = {}, {}
     for name, spec in ACCOUNT_TABLES.items():
-        tables[name] = source_rows(objects[name].where(F.col(SNAPSHOT) == current), spec)
+        tables[name] = spec.select(source_rows(objects[name].where(F.col(SNAPSHOT) == current), spec))
         if name in CASCADE_CAUSES:
             doomed[name] = rows_dropped_by(objects[name].where(F.col(SNAPSHOT) == snapshot), tables[name], spec)
     return deletion.cascade_delete(tables, ACCOUNT_TABLES, doomed)
@@ -126,7 +126,7 @@ def _plan_cascade(objects: Tables, current: int, snapshot: int) -> Tables:
 
 def _publish_remaining(marked: Tables, database: OutputFolder) -> None:
     def publish(name: str) -> DataFrame:
-        return database.publish_table(name, marked[name].where(f"NOT {IS_DELETED}").drop(DELETED_BY))
+        return database.publish_table(name, deletion.survivors(marked[name]))
 
     remaining = concurrently_by_name(database.spark, publish, marked)
     before, after = (integrity.orphan_rows(tables, ACCOUNT_TABLES) for tables in (marked, remaining))

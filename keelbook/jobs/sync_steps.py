@@ -12,7 +12,15 @@ from keelbook.session import cached, concurrently_by_name
 from keelbook.sources.outputs import OutputFolder
 from keelbook.sources.scratch import Scratch
 from keelbook.sources.snapshot_files import SnapshotFiles
-from keelbook.sources.snapshot_rows import accepted, typed_objects
+from keelbook.sources.snapshot_rows import accepted, source_rows, typed_objects
+from keelbook.sources.tables import read_table
+
+
+def current_rows(source: str, files: SnapshotFiles, spec: TableSpec, scratch: Scratch) -> DataFrame:
+    """A table as it stands: its stored rows, or those of one snapshot's `files` if it exists only in files."""
+    if spec.stored:
+        return read_table(files.files.sparkSession, source, spec)
+    return scratch.save(spec.select(source_rows(typed_objects(files, spec), spec)))
 
 
 def publish_merged(merge: Merge, output: OutputFolder) -> DataFrame:
@@ -26,7 +34,10 @@ def publish_merged(merge: Merge, output: OutputFolder) -> DataFrame:
 
 
 def merge_flawless_tables(
-    files: SnapshotFiles, output: OutputFolder, merge_table: Callable[[TableSpec, DataFrame], DataFrame]
+    files: SnapshotFiles,
+    output: OutputFolder,
+    merge_table: Callable[[TableSpec, DataFrame], DataFrame],
+    find_flaws: Callable[[DataFrame, TableSpec], DataFrame] = rejection_reasons,
 ) -> tuple[dict[str, str], dict[str, DataFrame]]:
     """Validate each table's files, and pass the rows of those without any flaw to `merge_table`.
 
@@ -37,7 +48,7 @@ def merge_flawless_tables(
     def validate_and_merge(name: str) -> DataFrame | None:
         spec = files.catalog[name]
         with cached(typed_objects(separated, spec)) as objects:
-            flaws = output.publish_report(f"rejections/{name}", rejection_reasons(objects, spec))
+            flaws = output.publish_report(f"rejections/{name}", find_flaws(objects, spec))
             return merge_table(spec, accepted(objects)) if flaws.isEmpty() else None
 
     with Scratch(output.spark) as scratch:

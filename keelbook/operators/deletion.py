@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.catalog import Catalog, TableSpec
-from keelbook.errors import DeclarationError
 from keelbook.functions.sql import literal, quoted, struct_sql
 from keelbook.operators.integrity import Tables, key_names, keyed, parent_keys
 from keelbook.operators.relational import lookup, union_all
@@ -17,24 +16,43 @@ DIRECT = "direct"
 IS_DELETED = f"size({DELETED_BY}) > 0"
 
 
-def cascade_delete(tables: Tables, catalog: Catalog, doomed: Tables) -> dict[str, DataFrame]:
-    """Mark the rows whose primary keys `doomed` lists per table, and all rows that cascade from them.
+def cascade_delete(
+    tables: Tables, catalog: Catalog, doomed: Tables | None = None, gone: Tables | None = None
+) -> dict[str, DataFrame]:
+    """Mark the rows whose primary keys `doomed` lists per table, and all that cascade from them or from rows `gone`.
 
     Every table comes back with the array `DELETED_BY`. It holds `DIRECT` and the names of the deleted
-    parents, as they apply, and is empty for a row that stays.
+    parents, as they apply, and is empty for a row that stays. Where cascading keys form a circle, the
+    tables are marked again and again, until a pass finds no further row.
     """
-    marked: dict[str, DataFrame] = {}
-    for spec in (spec for spec in catalog.parents_first() if spec.name in tables):
-        rows = spec.select(tables[spec.name], f"CAST(array() AS array<string>) AS {DELETED_BY}")
-        if spec.name in doomed:
-            rows = _mark(rows, spec, spec.primary_key, keyed(doomed[spec.name], spec, spec.primary_key), DIRECT)
-        for key in (key for key in spec.foreign_keys if key.cascade and key.parent in tables):
-            if key.parent == spec.name:
-                raise DeclarationError(f"{spec.name} cannot cascade to itself")
-            deleted_parents = parent_keys(marked[key.parent].where(IS_DELETED), catalog, key)
-            rows = _mark(rows, spec, key.columns, deleted_parents, key.parent)
-        marked[spec.name] = rows
-    return marked
+    doomed, gone = doomed or {}, gone or {}
+    order = [spec for spec in catalog.parents_first(cascades_only=True) if spec.name in tables]
+    deleted = {name: catalog[name].select(rows) for name, rows in gone.items()}
+    found_before = 0
+    while True:
+        marked, awaited = {}, set()
+        for spec in order:
+            rows = tables[spec.name].withColumn(DELETED_BY, F.array().cast("array<string>"))
+            if spec.name in doomed:
+                rows = _mark(rows, spec, spec.primary_key, keyed(doomed[spec.name], spec, spec.primary_key), DIRECT)
+            for key in (key for key in spec.foreign_keys if key.cascade):
+                if key.parent in tables and key.parent not in marked:
+                    awaited.add(key.parent)
+                if key.parent in deleted:
+                    rows = _mark(rows, spec, key.columns, parent_keys(deleted[key.parent], catalog, key), key.parent)
+            marked[spec.name] = rows
+            earlier = [spec.select(gone[spec.name])] if spec.name in gone else []
+            deleted[spec.name] = union_all([*earlier, spec.select(rows.where(IS_DELETED))])
+        deleted |= {name: materialize(deleted[name]) for name in awaited}
+        found = sum(deleted[name].count() for name in awaited)
+        if found == found_before:
+            return marked
+        found_before = found
+
+
+def survivors(marked: DataFrame) -> DataFrame:
+    """The rows of a table out of `cascade_delete` that stay."""
+    return marked.where(f"NOT {IS_DELETED}").drop(DELETED_BY)
 
 
 def count_dependents(tables: Tables, catalog: Catalog, root: str, doomed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelbook.catalog import Catalog, ForeignKey, TableSpec
@@ -10,6 +10,7 @@ from keelbook.errors import IntegrityError
 from keelbook.functions.sql import literal, quoted
 from keelbook.operators.relational import union_all
 from keelbook.sources.constants import empty_frame
+from keelbook.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -39,18 +40,32 @@ def missing_parents(tables: Tables, catalog: Catalog) -> DataFrame:
     return union_all(found)
 
 
-def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False) -> DataFrame:
-    """One row per row and foreign key that finds no parent; with `links`, per unenforced link instead."""
+def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False, parents: Tables | None = None) -> DataFrame:
+    """One row per row and foreign key that finds no parent; with `links`, per unenforced link instead.
+
+    The parents are sought in the same `tables`, unless other `parents` are given. One shuffle of distinct
+    values finds those that are missing, for all keys together. Only tables that hold any are read again.
+    """
     found = [_no_rows(tables, "table_name string, column_name string, row_key string, link_value string")]
-    for spec, key in _checkable_keys(tables, catalog, links):
-        orphans = _children(tables, spec, key, "*").join(
-            parent_keys(tables[key.parent], catalog, key), key_names(key.columns), "left_anti"
-        )
+    keys: dict[str, dict[int, ForeignKey]] = {}
+    for number, (spec, key) in enumerate(_checkable_keys(tables, catalog, links)):
+        keys.setdefault(spec.name, {})[number] = key
+    if not keys:
+        return found[0]
+
+    missing, broken_keys = _missing_values(tables, parents or tables, catalog, keys)
+    for spec in (catalog[name] for name in keys if keys[name].keys() & broken_keys):
+        broken = {number: key for number, key in keys[spec.name].items() if number in broken_keys}
+        held = tables[spec.name].selectExpr("*", _held_values_sql(spec, broken, catalog))
         # After a merge on another key, the primary key alone may no longer tell rows apart.
         row_key = _text_sql(list(dict.fromkeys((*spec.primary_key, *spec.merge_key))) or spec.column_names)
-        found.append(
-            orphans.selectExpr(*_labels(spec, key), f"{row_key} AS row_key", f"{_text_sql(key.columns)} AS link_value")
+        details = " ".join(
+            f"WHEN {number} THEN struct({', '.join(_labels(spec, key))}, {row_key} AS row_key, "
+            f"{_text_sql(key.columns)} AS link_value)"
+            for number, key in broken.items()
         )
+        orphans = held.join(missing, ["_key_no", "_value"], "left_semi")
+        found.append(orphans.selectExpr(f"CASE _key_no {details} END AS orphan").select("orphan.*"))
     return union_all(found)
 
 
@@ -94,6 +109,48 @@ def _checkable_keys(tables: Tables, catalog: Catalog, links: bool) -> Iterator[t
         yield from ((spec, key) for key in (spec.links if links else spec.foreign_keys) if key.parent in tables)
 
 
+def _missing_values(
+    children: Tables, parents: Tables, catalog: Catalog, keys: Mapping[str, Mapping[int, ForeignKey]]
+) -> tuple[DataFrame, set[int]]:
+    """Each `_key_no` and `_value` that a child holds and no parent has, and the numbers of those keys."""
+    sides = []
+    for name, numbered in keys.items():
+        sides.append(children[name].selectExpr(_held_values_sql(catalog[name], numbered, catalog), "false AS _exists"))
+        for number, key in numbered.items():
+            values = parent_keys(parents[key.parent], catalog, key)
+            value = _value_sql(values.columns)
+            sides.append(values.selectExpr(f"{number} AS _key_no", f"{value} AS _value", "true AS _exists"))
+    values = union_all(sides).where("_value IS NOT NULL").groupBy("_key_no", "_value")
+    missing, seen = values.agg(F.bool_or("_exists").alias("_exists")).where("NOT _exists"), Observation()
+    missing = materialize(missing.drop("_exists").observe(seen, F.collect_set("_key_no").alias("numbers")))
+    return missing, set(seen.get["numbers"])
+
+
+def _held_values_sql(spec: TableSpec, keys: Mapping[int, ForeignKey], catalog: Catalog) -> str:
+    """A generator of a row's `_value` for each `_key_no`, spelled as the parent would spell it."""
+    held = []
+    for number, key in keys.items():
+        types = (catalog[key.parent].column(name).type for name in key.parent_columns)
+        parts = [
+            part if spec.column(name).type == wanted else _respelled_sql(part, wanted)
+            for name, part, wanted in zip(key.columns, spec.key_sql(key.columns), types)
+        ]
+        held.append(f"{number}, {_value_sql(parts)}")
+    return f"stack({len(held)}, {', '.join(held)}) AS (_key_no, _value)"
+
+
+def _respelled_sql(value: str, data_type: str) -> str:
+    """A value as the text of its equal in another type, if it has one."""
+    converted = f"try_cast({value} AS {data_type})"
+    return f"if({converted} = {value}, string({converted}), string({value}))"
+
+
+def _value_sql(parts: Sequence[str]) -> str:
+    """The parts of a key as one text, each but the last after its length. It is null if any part is."""
+    *leading, last = (f"string({part})" for part in parts)
+    return f"concat({''.join(f'length({part}), {literal(":")}, {part}, ' for part in leading)}{last})"
+
+
 def _children(tables: Tables, spec: TableSpec, key: ForeignKey, *extra: str) -> DataFrame:
     """The rows that `key` applies to: one with a null part passes unchecked."""
     filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key.columns)

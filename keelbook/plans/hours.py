@@ -173,19 +173,13 @@ def link_time_logs(time_logs: DataFrame, periods: DataFrame, weeks: WorkWeek = W
     `link_status` is `kept`, `existing`, `new` or `unlinked`.
     """
     choices = periods.groupBy(*PERIOD_KEY).agg(F.min("period_id").alias("found_id"), F.min("is_new").alias("is_new"))
-    logs = time_logs.withColumns(
+    unreported = time_logs.where("period_id IS NULL").withColumns(
         {"period_year": F.year("work_date"), "period_month": F.month("work_date"), "period_week": weeks.period_number()}
     )
-    status = """CASE
-        WHEN period_id IS NOT NULL THEN 'kept'
-        WHEN found_id IS NULL THEN 'unlinked'
-        WHEN is_new THEN 'new'
-        ELSE 'existing'
-    END"""
-    linked = lookup(logs, choices, PERIOD_KEY).withColumns(
-        {"link_status": F.expr(status), "period_id": F.coalesce("period_id", "found_id")}
-    )
-    return TIME_LOGS.derive(linked, "link_status")
+    linked = lookup(unreported, choices, PERIOD_KEY).withColumn("period_id", F.col("found_id"))
+    status = "CASE WHEN found_id IS NULL THEN 'unlinked' WHEN is_new THEN 'new' ELSE 'existing' END"
+    kept = TIME_LOGS.derive(time_logs.where("period_id IS NOT NULL"), "'kept' AS link_status")
+    return kept.unionByName(TIME_LOGS.derive(linked, f"{status} AS link_status"))
 
 
 def car_double_booking(time_logs: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.catalog import TableSpec
-from keelbook.functions.sql import literal
-from keelbook.operators.integrity import key_names, keyed
-from keelbook.operators.merge import Merge, MergeOptions, merge
+from keelbook.catalog import Catalog, TableSpec
+from keelbook.functions.sql import literal, quoted, struct_sql
+from keelbook.operators.deletion import IS_DELETED, cascade_delete
+from keelbook.operators.integrity import Tables, key_names, keyed
+from keelbook.operators.merge import ACTION, Merge, MergeOptions, merge
 from keelbook.operators.relational import union_all
 from keelbook.sources.constants import constant_frame
 from keelbook.sources.snapshot_rows import accepted, has_sound_file, last_in_file_order, source_rows
@@ -40,6 +41,39 @@ def rows_dropped_by(objects: DataFrame, rows: DataFrame, spec: TableSpec) -> Dat
     return dropped.drop(*key_names(key))
 
 
+def deleted_rows(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows of a table that a merge deleted. Those that it keeps also keep their key and identity as they are."""
+    row_key = f"{struct_sql(dict.fromkeys((*spec.match_key, spec.identity or spec.match_key[0])))} AS _row_key"
+    return spec.select(spec.select(before, row_key).join(after.selectExpr(row_key), "_row_key", "left_anti"))
+
+
+def follow_cascades(before: Tables, merged: Tables, catalog: Catalog) -> dict[str, DataFrame]:
+    """The tables that the deletes of the `merged` ones can reach, each with `ACTION` and marked by `cascade_delete`."""
+    reached = {
+        name: merged[name] if name in merged else catalog[name].derive(before[name], f"'NONE' AS {ACTION}")
+        for name in catalog.cascade_targets(*merged)
+    }
+    parents = {key.parent for name in reached for key in catalog[name].foreign_keys if key.cascade}
+    gone = {name: deleted_rows(before[name], merged[name], catalog[name]) for name in parents & merged.keys()}
+    return cascade_delete(reached, catalog, gone=gone)
+
+
+def row_actions(before: DataFrame, marked: DataFrame, orphans: DataFrame, spec: TableSpec) -> DataFrame:
+    """What a merge and its cascades did to each row of a table whose key is its first column."""
+    row_id = f"bigint({quoted(spec.columns[0].name)}) AS row_id"
+    text = next((quoted(column.name) for column in spec.columns if column.type == "string"), "string(NULL)")
+    stayed = marked.selectExpr(
+        row_id, f"if({IS_DELETED}, 'CASCADE', {ACTION}) AS action", f"if({IS_DELETED}, NULL, {text}) AS row_text"
+    )
+    went = deleted_rows(before, marked, spec).selectExpr(row_id, "'DELETE'", "NULL")
+    orphaned = orphans.where(F.col("table_name") == spec.name).selectExpr("bigint(row_key) AS row_id", "true AS lost")
+    return (
+        stayed.union(went)
+        .join(orphaned.distinct(), "row_id", "left")
+        .selectExpr(*spec.label_sql(), "row_id", "action", "row_text", "lost IS NOT NULL AS is_orphan")
+    )
+
+
 def sync_summary(statuses: Mapping[str, str], counts: list[tuple[str, DataFrame]], orphans: DataFrame) -> DataFrame:
     """One row per table. Each frame of `counts` adds its columns to those `SUMMARY_COUNTS` of its table."""
     known = ({"table_name": table, "status": status} for table, status in statuses.items())

@@ -59,8 +59,9 @@ def brute_force_import(source: str) -> list[tuple]:
             matched = [row for row in old if key_of(spec, row) in offered]
             kept = [{**offered[key_of(spec, row)], spec.primary_key[0]: row[spec.primary_key[0]]} for row in matched]
             new = [offered[key] for key in offered.keys() - {key_of(spec, row) for row in old}]
-            outcomes[name] = ("merged", len(new), sum(a != b for a, b in zip(matched, kept)), len(old) - len(kept))
-            tables[name] = kept + new
+            if len({row[spec.primary_key[0]] for row in kept + new}) == len(kept + new) or not spec.merge_key:
+                outcomes[name] = ("merged", len(new), sum(a != b for a, b in zip(matched, kept)), len(old) - len(kept))
+                tables[name] = kept + new
 
     def orphans(spec: TableSpec) -> int:
         allowed = {
@@ -236,3 +237,20 @@ def test_periods_and_links_appear_together_and_a_second_run_adds_nothing(spark,
     second = hours.link_time_logs(spark, f"{out}/database")
     assert rows_of(second.drop("link_status")) == rows_of(first.drop("link_status"))
     assert hours.register_periods(spark, f"{out}/database").where("is_new").isEmpty()
+
+
+def test_a_table_whose_merge_would_repeat_a_primary_key_is_rejected(spark, tmp_path, out):
+    week = {"project_id": 1, "period_year": 2020, "period_month": 1, "first_of_week": "2020-01-01"}
+    offered = [{**week, "period_id": 7, "period_week": 1}, {**week, "period_id": 1, "period_week": 2}]
+    files = [snapshot_file(3, "reported_periods", offered)]
+    source = write_database(tmp_path / "db", reported_periods=[week], snapshot_files=files)
+    summary = imports.import_snapshot(spark, source, out, catalog=BUSINESS.only("reported_periods"))
+    assert rows_of(summary) == [("reported_periods", "rejected", 0, 0, 0, 1, 0)]
+    (flaw,) = stored_rows(f"{out}/reports/rejections", "reported_periods")
+    assert flaw["reason"] == 'the primary key {"period_id":1} would occur 2 times'
+
+
+def test_two_periods_with_one_id_fail_the_link_run(spark, tmp_path):
+    periods = [{"period_id": 1, "period_week": week} for week in (1, 2)]
+    with pytest.raises(IntegrityError, match="repeats a key.*period_id"):
+        hours.link_time_logs(spark, write_database(tmp_path, reported_periods=periods, time_logs=[{"period_id": 1}]))

@@ -81,5 +81,21 @@ def test_declarations_survive_json_and_are_checked():
     assert Catalog.from_json(BUSINESS.to_json()) == BUSINESS
     with pytest.raises(DeclarationError, match="no column zip"):
         replace(CITIES, merge_key=("zip",))
-    with pytest.raises(DeclarationError, match="circle"):
-        Catalog([SHOPS, replace(CITIES, foreign_keys=(ForeignKey(("code",), "shops", ("id",)),))]).parents_first()
+    with pytest.raises(DeclarationError, match="same schema and name"):
+        Catalog([SHOPS, replace(SHOPS, name="Shops")])
+
+
+def test_a_delete_cascades_through_a_table_that_names_itself(spark):
+    reports_to = ForeignKey(("boss",), "people", ("id",), cascade=True)
+    people = TableSpec("s", "people", (ColumnSpec("id", "int"), ColumnSpec("boss", "int")), ("id",))
+    rows = tuples_frame(spark, [(1, 3), (2, 1), (3, 2), (4, 3), (5, 5), (6, 9)], "id int, boss int")
+    catalog = Catalog([replace(people, foreign_keys=(reports_to,))])
+    marked = deletion.cascade_delete({"people": rows}, catalog, {"people": rows.where("id = 1")})
+    assert rows_of(deletion.survivors(marked["people"]), "id") == [(5,), (6,)]
+
+
+def test_a_table_without_orphans_is_read_only_for_its_distinct_values(spark, tables, tmp_path):
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / name))
+    orphans = integrity.orphan_rows({name: spark.read.parquet(str(tmp_path / name)) for name in tables}, CATALOG)
+    assert {path.split("/")[-2] for path in orphans.inputFiles()} & tables.keys() == {"shops"}
