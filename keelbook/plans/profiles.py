@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelbook.catalog import Catalog
+from keelbook.catalog import Catalog, TableSpec
 from keelbook.catalog.business import FILL_UPS
+from keelbook.functions.numbers import finite_sql
 from keelbook.functions.sql import any_sql, literal, quoted
 from keelbook.functions.text import fold
 from keelbook.operators.integrity import Tables
@@ -19,6 +20,15 @@ QUANTILE_ACCURACY = 1_000
 # 2^14 HyperLogLog buckets give a standard error of 0.8%; small counts are nearly exact.
 SKETCH_BITS = 14
 
+# What a value of each type adds to a control total. Any other number adds itself.
+VALUE_MEASURES = {
+    "bigint": "CAST({} AS decimal(20,0))",
+    "string": "length({})",
+    "binary": "length({})",
+    "boolean": "int({})",
+    **dict.fromkeys(("date", "timestamp_ntz", "timestamp"), "unix_date(date({}))"),
+}
+
 
 def null_counts(spark: SparkSession, tables: Tables, catalog: Catalog) -> DataFrame:
     """One row per table and stored column, with the table's rows and the column's nulls."""
@@ -34,12 +44,22 @@ def null_counts(spark: SparkSession, tables: Tables, catalog: Catalog) -> DataFr
             for name in spec.column_names
         )
         per_column = tables[spec.name].selectExpr(f"inline(array({columns}))")
-        counts.append(
-            per_column.selectExpr(f"{literal(spec.schema)} AS schema_name", f"{literal(spec.name)} AS table_name", "*")
-        )
+        counts.append(per_column.selectExpr(*spec.label_sql(), "*"))
     return union_all(counts)
 
 
+def column_totals(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Control totals of a table: per column, the rows, the non-null values, and the sum of their `VALUE_MEASURES`."""
+    columns = []
+    for name, data_type in rows.dtypes:
+        total = finite_sql(f"double(try_sum({VALUE_MEASURES.get(data_type, '{}').format(quoted(name))}))")
+        columns.append(
+            f"struct({literal(name)} AS column_name, {name in spec.computed} AS is_computed, count(*) AS row_count, "
+            f"count({quoted(name)}) AS value_count, {total} AS value_total)"
+        )
+    return rows.selectExpr(f"inline(array({', '.join(columns)}))").selectExpr(*spec.label_sql(), "*")
+
+
 def mpg_quantiles(fill_ups: DataFrame, cars: DataFrame) -> DataFrame:
     """The 10th, 50th and 90th percentile of fuel economy per make, model and year."""
     measured = FILL_UPS.derive(fill_ups.where("gallons > 0 AND tank_miles > 0"))

@@ -15,8 +15,9 @@ from keelbook.catalog import BUSINESS
 from keelbook.errors import IntegrityError, SchemaMismatchError
 from keelbook.jobs import exports, merges, profiles
 from keelbook.jobs.sql import with_shared
-from keelbook.sources import snapshot_export
-from tests.support import rows_of, run_sql, stored_rows, write_database
+from keelbook.sources import snapshot_export, text_files
+from keelbook.sources.location import Location
+from tests.support import assert_same_rows, frame, rows_of, run_sql, stored_rows, write_database
 
 PARSERS = {
     "date": date.fromisoformat,
@@ -121,3 +122,52 @@ def test_a_restore_that_differs_is_not_published(spark, tmp_path, out, monkeypat
     with pytest.raises(IntegrityError, match="the restored invoices differs"):
         exports.snapshot_round_trip(spark, write_database(tmp_path / "db", invoices=[{}]), out)
     assert not Path(out, "restored").exists()
+
+
+def test_a_rendering_of_sixteen_megabytes_survives_the_round_trip(spark, tmp_path):
+    source = write_database(tmp_path, invoices=[{"rendered_invoice": bytes(range(256)) * (1 << 16)}, {}])
+    restored = exports.snapshot_round_trip(spark, source, tables=["invoices"])
+    assert rows_of(restored, "length(rendered_invoice)") == [(None,), (16 << 20,)]
+
+
+@pytest.mark.parametrize("layout", ["array", "lines"])
+def test_wide_rows_give_files_of_bounded_size(spark, tmp_path, monkeypatch, layout):
+    monkeypatch.setattr(text_files, "BYTES_PER_FILE", 20_000)
+    lengths = [0, 9000, 3, 50_000, *[4000] * 20, *[1] * 150]
+    invoices = frame(spark, "invoices", [{"notes": "x" * length} for length in lengths]).coalesce(1)
+    snapshot_export.write_json(invoices, BUSINESS["invoices"], Location(spark, str(tmp_path / "json")), layout, 100)
+    texts = [part.read_text() for part in sorted((tmp_path / "json").glob("part-*"))]
+    files = [json.loads(text) if layout == "array" else list(map(json.loads, text.splitlines())) for text in texts]
+    assert [len(row["notes"]) for rows in files for row in rows] == lengths
+    assert all(len(rows) <= 100 and len(json.dumps(rows[1:], separators=",:")) <= 20_000 for rows in files)
+
+
+def test_the_xml_export_accounts_for_what_another_parser_finds(spark, any_source, out):
+    def measure(text: str, data_type: str) -> float:
+        if data_type in ("date", "timestamp_ntz"):
+            return (date.fromisoformat(text[:10]) - date(1970, 1, 1)).days
+        if data_type in ("string", "binary"):
+            return len(base64.b64decode(text) if data_type == "binary" else text)
+        return text == "true" if data_type == "boolean" else float(text)
+
+    found, expected = rows_of(exports.export_database_xml(spark, any_source, out)), []
+    for name, spec in BUSINESS.stored().items():
+        dataset, stored = Path(out, f"[{spec.schema}].[{name}].xml"), stored_rows(any_source, name)
+        elements = [element for part in dataset.glob("part-*") for element in ElementTree.parse(part).getroot()]
+        assert [element.tag for element in elements] == [name] * len(stored) and dataset.exists() == bool(stored)
+        for column, data_type in spec.derive(frame(spark, name)).dtypes:
+            texts = [element.attrib[column] for element in elements if column in element.attrib]
+            if data_type == "string":
+                originals = (row[column] for row in stored if row[column] is not None)
+                assert sorted(texts) == sorted(text.replace("\x01", "").replace("\uffff", "") for text in originals)
+            total = float(sum(measure(text, data_type) for text in texts)) if texts else None
+            expected.append((spec.schema, name, column, column in spec.computed, len(elements), len(texts), total))
+    assert_same_rows(found, expected)
+
+
+def test_a_table_that_fails_does_not_stop_the_xml_export(spark, tmp_path, out):
+    source = write_database(tmp_path / "db", fill_ups=[{"gallons": 2, "cost_per_gallon": 3}])
+    Path(source, "cars.parquet").write_text("not a table")
+    found = exports.export_database_xml(spark, source, out, catalog=BUSINESS.only("cars", "fill_ups"))
+    assert rows_of(found.where("column_name = 'extended_cost'"), "is_computed", "value_total") == [(True, 6.0)]
+    assert Path(out, "[vehicles].[cars].xml.err").exists()
