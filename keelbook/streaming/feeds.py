@@ -10,6 +10,7 @@ from keelbook.sources.outputs import OutputFolder
 from keelbook.sources.tables import locate_table, read_table
 
 BACKFILL_BATCHES = 3
+MAX_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def folder_stream(folder: Location, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
@@ -21,7 +22,7 @@ def folder_stream(folder: Location, spec: TableSpec, files_per_batch: int | None
 
 
 def backfill_stream(source: str, spec: TableSpec, output: OutputFolder, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """All rows of a stored table as a stream of about `batches` batches.
+    """All rows of a stored table as a stream of about `batches` batches, or more if those would be too large.
 
     A file stream takes whole files. A table with enough of them is streamed where it lies; a smaller one
     is first split, in its stored order, into the job's output folder.
@@ -36,4 +37,5 @@ def backfill_stream(source: str, spec: TableSpec, output: OutputFolder, batches:
     if files < batches or not folder.is_folder() or (feeds.location / spec.name).exists():
         folder = feeds.publish(spec.name, split)
         files = len(folder.names())
-    return folder_stream(folder, spec, ceil(files / batches))
+    batch_bytes = MAX_BATCH_BYTES_PER_CORE * output.spark.sparkContext.defaultParallelism
+    return folder_stream(folder, spec, ceil(files / max(batches, ceil(folder.size() / batch_bytes))))

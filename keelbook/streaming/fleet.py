@@ -9,7 +9,8 @@ from keelbook.plans.fleet import first_reaching_fill_ups, ledger, open_schedules
 from keelbook.plans.monthly_costs import MONTH_KEY
 from keelbook.session import cached
 from keelbook.sources.outputs import OutputFolder
-from keelbook.streaming.sinks import BatchTable, MaintainedTable, maintain_aggregate
+from keelbook.streaming.keys import clustered, touched_by
+from keelbook.streaming.sinks import BATCH, BatchTable, MaintainedTable, maintain_aggregate, newest_by
 
 # Fill-ups that agree in these columns are one purchase, entered more than once.
 PURCHASE = ("car_id", "filled_at", "cost_per_gallon", "gallons", "total_miles")
@@ -50,15 +51,18 @@ def unique_fill_ups(fill_ups: DataFrame, output: OutputFolder) -> MaintainedTabl
 def maintenance_alerts(fill_ups: DataFrame, car_records: DataFrame, output: OutputFolder) -> MaintainedTable:
     """One alert per open item of the fixed `car_records`, naming the earliest fill-up that reaches its mileage.
 
-    Every batch reads all open items anyway, so it writes the alerts, which are fewer, in full.
+    A batch reads the items and alerts of its own cars, and writes the alerts that it raises or moves earlier.
     """
-    alerts = BatchTable(output / "alerts", ALERT)
+    items = output.publish_table("open_items", clustered(open_schedules(car_records), "car_id"))
+    alerts = BatchTable(output / "alerts", ALERT, newest_by("schedule_id"), lookup_key="car_id")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.select("fill_up_id", "car_id", "filled_at", "total_miles")) as readings:
-            raised = first_reaching_fill_ups(open_schedules(car_records), readings)
-            earliest = F.min_by(F.struct(*raised.columns), F.struct("filled_at", "fill_up_id")).alias("alert")
-            candidates = alerts.read(batch_id).unionByName(raised)
-            alerts.replace(batch_id, candidates.groupBy("schedule_id").agg(earliest).select("alert.*"))
+            of_these_cars = touched_by(readings, "car_id")
+            raised = first_reaching_fill_ups(of_these_cars(items), readings)
+            candidates = of_these_cars(alerts.versions(batch_id)).unionByName(raised, allowMissingColumns=True)
+            order = F.struct("filled_at", "fill_up_id", F.col(BATCH).isNull())
+            earliest = candidates.groupBy("schedule_id").agg(F.min_by(F.struct("*"), order).alias("alert"))
+            alerts.add(batch_id, earliest.select("alert.*").where(F.col(BATCH).isNull()))
 
     return MaintainedTable(fill_ups, on_batch, alerts, output)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from keelbook.functions.numbers import finite_sql
 from keelbook.functions.weeks import WorkWeek
 from keelbook.functions.worktime import worked_minutes
+from keelbook.operators.relational import lookup
 from keelbook.plans import hours
 from keelbook.session import cached
 from keelbook.sources.outputs import OutputFolder
-from keelbook.streaming.sinks import BatchTable, MaintainedTable, maintain_aggregate
+from keelbook.streaming.keys import touched_by
+from keelbook.streaming.sinks import BATCH, BatchTable, MaintainedTable, maintain_aggregate
 
 LOG = "invoice_id bigint, time_log_id bigint, project_id bigint, work_date date, hours double"
 INVOICE = "invoice_id bigint, customer_id bigint, invoice_date date"
@@ -30,11 +32,15 @@ def invoiced_time(
     """Each log, priced by the fixed `projects`, as soon as both it and its invoice have arrived.
 
     Without a watermark, a stream-stream join would hold every log forever, and all logs of one invoice in
-    one state partition. Here only unmatched logs wait, in a table, and each batch is an ordinary join
-    that Spark can split.
+    one state partition. Here only unmatched logs wait, in a table that is appended to: a log stops waiting
+    because its invoice is known. A batch reads the stored rows of its own invoice ids and no others.
     """
-    known = BatchTable(output / "known_invoices", INVOICE, resolve=lambda versions: versions)
-    waiting = BatchTable(output / "waiting_logs", LOG)
+
+    def still_waiting(logs: DataFrame) -> DataFrame:
+        return lookup(logs, known.read().select("invoice_id"), ["invoice_id"], "left_anti")
+
+    known = BatchTable(output / "known_invoices", INVOICE, lambda versions: versions, lookup_key="invoice_id")
+    waiting = BatchTable(output / "waiting_logs", LOG, still_waiting, lookup_key="invoice_id")
     billed = BatchTable(output / "invoiced_time", BILLED_LOG)
 
     log = F.struct("invoice_id", "time_log_id", "project_id", "work_date", (worked_minutes() / 60).alias("hours"))
@@ -48,12 +54,15 @@ def invoiced_time(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            known.add(batch_id, batch.where("invoice IS NOT NULL").select("invoice.*"))
-            logs = waiting.read(batch_id).unionByName(batch.where("log IS NOT NULL").select("log.*"))
-            with cached(logs.join(known.read().withColumn("is_known", F.lit(True)), "invoice_id", "left")) as joined:
-                billed.add(batch_id, _priced(joined.where("is_known"), projects))
-                waiting.replace(batch_id, joined.where("is_known IS NULL").select(*logs.columns))
+        with cached(batch.withColumn("invoice_id", F.coalesce("log.invoice_id", "invoice.invoice_id"))) as arrived:
+            new_logs, new_invoices = (arrived.dropna(subset=kind).select(f"{kind}.*") for kind in ("log", "invoice"))
+            of_these_invoices = touched_by(arrived, "invoice_id")
+            known.add(batch_id, new_invoices)
+            present = of_these_invoices(known.read())
+            released = lookup(of_these_invoices(waiting.versions(batch_id)), new_invoices, ["invoice_id"], "left_semi")
+            ready = lookup(new_logs.unionByName(released.drop(BATCH)), present, ["invoice_id"], "inner")
+            billed.add(batch_id, _priced(ready, projects))
+            waiting.add(batch_id, lookup(new_logs, present, ["invoice_id"], "left_anti"))
 
     return MaintainedTable(arrivals, on_batch, billed, output)
 

@@ -11,6 +11,7 @@ from keelbook.operators.relational import last_per_key
 from keelbook.session import default_settings
 from keelbook.sources.constants import empty_frame
 from keelbook.sources.outputs import OutputFolder
+from keelbook.streaming.keys import clustered
 
 BATCH = "_batch"
 CHANGES_PER_FULL_COPY = 32
@@ -31,13 +32,15 @@ class BatchTable:
 
     `resolve` reduces all written versions of rows to the current ones. After `changes_per_copy` folders
     of changes, a batch writes the resolved table in full; readers start at the newest such copy. A batch
-    that runs again after a restart finds its folder and writes nothing.
+    that runs again after a restart finds its folder and writes nothing. With a `lookup_key`, changes are
+    written in its order and full copies are `clustered` by it.
     """
 
     folder: OutputFolder
     ddl: str
     resolve: Callable[[DataFrame], DataFrame] | None = None
     changes_per_copy: int = CHANGES_PER_FULL_COPY
+    lookup_key: str | None = None
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         """Record the new or changed rows of a batch."""
@@ -45,11 +48,11 @@ class BatchTable:
         if self.resolve and len(changes) >= self.changes_per_copy:
             self.replace(batch_id, self.resolve(_stamped(rows, batch_id).unionByName(self.versions(batch_id))))
         else:
-            self._publish(batch_id, "changes", rows)
+            self._publish(batch_id, "changes", rows.sortWithinPartitions(self.lookup_key) if self.lookup_key else rows)
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Record the whole table as it stands after a batch."""
-        self._publish(batch_id, "full", rows)
+        self._publish(batch_id, "full", clustered(rows, self.lookup_key) if self.lookup_key else rows)
 
     def versions(self, before_batch: int | None = None) -> DataFrame:
         """The written rows, superseded ones included, each with the `BATCH` that wrote it."""

@@ -7,16 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keelbook.catalog import BUSINESS
 from keelbook.catalog.business import LOAN_TRANSACTIONS
 from keelbook.jobs import streams
 from keelbook.jobs.sql import plain_sql, statement_names
 from keelbook.sources.location import Location
 from keelbook.sources.outputs import open_output
-from keelbook.streaming import sinks
+from keelbook.streaming import feeds, sinks
 from keelbook.streaming.feeds import folder_stream
+from keelbook.streaming.fleet import maintenance_alerts
+from keelbook.streaming.hours import invoiced_time
+from keelbook.streaming.keys import touched_by
 from keelbook.streaming.loans import running_balances
 from keelbook.streaming.sinks import BatchTable, MaintainedTable, newest_by
-from tests.support import Stopped, arrow_table, assert_matches_sql, rows_of, tuples_frame
+from tests.support import Stopped, arrow_table, assert_matches_sql, frame, rows_of, tuples_frame
 
 
 @pytest.mark.parametrize("name", [name for name in statement_names() if name.startswith("stream_")])
@@ -71,3 +75,63 @@ def test_readers_start_at_the_newest_full_copy(spark, out):
     assert rows_of(table.read()) == [(0, 0), (1, 0), (2, 0), (3, 0), (9, 3)]
     assert rows_of(table.read(before_batch=2)) == [(0, 0), (1, 0), (9, 1)]
     assert rows_of(table.versions().where("key = 9"), "value") == [(2,), (3,)]
+
+
+class Inbox:
+    """A folder in which rows of one table arrive."""
+
+    def __init__(self, spark, parent: Path, table: str) -> None:
+        self._folder, self._spec = parent / table, BUSINESS[table]
+        self._folder.mkdir()
+        self.stream = folder_stream(Location(spark, str(self._folder)), self._spec)
+
+    def deliver(self, rows: list[dict]) -> None:
+        pq.write_table(arrow_table(self._spec, rows), self._folder / f"{len(list(self._folder.iterdir()))}.parquet")
+
+
+def rows_written(out: str, batch_id: int) -> dict[str, int]:
+    return {part.parent.name: pq.read_table(part).num_rows for part in Path(out).glob(f"*/{batch_id:010d}-*")}
+
+
+def test_a_small_batch_of_logs_or_invoices_writes_only_the_rows_that_it_affects(spark, tmp_path, out):
+    logs, invoices = Inbox(spark, tmp_path, "time_logs"), Inbox(spark, tmp_path, "invoices")
+    billed = invoiced_time(logs.stream, invoices.stream, frame(spark, "projects"), open_output(spark, out, "billed"))
+    logs.deliver([{"invoice_id": number // 2 + 1} for number in range(1000)])
+    invoices.deliver([{}] * 300)
+    assert billed.catch_up().count() == 600
+    invoices.deliver([{"invoice_id": 400}])
+    assert billed.catch_up().count() == 602
+    logs.deliver([{"time_log_id": 2000, "invoice_id": 400}, {"time_log_id": 2001, "invoice_id": 401}])
+    assert billed.catch_up().count() == 603
+    assert [rows_written(out, batch_id) for batch_id in (1, 2)] == [
+        {"known_invoices": 1, "invoiced_time": 2, "waiting_logs": 0},
+        {"known_invoices": 0, "invoiced_time": 1, "waiting_logs": 1},
+    ]
+
+
+def test_a_small_batch_of_fill_ups_writes_only_the_alerts_that_it_moves(spark, tmp_path, out):
+    fill_ups = Inbox(spark, tmp_path, "fill_ups")
+    items = [{"row_source": "MaintenanceSchedules", "car_id": car, "miles": 1} for car in range(1, 501)]
+    alerts = maintenance_alerts(fill_ups.stream, frame(spark, "car_records", items), open_output(spark, out, "alerts"))
+    fill_ups.deliver([{"car_id": car} for car in range(1, 501)])
+    alerts.catch_up()
+    earlier, later = {"car_id": 7, "filled_at": "2019-01-01"}, {"car_id": 8, "filled_at": "2021-01-01"}
+    fill_ups.deliver([{**earlier, "fill_up_id": 900}, {**later, "fill_up_id": 901}])
+    assert rows_of(alerts.catch_up().where("car_id IN (7, 8)"), "car_id", "fill_up_id") == [(7, 900), (8, 8)]
+    assert [rows_written(out, batch_id) for batch_id in (0, 1)] == [{"alerts": 500}, {"alerts": 1}]
+
+
+def test_the_keys_of_a_batch_reach_the_scan_as_narrow_ranges(spark, tmp_path, capsys):
+    spark.range(10_000).write.parquet(str(tmp_path / "table"))
+    batch = tuples_frame(spark, [(None,), (3,), (9_990,), (9_995,)], "id bigint")
+    touched = touched_by(batch, "id")(spark.read.parquet(str(tmp_path / "table")))
+    touched.explain("formatted")
+    assert "And(GreaterThanOrEqual(id,9990),LessThanOrEqual(id,9995))" in capsys.readouterr().out
+    assert rows_of(touched) == [(3,), (9_990,), (9_995,)]
+
+
+def test_a_large_backfill_gets_more_batches(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(feeds, "MAX_BATCH_BYTES_PER_CORE", 1)
+    frame(spark, "time_logs", [{}] * 40).repartition(4).write.parquet(str(tmp_path / "db/time_logs.parquet"))
+    streams.stream_weekly_hours(spark, str(tmp_path / "db"), out, batches=1)
+    assert len(list(Path(out, "progress", "commits").glob("[0-9]"))) == 4
