@@ -54,16 +54,22 @@ def late_payment_model(
 
 
 def customer_match_model(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Score pairs of similar customers. A likely match that is not `linked_by_key` is a new duplicate."""
+    """Score pairs of similar customers. A likely match that is not `linked_by_key` is a new duplicate.
+
+    Chains of likely matches are closed into `groups`, and `recall` says how many proven pairs those hold.
+    """
     output = open_output(spark, out, "customer_match_model", source)
     customers = read_table(spark, source, CUSTOMER_MASTER)
+    survivors = surviving_ids(customers)
     with Scratch(spark) as scratch:
-        pairs = scratch.save(customer_match.candidate_pairs(customers, surviving_ids(customers)))
+        pairs = scratch.save(customer_match.candidate_pairs(customers, survivors))
         model = output.publish_together("model", lambda folder: customer_match.fit(pairs, folder))
         predictions = output.publish_table("predictions", customer_match.predict(pairs, model))
     output.publish_table(
         "quality", classifier_quality(predictions.where("held_out"), "match_probability", "linked_by_key")
     )
+    groups = output.publish_table("groups", customer_match.match_groups(customers, predictions))
+    output.publish_table("recall", customer_match.pair_recall(groups, survivors))
     return predictions
 
 

@@ -3,9 +3,9 @@
 Records that are connected through an accounting address or phone number supply the labels. The model
 sees only the other columns, so that it can find the duplicates that share no such key.
 
-Candidates come from the multi-pass sorted-neighbourhood method (Hernandez and Stolfo, 1995): in each of
-several sort orders, a record meets the one before it. A group of look-alikes becomes a chain of pairs,
-so the work is linear even if a third of all records share a surname or postal code.
+Candidates are the records that share a block, in any of several blockings. A crowded block is split by
+one more column after another, and records that agree in all columns are linked to the first of them. So
+the work is linear even if a third of all records share a surname or postal code.
 """
 
 from pyspark.sql import DataFrame
@@ -14,20 +14,24 @@ from pyspark.sql import functions as F
 from keelbook.functions.sql import struct_sql
 from keelbook.functions.text import fold_sql
 from keelbook.models.linear import LinearScore, fit_logistic
-from keelbook.operators.ordered import Total, running
+from keelbook.operators.graph import connected_components
+from keelbook.operators.relational import lookup, union_all
 from keelbook.plans.customers import with_group
 from keelbook.sources.outputs import OutputFolder
+from keelbook.sources.scratch import materialize
 
 COMPARED = ("company_name", "first_name", "last_name", "address1", "city", "postal_code", "contract_email")
 
-# The first column of an order is its block: only records that agree in it meet.
-SORT_ORDERS = (
+# Records that agree in the first column form a block. The next ones, and then all others, split a crowded block.
+BLOCKINGS = (
     ("last_name", "first_name", "city"),
     ("company_name", "city", "last_name"),
     ("postal_code", "last_name", "first_name"),
     ("city", "first_name", "address1"),
     ("address1", "postal_code", "last_name"),
 )
+MAX_BLOCK = 32
+MIN_MATCH_PROBABILITY = 0.5
 
 # Agreeing and differing get separate weights: a shared street says much, a different one little.
 FEATURES = tuple(f"{name}_{outcome}" for name in COMPARED for outcome in ("agrees", "differs"))
@@ -40,7 +44,7 @@ HOLD_OUT_EVERY = 4
 
 
 def candidate_pairs(customers: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Neighbouring records with their features, whether keys already link them, and whether they are `held_out`."""
+    """Records of one block with their features, whether keys already link them, and whether they are `held_out`."""
     cleaned = (f"nullif(ltrim({fold_sql(name)}), '') AS {name}" for name in COMPARED)
     records = customers.selectExpr("customer_id", *cleaned)
     grouped = with_group(records, survivors)
@@ -49,15 +53,14 @@ def candidate_pairs(customers: DataFrame, survivors: DataFrame) -> DataFrame:
         for side in ("first", "second")
     )
     return (
-        _neighbours(records)
-        .join(first, "first_customer_id")
+        lookup(_block_mates(records), first, ["first_customer_id"], "inner")
         .join(second, "second_customer_id")
         .selectExpr(
             "first_customer_id",
             "second_customer_id",
             *(feature for name in COMPARED for feature in _comparison_sql(name)),
             "first.group_id = second.group_id AS linked_by_key",
-            f"pmod(xxhash64(least(first.group_id, second.group_id)), {HOLD_OUT_EVERY}) = 0 AS held_out",
+            f"{_held_out_sql('least(first.group_id, second.group_id)')} AS held_out",
         )
     )
 
@@ -73,24 +76,56 @@ def predict(pairs: DataFrame, model: OutputFolder) -> DataFrame:
     return pairs.select("first_customer_id", "second_customer_id", probability, "linked_by_key", "held_out")
 
 
-def _neighbours(records: DataFrame) -> DataFrame:
-    orders = ", ".join(f"{number}, {', '.join(columns)}" for number, columns in enumerate(SORT_ORDERS))
-    lined_up = records.selectExpr(
-        "customer_id", f"stack({len(SORT_ORDERS)}, {orders}) AS (sort_order, block, major, minor)"
-    ).where("block IS NOT NULL")
-    place = ["major", "minor", "customer_id"]
-    previous = {"previous": Total(F.max, F.struct(*place))}
-    return (
-        running(lined_up, ["sort_order", "block"], place, previous, include_current=False)
-        .where("previous IS NOT NULL")
-        .selectExpr(
-            "least(customer_id, previous.customer_id) AS first_customer_id",
-            "greatest(customer_id, previous.customer_id) AS second_customer_id",
-        )
-        .distinct()
+def match_groups(customers: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Every customer with its `match_group`: the lowest id that a chain of likely matches leads to."""
+    likely = predictions.where(F.col("match_probability") >= MIN_MATCH_PROBABILITY)
+    lowest = connected_components(likely.select("first_customer_id", "second_customer_id"))
+    grouped = with_group(customers.select("customer_id"), lowest.toDF("customer_id", "surviving_id"))
+    return grouped.withColumnRenamed("group_id", "match_group")
+
+
+def pair_recall(groups: DataFrame, survivors: DataFrame) -> DataFrame:
+    """One row: all held-out pairs that keys prove, candidates or not, and how many of them share a match group."""
+    held_out = with_group(groups, survivors).where(_held_out_sql("group_id"))
+    sizes = union_all(
+        held_out.groupBy(*key).count().selectExpr(f"{is_found} AS is_found", "count * (count - 1) DIV 2 AS pairs")
+        for is_found, key in ((False, ["group_id"]), (True, ["group_id", "match_group"]))
+    )
+    return sizes.selectExpr(
+        "coalesce(sum(if(is_found, 0, pairs)), 0) AS proven_pairs",
+        "coalesce(sum(if(is_found, pairs, 0)), 0) AS found_pairs",
+        "try_divide(found_pairs, proven_pairs) AS recall",
     )
 
 
+def _held_out_sql(group_id: str) -> str:
+    return f"pmod(xxhash64({group_id}), {HOLD_OUT_EVERY}) = 0"
+
+
+def _block_mates(records: DataFrame) -> DataFrame:
+    members = materialize(_blocks(records))
+    small, alike = members.where(f"size <= {MAX_BLOCK}"), members.where(f"size > {MAX_BLOCK}")
+    pairs = small.selectExpr("block", "customer_id AS first_id").join(small.select("block", "customer_id"), "block")
+    mates = pairs.drop("block").union(alike.select("first_id", "customer_id")).where("first_id < customer_id")
+    return mates.distinct().toDF("first_customer_id", "second_customer_id")
+
+
+def _blocks(records: DataFrame) -> DataFrame:
+    """Per record and blocking, its widest `block` that is not crowded, or else that of its exact copies."""
+    choices = []
+    for number, leading in enumerate(BLOCKINGS):
+        cells = [f"coalesce({name}, '')" for name in dict.fromkeys((*leading, *COMPARED))]
+        for depth in range(1, len(cells) + 1):
+            block = f"xxhash64({number}, {depth}, {', '.join(cells[:depth])})"
+            choices.append(f"{number}, {depth}, if({leading[0]} IS NULL, NULL, {block})")
+    stacked = f"stack({len(choices)}, {', '.join(choices)}) AS (blocking, depth, block)"
+    offered = records.selectExpr("customer_id", stacked).where("block IS NOT NULL")
+    sizes = offered.groupBy("block").agg(F.count("*").alias("size"), F.min("customer_id").alias("first_id"))
+    usable = lookup(offered, sizes, ["block"], "inner").where(f"size <= {MAX_BLOCK} OR depth = {len(COMPARED)}")
+    widest = F.min_by(F.struct("block", "size", "first_id"), "depth").alias("widest")
+    return usable.groupBy("customer_id", "blocking").agg(widest).select("customer_id", "widest.*").where("size > 1")
+
+
 def _comparison_sql(name: str) -> list[str]:
     """How far a column agrees and how far it differs, each from 0 to 1. A missing value does neither."""
     typos = f"levenshtein(first.{name}, second.{name}, {MAX_TYPOS})"

@@ -3,6 +3,7 @@
 import json
 import math
 import random
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -112,6 +113,10 @@ def test_scores_do_not_depend_on_the_outcome_of_the_scored_rows(spark, tmp_path)
 def test_duplicates_are_recognised_in_groups_that_were_held_out(spark, out):
     pairs = models.customer_match_model(spark, sample_folder("sf0.1"), out)
     assert roc_area(rows_of(pairs.where("held_out"), "linked_by_key", "match_probability")) > 0.95
+    (recall,) = stored_rows(out, "recall")
+    assert recall["proven_pairs"] > 100 and recall["recall"] >= 0.9, recall
+    group_sizes = Counter(row["match_group"] for row in stored_rows(out, "groups"))
+    assert len(group_sizes) > 0.8 * group_sizes.total()
     weights = json.loads(Path(out, "model", "weights.json").read_text())["weights"]
     assert not [name for name in weights if "phone" in name or "accounting_email" in name]
 
@@ -145,3 +150,10 @@ def test_models_with_a_single_row_and_nothing_to_learn_from(spark, tmp_path):
     assert rows_of(models.fuel_economy_model(spark, source)) == [(1, 1, 1.0, None)]
     assert rows_of(models.late_payment_model(spark, source)) == [(1, 1, True, 0.5)]
     assert rows_of(models.car_cost_segments(spark, source), "fuel_share", "segment") == [(1.0, 0)]
+
+
+def test_a_crowded_block_is_split_and_exact_copies_form_a_star(spark, tmp_path):
+    namesakes = [{"last_name": "Common", "first_name": f"name {number // 2}"} for number in range(200)]
+    source = write_database(tmp_path, customer_master=namesakes + [{"last_name": "Common"}] * 100)
+    pairs = rows_of(models.customer_match_model(spark, source), "first_customer_id", "second_customer_id")
+    assert pairs == [(first, first + 1) for first in range(1, 200, 2)] + [(201, other) for other in range(202, 301)]
