@@ -50,15 +50,14 @@ def tracked_time(time_logs: DataFrame, projects: DataFrame, invoices: DataFrame)
 
 def with_totals(invoices: DataFrame, invoice_lines: DataFrame, time_logs: DataFrame, projects: DataFrame) -> DataFrame:
     """Invoices with the sums of their line amounts and, apart from those, their `hours` and `time_cost`."""
-    lines = INVOICE_LINES.derive(invoice_lines).groupBy("invoice_id").agg(
-        *(F.sum(name).alias(name) for name in LINE_AMOUNTS)
-    )
+    lines = INVOICE_LINES.derive(invoice_lines).groupBy("invoice_id")
+    lines = lines.agg(*(_finite(f"sum({name})", name) for name in LINE_AMOUNTS))
     time = (
         time_logs.groupBy("invoice_id", "project_id")
         .agg(F.sum(worked_minutes()).alias("minutes"))
         .join(projects, "project_id", "left")
         .groupBy("invoice_id")
-        .agg(F.expr("sum(minutes) / 60 AS hours"), F.expr("sum(minutes / 60 * hourly_rate) AS time_cost"))
+        .agg(F.expr("sum(minutes) / 60 AS hours"), _finite("sum(minutes / 60 * hourly_rate)", "time_cost"))
     )
     return invoices.join(lines, "invoice_id", "left").join(time, "invoice_id", "left")
 
@@ -75,8 +74,8 @@ def receivables_aging(totalled_invoices: DataFrame, as_of: date) -> DataFrame:
         .groupBy("customer_id", bucket.otherwise("over_90").alias("bucket"))
         .agg(
             F.count("*").alias("invoices"),
-            F.sum("total_amount").alias("line_total"),
-            F.sum("time_cost").alias("time_cost"),
+            _finite("sum(total_amount)", "line_total"),
+            _finite("sum(time_cost)", "time_cost"),
             F.min("due_date").alias("oldest_due_date"),
         )
     )
@@ -107,7 +106,7 @@ def unbilled_time(time_logs: DataFrame, invoices: DataFrame, projects: DataFrame
         "logs",
         "lost_invoice_logs",
         "hours",
-        "hours * hourly_rate AS unbilled_value",
+        f"{finite_sql('hours * hourly_rate')} AS unbilled_value",
         "first_date",
         "last_date",
     )
@@ -128,16 +127,20 @@ def project_margin(
         .groupBy("project_id", "year")
         .agg(
             F.expr("sum(minutes) / 60 AS hours"),
-            F.expr("coalesce(sum(miles * mile_rate), 0) AS car_expense"),
-            F.expr("coalesce(sum(if(mile_rate IS NULL, miles, NULL)), 0) AS unpriced_miles"),
+            _finite("coalesce(sum(miles * mile_rate), 0)", "car_expense"),
+            _finite("coalesce(sum(if(mile_rate IS NULL, miles, NULL)), 0)", "unpriced_miles"),
         )
     )
     return per_year.join(projects, "project_id", "left").selectExpr(
         "project_id",
         "year",
         "hours",
-        "hours * hourly_rate AS time_value",
+        f"{finite_sql('hours * hourly_rate')} AS time_value",
         "car_expense",
         "unpriced_miles",
-        "time_value - car_expense AS margin",
+        f"{finite_sql('time_value - car_expense')} AS margin",
     )
+
+
+def _finite(number: str, name: str) -> Column:
+    return F.expr(finite_sql(number)).alias(name)
