@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.sql import quoted
+from keelbook.session import default_settings
+from keelbook.sources.scratch import materialize
 
 KEY = ["id", "tie"]
 LAST_ID = 2**63 - 1
@@ -51,6 +53,12 @@ def with_fields(rows: DataFrame, results: Column, names: Sequence[str]) -> DataF
     return rows.drop(*names).select("*", F.inline(F.array(results)))
 
 
+def materialize_and_release(rows: DataFrame, long_texts: bool = False) -> DataFrame:
+    """`materialize`, and free the shuffle files behind the rows at once, instead of at some garbage collection."""
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return materialize(rows, long_texts)
+
+
 def struct_array(fields: Mapping[str, np.ndarray | pa.Array]) -> pa.Array:
     return pa.record_batch(dict(fields)).to_struct_array()
 

@@ -24,6 +24,7 @@ from keelbook.llm.frames import (
     chunks,
     keyed,
     map_chunks,
+    materialize_and_release,
     original_columns,
     per_text,
     struct_array,
@@ -66,7 +67,7 @@ class Smoothing:
     unigram_total: float
 
     def scores(self, levels: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """`levels` has the shape of `ngrams`: a row per token, the leading end token included, and a column per order."""
+        """`levels` has a row per token, the leading end token included, and a column per order."""
         positions = positions_in(np.diff(offsets))
         counts = expected_counts(levels[:, 0])
         probabilities = (counts + UNSEEN_COUNT) / self.unigram_total
@@ -90,7 +91,7 @@ class NgramModel:
 
 def count_words(docs: DataFrame) -> WordCounts:
     """Count the tokens of all rows, repeated ones included. A null or empty text has its end token."""
-    table = materialize(_count_per_chunk(docs, 1, 1).groupBy("gram").agg(F.sum("count").alias("count")))
+    table = materialize_and_release(_count_per_chunk(docs, 1, 1).groupBy("gram").agg(F.sum("count").alias("count")))
     return WordCounts(table, *table.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
 
 
@@ -103,7 +104,8 @@ def fit_ngrams(docs: DataFrame, words: WordCounts, order: int = 2, weight: float
     # One shuffle serves both groupings. It carries a frequent n-gram once per chunk of text.
     counts = grams.repartition("shard").groupBy("shard", "gram").agg(F.sum("count").alias("count"))
     shards = counts.groupBy("shard").applyInArrow(_shard_row, "shard long, size long, words binary")
-    return NgramModel(materialize(shards, long_texts=True), shard_count, Smoothing(order, weight, words.smoothed_total))
+    smoothing = Smoothing(order, weight, words.smoothed_total)
+    return NgramModel(materialize_and_release(shards, long_texts=True), shard_count, smoothing)
 
 
 def score_ngrams(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -118,8 +120,9 @@ def score_ngrams(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int =
 
     def scores(texts: pa.Array) -> pa.Array:
         tokens = framed_tokens(texts)
-        levels = [probe_levels(words.value, bounds, grams) for grams in ngrams(tokens, smoothing.order).T]
-        return struct_array({"score": smoothing.scores(np.column_stack(levels), tokens.offsets)})
+        distinct, places = np.unique(ngrams(tokens, smoothing.order), return_inverse=True)
+        levels = probe_levels(words.value, bounds, distinct)[places]
+        return struct_array({"score": smoothing.scores(levels, tokens.offsets)})
 
     return with_fields(docs, per_text(scores, "score double"), ["score"])
 
@@ -175,7 +178,8 @@ def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
     grams = per_text(partial(_ngram_lists, model.smoothing.order), "array<long>")
     places = materialize(texts.dropDuplicates(KEY).select(*KEY, F.posexplode(grams).alias("place", "gram")))
     asked = places.select("gram").distinct().withColumn("shard", F.pmod("gram", F.lit(model.shard_count)))
-    answers = asked.groupBy("shard").cogroup(model.shards.groupBy("shard")).applyInArrow(_probe, "gram long, level byte")
+    at_shards = asked.groupBy("shard").cogroup(model.shards.groupBy("shard"))
+    answers = at_shards.applyInArrow(_probe, "gram long, level byte")
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"]
     levels = lookup(places, answers, ["gram"]).groupBy(KEY).agg(in_order.alias("levels"))

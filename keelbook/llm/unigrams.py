@@ -1,6 +1,7 @@
 """Exact unigram scores: the baseline against which an n-gram model's scores are read."""
 
 from functools import partial
+from math import log10
 
 import numpy as np
 import pyarrow as pa
@@ -9,40 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.llm.arrays import list_array, list_sums
-from keelbook.llm.frames import KEY, keyed, per_text, struct_array
+from keelbook.llm.frames import packed_columns, per_text, struct_array
 from keelbook.llm.language_model import UNSEEN_COUNT, WordCounts, framed_tokens
 from keelbook.operators.relational import lookup
 from keelbook.sources.scratch import materialize
 
-MAX_FREQUENT_WORDS = 1 << 20
+MAX_FREQUENT_WORDS = 1 << 22
 RESULTS = ("n_tokens", "n_known", "base_score")
 
 
 def score_unigrams(docs: DataFrame, words: WordCounts, max_frequent_words: int = MAX_FREQUENT_WORDS) -> DataFrame:
     """Replace `text` by its `n_tokens`, the `n_known` among them, and `base_score`, their log10 probability.
 
-    A null or empty text has one token, its end. The counts of the `max_frequent_words` are broadcast, and
-    those of all other words are joined; the split changes no result.
+    A null or empty text has one token, its end. A word is frequent if it makes up one in `max_frequent_words`
+    tokens, so there cannot be more of them than that. Their counts are broadcast. Those of the other words,
+    among which there is no hot key, are joined.
     """
-    most_frequent = words.table.orderBy(F.desc("count"), "gram").limit(max_frequent_words).toArrow().sort_by("gram")
-    frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in most_frequent.columns])
+    is_frequent = F.col("count") * float(max_frequent_words) >= words.tokens
+    listed = words.table.where(is_frequent).toArrow().sort_by("gram")
+    frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in listed.columns])
     partly = per_text(partial(_frequent_part, frequent), "n_tokens long, log_counts double, rare array<long>")
-    texts = materialize(keyed(docs.drop(*RESULTS)).select(*KEY, "row", F.inline(F.array(partly))))
-
-    # Repeated rows are one document, whose rare words must count once.
-    rare = texts.select(*KEY, F.posexplode("rare").alias("place", "gram")).distinct()
-    known = lookup(rare, words.table, ["gram"], "inner").groupBy(KEY)
-    known = known.agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") / UNSEEN_COUNT + 1)).alias("gain"))
-    return (
-        texts.join(known, KEY, "left")
-        .fillna(0, ["n_rare", "gain"])
-        .select(
-            "row.*",
-            "n_tokens",
-            F.expr("n_tokens - size(rare) + n_rare AS n_known"),
-            (F.expr("log_counts + gain") - F.col("n_tokens") * F.log10(F.lit(words.smoothed_total))).alias("base_score"),
-        )
-    )
+    # The row numbers are used only once they are written, so a retried task cannot change them.
+    numbered = docs.select(*packed_columns(docs.drop(*RESULTS)), F.monotonically_increasing_id().alias("number"))
+    texts = materialize(numbered.select("number", "row", F.inline(F.array(partly))))
+
+    known = lookup(texts.select("number", F.explode("rare").alias("gram")), words.table, ["gram"], "inner")
+    gain = F.sum(F.log10(F.col("count") / UNSEEN_COUNT + 1)).alias("gain")
+    joined = texts.join(known.groupBy("number").agg(F.count("*").alias("n_rare"), gain), "number", "left")
+    base_score = F.expr("log_counts + coalesce(gain, 0)") - F.col("n_tokens") * log10(words.smoothed_total)
+    n_known = F.expr("n_tokens - size(rare) + coalesce(n_rare, 0)")
+    return joined.select("row.*", "n_tokens", n_known.alias("n_known"), base_score.alias("base_score"))
 
 
 def _frequent_part(frequent: Broadcast, texts: pa.Array) -> pa.Array:
