@@ -37,6 +37,7 @@ FEATURES = (
 SHORT_WORD_BYTES = 3
 MIN_VARIANCE = 1e-4
 MIN_QUALITY = 0.3
+MAX_BROADCAST_LABELS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrink
     conflicting labels are ignored. Without examples of both classes, every text scores the smoothed share
     of good ones, which is 0.5 if there are no labels at all.
     """
-    features = docs.select("doc_id", per_text(_feature_lists, "array<double>").alias("x"))
-    moments = _class_moments(features.join(usable_labels(labels), "doc_id"))
+    moments = _class_moments(_examples(docs.select("doc_id", "text"), labels))
     counts = moments[:, 0, 0]
     prior_log_odds = float(np.log((counts[1] + 1) / (counts[0] + 1)))
     if not counts.all():
@@ -128,6 +128,14 @@ def _repeats(tokens: Tokens, values: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(np.diff(by_text) == 0), tokens.offsets))
 
 
+def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `label` and the features `x` of the labelled rows. Either way of finding them leaves the texts unshuffled."""
+    known, features = usable_labels(labels), per_text(_feature_lists, "array<double>").alias("x")
+    if labels.count() <= MAX_BROADCAST_LABELS:
+        return docs.join(F.broadcast(known), "doc_id").select("label", features)
+    return docs.select("doc_id", features).join(known, "doc_id")
+
+
 def _feature_lists(texts: pa.Array) -> pa.Array:
     return list_array(text_features(texts).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
 

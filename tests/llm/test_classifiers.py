@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from keelbook.llm import jobs
+from keelbook.llm import jobs, quality
 from keelbook.llm.quality import FEATURES, MIN_VARIANCE, fit_quality, score_quality, text_features
 from keelbook.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import documents, prose
@@ -47,7 +47,9 @@ def test_features_of_a_worked_example():
     assert {name: value**2 for name, value in features.items()} == pytest.approx(word_shares | byte_shares)
 
 
-def test_quality_scores_are_the_posterior_of_two_shrunk_gaussians(spark):
+@pytest.mark.parametrize("max_broadcast_labels", [0, 1000])
+def test_quality_scores_are_the_posterior_of_two_shrunk_gaussians(spark, monkeypatch, max_broadcast_labels):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_LABELS", max_broadcast_labels)
     texts = [*map(junk, range(20)), *(prose(seed, 30 + seed) for seed in range(40))]
     classes, points = np.repeat([0, 1], [20, 40]), text_features(pa.array(texts))
     docs = documents(spark, enumerate(texts))
