@@ -7,7 +7,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from pathlib import Path
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -39,6 +39,7 @@ from keelbook.sources.jdbc import JdbcDatabase
 
 SYNC_MODULES = (exports, intake, merges, imports, inserts, integrity, history, databases)
 REPORT_MODULES = (fleet, hours, billing, loans, customers, documents, profiles, models, streams, views)
+MODULES = (*SYNC_MODULES, *REPORT_MODULES)
 SHOWN_ROWS = 30
 
 OPTION_HELP = {
@@ -75,24 +76,25 @@ _CONVERTERS = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that return a report, by command name."""
     return {
         name.replace("_", "-"): job
-        for module in (*SYNC_MODULES, *REPORT_MODULES)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__
         if not name.startswith("_") and get_type_hints(job)["return"] is DataFrame
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="keelbook", description="Master-data sync and business reports on Spark.")
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="keelbook", description="Run a Keelbook job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    show = commands.add_parser("show-catalog", help="Print table declarations in the form that --catalog reads.")
-    show.add_argument("--url", help="describe this JDBC database instead of the built-in tables")
-    show.add_argument("--properties", type=_CONVERTERS[Mapping], metavar="JSON_FILE")
-    for name, job in jobs().items():
+    if databases in modules:
+        show = commands.add_parser("show-catalog", help="Print table declarations in the form that --catalog reads.")
+        show.add_argument("--url", help="describe this JDBC database instead of the built-in tables")
+        show.add_argument("--properties", type=_CONVERTERS[Mapping], metavar="JSON_FILE")
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         hints = get_type_hints(job)
@@ -105,9 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> int:
+    """Run one command out of the job `modules` and return the exit status."""
+    options = vars(build_parser(modules).parse_args(arguments))
     command = options.pop("command")
     if command == "show-catalog":
         catalog = Catalog(JdbcDatabase(get_session(), **options).tables()) if options["url"] else BUSINESS
@@ -115,7 +117,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     result, spark = options.pop("result"), get_session(options.pop("master"))
     try:
-        rows = jobs()[command](spark, **options)
+        rows = jobs(modules)[command](spark, **options)
     except KeelbookError as error:
         print(f"keelbook {command}: {error}", file=sys.stderr)
         return 1
