@@ -5,11 +5,12 @@ import re
 
 import pytest
 
+from keelbook import cli
 from keelbook.errors import DeclarationError
 from keelbook.llm import jobs
 from keelbook.llm.url_rules import index_rules, judge_urls, pattern_rule, site_rule
 from tests.llm.support import write_corpus
-from tests.support import rows_of, tuples_frame
+from tests.support import rows_of, stored_rows, tuples_frame
 
 # Per URL: host, path, site rule and verdict.
 JUDGED = {
@@ -70,3 +71,10 @@ def test_without_rules_the_default_holds(spark):
 def test_a_rule_without_a_whole_token_is_refused():
     with pytest.raises(DeclarationError, match="indexed"):
         pattern_rule("block", "*ads*")
+
+
+def test_the_command_line_takes_a_policy(spark, tmp_path):
+    source = write_corpus(tmp_path, pages=[(1, "https://shop.example.org/cart/7")])
+    arguments = ["filter-urls", "--source", source, "--blocked-sites", "example.org/cart/"]
+    assert cli.main([*arguments, "--result", f"{source}/verdicts.parquet"], [jobs]) == 0
+    assert [row["verdict"] for row in stored_rows(source, "verdicts")] == ["block"]
