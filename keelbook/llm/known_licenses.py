@@ -1,10 +1,12 @@
-"""Tables of `license` and `text` to scan for: a built-in one, and any folder of licence files."""
+"""Tables of `license` and `digest` to scan for: a built-in one, and that of any folder of licence files."""
 
+from collections.abc import Iterable
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelbook.llm.licenses import license_digests
 from keelbook.sources.constants import constant_frame
 from keelbook.sources.location import Location
 
@@ -44,18 +46,38 @@ NAMES = {
     "CC-BY-NC-ND-4.0": "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
 }
 
+# The canonical digests of long licences as their stewards publish them. They depend on how texts are normalised.
+LONG_TEXT_DIGESTS = {
+    "Apache-2.0": "4765ba823b46cd5de33261b5146e48500d4580c2242b68be9b7e53d84044c897",
+    "MPL-1.1": "64b80520912e233f20c2bffa32ffeefadbadc2a351ae2af41292d9f5d3e8c6e5",
+    "MPL-2.0": "a22c7d4c66fdc9b29facd2c0e21ac6181c0478f8821babd2973df1b62cb150ad",
+    "GPL-2.0-only": "9c4a4e6fc4ed8db96c5f7f091e51cdddea82ad3e372b842e2ee06b68782d34f8",
+    "GPL-3.0-only": "aabe930bbaaff1604380405b8cfa89496a1548d699048b0ebbf925306df6167f",
+    "LGPL-2.0-only": "3acc90777f42c0acf0c46cdc11d1301fb3e8dfa145c8f55278561c7a8a1e144d",
+    "LGPL-2.1-only": "8e8a95712861cc8ba3841f82914f43309e0f4c762ca221523764dfe0a6061f4b",
+    "LGPL-3.0-only": "495e1418c3644219d6269d68cfa201c7fa28cf3244a5f57bf483e624854f3bda",
+    "GFDL-1.3-only": "23ac93b93248648610674537ce697de6dce42d84633aba995cb3af9b6c3e596c",
+    "CC0-1.0": "0c95f5333a9b00a86aa86f08001fd3f7fbd187bb70b51a8f924f083a79f70233",
+}
+
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
-    """One-line notices of the common licences, and the short ones in full, with and without their title."""
+    """The common licences: their one-line notices and their full texts, the short ones with and without a title."""
     known = [(ALL_RIGHTS_RESERVED, "All rights reserved")]
     known += [(key, form.format(name)) for key in NAMES for name in (key, NAMES[key]) for form in NOTICE_FORMS]
     for file in (files(__package__) / "license_texts").iterdir():
         key, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
         known += [(key, f"{title}\n{text}") for title in ("", NAMES[key], NAMES[key].removeprefix("the "))]
-    return constant_frame(spark, ({"license": key, "text": text} for key, text in known), "license string, text string")
+    return license_digests(_pairs(spark, known, "text")).union(_pairs(spark, LONG_TEXT_DIGESTS.items(), "digest"))
 
 
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder, each named `<license>.txt` like those of the SPDX licence list."""
     texts = spark.read.text(Location(spark, folder).pattern, wholetext=True, pathGlobFilter="*.txt")
-    return texts.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("license", "text")
+    name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")
+    return license_digests(texts.select(name, "value").toDF("license", "text"))
+
+
+def _pairs(spark: SparkSession, pairs: Iterable[tuple[str, str]], column: str) -> DataFrame:
+    rows = ({"license": key, column: value} for key, value in pairs)
+    return constant_frame(spark, rows, f"license string, {column} string")

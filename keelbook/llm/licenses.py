@@ -40,31 +40,50 @@ MAX_BROADCAST_DIGESTS = 200_000
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Look documents up in a table of `license` and `text`.
+    """Look documents up in a table of `license` and `digest`, such as `license_digests` gives.
 
-    Returns per row `doc_id`, the sorted `licenses` that its whole text or one of its lines states, and
-    `is_license_text` if the whole text is one. A null or empty text states none. A known text under several
-    names reports them all; known rows without a name or without words are ignored.
+    Returns per row `doc_id` and the sorted `licenses`: those of the whole text if it `is_license_text`, and
+    else those of its lines. By the whole text's `digest`, unknown licence files can be grouped. A null or
+    empty text has no licence. A digest under several names reports them all.
     """
+    known = materialize(known.select("license", "digest").dropna().distinct())
+    known = F.broadcast(known) if known.count() <= MAX_BROADCAST_DIGESTS else known
+
     texts = keyed(docs.select("doc_id", "text"))
     canonical = texts.select(*KEY, F.explode(F.array(canonical_lines(F.col("text")))).alias("lines"))
     units = F.array_prepend(F.split("lines", "\n"), _as_one_line(F.col("lines")))
-    digests = canonical.select(*KEY, F.posexplode(units).alias("place", "unit")).select(
-        *KEY, (F.col("place") == 0).alias("is_whole"), _digest(F.col("unit"))
+    digests = canonical.select(*KEY, F.posexplode(units).alias("place", "unit"))
+    matched = lookup(digests.select(*KEY, F.expr("place = 0 AS is_whole"), _digest("unit")), known, ["digest"])
+    found = (
+        matched.where("is_whole OR license IS NOT NULL")
+        .groupBy(KEY)
+        .agg(
+            F.expr("collect_set(license) FILTER (WHERE is_whole) AS of_whole"),
+            F.expr("collect_set(license) FILTER (WHERE NOT is_whole) AS of_lines"),
+            F.expr("max(digest) FILTER (WHERE is_whole) AS digest"),
+        )
     )
-    found = lookup(digests, _known_digests(known), ["digest"], "inner").groupBy(KEY)
-    found = found.agg(F.sort_array(F.collect_set("license")).alias("licenses"), F.bool_or("is_whole").alias("is_whole"))
-    return texts.join(found, KEY, "left").selectExpr(
-        "row.doc_id", "coalesce(licenses, array()) AS licenses", "coalesce(is_whole, false) AS is_license_text"
+    return texts.join(found, KEY).selectExpr(
+        "row.doc_id",
+        "sort_array(if(size(of_whole) > 0, of_whole, of_lines)) AS licenses",
+        "size(of_whole) > 0 AS is_license_text",
+        "digest",
     )
 
 
+def license_digests(licenses: DataFrame) -> DataFrame:
+    """Turn a table of `license` and `text` into one of `license` and `digest`. Texts without words are left out."""
+    canonical = licenses.select("license", _as_one_line(canonical_lines(text_column())).alias("text"))
+    return canonical.where("trim(text) != ''").select("license", _digest("text"))
+
+
 def canonical_lines(text: Column) -> Column:
     """Lower-case words in their standard spelling, without punctuation, list marks and copyright lines.
 
     Line breaks stay, and every word has a space on either side.
     """
-    text = F.regexp_replace(F.lower(text), f"{LINE_START}({COPYRIGHT_LINE}{RESERVATION}|{LIST_MARK})", "")
+    text = F.lower(F.coalesce(text, F.lit("")))
+    text = F.regexp_replace(text, f"{LINE_START}({COPYRIGHT_LINE}{RESERVATION}|{LIST_MARK})", "")
     text = F.replace(F.replace(text, F.lit("&"), F.lit(" and ")), F.lit("\n"), F.lit(" \n "))
     return _respelled(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", " "))
 
@@ -81,12 +100,5 @@ def _respelled(text: Column, min_words: int = 1) -> Column:
     return text
 
 
-def _digest(canonical: Column) -> Column:
-    return F.unhex(F.sha2(canonical, 256)).alias("digest")
-
-
-def _known_digests(known: DataFrame) -> DataFrame:
-    canonical = known.select("license", _as_one_line(canonical_lines(text_column())).alias("text"))
-    usable = canonical.where("license IS NOT NULL AND trim(text) != ''")
-    digests = materialize(usable.select("license", _digest(F.col("text"))).distinct())
-    return F.broadcast(digests) if digests.count() <= MAX_BROADCAST_DIGESTS else digests
+def _digest(canonical: str) -> Column:
+    return F.sha2(canonical, 256).alias("digest")

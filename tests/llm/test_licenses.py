@@ -2,14 +2,19 @@
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from keelbook.llm import jobs
-from keelbook.llm.known_licenses import ALL_RIGHTS_RESERVED
-from keelbook.llm.licenses import scan_licenses
+from keelbook.llm.known_licenses import ALL_RIGHTS_RESERVED, LONG_TEXT_DIGESTS, built_in_licenses
+from keelbook.llm.licenses import license_digests, scan_licenses
 from tests.llm.support import documents, prose, write_corpus
 from tests.support import rows_of, tuples_frame
 
 MIT, BSD = ((files("keelbook.llm") / f"license_texts/{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+VERDICT = ("doc_id", "licenses", "is_license_text")
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 
 
 def commented(text: str) -> str:
@@ -36,17 +41,24 @@ def test_form_does_not_matter_but_wording_does(spark, tmp_path):
         None: ([], False),
     }
     found = jobs.find_licenses(spark, write_corpus(tmp_path, documents=list(enumerate(expected))))
-    assert [row[1:] for row in rows_of(found)] == list(expected.values())
+    assert [row[1:3] for row in rows_of(found)] == list(expected.values())
 
 
 def test_a_folder_adds_licences(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Copyright <year> <owner>\n\nUse it, whilst\nit lasts.")
     source = write_corpus(tmp_path / "corpus", documents=[(1, "(c) 2024 Example\nUSE IT WHILE IT LASTS")])
-    assert rows_of(jobs.find_licenses(spark, source, str(tmp_path))) == [(1, ["House-1.0"], True)]
+    assert rows_of(jobs.find_licenses(spark, source, str(tmp_path)), *VERDICT) == [(1, ["House-1.0"], True)]
 
 
 def test_a_text_under_two_names_reports_both_and_unusable_known_rows_match_nothing(spark):
     known = [("A", "take it"), ("B", "Take it."), ("B", "take it"), (None, "take it"), ("C", None), ("D", "--")]
     docs = documents(spark, [(1, "take it"), (2, "..."), (3, None)])
-    found = scan_licenses(docs, tuples_frame(spark, known, "license string, text string"))
-    assert rows_of(found) == [(1, ["A", "B"], True), (2, [], False), (3, [], False)]
+    found = scan_licenses(docs, license_digests(tuples_frame(spark, known, "license string, text string")))
+    assert rows_of(found, *VERDICT) == [(1, ["A", "B"], True), (2, [], False), (3, [], False)]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of a Debian system")
+def test_the_stored_digests_are_those_of_the_published_texts(spark):
+    docs = documents(spark, enumerate(path.read_text() for path in SYSTEM_LICENSES.iterdir()))
+    found = scan_licenses(docs, built_in_licenses(spark)).where("is_license_text")
+    assert {name for (name,) in rows_of(found, "explode(licenses)")} == LONG_TEXT_DIGESTS.keys()
