@@ -21,7 +21,7 @@ from keelbook.llm.language_model import count_words, fit_ngrams, score_ngrams
 from keelbook.llm.licenses import scan_licenses
 from keelbook.llm.pieces import load_vocabulary
 from keelbook.llm.unigrams import score_unigrams
-from keelbook.llm.url_rules import judge_urls, pattern_rule, site_rule
+from keelbook.llm.url_rules import judge_urls, pattern_rule, rule_table, site_rule
 from keelbook.llm.words import WORD_PATTERN
 
 MIN_TOXICITY = 0.5
@@ -97,7 +97,7 @@ def filter_urls(
     """Allow or block each page by the longest site rule that fits its URL, or else by patterns."""
     rules = [site_rule("allow", site) for site in allowed_sites] + [site_rule("block", site) for site in blocked_sites]
     rules += [pattern_rule("block", pattern) for pattern in blocked_patterns]
-    judged = judge_urls(read_corpus_table(spark, source, "pages").select("page_id", "url"), rules)
+    judged = judge_urls(read_corpus_table(spark, source, "pages").select("page_id", "url"), rule_table(spark, rules))
     return judged.select("page_id", "host", "path", "rule", "verdict", "pattern")
 
 

@@ -7,12 +7,12 @@ Rules see a URL's *address*: everything after the first `://`, with A to Z of th
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.errors import DeclarationError
@@ -65,7 +65,13 @@ def pattern_rule(verdict: Verdict, pattern: str) -> UrlRule:
     return UrlRule(pattern, verdict, f"(?is){start}{body}{end}", _whole_tokens(pattern), is_site=False)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "allow") -> DataFrame:
+def rule_table(spark: SparkSession, rules: Iterable[UrlRule]) -> DataFrame:
+    """Rules as the table that `judge_urls` takes. A long list can be stored in this form, and joined from there."""
+    ddl = "name string, verdict string, regex string, tokens array<string>, is_site boolean"
+    return constant_frame(spark, map(vars, rules), ddl)
+
+
+def judge_urls(pages: DataFrame, rules: DataFrame, default: Verdict = "allow") -> DataFrame:
     """Add the `host` and `path` of each `url`, its longest site `rule` and longest `pattern`, and the `verdict`.
 
     The site rule decides if there is one, else the pattern, else the `default`. Among rules of equal length,
@@ -87,17 +93,15 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: Verdict = "a
     )
 
 
-def index_rules(tokens: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+def index_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     """The rules, each with the `token` of its own that the fewest rows of `tokens` have."""
-    ddl = "name string, verdict string, regex string, is_site boolean, tokens array<string>"
-    listed = constant_frame(tokens.sparkSession, map(vars, rules), ddl)
-    choices = listed.withColumn("token", F.explode("tokens")).drop("tokens")
+    choices = rules.withColumn("token", F.explode("tokens"))
     uses = tokens.join(choices, "token", "left_semi").groupBy("token").count()
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"].alias("token")
     return choices.join(uses, "token", "left").groupBy("name", "verdict", "regex", "is_site").agg(rarest)
 
 
-def _best_rules(addresses: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
+def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """For each `address` that fits any rule, its best `site` rule and its best `pattern`."""
     runs = F.regexp_extract_all(F.translate("address", ascii_uppercase, ascii_lowercase), F.lit(TOKEN_PATTERN), 0)
     tokens = addresses.withColumn("token", F.explode(F.array_distinct(runs)))

@@ -15,7 +15,7 @@ from keelbook.llm.simhash import near_duplicate_groups
 from keelbook.llm.substrings import remove_repeated_passages
 from keelbook.llm.toxicity import fit_toxicity, score_toxicity
 from keelbook.llm.unigrams import score_unigrams
-from keelbook.llm.url_rules import judge_urls, site_rule
+from keelbook.llm.url_rules import judge_urls, rule_table, site_rule
 from tests.llm.support import prose, write_corpus
 from tests.support import rows_of
 
@@ -54,6 +54,11 @@ def toxicity_scores(spark, docs, source):
     return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, source, "toxic")))
 
 
+def url_verdicts(spark, docs, source):
+    pages = docs.withColumn("url", F.concat(F.lit("http://a/"), "text"))
+    return judge_urls(pages, rule_table(spark, [site_rule("block", "a")]))
+
+
 ROW_FOR_ROW = {
     "substrings": lambda spark, docs, source: remove_repeated_passages(docs),
     "toxicity": toxicity_scores,
@@ -61,7 +66,7 @@ ROW_FOR_ROW = {
     "leaks": lambda spark, docs, source: find_contamination(docs, read_corpus_table(spark, source, "benchmark")),
     "hosts": lambda spark, docs, source: judge_by_host(docs),
     "pieces": corpus_pipeline.encode_texts,
-    "urls": lambda spark, docs, source: judge_urls(docs.withColumn("url", F.col("text")), [site_rule("block", "a/")]),
+    "urls": url_verdicts,
     "licenses": lambda spark, docs, source: scan_licenses(docs, built_in_licenses(spark)),
     "quality": quality_scores,
     "language": language_scores,

@@ -8,7 +8,7 @@ import pytest
 from keelbook import cli
 from keelbook.errors import DeclarationError
 from keelbook.llm import jobs
-from keelbook.llm.url_rules import index_rules, judge_urls, pattern_rule, site_rule
+from keelbook.llm.url_rules import index_rules, judge_urls, pattern_rule, rule_table, site_rule
 from tests.llm.support import write_corpus
 from tests.support import rows_of, stored_rows, tuples_frame
 
@@ -53,19 +53,19 @@ def test_the_index_finds_what_trying_every_rule_finds(spark):
 
     pages = tuples_frame(spark, [(n, f"http://{address}") for n, address in enumerate(addresses)], "n int, url string")
     expected = [(number, *best(address)) for number, address in enumerate(addresses)]
-    assert rows_of(judge_urls(pages, rules), "n", "verdict", "pattern") == expected
+    assert rows_of(judge_urls(pages, rule_table(spark, rules)), "n", "verdict", "pattern") == expected
     assert len({pattern for _, _, pattern in expected}) > 8
 
 
 def test_a_rule_is_indexed_under_the_token_that_the_fewest_urls_have(spark):
     tokens = tuples_frame(spark, [("com",)] * 5 + [("example",)] * 3 + [("shop",)], "token string")
     rules = [site_rule("block", site) for site in ("example.com/", "example.com/shop/it", "a.com")]
-    assert rows_of(index_rules(tokens, rules), "token") == [("a",), ("example",), ("shop",)]
+    assert rows_of(index_rules(tokens, rule_table(spark, rules)), "token") == [("a",), ("example",), ("shop",)]
 
 
 def test_without_rules_the_default_holds(spark):
     pages = tuples_frame(spark, [("http://a.com/",)] * 2, "url string")
-    assert rows_of(judge_urls(pages, [], default="block"), "verdict") == [("block",), ("block",)]
+    assert rows_of(judge_urls(pages, rule_table(spark, []), default="block"), "verdict") == [("block",), ("block",)]
 
 
 def test_a_rule_without_a_whole_token_is_refused():
