@@ -43,9 +43,11 @@ MODULES = (*SYNC_MODULES, *REPORT_MODULES)
 SHOWN_ROWS = 30
 
 OPTION_HELP = {
-    "source": "the database: a folder of Parquet tables",
+    "source": "a folder of Parquet tables",
     "out": "a new output folder, or that of a run to resume",
     "folder": "a folder of snapshot files to read instead of the source's file table",
+    "file_table": "the source's table that has one row per snapshot file",
+    "condition": "SQL that chooses rows of the start table",
     "snapshot": "the number of the snapshot in the file table",
     "current": "the number of the snapshot that holds the present state",
     "file_filter": "wildcards that a file's name must fit",

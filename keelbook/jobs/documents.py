@@ -18,6 +18,7 @@ from keelbook.sources.text_files import write_framed, write_framed_parts, write_
 from keelbook.sources.xml_files import root_element
 
 MAX_WHOLE_ELEMENTS = 10_000
+CUSTOMER_TABLES = ("customer_master", "invoices", "invoice_lines")
 
 
 def invoice_xml(
@@ -54,15 +55,14 @@ def nested_json(spark: SparkSession, source: str, out: str | None = None) -> Dat
     There is one document per line. Read in the order of their names, the files rise by customer id.
     """
     output = open_output(spark, out, "nested_json", source)
-    _, invoices, lines = tables = read_tables(spark, source, "customer_master", "invoices", "invoice_lines")
+    _, invoices, lines = tables = read_tables(spark, source, *CUSTOMER_TABLES)
     rendered, owners = documents.customer_json(*tables), invoices.select("invoice_id", "customer_id")
     if documents.most_children(lines.select("invoice_id"), owners=owners) <= MAX_WHOLE_ELEMENTS:
         rendered = output.publish_table("documents", rendered, long_texts=True)
         in_order = rendered.orderBy("customer_id").select("json_text")
         output.publish("customers.json", lambda target: in_order.write.text(target.path))
     else:
-        parts = output.publish_table("parts", documents.customer_json_parts(*tables), long_texts=True)
-        output.publish("customers.json", lambda target: write_parts_as_lines(parts, target))
+        _publish_json_parts(documents.customer_json_parts(*tables), output)
     return rendered
 
 
@@ -90,6 +90,21 @@ def fleet_xml_parts(
     return _publish_xml_parts(parts, output, "drivers")
 
 
+def nested_json_parts(
+    spark: SparkSession, source: str, out: str | None = None, *, elements_per_part: int = documents.ELEMENTS_PER_PART
+) -> DataFrame:
+    """Write the files of `nested_json`, but return the documents as numbered parts of bounded length."""
+    output = open_output(spark, out, "nested_json_parts", source, elements_per_part)
+    tables = read_tables(spark, source, *CUSTOMER_TABLES)
+    return _publish_json_parts(documents.customer_json_parts(*tables, elements_per_part), output)
+
+
+def _publish_json_parts(parts: DataFrame, output: OutputFolder) -> DataFrame:
+    stored = output.publish_table("parts", parts, long_texts=True)
+    output.publish("customers.json", lambda target: write_parts_as_lines(stored, target))
+    return stored
+
+
 def _publish_whole_xml(rendered: DataFrame, output: OutputFolder, root: str) -> DataFrame:
     stored = output.publish_table("documents", rendered, long_texts=True)
     output.publish(f"{root}.xml", lambda target: write_framed(stored.select("xml_text"), target, root_element(root)))

@@ -16,6 +16,7 @@ from keelbook.sources.constants import empty_frame
 from keelbook.sources.outputs import OutputFolder, Versions, open_output
 from keelbook.sources.scratch import Scratch
 from keelbook.sources.snapshot_files import (
+    FILE_TABLE,
     FIRST_SNAPSHOT,
     INBOX,
     LATEST_SNAPSHOT,
@@ -37,6 +38,7 @@ def import_snapshot(
     *,
     snapshot: int = LATEST_SNAPSHOT,
     folder: str | None = None,
+    file_table: str = FILE_TABLE.name,
     file_filter: str = "*",
     pattern: str = NAME_PATTERN,
     recursive: bool = True,
@@ -54,6 +56,7 @@ def import_snapshot(
     stored, options = catalog.stored(), MergeOptions(add_missing, cleanup)
     selection = {
         "folder": folder,
+        "file_table": file_table,
         "snapshot": snapshot,
         "file_filter": file_filter,
         "pattern": pattern,

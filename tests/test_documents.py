@@ -125,7 +125,7 @@ def test_fleet_documents(spark, any_source, out):
     assert {root.tag for root in roots} == {"drivers"} and sum(map(len, roots)) == len(drivers)
 
 
-@pytest.mark.parametrize("name", ["invoice_xml", "fleet_xml"])
+@pytest.mark.parametrize("name", ["invoice_xml", "fleet_xml", "nested_json"])
 def test_parts_are_short_and_add_up_to_the_whole_document(spark, any_source, name):
     joined = {}
     for key, part_no, text in rows_of(getattr(documents, f"{name}_parts")(spark, any_source, elements_per_part=5)):
