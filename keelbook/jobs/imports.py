@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.catalog import BUSINESS, STAFF, Catalog, TableSpec
-from keelbook.jobs.sync_steps import current_rows, merge_flawless_tables
+from keelbook.jobs.sync_steps import current_rows, merge_flawless_tables, reject_for
 from keelbook.operators.deletion import cascade_delete, survivors
 from keelbook.operators.integrity import orphan_rows
 from keelbook.operators.merge import ACTION, MergeOptions, merge
 from keelbook.operators.relational import union_all
-from keelbook.plans.snapshot_checks import rejection_reasons
+from keelbook.plans.snapshot_checks import repeated_id_reasons
 from keelbook.plans.sync import deleted_rows, follow_cascades, merge_objects, row_actions, sync_summary
 from keelbook.session import cached, concurrently, concurrently_by_name
 from keelbook.sources.constants import empty_frame
@@ -25,7 +25,7 @@ from keelbook.sources.snapshot_files import (
     SnapshotFiles,
     open_snapshots,
 )
-from keelbook.sources.snapshot_rows import accepted, has_sound_file, quarantined, source_rows, typed_objects
+from keelbook.sources.snapshot_rows import has_sound_file, quarantined, source_rows, typed_objects
 from keelbook.sources.tables import inherit_tables, read_database, read_table
 
 APPLIED = "snapshot_no int, inserted bigint, updated bigint, deleted bigint, unchanged bigint, row_count bigint"
@@ -65,20 +65,21 @@ def import_snapshot(
     output = open_output(spark, out, "import_snapshot", source, selection, options, stored)
     before = read_database(spark, source, stored)
 
-    def merged_table(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return merge(before[spec.name], rows, spec, options).table
-
-    def find_flaws(objects: DataFrame, spec: TableSpec) -> DataFrame:
-        return rejection_reasons(objects, spec, merged_table(spec, accepted(objects)) if spec.merge_key else None)
-
     def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        table = merged_table(spec, rows)
-        return scratch.save(table) if spec.name in awaiting_cascades else output.publish_table(spec.name, table)
+        def verified(written: DataFrame) -> DataFrame:
+            if spec.merge_key and spec.primary_key:
+                reject_for(scratch.save(repeated_id_reasons(written, spec)))
+            return written
+
+        table = merge(before[spec.name], rows, spec, options).table
+        if spec.name in awaiting_cascades:
+            return verified(scratch.save(table))
+        return output.publish_table(spec.name, table, verify=verified)
 
     files = open_snapshots(spark, source, catalog=stored, **selection)
     awaiting_cascades = stored.cascade_targets(*stored)
     with Scratch(spark) as scratch:
-        statuses, merged = merge_flawless_tables(files, output, publish, find_flaws)
+        statuses, merged = merge_flawless_tables(files, output, publish)
         merged |= {name: survivors(rows) for name, rows in follow_cascades(before, merged, stored).items()}
         waiting = awaiting_cascades & merged.keys()
         merged |= concurrently_by_name(spark, lambda name: output.publish_table(name, merged[name]), waiting)

@@ -16,6 +16,19 @@ from keelbook.sources.snapshot_rows import accepted, source_rows, typed_objects
 from keelbook.sources.tables import read_table
 
 
+class Rejection(Exception):
+    """A table must stay as it is."""
+
+    def __init__(self, reasons: DataFrame) -> None:
+        self.reasons = reasons
+
+
+def reject_for(reasons: DataFrame) -> None:
+    """Give up the merge of a table if there are any `reasons`, which must be stored rows."""
+    if not reasons.isEmpty():
+        raise Rejection(reasons)
+
+
 def current_rows(source: str, files: SnapshotFiles, spec: TableSpec, scratch: Scratch) -> DataFrame:
     """A table as it stands: its stored rows, or those of one snapshot's `files` if it exists only in files."""
     if spec.stored:
@@ -34,22 +47,23 @@ def publish_merged(merge: Merge, output: OutputFolder) -> DataFrame:
 
 
 def merge_flawless_tables(
-    files: SnapshotFiles,
-    output: OutputFolder,
-    merge_table: Callable[[TableSpec, DataFrame], DataFrame],
-    find_flaws: Callable[[DataFrame, TableSpec], DataFrame] = rejection_reasons,
+    files: SnapshotFiles, output: OutputFolder, merge_table: Callable[[TableSpec, DataFrame], DataFrame]
 ) -> tuple[dict[str, str], dict[str, DataFrame]]:
     """Validate each table's files, and pass the rows of those without any flaw to `merge_table`.
 
     Returns every table's status (`untouched`, `rejected` or `merged`) and what `merge_table` published.
-    The reasons for a rejection are reported under `rejections`.
+    That may also `reject_for` reasons of its own. All reasons are reported under `rejections`.
     """
 
     def validate_and_merge(name: str) -> DataFrame | None:
         spec = files.catalog[name]
-        with cached(typed_objects(separated, spec)) as objects:
-            flaws = output.publish_report(f"rejections/{name}", find_flaws(objects, spec))
-            return merge_table(spec, accepted(objects)) if flaws.isEmpty() else None
+        try:
+            with cached(typed_objects(separated, spec)) as objects:
+                reject_for(scratch.save(rejection_reasons(objects, spec)))
+                return merge_table(spec, accepted(objects))
+        except Rejection as rejection:
+            output.publish_report(f"rejections/{name}", rejection.reasons)
+            return None
 
     with Scratch(output.spark) as scratch:
         separated = files.separated(scratch)

@@ -56,7 +56,7 @@ def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False, parents:
     missing, broken_keys = _missing_values(tables, parents or tables, catalog, keys)
     for spec in (catalog[name] for name in keys if keys[name].keys() & broken_keys):
         broken = {number: key for number, key in keys[spec.name].items() if number in broken_keys}
-        held = tables[spec.name].selectExpr("*", _held_values_sql(spec, broken, catalog))
+        held = tables[spec.name].selectExpr("*", _stack_sql(_held_values(spec, broken, catalog)))
         # After a merge on another key, the primary key alone may no longer tell rows apart.
         row_key = _text_sql(list(dict.fromkeys((*spec.primary_key, *spec.merge_key))) or spec.column_names)
         details = " ".join(
@@ -113,21 +113,21 @@ def _missing_values(
     children: Tables, parents: Tables, catalog: Catalog, keys: Mapping[str, Mapping[int, ForeignKey]]
 ) -> tuple[DataFrame, set[int]]:
     """Each `_key_no` and `_value` that a child holds and no parent has, and the numbers of those keys."""
-    sides = []
-    for name, numbered in keys.items():
-        sides.append(children[name].selectExpr(_held_values_sql(catalog[name], numbered, catalog), "false AS _exists"))
-        for number, key in numbered.items():
-            values = parent_keys(parents[key.parent], catalog, key)
-            value = _value_sql(values.columns)
-            sides.append(values.selectExpr(f"{number} AS _key_no", f"{value} AS _value", "true AS _exists"))
+    held = {name: _held_values(catalog[name], numbered, catalog) for name, numbered in keys.items()}
+    offered = held if parents is children else {}
+    for number, key in (item for numbered in keys.values() for item in numbered.items()):
+        value = _value_sql(catalog[key.parent].key_sql(key.parent_columns))
+        offered.setdefault(key.parent, []).append(f"{number}, if({key.parent_filter or 'true'}, {value}, NULL), true")
+    scans = [(children, held)] if parents is children else [(children, held), (parents, offered)]
+    sides = (tables[name].selectExpr(_stack_sql(cells)) for tables, plan in scans for name, cells in plan.items())
     values = union_all(sides).where("_value IS NOT NULL").groupBy("_key_no", "_value")
     missing, seen = values.agg(F.bool_or("_exists").alias("_exists")).where("NOT _exists"), Observation()
     missing = materialize(missing.drop("_exists").observe(seen, F.collect_set("_key_no").alias("numbers")))
     return missing, set(seen.get["numbers"])
 
 
-def _held_values_sql(spec: TableSpec, keys: Mapping[int, ForeignKey], catalog: Catalog) -> str:
-    """A generator of a row's `_value` for each `_key_no`, spelled as the parent would spell it."""
+def _held_values(spec: TableSpec, keys: Mapping[int, ForeignKey], catalog: Catalog) -> list[str]:
+    """For `_stack_sql`, a child's value of each key, spelled as the parent would spell it."""
     held = []
     for number, key in keys.items():
         types = (catalog[key.parent].column(name).type for name in key.parent_columns)
@@ -135,8 +135,12 @@ def _held_values_sql(spec: TableSpec, keys: Mapping[int, ForeignKey], catalog: C
             part if spec.column(name).type == wanted else _respelled_sql(part, wanted)
             for name, part, wanted in zip(key.columns, spec.key_sql(key.columns), types)
         ]
-        held.append(f"{number}, {_value_sql(parts)}")
-    return f"stack({len(held)}, {', '.join(held)}) AS (_key_no, _value)"
+        held.append(f"{number}, {_value_sql(parts)}, false")
+    return held
+
+
+def _stack_sql(rows: Sequence[str]) -> str:
+    return f"stack({len(rows)}, {', '.join(rows)}) AS (_key_no, _value, _exists)"
 
 
 def _respelled_sql(value: str, data_type: str) -> str:
@@ -148,7 +152,7 @@ def _respelled_sql(value: str, data_type: str) -> str:
 def _value_sql(parts: Sequence[str]) -> str:
     """The parts of a key as one text, each but the last after its length. It is null if any part is."""
     *leading, last = (f"string({part})" for part in parts)
-    return f"concat({''.join(f'length({part}), {literal(":")}, {part}, ' for part in leading)}{last})"
+    return " || ".join([*(f"length({part}) || ':' || {part}" for part in leading), last])
 
 
 def _children(tables: Tables, spec: TableSpec, key: ForeignKey, *extra: str) -> DataFrame:

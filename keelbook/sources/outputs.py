@@ -52,10 +52,25 @@ class OutputFolder:
     def publish_text(self, name: str, text: str) -> Location:
         return self.publish(name, lambda staging: staging.write_text(text))
 
-    def publish_table(self, name: str, rows: DataFrame, *partition_by: str, long_texts: bool = False) -> DataFrame:
-        """Publish `rows` as `<name>.parquet` and return a reader of the published table."""
-        table = self.publish(f"{name}.parquet", lambda staging: write_parquet(rows, staging, partition_by, long_texts))
-        return self.spark.read.schema(rows.schema).parquet(table.pattern)
+    def publish_table(
+        self,
+        name: str,
+        rows: DataFrame,
+        *partition_by: str,
+        long_texts: bool = False,
+        verify: Callable[[DataFrame], object] | None = None,
+    ) -> DataFrame:
+        """Publish `rows` as `<name>.parquet` and return a reader of it. `verify` sees the written rows first."""
+
+        def read(table: Location) -> DataFrame:
+            return self.spark.read.schema(rows.schema).parquet(table.pattern)
+
+        def write(staging: Location) -> None:
+            write_parquet(rows, staging, partition_by, long_texts)
+            if verify:
+                verify(read(staging))
+
+        return read(self.publish(f"{name}.parquet", write))
 
     def publish_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a table about the run under `reports`, where it cannot clash with a table of the database."""
