@@ -1,20 +1,22 @@
 """Finding benchmark items in a corpus by greedy string tiling, even if their passages were reordered.
 
 Tokens are words without case and punctuation, and a *seed* is a run of `min_tile` tokens. Documents and
-items are joined on their seeds. A pair is tiled if its shared seeds could cover enough of the item.
+items are joined on their seeds. A pair is tiled if its shared seeds could cover enough of the item. Every
+tile consists of shared seeds, so only the tokens in those leave the scan, and no text is shuffled.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.errors import DeclarationError
-from keelbook.llm.arrays import RunningHash, list_array
-from keelbook.llm.frames import KEY, keyed, map_chunks, original_columns, per_text, text_column
+from keelbook.llm.arrays import RunningHash, covered, list_array
+from keelbook.llm.frames import KEY, keyed, original_columns, per_text, struct_array, text_column
 from keelbook.llm.tiling import greedy_tiles
 from keelbook.llm.words import bare, tokenize
 from keelbook.operators.relational import lookup
@@ -68,14 +70,15 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, min_tile: int, min_coverage:
         raise DeclarationError("a tile needs at least one token, and the coverage must be above 0 and at most 1")
     with Scratch(texts.sparkSession) as scratch:
         distinct = benchmark.groupBy(text_column()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-        seeds = per_text(partial(_seeds, min_tile, None), "array<long>")
-        items = scratch.save(distinct.select("*", F.xxhash64("item_id", "text").alias("item"), seeds.alias("seeds")))
+        item = F.xxhash64("item_id", "text").alias("item")
+        items = scratch.save(distinct.select("item_id", item, _excerpts(min_tile, None)))
         index = scratch.save(_seed_index(items, min_tile, min_coverage))
-        candidates = scratch.save(_candidates(texts, index, min_tile))
+        excerpts = texts.select(*KEY, _excerpts(min_tile, _seed_bitmap(index))).where("size(seeds) > 0")
+        excerpts = scratch.save(excerpts.dropDuplicates(KEY))
 
-        pairs = lookup(candidates, items.selectExpr("item", "item_id", "text AS item_text"), ["item"], "inner")
-        pairs = pairs.join(texts.drop("row"), KEY).dropDuplicates([*KEY, "item"])
-        tiled = map_chunks(pairs, partial(_tile, min_tile), TILED)
+        patterns = items.selectExpr("item", "item_id", "tokens AS item_tokens")
+        pairs = lookup(_candidates(excerpts, index), patterns, ["item"], "inner")
+        tiled = lookup(pairs, excerpts.drop("seeds"), KEY, "inner").mapInArrow(partial(_tile, min_tile), TILED)
         return materialize(tiled.where(F.col("coverage") >= min_coverage))
 
 
@@ -98,9 +101,8 @@ def _seed_index(items: DataFrame, min_tile: int, min_coverage: float) -> DataFra
     )
 
 
-def _candidates(texts: DataFrame, index: DataFrame, min_tile: int) -> DataFrame:
-    seeds = per_text(partial(_seeds, min_tile, _seed_bitmap(index)), "array<long>")
-    shared = lookup(texts.select(*KEY, F.explode(F.array_distinct(seeds)).alias("seed")), index, ["seed"], "inner")
+def _candidates(excerpts: DataFrame, index: DataFrame) -> DataFrame:
+    shared = lookup(excerpts.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed")), index, ["seed"], "inner")
     pairs = shared.groupBy(*KEY, "item").agg(F.expr("sum(covers) >= min(needed) AS may_reach"))
     return pairs.where("may_reach").drop("may_reach")
 
@@ -114,20 +116,38 @@ def _seed_bitmap(index: DataFrame) -> Broadcast:
     return index.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
 
 
-def _seeds(length: int, bitmap: Broadcast | None, texts: pa.Array) -> pa.Array:
-    """The hashes of each text's runs of `length` tokens, in order; with a bitmap, only those that it holds."""
-    tokens = tokenize(texts, bare)
-    at = np.flatnonzero(tokens.remaining() >= length)
-    seeds = RunningHash(tokens.hashes)(at, at + length)
-    if bitmap is not None:
-        is_held = (bitmap.value[(seeds >> 6) % len(bitmap.value)] >> (seeds & 63) & 1).astype(bool)
-        at, seeds = at[is_held], seeds[is_held]
-    return list_array(seeds.view(np.int64), np.searchsorted(at, tokens.offsets))
-
-
-def _tile(min_tile: int, pairs: pa.RecordBatch) -> pa.RecordBatch:
-    items, texts = (tokenize(pairs[name], bare).per_text() for name in ("item_text", "text"))
-    tilings = [greedy_tiles(item, text, min_tile) for item, text in zip(items, texts)]
-    coverages = [sum(tile.length for tile in tiles) / len(item) for tiles, item in zip(tilings, items)]
-    tiled = pairs.select([*KEY, "item_id"]).append_column("coverage", pa.array(coverages, pa.float64()))
-    return tiled.append_column("tiles", pa.array(tilings, TILES))
+def _excerpts(min_tile: int, bitmap: Broadcast | None) -> Column:
+    """A text's `seeds` that the bitmap holds, or all of them, and the `tokens` in those with their `positions`."""
+
+    def excerpt(texts: pa.Array) -> pa.Array:
+        tokens = tokenize(texts, bare)
+        at = np.flatnonzero(tokens.remaining() >= min_tile)
+        seeds = RunningHash(tokens.hashes)(at, at + min_tile)
+        if bitmap is not None:
+            is_held = (bitmap.value[(seeds >> 6) % len(bitmap.value)] >> (seeds & 63) & 1).astype(bool)
+            at, seeds = at[is_held], seeds[is_held]
+        kept = np.flatnonzero(covered(len(tokens.hashes), at, at + min_tile))
+        offsets = np.searchsorted(kept, tokens.offsets)
+        fields = {
+            "seeds": list_array(seeds.view(np.int64), np.searchsorted(at, tokens.offsets)),
+            "tokens": list_array(tokens.hashes[kept].view(np.int64), offsets),
+            "positions": list_array(tokens.positions()[kept].astype(np.int32), offsets),
+        }
+        return struct_array(fields)
+
+    return F.inline(F.array(per_text(excerpt, "seeds array<long>, tokens array<long>, positions array<int>")))
+
+
+def _tile(min_tile: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in batches:
+        tilings, coverages = [], []
+        lists = (pairs[name].to_numpy(zero_copy_only=False) for name in ("item_tokens", "tokens", "positions"))
+        for item, tokens, positions in zip(*lists):
+            # A token that matches nothing stands for each stretch that the excerpt leaves out.
+            gaps = np.flatnonzero(np.diff(positions) > 1) + 1
+            tokens, positions = np.insert(tokens, gaps, 0), np.insert(positions, gaps, 0)
+            tiles = greedy_tiles(item.view(np.uint64), tokens.view(np.uint64), min_tile)
+            tilings.append([tile._replace(text_start=positions[tile.text_start]) for tile in tiles])
+            coverages.append(sum(tile.length for tile in tiles) / len(item))
+        tiled = pairs.select([*KEY, "item_id"]).append_column("coverage", pa.array(coverages, pa.float64()))
+        yield tiled.append_column("tiles", pa.array(tilings, TILES))

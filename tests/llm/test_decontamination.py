@@ -65,6 +65,7 @@ def test_whole_partial_and_reordered_items_are_caught_and_clean_documents_stay(s
         (3, True, 1, 7, 0.5, 1),
         *((doc_id, False, 0, None, None, None) for doc_id in (4, 5, 6)),
     ]
+    assert found.where("doc_id = 2").first().tiles == [(0, 44, 6), (6, 37, 6), (12, 50, 6), (18, 30, 6)]
     assert rows_of(drop_contaminated(docs, items)) == rows_of(docs.where("doc_id > 3"))
 
 
