@@ -21,10 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelbook.errors import DeclarationError
-from keelbook.llm.arrays import RunningHash, covered, flat_lists, list_array, list_sums, scramble, string_array
-from keelbook.llm.frames import KEY, keyed, map_chunks, original_columns
+from keelbook.llm.arrays import (
+    RunningHash,
+    covered,
+    flat_lists,
+    list_array,
+    list_sums,
+    offsets_of,
+    scramble,
+    string_array,
+)
+from keelbook.llm.frames import KEY, keyed, map_chunks, materialize_and_release, original_columns
 from keelbook.llm.words import Tokens, Words, split_words, tokenize
-from keelbook.sources.scratch import materialize
 
 # Perfect difference sets, by period: the smallest covers there are.
 DIFFERENCE_COVERS = {
@@ -97,7 +105,7 @@ def _without_repeats(texts: DataFrame, anchoring: Anchoring) -> DataFrame:
         F.expr("collect_set(start) FILTER (WHERE NOT copied) AS open_anchors"),
     )
     # Both passes below read all columns of this join, so that Spark shuffles the texts only once.
-    marked = texts.join(materialize(marks), KEY, "left")
+    marked = texts.join(materialize_and_release(marks), KEY, "left")
 
     windows = map_chunks(marked, partial(_windows_around_open_anchors, anchoring), OCCURRENCES)
     repeats = _compare_with_first(windows, "key", "context").where("copied")
@@ -121,7 +129,8 @@ def _windows_around_open_anchors(anchoring: Anchoring, chunk: pa.RecordBatch) ->
     chunk = _in_corpus_order(chunk.filter(pc.greater(chunk["open_anchors"].value_lengths(), 0)))
     tokens = tokenize(chunk["text"])
     holds_anchor = _around(chunk["open_anchors"], tokens.offsets, anchoring.reach, 1)
-    at = np.flatnonzero(holds_anchor & (tokens.remaining() >= anchoring.window))
+    is_settled = _around(chunk["copied_anchors"], tokens.offsets, anchoring.reach, 1)
+    at = np.flatnonzero(holds_anchor & ~is_settled & (tokens.remaining() >= anchoring.window))
     halves = (RunningHash(values)(at, at + anchoring.window) for values in (tokens.hashes, scramble(tokens.hashes)))
     return _occurrences(chunk, tokens, at, *halves)
 
@@ -205,4 +214,4 @@ def _without(words: Words, owners: np.ndarray, starts: np.ndarray, ends: np.ndar
     next_words = np.append(words.starts, len(words.data))[ends]
     is_kept = ~covered(len(words.data), words.starts[starts], np.minimum(next_words, text_ends[owners]))
     is_kept[text_ends] = False
-    return string_array(words.data[is_kept], np.append(0, np.cumsum(list_sums(is_kept, words.bounds))))
+    return string_array(words.data[is_kept], offsets_of(list_sums(is_kept, words.bounds)))
