@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.errors import DeclarationError
+from keelbook.functions.sql import constant_sql
 from keelbook.llm.arrays import list_sums, offsets_of, positions_in
 from keelbook.llm.frames import KEY, keyed, original_columns, per_text
 from keelbook.llm.words import split_words, utf8_bytes
 from keelbook.operators.graph import connected_components
 from keelbook.operators.relational import lookup, union_all
-from keelbook.sources.constants import constant_frame
 from keelbook.sources.scratch import Scratch, materialize
 
 BITS = 64
@@ -72,6 +72,7 @@ def fingerprint_components(prints: DataFrame, max_distance: int, max_bucket: int
             members = scratch.save(_shared_buckets(crowded, masks, max_distance))
             links.append(_close_pairs(members.where(F.col("size") <= max_bucket), max_distance))
             crowded = members.where(F.col("size") > max_bucket).select("fingerprint", "mask").distinct()
+            # How many masks there can be follows from the distance and the bucket size alone.
             masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         return connected_components(union_all(links)).toDF("fingerprint", "group")
 
@@ -91,9 +92,8 @@ def _with_groups(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _shared_buckets(crowded: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """Deal fingerprints into the buckets of their finer masks, and keep those that are not alone there."""
-    steps = [{"mask": mask, "finer": finer} for mask in masks for finer in finer_masks(mask, max_distance)]
-    # How many masks there can be follows from the distance and the bucket size alone.
-    refined = crowded.join(F.broadcast(constant_frame(crowded.sparkSession, steps, "mask long, finer long")), "mask")
+    finer = constant_sql({mask: finer_masks(mask, max_distance) for mask in masks}, "map<string, array<long>>")
+    refined = crowded.selectExpr("*", f"explode({finer}[string(mask)]) AS finer")
     members = refined.selectExpr("fingerprint", "mask AS parent", "finer AS mask", "fingerprint & finer AS blocks")
     sizes = members.groupBy("parent", "mask", "blocks").agg(F.count("*").alias("size")).where("size > 1")
     return lookup(members, sizes, ["parent", "mask", "blocks"], "inner")
