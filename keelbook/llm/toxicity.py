@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from keelbook.llm.arrays import flat_lists, list_array, list_sums, offsets_of, positions_in, scramble
 from keelbook.llm.frames import per_text, struct_array, text_column, usable_labels, with_fields
 from keelbook.llm.words import Tokens, bare, hash_words, split_words
-from keelbook.operators.relational import union_all
+from keelbook.operators.relational import last_per_key, union_all
 from keelbook.sources.scratch import Scratch
 
 LABELS = (0, 1)
@@ -133,11 +133,12 @@ def _examples(docs: DataFrame, labelled: DataFrame, max_examples: int) -> DataFr
     shuffled = labelled.orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = union_all(shuffled.where(F.col("label") == label).limit(max_examples) for label in LABELS)
     texts = docs.select("doc_id", text_column()).join(F.broadcast(chosen), "doc_id")
-    one_per_id = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    listed = one_per_id.withColumn("terms", per_text(_distinct_terms, "array<long>"))
-    alike = listed.groupBy("label", F.xxhash64(F.slice("terms", 1, SKETCH_TERMS)).alias("sketch"))
-    firsts = alike.agg(F.min_by(F.struct("text", "terms"), "doc_id").alias("first"))
-    return firsts.select("label", "first.*", (F.col("sketch") % CALIBRATION_PARTS == 0).alias("calibrates"))
+    listed = texts.select("*", F.explode(F.array(per_text(_distinct_terms, "array<long>"))).alias("terms"))
+    sketched = listed.withColumn("sketch", F.xxhash64(F.slice("terms", 1, SKETCH_TERMS)))
+    # Copies are thinned out first, where they are read. One text per id then keeps the sample within its bound.
+    distinct = last_per_key(sketched, ["label", "sketch"], ["doc_id", "text"])
+    examples = last_per_key(distinct, ["doc_id"], ["text"])
+    return examples.withColumn("calibrates", F.col("sketch") % CALIBRATION_PARTS == 0)
 
 
 def _terms(texts: pa.Array) -> Tokens:
