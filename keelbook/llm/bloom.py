@@ -7,9 +7,11 @@ chance that falls geometrically. All bits of an entry lie in one 64-bit word, so
 The filter consists of shards that are built apart, each sized for its own keys.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
 
-from keelbook.llm.arrays import HASH_BASE, positions_in, scramble
+from keelbook.llm.arrays import HASH_BASE, offsets_of, positions_in, scramble
 
 # About 2 in 100 probes for an absent entry succeed.
 BITS_PER_ENTRY = 10
@@ -26,12 +28,33 @@ def build_shard(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return words
 
 
-def probe_levels(words: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> np.ndarray:
+def shards_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
+    """Each key's shard: the non-negative remainder of its signed value, as Spark's `pmod` gives it."""
+    return keys.view(np.int64) % shard_count
+
+
+def join_shards(
+    count: int, sizes: Iterable[tuple[int, int]], contents: Iterable[tuple[int, bytes]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The words of `count` numbered shards in a row, and their bounds. A shard that is not given is one empty word."""
+    lengths = np.ones(count, np.int64)
+    for shard, size in sizes:
+        lengths[shard] = size
+    bounds = offsets_of(lengths)
+    words = np.zeros(bounds[-1], np.uint64)
+    for shard, content in contents:
+        words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(content, np.uint64)
+    return words, bounds
+
+
+def probe_levels(
+    words: np.ndarray, bounds: np.ndarray, keys: np.ndarray, shards: np.ndarray | None = None
+) -> np.ndarray:
     """The level of each key, 0 if it is absent. Shard `i` is `words[bounds[i]:bounds[i + 1]]`.
 
-    A key's shard is the non-negative remainder of its signed value by the number of shards.
+    If the words are only some of a filter's shards, `shards` must say which of those each key belongs to.
     """
-    shards, bounds = keys.view(np.int64) % (len(bounds) - 1), bounds.astype(np.uint64)
+    shards, bounds = shards_of(keys, len(bounds) - 1) if shards is None else shards, bounds.astype(np.uint64)
     starts, sizes = bounds[shards], np.diff(bounds)[shards]
     levels, rising = np.zeros(len(keys), np.int8), np.arange(len(keys))
     for level in range(1, MAX_LEVEL + 1):

@@ -12,28 +12,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.errors import DeclarationError
-from keelbook.llm.arrays import flat_lists, list_array, list_sums, offsets_of, positions_in, scramble
-from keelbook.llm.bloom import build_shard, expected_counts, probe_levels
-from keelbook.llm.frames import (
-    KEY,
-    chunks,
-    keyed,
-    map_chunks,
-    materialize_and_release,
-    original_columns,
-    per_text,
-    struct_array,
-    text_column,
-    with_fields,
-)
+from keelbook.llm.arrays import list_sums, offsets_of, positions_in, scramble
+from keelbook.llm.bloom import build_shard, expected_counts
+from keelbook.llm.frames import map_chunks, materialize_and_release, text_column
+from keelbook.llm.probing import Scorer, StoredFilter, add_scores
 from keelbook.llm.words import Tokens, tokenize
-from keelbook.operators.relational import lookup
-from keelbook.sources.scratch import materialize
 
 # No word is empty, so none has the hash of the end token.
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
@@ -82,10 +69,9 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The filter as a written table of `shard`, `size` and `words`, which grows with the corpus."""
+    """The filter of quantised counts, which grows with the corpus, and how they become probabilities."""
 
-    shards: DataFrame
-    shard_count: int
+    counts: StoredFilter
     smoothing: Smoothing
 
 
@@ -105,7 +91,7 @@ def fit_ngrams(docs: DataFrame, words: WordCounts, order: int = 2, weight: float
     counts = grams.repartition("shard").groupBy("shard", "gram").agg(F.sum("count").alias("count"))
     shards = counts.groupBy("shard").applyInArrow(_shard_row, "shard long, size long, words binary")
     smoothing = Smoothing(order, weight, words.smoothed_total)
-    return NgramModel(materialize_and_release(shards, long_texts=True), shard_count, smoothing)
+    return NgramModel(StoredFilter(materialize_and_release(shards, long_texts=True), shard_count), smoothing)
 
 
 def score_ngrams(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -114,17 +100,8 @@ def score_ngrams(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int =
     The filter is broadcast if it has at most `max_broadcast_bytes`. A larger one stays where it is, and the
     n-grams travel to its shards; the scores are the same.
     """
-    if 8 * (model.shards.agg(F.sum("size")).first()[0] or 0) > max_broadcast_bytes:
-        return _score_at_shards(docs.drop("score"), model)
-    (words, bounds), smoothing = _broadcast_filter(model), model.smoothing
-
-    def scores(texts: pa.Array) -> pa.Array:
-        tokens = framed_tokens(texts)
-        distinct, places = np.unique(ngrams(tokens, smoothing.order), return_inverse=True)
-        levels = probe_levels(words.value, bounds, distinct)[places]
-        return struct_array({"score": smoothing.scores(levels, tokens.offsets)})
-
-    return with_fields(docs, per_text(scores, "score double"), ["score"])
+    scorer = Scorer(partial(_ngrams_by_text, model.smoothing.order), model.smoothing.scores)
+    return add_scores(docs, model.counts, scorer, max_broadcast_bytes)
 
 
 def framed_tokens(texts: pa.Array) -> Tokens:
@@ -144,6 +121,11 @@ def ngrams(tokens: Tokens, order: int) -> np.ndarray:
     return np.array(columns).T
 
 
+def _ngrams_by_text(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    tokens = framed_tokens(texts)
+    return ngrams(tokens, order), tokens.offsets
+
+
 def _count_per_chunk(docs: DataFrame, lowest: int, highest: int) -> DataFrame:
     """The `count` of each `gram` of these orders, within each chunk of text."""
 
@@ -159,52 +141,3 @@ def _count_per_chunk(docs: DataFrame, lowest: int, highest: int) -> DataFrame:
 def _shard_row(counts: pa.Table) -> pa.Table:
     words = build_shard(counts["gram"].to_numpy().view(np.uint64), counts["count"].to_numpy())
     return pa.table({"shard": counts["shard"][:1], "size": [len(words)], "words": [words.tobytes()]})
-
-
-def _broadcast_filter(model: NgramModel) -> tuple[Broadcast, np.ndarray]:
-    """The words of all shards in a row, and their bounds. A shard without keys is one empty word."""
-    sizes = np.ones(model.shard_count, np.int64)
-    for shard, size in model.shards.select("shard", "size").collect():
-        sizes[shard] = size
-    bounds = offsets_of(sizes)
-    words = np.zeros(bounds[-1], np.uint64)
-    for shard, content in model.shards.select("shard", "words").toLocalIterator():
-        words[bounds[shard] : bounds[shard + 1]] = np.frombuffer(content, np.uint64)
-    return model.shards.sparkSession.sparkContext.broadcast(words), bounds
-
-
-def _score_at_shards(docs: DataFrame, model: NgramModel) -> DataFrame:
-    texts = keyed(docs)
-    grams = per_text(partial(_ngram_lists, model.smoothing.order), "array<long>")
-    places = materialize(texts.dropDuplicates(KEY).select(*KEY, F.posexplode(grams).alias("place", "gram")))
-    asked = places.select("gram").distinct().withColumn("shard", F.pmod("gram", F.lit(model.shard_count)))
-    at_shards = asked.groupBy("shard").cogroup(model.shards.groupBy("shard"))
-    answers = at_shards.applyInArrow(_probe, "gram long, level byte")
-
-    in_order = F.sort_array(F.collect_list(F.struct("place", "level")))["level"]
-    levels = lookup(places, answers, ["gram"]).groupBy(KEY).agg(in_order.alias("levels"))
-    scores = levels.select(*KEY, _score_of_levels(model.smoothing).alias("score"))
-    return texts.join(scores, KEY).select(*original_columns(docs), "score")
-
-
-def _ngram_lists(order: int, texts: pa.Array) -> pa.Array:
-    tokens = framed_tokens(texts)
-    return list_array(ngrams(tokens, order).ravel().view(np.int64), tokens.offsets * order)
-
-
-def _probe(asked: pa.Table, shard: pa.Table) -> pa.Table:
-    words = np.frombuffer(shard["words"][0].as_py() if len(shard) else bytes(8), np.uint64)
-    levels = probe_levels(words, np.array([0, len(words)]), asked["gram"].to_numpy().view(np.uint64))
-    return pa.table({"gram": asked["gram"], "level": levels})
-
-
-def _score_of_levels(smoothing: Smoothing) -> Column:
-    @F.arrow_udf("double")
-    def scores(levels: pa.Array) -> pa.Array:
-        found = []
-        for part in chunks(levels.value_lengths()):
-            values, lengths = flat_lists(levels[part])
-            found.append(smoothing.scores(values.reshape(-1, smoothing.order), offsets_of(lengths // smoothing.order)))
-        return pa.array(np.concatenate(found))
-
-    return scores("levels")

@@ -7,10 +7,10 @@ from math import log10
 import numpy as np
 import pytest
 
-from keelbook.llm import bloom, jobs, language_model
+from keelbook.llm import bloom, jobs, language_model, probing
 from keelbook.llm.language_model import count_words, fit_ngrams, score_ngrams
 from keelbook.llm.unigrams import score_unigrams
-from tests.llm.support import documents, prose, words_of
+from tests.llm.support import documents, final_plan, prose, words_of
 from tests.support import assert_same_rows, rows_of, sample_folder, stored_rows
 
 END = b""
@@ -71,6 +71,22 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatc
     assert_same_rows(rows_of(score_ngrams(docs, model, max_broadcast_bytes=0)), rows_of(score_ngrams(docs, model)))
 
 
+def test_scores_do_not_depend_on_how_texts_and_filter_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 50)
+    for name, size in {"BLOCK_BYTES": 900, "SLAB_BYTES": 700, "TEXT_BYTES_PER_SLAB_COPY": 800}.items():
+        monkeypatch.setattr(probing, name, size)
+    training = documents(spark, enumerate(TRAINING))
+    docs = documents(spark, [*UNSEEN, *enumerate(TRAINING), *[(None, "the end")] * 200, (7, prose(98, 2000))])
+    model = fit_ngrams(training, count_words(training))
+    at_slabs = score_ngrams(docs, model, max_broadcast_bytes=0)
+    assert_same_rows(rows_of(at_slabs), rows_of(score_ngrams(docs, model)))
+    assert "ReusedExchange" in final_plan(at_slabs)
+
+
+def test_empty_shards_count_towards_the_size_of_a_broadcast(spark):
+    assert probing.StoredFilter(spark.range(0).toDF("size"), 10**9).loaded_bytes() > language_model.MAX_BROADCAST_BYTES
+
+
 @pytest.mark.parametrize("max_frequent_words", [0, 5, 10**6])
 def test_unigram_scores_are_exact_however_many_counts_are_broadcast(spark, max_frequent_words):
     counts = Counter(token for text in TRAINING for token in tokens_of(text))

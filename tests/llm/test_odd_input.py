@@ -36,7 +36,7 @@ ODD_LABELS = [(None, 1, 1), (1, 1, 0), (1, 1, 0), (2, 1, None), (3, 0, 1), (5, 0
 # The names that the operators use for their own columns and results.
 CLASHING_NAMES = (
     "id tie row key context start copied mixed copy first group fingerprint component_id seed item item_id coverage "
-    "label x words lines host kept address token rule verdict digest license gram count shard level rare "
+    "label x words lines host kept address token rule verdict digest license gram count shard level rare block bytes "
     "Score n_words n_removed removed n_tokens token_ids a.b `"
 ).split()
 
@@ -46,6 +46,10 @@ def language_scores(spark, docs, source):
     return score_unigrams(score_ngrams(docs, fit_ngrams(docs, words)), words)
 
 
+def language_scores_without_broadcast(spark, docs, source):
+    return score_ngrams(docs, fit_ngrams(docs, count_words(docs)), max_broadcast_bytes=0)
+
+
 def quality_scores(spark, docs, source):
     return score_quality(docs, fit_quality(docs, training_labels(spark, source, "quality")))
 
@@ -70,6 +74,7 @@ ROW_FOR_ROW = {
     "licenses": lambda spark, docs, source: scan_licenses(docs, built_in_licenses(spark)),
     "quality": quality_scores,
     "language": language_scores,
+    "language_without_broadcast": language_scores_without_broadcast,
 }
 CLEANING_STAGES = dict(corpus_pipeline.STAGES[:-1])
 
