@@ -57,9 +57,17 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     """One unchanged row of each of the `near_duplicate_groups`: that with the smallest id, also if it is repeated."""
     texts = keyed(docs)
     prints = materialize(texts.select(*KEY, fingerprint(shingle).alias("fingerprint")))
-    firsts = _with_groups(prints, max_distance).groupBy("group").agg(F.min(F.struct(*KEY)).alias("first"))
-    once = texts.withColumn("copy", F.expr("row_number() OVER (PARTITION BY id, tie ORDER BY to_json(row))"))
-    return once.where("copy = 1").join(firsts.select("first.*"), KEY, "left_semi").select(original_columns(docs))
+    grouped = materialize(_with_groups(prints, max_distance).groupBy(*KEY, "group").agg(F.count("*").alias("rows")))
+    firsts = grouped.groupBy("group").agg(F.min(F.struct(*KEY)).alias("first"))
+    judged = lookup(grouped, firsts, ["group"]).select(*KEY, "rows", (F.struct(*KEY) == F.col("first")).alias("stays"))
+    # Spark knows the size of a written table, and shuffles the texts only if this one is too large to broadcast.
+    surplus = materialize(judged.where("rows > 1 OR NOT stays"))
+    kept, repeated = texts.join(surplus, KEY, "left_anti"), surplus.where("stays")
+    if not repeated.isEmpty():
+        copy = F.expr("row_number() OVER (PARTITION BY id, tie ORDER BY to_json(row))")
+        once = lookup(texts, repeated, KEY, "left_semi").withColumn("copy", copy).where("copy = 1")
+        kept = kept.unionByName(once.drop("copy"))
+    return kept.select(original_columns(docs))
 
 
 def fingerprint_components(prints: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKET) -> DataFrame:

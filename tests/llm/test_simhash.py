@@ -7,8 +7,9 @@ import pytest
 import xxhash
 
 from keelbook.llm import jobs
+from keelbook.llm.corpus import read_texts
 from keelbook.llm.simhash import drop_near_duplicates, finer_masks, fingerprint_components
-from tests.llm.support import documents, prose, words_of, write_corpus
+from tests.llm.support import documents, final_plan, prose, words_of, write_corpus
 from tests.support import rows_of, tuples_frame
 
 ALL_BITS = (1 << 64) - 1
@@ -69,3 +70,10 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(7, first), (3, first.upper().replace("É", "é")), (None, first), (4, second), (4, second), (None, third)]
     kept = drop_near_duplicates(documents(spark, [*rows, (8, None), (9, "")]))
     assert rows_of(kept) == [(None, third), rows[1], (4, second), (8, None)]
+
+
+def test_dropping_a_few_copies_leaves_the_texts_unshuffled(spark, tmp_path):
+    rows = [(doc_id, prose(doc_id % 8, 50)) for doc_id in range(10)]
+    kept = drop_near_duplicates(read_texts(spark, write_corpus(tmp_path, documents=rows)))
+    assert rows_of(kept) == rows[:8]
+    assert "hashpartitioning" not in final_plan(kept)
