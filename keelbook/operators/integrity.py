@@ -1,8 +1,9 @@
 """Key rules that a database would enforce, as checks over whole tables. Violations come back as rows."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelbook.catalog import Catalog, ForeignKey, TableSpec
@@ -13,6 +14,8 @@ from keelbook.sources.constants import empty_frame
 from keelbook.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
+# Per child table, its keys under numbers that are unique across all tables.
+NumberedKeys = Mapping[str, Mapping[int, ForeignKey]]
 
 EXAMPLES_IN_ERROR = 3
 
@@ -20,24 +23,30 @@ EXAMPLES_IN_ERROR = 3
 def missing_parents(tables: Tables, catalog: Catalog) -> DataFrame:
     """One row per foreign key and value that has no parent, with the number of rows that hold it.
 
-    Children are counted per value first, so only distinct values are shuffled and looked up.
+    Each table is scanned once, for all keys that it holds or offers. Only distinct values are shuffled.
     """
-    found = [
-        _no_rows(
-            tables, "table_name string, column_name string, missing_key string, child_rows bigint, first_child string"
-        )
-    ]
-    for spec, key in _checkable_keys(tables, catalog, links=False):
-        children = _children(tables, spec, key, f"{quoted(spec.columns[0].name)} AS child")
-        names = key_names(key.columns)
-        values = children.groupBy(*names).agg(F.count("*").alias("child_rows"), F.min("child").alias("child"))
-        missing = values.join(parent_keys(tables[key.parent], catalog, key), names, "left_anti")
-        found.append(
-            missing.selectExpr(
-                *_labels(spec, key), f"{_text_sql(names)} AS missing_key", "child_rows", "string(child) AS first_child"
-            )
-        )
-    return union_all(found)
+    keys = _numbered_keys(tables, catalog, links=False)
+    if not keys:
+        ddl = "table_name string, column_name string, missing_key string, child_rows bigint, first_child string"
+        return _no_rows(tables, ddl)
+
+    # The lowest child is found in the type of its first column, so there is one column for each such type.
+    firsts = {name: catalog[name].columns[0] for name in keys}
+    slots = {kind: f"_child_{index}" for index, kind in enumerate(sorted({first.type for first in firsts.values()}))}
+    children = {name: [f"{quoted(first.name)} AS {slots[first.type]}"] for name, first in firsts.items()}
+    cells = _with_offered_values(_held_by_table(keys, catalog), keys, catalog)
+    scans = (tables[name].selectExpr(_stack_sql(cells[name]), *children.get(name, ())) for name in cells)
+    values = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    first_child = F.coalesce(*(F.min(slot).cast("string") for slot in slots.values())).alias("first_child")
+    labels = " ".join(
+        f"WHEN {number} THEN struct({', '.join(_labels(catalog[name], key))})"
+        for name, numbered in keys.items()
+        for number, key in numbered.items()
+    )
+    missing = _unmatched(values, F.count("*").alias("child_rows"), first_child)
+    return missing.withColumn("key", F.expr(f"CASE _key_no {labels} END")).selectExpr(
+        "key.*", "array_join(_value, '|') AS missing_key", "child_rows", "first_child"
+    )
 
 
 def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False, parents: Tables | None = None) -> DataFrame:
@@ -47,9 +56,7 @@ def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False, parents:
     values finds those that are missing, for all keys together. Only tables that hold any are read again.
     """
     found = [_no_rows(tables, "table_name string, column_name string, row_key string, link_value string")]
-    keys: dict[str, dict[int, ForeignKey]] = {}
-    for number, (spec, key) in enumerate(_checkable_keys(tables, catalog, links)):
-        keys.setdefault(spec.name, {})[number] = key
+    keys = _numbered_keys(tables, catalog, links)
     if not keys:
         return found[0]
 
@@ -109,23 +116,47 @@ def _checkable_keys(tables: Tables, catalog: Catalog, links: bool) -> Iterator[t
         yield from ((spec, key) for key in (spec.links if links else spec.foreign_keys) if key.parent in tables)
 
 
+def _numbered_keys(tables: Tables, catalog: Catalog, links: bool) -> NumberedKeys:
+    keys: dict[str, dict[int, ForeignKey]] = {}
+    for number, (spec, key) in enumerate(_checkable_keys(tables, catalog, links)):
+        keys.setdefault(spec.name, {})[number] = key
+    return keys
+
+
 def _missing_values(
-    children: Tables, parents: Tables, catalog: Catalog, keys: Mapping[str, Mapping[int, ForeignKey]]
+    children: Tables, parents: Tables, catalog: Catalog, keys: NumberedKeys
 ) -> tuple[DataFrame, set[int]]:
     """Each `_key_no` and `_value` that a child holds and no parent has, and the numbers of those keys."""
-    held = {name: _held_values(catalog[name], numbered, catalog) for name, numbered in keys.items()}
-    offered = held if parents is children else {}
-    for number, key in (item for numbered in keys.values() for item in numbered.items()):
-        value = _value_sql(catalog[key.parent].key_sql(key.parent_columns))
-        offered.setdefault(key.parent, []).append(f"{number}, if({key.parent_filter or 'true'}, {value}, NULL), true")
-    scans = [(children, held)] if parents is children else [(children, held), (parents, offered)]
+    held = _held_by_table(keys, catalog)
+    if parents is children:
+        scans = [(children, _with_offered_values(held, keys, catalog))]
+    else:
+        scans = [(children, held), (parents, _with_offered_values({}, keys, catalog))]
     sides = (tables[name].selectExpr(_stack_sql(cells)) for tables, plan in scans for name, cells in plan.items())
-    values = union_all(sides).where("_value IS NOT NULL").groupBy("_key_no", "_value")
-    missing, seen = values.agg(F.bool_or("_exists").alias("_exists")).where("NOT _exists"), Observation()
-    missing = materialize(missing.drop("_exists").observe(seen, F.collect_set("_key_no").alias("numbers")))
+    seen = Observation()
+    missing = materialize(_unmatched(union_all(sides)).observe(seen, F.collect_set("_key_no").alias("numbers")))
     return missing, set(seen.get["numbers"])
 
 
+def _unmatched(values: DataFrame, *totals: Column) -> DataFrame:
+    """The stacked values that no parent offers, once each, with `totals` over the rows that hold them."""
+    groups = values.where("_value IS NOT NULL").groupBy("_key_no", "_value")
+    return groups.agg(F.bool_or("_exists").alias("_exists"), *totals).where("NOT _exists").drop("_exists")
+
+
+def _held_by_table(keys: NumberedKeys, catalog: Catalog) -> dict[str, list[str]]:
+    return {name: _held_values(catalog[name], numbered, catalog) for name, numbered in keys.items()}
+
+
+def _with_offered_values(cells: Mapping[str, list[str]], keys: NumberedKeys, catalog: Catalog) -> dict[str, list[str]]:
+    """For `_stack_sql`, the `cells` of each table, and the value that it offers to each key of which it is parent."""
+    cells = {name: list(own) for name, own in cells.items()}
+    for number, key in (item for numbered in keys.values() for item in numbered.items()):
+        value = _value_sql(catalog[key.parent].key_sql(key.parent_columns))
+        cells.setdefault(key.parent, []).append(f"{number}, if({key.parent_filter or 'true'}, {value}, NULL), true")
+    return cells
+
+
 def _held_values(spec: TableSpec, keys: Mapping[int, ForeignKey], catalog: Catalog) -> list[str]:
     """For `_stack_sql`, a child's value of each key, spelled as the parent would spell it."""
     held = []
@@ -150,15 +181,9 @@ def _respelled_sql(value: str, data_type: str) -> str:
 
 
 def _value_sql(parts: Sequence[str]) -> str:
-    """The parts of a key as one text, each but the last after its length. It is null if any part is."""
-    *leading, last = (f"string({part})" for part in parts)
-    return " || ".join([*(f"length({part}) || ':' || {part}" for part in leading), last])
-
-
-def _children(tables: Tables, spec: TableSpec, key: ForeignKey, *extra: str) -> DataFrame:
-    """The rows that `key` applies to: one with a null part passes unchecked."""
-    filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in key.columns)
-    return keyed(tables[spec.name].where(filled), spec, key.columns, *extra)
+    """The parts of a key as a list of texts. It is null if any part is, and such a row passes unchecked."""
+    filled = " AND ".join(f"{part} IS NOT NULL" for part in parts)
+    return f"if({filled}, array({', '.join(f'string({part})' for part in parts)}), NULL)"
 
 
 def _labels(spec: TableSpec, key: ForeignKey) -> list[str]:

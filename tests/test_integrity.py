@@ -99,3 +99,19 @@ def test_a_table_without_orphans_is_read_only_for_its_distinct_values(spark, tab
         rows.write.parquet(str(tmp_path / name))
     orphans = integrity.orphan_rows({name: spark.read.parquet(str(tmp_path / name)) for name in tables}, CATALOG)
     assert {path.split("/")[-2] for path in orphans.inputFiles()} & tables.keys() == {"shops"}
+
+
+def test_all_keys_are_checked_with_one_scan_per_table_and_one_shuffle(spark, tables, tmp_path, capsys):
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / name))
+    integrity.missing_parents({name: spark.read.parquet(str(tmp_path / name)) for name in tables}, CATALOG).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (len(tables), 1)
+
+
+def test_the_first_child_is_the_lowest_in_the_type_of_its_own_table(spark, tables):
+    shop = ForeignKey(("shop",), "shops", ("id",))
+    signs = TableSpec("s", "signs", (ColumnSpec("id", "string"), ColumnSpec("shop", "bigint")), ("id",))
+    tables["signs"] = tuples_frame(spark, [("9", 77), ("10", 77), ("1", 1)], "id string, shop bigint")
+    found = integrity.missing_parents(tables, Catalog([*CATALOG.values(), replace(signs, foreign_keys=(shop,))]))
+    assert rows_of(found) == [("shops", "country,code", "no|2", 2, "9"), ("signs", "shop", "77", 2, "10")]
