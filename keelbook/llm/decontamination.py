@@ -73,7 +73,7 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, min_tile: int, min_coverage:
         item = F.xxhash64("item_id", "text").alias("item")
         items = scratch.save(distinct.select("item_id", item, _excerpts(min_tile, None)))
         index = scratch.save(_seed_index(items, min_tile, min_coverage))
-        excerpts = texts.select(*KEY, _excerpts(min_tile, _seed_bitmap(index))).where("size(seeds) > 0")
+        excerpts = texts.select(*KEY, _excerpts(min_tile, _seed_bitmap(items))).where("size(seeds) > 0")
         excerpts = scratch.save(excerpts.dropDuplicates(KEY))
 
         patterns = items.selectExpr("item", "item_id", "tokens AS item_tokens")
@@ -107,13 +107,15 @@ def _candidates(excerpts: DataFrame, index: DataFrame) -> DataFrame:
     return pairs.where("may_reach").drop("may_reach")
 
 
-def _seed_bitmap(index: DataFrame) -> Broadcast:
-    size = min(BITMAP_WORDS_PER_SEED * index.count() + 1, MAX_BITMAP_WORDS)
-    bits = index.selectExpr(f"shiftrightunsigned(seed, 6) % {size} AS word", "shiftleft(1L, int(seed & 63)) AS bit")
+def _seed_bitmap(items: DataFrame) -> Broadcast:
+    """A bitmap of every seed of every item. Tiles need the stock wording too, which the index may leave out."""
+    seeds = items.select(F.explode(F.array_distinct("seeds")).alias("seed"))
+    size = min(BITMAP_WORDS_PER_SEED * seeds.count() + 1, MAX_BITMAP_WORDS)
+    bits = seeds.selectExpr(f"shiftrightunsigned(seed, 6) % {size} AS word", "shiftleft(1L, int(seed & 63)) AS bit")
     words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
     bitmap = np.zeros(size, np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return index.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+    return items.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
 
 
 def _excerpts(min_tile: int, bitmap: Broadcast | None) -> Column:

@@ -69,7 +69,7 @@ def test_whole_partial_and_reordered_items_are_caught_and_clean_documents_stay(s
     assert rows_of(drop_contaminated(docs, items)) == rows_of(docs.where("doc_id > 3"))
 
 
-@pytest.mark.parametrize("max_items_per_seed, max_bitmap_words", [(100, 1 << 20), (2, 1)])
+@pytest.mark.parametrize("max_items_per_seed, max_bitmap_words", [(100, 1 << 20), (2, 1), (2, 1 << 20)])
 def test_the_seed_join_loses_no_pair(spark, monkeypatch, max_items_per_seed, max_bitmap_words):
     monkeypatch.setattr(decontamination, "MAX_ITEMS_PER_SEED", max_items_per_seed)
     monkeypatch.setattr(decontamination, "MAX_BITMAP_WORDS", max_bitmap_words)
@@ -84,3 +84,15 @@ def test_the_seed_join_loses_no_pair(spark, monkeypatch, max_items_per_seed, max
     found = find_contamination(docs, benchmark(spark, enumerate(map(" ".join, items))), min_tile=3)
     expected = [sum(holds(text, item) for item in items) for text in texts]
     assert rows_of(found, "doc_id", "n_items") == list(enumerate(expected)) and 0 in expected and max(expected) > 3
+
+
+def test_wording_that_many_items_share_counts_towards_coverage(spark):
+    # The template and the questions are made up for the test.
+    template = [f"stock{place}" for place in range(8)]
+    numbers = range(decontamination.MAX_ITEMS_PER_SEED + 1)
+    items = [template + [f"item{number}word{place}" for place in range(12)] for number in numbers]
+    docs = documents(spark, enumerate(map(" ".join, (items[3], items[5][:12], template))))
+    questions = benchmark(spark, enumerate(map(" ".join, items)))
+    found = find_contamination(docs, questions)
+    assert rows_of(found, "doc_id", "item_id", "coverage") == [(0, 3, 1.0), (1, 5, 0.6), (2, None, None)]
+    assert rows_of(drop_contaminated(docs, questions), "doc_id") == [(2,)]
