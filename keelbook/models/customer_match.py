@@ -3,9 +3,10 @@
 Records that are connected through an accounting address or phone number supply the labels. The model
 sees only the other columns, so that it can find the duplicates that share no such key.
 
-Candidates are the records that share a block, in any of several blockings. A crowded block is split by
-one more column after another, and records that agree in all columns are linked to the first of them. So
-the work is linear even if a third of all records share a surname or postal code.
+Candidates are the records that share a block, in any of several blockings. Exact copies count as one record,
+and a crowded block is split by one more column after another. Records that share a value and differ in only
+one column always meet, however many they are. Only their pairs can grow faster than the input, even if a
+third of all records share a surname or postal code.
 """
 
 from pyspark.sql import DataFrame
@@ -103,27 +104,62 @@ def _held_out_sql(group_id: str) -> str:
 
 
 def _block_mates(records: DataFrame) -> DataFrame:
-    members = materialize(_blocks(records))
-    small, alike = members.where(f"size <= {MAX_BLOCK}"), members.where(f"size > {MAX_BLOCK}")
-    pairs = small.selectExpr("block", "customer_id AS first_id").join(small.select("block", "customer_id"), "block")
-    mates = pairs.drop("block").union(alike.select("first_id", "customer_id")).where("first_id < customer_id")
-    return mates.distinct().toDF("first_customer_id", "second_customer_id")
-
-
-def _blocks(records: DataFrame) -> DataFrame:
-    """Per record and blocking, its widest `block` that is not crowded, or else that of its exact copies."""
+    """The pairs of customers whose records are equal or share a block.
+
+    Where both have more than `MAX_BLOCK` copies, one of them must be the first of its copies. Other such
+    pairs would repeat the score of these, and connect no customers that these do not.
+    """
+    filled = records.where(f"coalesce({', '.join(COMPARED)}) IS NOT NULL")
+    filled = filled.selectExpr("customer_id", f"{struct_sql(COMPARED)} AS cells")
+    distinct = filled.groupBy("cells").agg(F.min("customer_id").alias("record"), F.count("*").alias("copies"))
+    distinct = materialize(distinct)
+    owners = lookup(filled, distinct, ["cells"], "inner")
+    leaders = owners.where(f"copies <= {MAX_BLOCK} OR customer_id = record").selectExpr("record", "customer_id AS own")
+
+    mates = _record_mates(distinct.select("record", "cells.*"))
+    mates = mates.union(distinct.where("copies > 1").selectExpr("record", "record AS mate"))
+    pairs = lookup(mates, leaders, ["record"], "inner")
+    pairs = lookup(pairs, owners.selectExpr("record AS mate", "customer_id AS other"), ["mate"], "inner")
+    ordered = ("least(own, other) AS first_customer_id", "greatest(own, other) AS second_customer_id")
+    return pairs.where("own != other").selectExpr(*ordered).distinct()
+
+
+def _record_mates(distinct: DataFrame) -> DataFrame:
+    """Each `record` with every `mate` in one of its blocks. A large block is paired in parts, by several tasks."""
+    blocks = _blocks(distinct).unionByName(_variant_blocks(distinct)).where("size > 1")
+    members = materialize(blocks.selectExpr("record", "block", f"ceil(size / {MAX_BLOCK}) AS parts"))
+    dealt = members.selectExpr("record", "block", "pmod(xxhash64(record), parts) AS part")
+    repeated = members.selectExpr("record AS mate", "block", "explode(sequence(0, parts - 1)) AS part")
+    return dealt.join(repeated, ["block", "part"]).where("record != mate").select("record", "mate").distinct()
+
+
+def _blocks(distinct: DataFrame) -> DataFrame:
+    """Per record and blocking, its widest `block` that is not crowded."""
     choices = []
     for number, leading in enumerate(BLOCKINGS):
         cells = [f"coalesce({name}, '')" for name in dict.fromkeys((*leading, *COMPARED))]
-        for depth in range(1, len(cells) + 1):
+        for depth in range(1, len(cells)):
             block = f"xxhash64({number}, {depth}, {', '.join(cells[:depth])})"
             choices.append(f"{number}, {depth}, if({leading[0]} IS NULL, NULL, {block})")
     stacked = f"stack({len(choices)}, {', '.join(choices)}) AS (blocking, depth, block)"
-    offered = records.selectExpr("customer_id", stacked).where("block IS NOT NULL")
-    sizes = offered.groupBy("block").agg(F.count("*").alias("size"), F.min("customer_id").alias("first_id"))
-    usable = lookup(offered, sizes, ["block"], "inner").where(f"size <= {MAX_BLOCK} OR depth = {len(COMPARED)}")
-    widest = F.min_by(F.struct("block", "size", "first_id"), "depth").alias("widest")
-    return usable.groupBy("customer_id", "blocking").agg(widest).select("customer_id", "widest.*").where("size > 1")
+    usable = _with_size(distinct.selectExpr("record", stacked)).where(f"size <= {MAX_BLOCK}")
+    widest = F.min_by(F.struct("block", "size"), "depth").alias("widest")
+    return usable.groupBy("record", "blocking").agg(widest).select("record", "widest.*")
+
+
+def _variant_blocks(distinct: DataFrame) -> DataFrame:
+    """Per record and column, the `block` of all records that equal it in the other columns, unless those are empty."""
+    blocks = []
+    for left_out in COMPARED:
+        others = [name for name in COMPARED if name != left_out]
+        cells = ", ".join(f"coalesce({name}, '')" for name in others)
+        blocks.append(f"if(coalesce({', '.join(others)}) IS NULL, NULL, xxhash64('{left_out}', {cells}))")
+    return _with_size(distinct.selectExpr("record", f"explode(array({', '.join(blocks)})) AS block"))
+
+
+def _with_size(members: DataFrame) -> DataFrame:
+    members = members.where("block IS NOT NULL")
+    return lookup(members, members.groupBy("block").agg(F.count("*").alias("size")), ["block"], "inner")
 
 
 def _comparison_sql(name: str) -> list[str]:

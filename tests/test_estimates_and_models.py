@@ -4,6 +4,7 @@ import json
 import math
 import random
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 
 from keelbook.jobs import fleet, models, profiles
 from keelbook.jobs.sql import with_shared
+from keelbook.models.customer_match import COMPARED, MAX_BLOCK
 from tests.support import rows_of, run_sql, sample_folder, stored_rows, write_database
 from tests.test_graph_and_pair_joins import edit_distance
 
@@ -156,4 +158,24 @@ def test_a_crowded_block_is_split_and_exact_copies_form_a_star(spark, tmp_path):
     namesakes = [{"last_name": "Common", "first_name": f"name {number // 2}"} for number in range(200)]
     source = write_database(tmp_path, customer_master=namesakes + [{"last_name": "Common"}] * 100)
     pairs = rows_of(models.customer_match_model(spark, source), "first_customer_id", "second_customer_id")
+    assert pairs == [(first, second) for first, second in combinations(range(1, 301), 2) if first <= 201]
+
+
+def test_namesakes_that_differ_in_several_columns_are_parted_in_a_crowded_block(spark, tmp_path):
+    namesakes = [{"last_name": "Common", "first_name": f"name {n // 2}", "city": f"city {n // 2}"} for n in range(200)]
+    source = write_database(tmp_path, customer_master=namesakes + [{"last_name": "Common"}] * 100)
+    pairs = rows_of(models.customer_match_model(spark, source), "first_customer_id", "second_customer_id")
     assert pairs == [(first, first + 1) for first in range(1, 200, 2)] + [(201, other) for other in range(202, 301)]
+
+
+def test_many_copies_meet_all_their_variants_and_share_their_match_group(spark, tmp_path, out):
+    # The customer, its mail address and the typos are made up for the test.
+    record = {name: f"some {name}" for name in COMPARED} | {"accounting_email": "books@example.com"}
+    variants = [record | {name: value} for name in COMPARED for value in (f"{record[name]}x", None)]
+    variants.append(record | {"first_name": "other", "city": None})
+    copies = MAX_BLOCK + 8
+    source = write_database(tmp_path / "source", customer_master=[record] * copies + variants)
+    pairs = rows_of(models.customer_match_model(spark, source, out), "first_customer_id", "second_customer_id")
+    everyone = combinations(range(1, copies + len(variants) + 1), 2)
+    assert pairs == [(first, second) for first, second in everyone if first == 1 or second > copies]
+    assert {row["match_group"] for row in stored_rows(out, "groups")} == {1}
