@@ -46,6 +46,13 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def is_among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values the sorted array `known` holds."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known.take(np.searchsorted(known, values), mode="clip") == values
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of each unsigned 64-bit value over all others, with the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

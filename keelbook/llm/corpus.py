@@ -17,7 +17,7 @@ DEFAULT_PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark` and `pages`."""
+    """One of `documents`, `labels`, `benchmark`, `pages` and `embeddings`."""
     return spark.read.parquet(locate_table(spark, source, name).pattern)
 
 

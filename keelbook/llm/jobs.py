@@ -1,11 +1,11 @@
-"""The runnable corpus jobs. Each applies one operator to a whole table of `source` and returns a row per input row."""
+"""The runnable corpus jobs. Each applies one operator to a whole table of `source` and returns its full result."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelbook.llm import decontamination, quality, simhash, substrings, tokenization, toxicity
+from keelbook.llm import collocations, decontamination, quality, simhash, spelling, substrings, tokenization, toxicity
 from keelbook.llm.corpus import (
     CLASSIFIER_FOLD,
     LANGUAGE_MODEL_FOLD,
@@ -19,9 +19,11 @@ from keelbook.llm.host_rules import judge_by_host
 from keelbook.llm.known_licenses import built_in_licenses, read_licenses
 from keelbook.llm.language_model import count_words, fit_ngrams, score_ngrams
 from keelbook.llm.licenses import scan_licenses
+from keelbook.llm.phrase_counts import count_phrases
 from keelbook.llm.pieces import load_vocabulary
 from keelbook.llm.unigrams import score_unigrams
 from keelbook.llm.url_rules import judge_urls, pattern_rule, rule_table, site_rule
+from keelbook.llm.vector_search import build_index, quantized, search_index
 from keelbook.llm.words import WORD_PATTERN
 
 MIN_TOXICITY = 0.5
@@ -128,6 +130,42 @@ def score_language_model(spark: SparkSession, source: str, order: int = 2) -> Da
     )
 
 
+def search_embeddings(
+    spark: SparkSession, source: str, k: int = 10, scale: int = 1024, query_every: int = 100
+) -> DataFrame:
+    """For each embedding whose id is a multiple of `query_every`, find the `k` with the highest inner product.
+
+    Components are multiplied by `scale` and rounded down first, so that scores and their ties are exact.
+    """
+    embeddings = read_corpus_table(spark, source, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), scale).alias("vector"))
+    return search_index(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def group_spelling_variants(
+    spark: SparkSession,
+    source: str,
+    min_length: int = spelling.MIN_LENGTH,
+    min_count: int = spelling.MIN_COUNT,
+    min_ratio: int = spelling.MIN_RATIO,
+) -> DataFrame:
+    """Lead each word of the documents to the much more frequent word of which it is probably a misspelling."""
+    vocabulary = spelling.count_spellings(read_texts(spark, source), min_length, min_count)
+    return spelling.group_spellings(vocabulary, min_ratio)
+
+
+def mine_collocations(
+    spark: SparkSession,
+    source: str,
+    max_words: int = collocations.MAX_WORDS,
+    min_count: int = collocations.MIN_COUNT,
+    top: int = collocations.TOP,
+) -> DataFrame:
+    """Rank each language's frequent phrases by how firmly their words belong together."""
+    counts = count_phrases(read_corpus_table(spark, source, "documents"), max_words, min_count)
+    return collocations.best_collocations(collocations.score_collocations(counts), top)
+
+
 def _predictions(scored: DataFrame, threshold: float, *details: str) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(CLASSIFIER_FOLD), "score", predicted, *details)

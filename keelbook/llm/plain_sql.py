@@ -1,4 +1,4 @@
-"""What two of the jobs return with their default options, as plain DuckDB SQL for tests to compare with."""
+"""What some of the jobs return with their default options, as plain DuckDB SQL for tests to compare with."""
 
 SUBSTRING_DEDUP_SQL = r"""
 WITH texts AS (
@@ -95,3 +95,61 @@ WITH texts AS (
 SELECT checked.*, host_failure_rate, NOT (base_failed OR coalesce(host_failure_rate > 0.5, false)) AS kept
 FROM checked LEFT JOIN shrunk USING (host)
 """
+
+EMBEDDING_SEARCH_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * value::DOUBLE)::BIGINT FOR value IN embedding] AS vector
+    FROM embeddings
+    WHERE len([value FOR value IN embedding IF isfinite(value)]) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.vector, other.vector)]), 0)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
+COLLOCATIONS_SQL = r"""
+WITH lowered AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), pieces AS (
+    SELECT lang, regexp_extract_all(unnest(regexp_extract_all(text, '[^.,;:!?\x0A-\x0D]+')), '[^\x20\x09]+') AS words
+    FROM lowered
+), counts AS MATERIALIZED (
+    SELECT lang, phrase, size, count(*) AS f
+    FROM (
+        SELECT lang, size, unnest(
+            [array_to_string(words[start:start + size - 1], ' ') FOR start IN range(1, len(words) - size + 2)]
+        ) AS phrase
+        FROM pieces, range(1, 5) AS sizes(size)
+    )
+    GROUP BY ALL
+), candidates AS MATERIALIZED (
+    SELECT lang, phrase, size, f AS a, string_split(phrase, ' ') AS words FROM counts WHERE size > 1 AND f >= 30
+), inner_phrases AS (
+    SELECT lang, array_to_string(words[start:stop], ' ') AS phrase, max(a) AS longer
+    FROM candidates, range(1, 5) AS starts(start), range(1, 5) AS stops(stop)
+    WHERE start < stop AND stop <= size AND stop - start + 1 < size
+    GROUP BY ALL
+), cuts AS (
+    SELECT lang, phrase, a, cut,
+           array_to_string(words[:cut], ' ') AS head, array_to_string(words[cut + 1:], ' ') AS tail
+    FROM candidates LEFT JOIN inner_phrases USING (lang, phrase), range(1, 4) AS places(cut)
+    WHERE cut < size AND 100 * coalesce(longer, 0) < 80 * a
+), scored AS (
+    SELECT lang, phrase, a, l, r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN (SELECT lang, phrase AS head, f AS l FROM counts) USING (lang, head)
+    JOIN (SELECT lang, phrase AS tail, f AS r FROM counts) USING (lang, tail)
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE size = 1 GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

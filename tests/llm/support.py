@@ -20,6 +20,7 @@ TABLES = {
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()}),
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.string()}),
     "pages": pa.schema({"page_id": pa.int64(), "url": pa.string()}),
+    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
 }
 SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "vé", "no", "di", "bar", "el", "os")
 SHORT_WORDS = ("the", "of", "and", "a", "to", "in")
@@ -56,7 +57,8 @@ def write_corpus(folder: Path, **tables: Sequence[tuple]) -> str:
 
 def assert_matches_corpus_sql(result: DataFrame, statement: str, source: str) -> None:
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{source}/documents.parquet").create_view("documents")
+        for name in TABLES:
+            connection.read_parquet(f"{source}/{name}.parquet").create_view(name)
         expected = connection.sql(statement)
         assert result.columns == expected.columns
         assert_same_rows(rows_of(result), expected.fetchall())
