@@ -28,6 +28,10 @@ class ColumnSpec:
     max_length: int | None = None
     default: str | None = None
 
+    @property
+    def is_integer(self) -> bool:
+        return self.type in ("tinyint", "smallint", "int", "bigint")
+
     def comparable_sql(self, value: str | None = None) -> str:
         """The column, or another value of its type, in the form in which keys are compared."""
         value = value or quoted(self.name)
@@ -44,6 +48,11 @@ class ForeignKey:
     parent_filter: str | None = None
     cascade: bool = False
 
+    @property
+    def target(self) -> ForeignKey:
+        """The parent's side alone. It is equal for all keys that name the same values."""
+        return ForeignKey((), self.parent, self.parent_columns, self.parent_filter)
+
 
 @dataclass(frozen=True)
 class TableSpec:

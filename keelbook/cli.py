@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from keelbook.catalog import BUSINESS, Catalog
 from keelbook.errors import KeelbookError
 from keelbook.jobs import (
+    archives,
     billing,
     customers,
     databases,
+    deployments,
     documents,
     exports,
     fleet,
@@ -32,12 +34,13 @@ from keelbook.jobs import (
     models,
     profiles,
     streams,
+    upkeep,
     views,
 )
 from keelbook.session import get_session
 from keelbook.sources.jdbc import JdbcDatabase
 
-SYNC_MODULES = (exports, intake, merges, imports, inserts, integrity, history, databases)
+SYNC_MODULES = (exports, intake, merges, imports, deployments, inserts, archives, integrity, history, databases, upkeep)
 REPORT_MODULES = (fleet, hours, billing, loans, customers, documents, profiles, models, streams, views)
 MODULES = (*SYNC_MODULES, *REPORT_MODULES)
 SHOWN_ROWS = 30
@@ -57,6 +60,10 @@ OPTION_HELP = {
     "write_empty": "write an empty array for an empty table, so that an import empties its target",
     "add_missing": "insert the rows that only the snapshot has",
     "cleanup": "delete the rows that the snapshot lacks",
+    "refuse_orphans": "publish nothing if a foreign key to or from a changed table lacks a parent",
+    "refuse_repeated_keys": "publish nothing if a changed table repeats a unique key",
+    "reuse_ids": "number from the highest id present, not from the highest that the table ever held",
+    "arrived_before": "take only the files that were written before this moment",
     "compare": "'loose' overlooks case, trailing spaces and changes to or from null",
     "merge_key": "match rows on these columns instead of the declared key",
     "update_columns": "compare and overwrite only these columns",

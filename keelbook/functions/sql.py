@@ -24,6 +24,12 @@ def struct_sql(names: Iterable[str]) -> str:
     return f"struct({', '.join(map(quoted, names))})"
 
 
+def row_digest_sql(values: Iterable[str]) -> str:
+    """The sum of the rows' 64-bit hashes. It ignores their order, and that of a whole is the sum over its parts."""
+    cells = ", ".join(f"{value} IS NULL, {value}" for value in values)
+    return f"sum(CAST(xxhash64({cells}) AS decimal(28,0)))"
+
+
 def computed_once_sql(*columns: str) -> str:
     """A select item that adds the named expressions as columns, and keeps later filters from inlining them.
 

@@ -40,7 +40,7 @@ def consolidate_customers(spark: SparkSession, source: str, out: str | None = No
         written = concurrently(spark, publish, [CUSTOMER_MASTER.name, *MOVED])
         named = union_all(rows.select("customer_id") for rows in written).distinct()
         require_none(named.join(survivors, "customer_id", "left_semi"), "a row names a removed customer")
-        inherit_tables(database, source)
+        inherit_tables(database, source, shrunk=[CUSTOMER_MASTER])
 
     database = open_output(spark, out, "consolidate_customers", source).publish_together("database", write)
     moves = union_all(

@@ -1,18 +1,24 @@
 """Bringing a whole database, or a table's whole backlog, up to date from snapshots."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook.catalog import BUSINESS, STAFF, Catalog, TableSpec
+from keelbook.errors import IntegrityError
 from keelbook.jobs.sync_steps import current_rows, merge_flawless_tables, reject_for
-from keelbook.operators.deletion import cascade_delete, survivors
-from keelbook.operators.integrity import orphan_rows
+from keelbook.operators.deletion import IS_DELETED, cascade_delete, survivors
+from keelbook.operators.file_changes import delete_where, merge_into
+from keelbook.operators.integrity import KeyCheck, Tables, orphan_rows, repeats_of
 from keelbook.operators.merge import ACTION, MergeOptions, merge
 from keelbook.operators.relational import union_all
 from keelbook.plans.snapshot_checks import repeated_id_reasons
-from keelbook.plans.sync import deleted_rows, follow_cascades, merge_objects, row_actions, sync_summary
+from keelbook.plans.sync import SUMMARY_COUNTS, deleted_rows, merge_objects, row_actions
 from keelbook.session import cached, concurrently, concurrently_by_name
-from keelbook.sources.constants import empty_frame
+from keelbook.sources.constants import constant_frame, empty_frame
+from keelbook.sources.database import Database
+from keelbook.sources.file_tables import FILE_SQL, FileTable
 from keelbook.sources.outputs import OutputFolder, Versions, open_output
 from keelbook.sources.scratch import Scratch
 from keelbook.sources.snapshot_files import (
@@ -28,6 +34,8 @@ from keelbook.sources.snapshot_files import (
 from keelbook.sources.snapshot_rows import has_sound_file, quarantined, source_rows, typed_objects
 from keelbook.sources.tables import inherit_tables, read_database, read_table
 
+CHANGES = ("inserted", "updated", "deleted")
+SUMMARY = ", ".join(["table_name string", "status string", *(f"{count} bigint" for count in SUMMARY_COUNTS)])
 APPLIED = "snapshot_no int, inserted bigint, updated bigint, deleted bigint, unchanged bigint, row_count bigint"
 
 
@@ -44,14 +52,18 @@ def import_snapshot(
     recursive: bool = True,
     add_missing: bool = True,
     cleanup: bool = True,
+    refuse_orphans: bool = False,
+    refuse_repeated_keys: bool = False,
     catalog: Catalog = BUSINESS,
 ) -> DataFrame:
     """Make the database match a snapshot, recheck its foreign keys, and report on every table.
 
     One flaw in a table's files, or a primary key that the merge would repeat, rejects that table as a whole.
-    Deletes follow the cascading keys; a table that only they can change is reported as `cascaded`. `out`
-    becomes a database that holds the changed tables and inherits the rest. `<out>/reports` lists the
-    rejections and the orphaned rows.
+    Deletes follow the cascading keys; a table that only they can change is reported as `cascaded`. `out` is a
+    database that shows all the old tables until one commit replaces them by all the new ones. Its reports are
+    `summary`, `orphans` and `rejections/<table>`.
+
+    An import that is refused commits only its reports, among them `repeated_keys`, and raises an error.
     """
     stored, options = catalog.stored(), MergeOptions(add_missing, cleanup)
     selection = {
@@ -62,43 +74,27 @@ def import_snapshot(
         "pattern": pattern,
         "recursive": recursive,
     }
-    output = open_output(spark, out, "import_snapshot", source, selection, options, stored)
-    before = read_database(spark, source, stored)
-
-    def publish(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        def verified(written: DataFrame) -> DataFrame:
-            if spec.merge_key and spec.primary_key:
-                reject_for(scratch.save(repeated_id_reasons(written, spec)))
-            return written
-
-        table = merge(before[spec.name], rows, spec, options).table
-        if spec.name in awaiting_cascades:
-            return verified(scratch.save(table))
-        return output.publish_table(spec.name, table, verify=verified)
-
-    files = open_snapshots(spark, source, catalog=stored, **selection)
-    awaiting_cascades = stored.cascade_targets(*stored)
-    with Scratch(spark) as scratch:
-        statuses, merged = merge_flawless_tables(files, output, publish)
-        merged |= {name: survivors(rows) for name, rows in follow_cascades(before, merged, stored).items()}
-        waiting = awaiting_cascades & merged.keys()
-        merged |= concurrently_by_name(spark, lambda name: output.publish_table(name, merged[name]), waiting)
-    statuses |= {name: "cascaded" for name in merged if statuses[name] == "untouched"}
-    orphans = output.publish_report("orphans", orphan_rows({**before, **merged}, stored))
-    inherit_tables(output, source)
-
-    # A row of the old table was deleted unless it is among the rows that the merge did not insert.
-    outcome = (
-        f"{ACTION} = 'INSERT' AS inserted",
-        f"{ACTION} = 'UPDATE' AS updated",
-        f"-int({ACTION} != 'INSERT') AS deleted",
-    )
-    counts = [
-        (table, rows.selectExpr("1 AS deleted" if table in merged else "1 AS row_count"))
-        for table, rows in before.items()
-    ]
-    counts += [(table, rows.selectExpr(*outcome, "1 AS row_count")) for table, rows in merged.items()]
-    return output.publish_report("summary", sync_summary(statuses, counts, orphans))
+    rules = (options, refuse_orphans, refuse_repeated_keys)
+    output = open_output(spark, out, "import_snapshot", source, selection, rules, stored)
+    database = Database(output, source)
+    if not database.log:
+        before = concurrently_by_name(spark, lambda name: database.read(stored[name]), stored)
+        files = open_snapshots(spark, source, catalog=stored, **selection)
+        statuses, changed = _merge_tables(database, files, options)
+        changed |= _follow_cascades(database, before, changed, stored)
+        after = {name: table.read(table.files) for name, table in changed.items()}
+        check = KeyCheck(before | after, stored)
+        orphans = database.add_report("orphans", check.orphan_rows())
+
+        refusals = _orphan_refusals(check, changed) if refuse_orphans else []
+        refusals += _repeat_refusals(database, after, stored) if refuse_repeated_keys else []
+        if not refusals:
+            database.add_report("summary", _summary(statuses, changed, check, orphans))
+        database.commit([] if refusals else changed.values(), refusals=refusals)
+
+    if refusals := database.log[-1]["refusals"]:
+        raise IntegrityError(f"nothing was imported, as {' and '.join(refusals)}; see the reports of {output.location}")
+    return database.report("summary", SUMMARY)
 
 
 def import_across_schemas(
@@ -165,8 +161,8 @@ def apply_snapshots(
     for snapshot in files.after(versions.latest_number(default=INBOX)).numbers():
         if applied == limit:
             break
-        target = read_table(spark, versions.latest().location.path if versions.numbers() else source, spec)
-        applied += _apply_snapshot(target, files.numbered(snapshot), snapshot, spec, output, versions)
+        previous = versions.latest().location.path if versions.numbers() else source
+        applied += _apply_snapshot(previous, files.numbered(snapshot), snapshot, spec, output, versions)
     records = [(versions[number].location / "reports/applied.parquet").pattern for number in versions.numbers()]
     return spark.read.schema(APPLIED).parquet(*records) if records else empty_frame(spark, APPLIED)
 
@@ -178,8 +174,78 @@ def replay_snapshots(spark: SparkSession, source: str, out: str | None = None, *
     return apply_snapshots(spark, source, out)
 
 
+def _merge_tables(
+    database: Database, files: SnapshotFiles, options: MergeOptions
+) -> tuple[dict[str, str], dict[str, FileTable]]:
+    def merged(table: FileTable, rows: DataFrame) -> FileTable:
+        spec, table = table.spec, merge_into(table, table.spec.select(rows), options)
+        if spec.merge_key and spec.primary_key:
+            reject_for(scratch.save(repeated_id_reasons(table.read(table.files), spec)))
+        return table
+
+    def stage(spec: TableSpec, rows: DataFrame) -> FileTable:
+        return database.stage(spec, lambda table: merged(table, rows))
+
+    with Scratch(database.spark) as scratch:
+        return merge_flawless_tables(files, database.add_report, stage)
+
+
+def _follow_cascades(
+    database: Database, before: Tables, merged: Mapping[str, FileTable], catalog: Catalog
+) -> dict[str, FileTable]:
+    """The tables that the deletes of the `merged` ones can reach, without the rows that those take along."""
+    reached = {name: merged.get(name) or database.open(catalog[name]) for name in catalog.cascade_targets(*merged)}
+    parents = {key.parent for name in reached for key in catalog[name].foreign_keys if key.cascade}
+    gone = {
+        name: deleted_rows(before[name], table.read(table.files), table.spec)
+        for name, table in merged.items()
+        if name in parents
+    }
+    marked = cascade_delete({name: table.with_actions(FILE_SQL) for name, table in reached.items()}, catalog, gone=gone)
+
+    def delete(name: str) -> FileTable:
+        return delete_where(reached[name], marked[name], IS_DELETED)
+
+    return concurrently_by_name(database.spark, delete, reached)
+
+
+def _orphan_refusals(check: KeyCheck, changed: Collection[str]) -> list[str]:
+    """Orphans between two tables that the import leaves alone are not its concern."""
+    concerned = ((spec, key) for spec, key in check.broken_keys() if spec.name in changed or key.parent in changed)
+    return [f"{spec.name}.{','.join(key.columns)} would have orphans" for spec, key in concerned]
+
+
+def _repeat_refusals(database: Database, tables: Tables, catalog: Catalog) -> list[str]:
+    repeats = [repeats_of(tables[name], catalog[name], key) for name in tables for key in catalog[name].unique_keys]
+    if not repeats:
+        return []
+    keys = database.add_report("repeated_keys", union_all(repeats)).select("table_name", "column_name").distinct()
+    return [f"{table}.{columns} would repeat" for table, columns in sorted(keys.collect())]
+
+
+def _summary(
+    statuses: Mapping[str, str], changed: Mapping[str, FileTable], check: KeyCheck, orphans: DataFrame
+) -> DataFrame:
+    """One row per table. The counts come from the manifests and the key check, so no table is read for them."""
+    orphaned = dict(orphans.groupBy("table_name").agg(F.count_distinct("row_key")).collect())
+    return constant_frame(
+        orphans.sparkSession,
+        (
+            {
+                "table_name": name,
+                "status": "cascaded" if name in changed and status == "untouched" else status,
+                **{count: getattr(changed[name].manifest, count) if name in changed else 0 for count in CHANGES},
+                "row_count": check.row_counts[name],
+                "orphans": orphaned.get(name, 0),
+            }
+            for name, status in statuses.items()
+        ),
+        SUMMARY,
+    )
+
+
 def _apply_snapshot(
-    target: DataFrame, files: SnapshotFiles, snapshot: int, spec: TableSpec, output: OutputFolder, versions: Versions
+    previous: str, files: SnapshotFiles, snapshot: int, spec: TableSpec, output: OutputFolder, versions: Versions
 ) -> bool:
     """Publish the version for one snapshot. Returns False, and does not, if none of its files can be read."""
     with cached(typed_objects(files, spec)) as objects:
@@ -188,8 +254,10 @@ def _apply_snapshot(
             return False
 
         def write(version: OutputFolder) -> None:
+            target = read_table(version.spark, previous, spec)
             table = version.publish_table(spec.name, merge(target, source_rows(objects, spec), spec).table)
             version.publish_report("applied", _applied_record(snapshot, target, table))
+            inherit_tables(version, previous, shrunk=[spec])
 
         versions.publish(snapshot, write)
         return True

@@ -1,7 +1,6 @@
 """Appending the inbox's new rows to any declared table. They may leave out their id and the columns with defaults."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +10,18 @@ from keelbook.catalog import BUSINESS, STAFF, Catalog, TableSpec
 from keelbook.catalog.business import LOAN_TRANSACTIONS
 from keelbook.errors import DeclarationError
 from keelbook.functions.sql import quoted
-from keelbook.jobs.sync_steps import current_rows
+from keelbook.jobs.sync_steps import current_rows, incoming_objects
 from keelbook.operators import inserts
+from keelbook.operators.file_changes import append
 from keelbook.operators.relational import lookup, union_all
 from keelbook.session import cached, concurrently
-from keelbook.sources.conversion import RAW_TEXT, REASON, VERDICT, convert_entries
+from keelbook.sources.conversion import RAW_TEXT, REASON, VERDICT
+from keelbook.sources.database import Database
+from keelbook.sources.file_tables import FileTable
 from keelbook.sources.outputs import OutputFolder, open_output
 from keelbook.sources.scratch import Scratch
-from keelbook.sources.snapshot_files import (
-    FIELDS,
-    FILE_ORDER,
-    FIRST_SNAPSHOT,
-    INBOX,
-    SUPPLEMENT_TABLE,
-    SnapshotFiles,
-    open_snapshots,
-)
+from keelbook.sources.snapshot_files import FILE_ORDER, FIRST_SNAPSHOT, INBOX, SUPPLEMENT_TABLE, open_snapshots
 from keelbook.sources.snapshot_rows import accepted, convertible, public, quarantined
-from keelbook.sources.tables import inherit_tables, read_table
 
 RUN_TIME = datetime(2023, 2, 1)
 ALL_TABLES = Catalog([*BUSINESS.values(), *STAFF.values()])
@@ -44,7 +37,7 @@ def apply_defaults(
 ) -> DataFrame:
     """Fill what a table's incoming rows leave out with the declared defaults. Explicit nulls stay."""
     spec = catalog[table]
-    objects = _incoming(open_snapshots(spark, source, snapshot=INBOX, catalog=catalog), spec, run_time)
+    objects = incoming_objects(open_snapshots(spark, source, snapshot=INBOX, catalog=catalog), spec, run_time)
     flags = (f"{name}_defaulted" for name in sorted(inserts.default_values(spec, run_time)))
     return convertible(objects).selectExpr(
         *map(public, FILE_ORDER), *map(quoted, (*spec.column_names, *flags)), f"{VERDICT} = 'accepted' AS insertable"
@@ -58,15 +51,21 @@ def assign_identity(
     *,
     table: str = LOAN_TRANSACTIONS.name,
     run_time: datetime = RUN_TIME,
+    reuse_ids: bool = True,
     catalog: Catalog = BUSINESS,
 ) -> DataFrame:
-    """Append a table's incoming rows, numbering those without an id in file order. Returns the new rows."""
+    """Append a table's incoming rows, numbering those without an id in file order. Returns the new rows.
+
+    Without `reuse_ids`, numbering continues the table's stored sequence, which no delete turns back.
+    """
     spec = catalog[table]
-    output = open_output(spark, out, "assign_identity", source, run_time, spec)
-    objects = _incoming(open_snapshots(spark, source, snapshot=INBOX, catalog=catalog), spec, run_time)
-    inserted, _ = _append(objects, read_table(spark, source, spec), spec, output, output / "reports")
-    inherit_tables(output, source)
-    return inserted
+    output = open_output(spark, out, "assign_identity", source, run_time, reuse_ids, spec)
+    database = Database(output, source)
+    objects = incoming_objects(open_snapshots(spark, source, snapshot=INBOX, catalog=catalog), spec, run_time)
+    enlarged = database.stage(spec, lambda target: _append(objects, target, reuse_ids, output / "reports"))
+    if not database.log:
+        database.commit([enlarged])
+    return (output / "reports").table("inserted")
 
 
 def load_inbox(
@@ -76,6 +75,7 @@ def load_inbox(
     *,
     tables: Sequence[str] = ("time_logs", "invoices", *STAFF),
     run_time: datetime = RUN_TIME,
+    reuse_ids: bool = True,
     current: int = FIRST_SNAPSHOT,
     file_table: str = SUPPLEMENT_TABLE.name,
     catalog: Catalog = ALL_TABLES,
@@ -84,51 +84,52 @@ def load_inbox(
 
     An object is `bad`, `incomplete` or has a `taken` id, or it is inserted with its id `kept` or `numbered`.
     The report shows the inserted id and the values of all columns that have a default. `out` becomes a
-    database with the enlarged tables; `<out>/reports/<table>` holds the new rows and the quarantine.
+    database in which the enlarged tables appear together; `<out>/reports/<table>` holds the new rows and
+    the quarantine. Without `reuse_ids`, numbering continues each table's stored sequence.
     """
     specs = catalog.only(*tables)
-    output = open_output(spark, out, "load_inbox", source, run_time, current, file_table, specs)
+    output = open_output(spark, out, "load_inbox", source, run_time, reuse_ids, current, file_table, specs)
     defaulted = {c.name: c.type for spec in specs.values() for c in spec.columns if c.default is not None}
     files = open_snapshots(spark, source, file_table=file_table, catalog=specs).numbered(INBOX, current)
 
-    def load(spec: TableSpec) -> DataFrame:
-        target = current_rows(source, separated.numbered(current), spec, scratch)
-        objects = _incoming(separated.numbered(INBOX), spec, run_time)
-        return _outcomes(*_append(objects, target, spec, output, output / f"reports/{spec.name}"), spec, defaulted)
+    def load(spec: TableSpec) -> FileTable:
+        def change(target: FileTable) -> FileTable:
+            if not (spec.stored or database.holds(spec)):
+                target = append(target, current_rows(source, separated.numbered(current), spec, scratch))
+            objects = incoming_objects(separated.numbered(INBOX), spec, run_time)
+            return _append(objects, target, reuse_ids, output / f"reports/{spec.name}")
 
-    with Scratch(spark) as scratch:
-        separated = files.separated(scratch)
-        outcomes = concurrently(spark, load, specs.values())
-    inherit_tables(output, source)
-    return union_all(outcomes)
+        return database.stage(spec, change)
 
+    def outcomes(spec: TableSpec) -> DataFrame:
+        reports = output / f"reports/{spec.name}"
+        return _outcomes(reports.table("inserted"), reports.table("quarantine"), spec, defaulted)
 
-def _incoming(files: SnapshotFiles, spec: TableSpec, run_time: datetime) -> DataFrame:
-    """The typed objects of an insert, which need not supply the id."""
-    columns = tuple(replace(each, required=False) if each.name == spec.identity else each for each in spec.columns)
-    defaults = inserts.default_values(spec, run_time)
-    flags = {f"{name}_defaulted": ~F.map_contains_key(FIELDS, name) for name in defaults}
-    return convert_entries(files.of(spec.name).entries().withColumns(flags), replace(spec, columns=columns), defaults)
+    database = Database(output, source)
+    if not database.log:
+        with Scratch(spark) as scratch:
+            separated = files.separated(scratch)
+            database.commit(concurrently(spark, load, specs.values()))
+    return union_all(concurrently(spark, outcomes, specs.values()))
 
 
-def _append(
-    incoming: DataFrame, table: DataFrame, spec: TableSpec, database: OutputFolder, reports: OutputFolder
-) -> tuple[DataFrame, DataFrame]:
-    """Publish the enlarged table, and return the inserted rows and the quarantine.
+def _append(incoming: DataFrame, target: FileTable, reuse_ids: bool, reports: OutputFolder) -> FileTable:
+    """Publish the inserted rows and the quarantine, and return the enlarged table. None of its files is rewritten.
 
     The numbered rows are published before the table, so a restart appends exactly the same ones.
     """
+    spec, table = target.spec, target.read(target.files)
     if not spec.identity:
         raise DeclarationError(f"{spec.name} has no identity column to number its rows by")
-    with Scratch(database.spark) as scratch:
+    existing, last_id = (table, None) if reuse_ids else (None, target.manifest.last_id)
+    with Scratch(target.spark) as scratch:
         with cached(incoming):
             objects = scratch.save(_reject_taken_ids(incoming, table, spec))
-        rejected = reports.publish_table("quarantine", quarantined(objects))
+        reports.publish_table("quarantine", quarantined(objects))
         new = spec.select(accepted(objects), *FILE_ORDER, f"{quoted(spec.identity)} IS NULL AS id_assigned")
-        numbered = inserts.assign_identity(new, table, spec.identity, FILE_ORDER)
+        numbered = inserts.assign_identity(new, existing, spec.identity, FILE_ORDER, last_id)
         inserted = reports.publish_table("inserted", spec.select(numbered, *map(public, FILE_ORDER), "id_assigned"))
-    database.publish_table(spec.name, spec.derive(table.unionByName(spec.select(inserted))))
-    return inserted, rejected
+    return append(target, inserted)
 
 
 def _reject_taken_ids(objects: DataFrame, table: DataFrame, spec: TableSpec) -> DataFrame:

@@ -2,7 +2,7 @@
 
 `merge_table` is the general job; the others are its common uses. All take the usable objects and
 quarantine the rest in `<out>/reports`. The source is never changed: `out` becomes a database that holds
-the merged table and inherits all others. The table's extra column `_action` says what happened to a row.
+the files which the merge had to write, and inherits all others.
 """
 
 from collections.abc import Iterator, Sequence
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from keelbook.catalog import BUSINESS, Catalog, TableSpec
 from keelbook.catalog.business import CUSTOMER_MASTER, INVOICE_LINES, USER_ROLES
 from keelbook.functions.sql import quoted
-from keelbook.jobs.sync_steps import publish_merged
+from keelbook.jobs.sync_steps import report_repeated_ids
 from keelbook.operators import relational
+from keelbook.operators.file_changes import merge_into
 from keelbook.operators.integrity import repeated_keys, require_none
 from keelbook.operators.merge import (
     ACTION,
@@ -27,11 +28,13 @@ from keelbook.operators.merge import (
     reverse_changes,
     stale_changes,
 )
-from keelbook.plans.sync import merge_objects
+from keelbook.plans.sync import merge_objects, offered_rows, warranted
 from keelbook.session import cached
+from keelbook.sources.database import Database
+from keelbook.sources.file_tables import FileTable
 from keelbook.sources.location import Location
 from keelbook.sources.outputs import OutputFolder, open_output
-from keelbook.sources.scratch import materialize
+from keelbook.sources.scratch import Scratch, materialize
 from keelbook.sources.snapshot_files import (
     FIRST_SNAPSHOT,
     INBOX,
@@ -59,14 +62,27 @@ def merge_table(
     update_columns: Sequence[str] | None = None,
     catalog: Catalog = BUSINESS,
 ) -> DataFrame:
-    """Merge any table with its files, and return it with the `action` taken on each row."""
+    """Merge any table with its files, and return it with the `action` taken on each row.
+
+    Without `cleanup`, only the files in which a row changes are rewritten. With it, the table is bucketed
+    by its key, and later syncs read and rewrite only the buckets that differ.
+    """
     spec = replace(catalog[table], merge_key=tuple(merge_key) or catalog[table].merge_key)
     options = MergeOptions(add_missing, cleanup, compare, update_columns)
     output = open_output(spark, out, "merge_table", source, folder, snapshot, spec, options)
     files = open_snapshots(spark, source, folder=folder, snapshot=snapshot, catalog=catalog)
-    with _usable_objects(files, spec, output) as objects:
-        merged = _publish(merge_objects(read_table(spark, source, spec), objects, spec, options), source, output)
-    return merged.withColumnRenamed(ACTION, "action")
+
+    def change(target: FileTable) -> FileTable:
+        with _usable_objects(files, spec, output) as objects, Scratch(spark) as scratch:
+            return merge_into(target, scratch.save(offered_rows(objects, spec)), warranted(options, objects))
+
+    database = Database(output, source)
+    merged = database.stage(spec, change)
+    rows = merged.with_actions()
+    if not database.log:
+        report_repeated_ids(rows, spec, output)
+        database.commit([merged])
+    return rows.withColumnRenamed(ACTION, "action")
 
 
 def merge_sync(
@@ -211,7 +227,7 @@ def apply_change_set(
         require_none(stale_changes(target, changes, spec), f"{spec.name} has changed since the dry run")
         result = database.publish_table(spec.name, spec.derive(apply_changes(target, changes, spec)))
         require_none(repeated_keys(result, spec, spec.primary_key or spec.match_key), "an inserted key already exists")
-        inherit_tables(database, source)
+        inherit_tables(database, source, shrunk=[spec])
 
     return output.publish_together("database", write).table(spec.name)
 
@@ -231,14 +247,9 @@ def _usable_objects(files: SnapshotFiles, spec: TableSpec, output: OutputFolder)
         yield objects
 
 
-def _publish(merge: Merge, source: str, output: OutputFolder) -> DataFrame:
-    table = publish_merged(merge, output)
-    inherit_tables(output, source)
-    return table
-
-
 def _publish_with_fates(merge: Merge, source: str, output: OutputFolder) -> DataFrame:
     """Publish the merged table, and return each row's action with its new values, or its last if deleted."""
-    pairs = output.publish_report("outcome", merge.pairs)
-    _publish(Merge(merge.spec, pairs), source, output)
+    spec, pairs = merge.spec, output.publish_report("outcome", merge.pairs)
+    report_repeated_ids(output.publish_table(spec.name, Merge(spec, pairs).table), spec, output)
+    inherit_tables(output, source, shrunk=[spec] if spec.stored else [])
     return pairs.selectExpr("action", "coalesce(new, old) AS row").select("action", "row.*")

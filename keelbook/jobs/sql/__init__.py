@@ -1,7 +1,8 @@
 """The jobs' results stated as plain DuckDB SQL over the same tables, for tests to compare with.
 
 The statements are written for clarity and share no code with the jobs. Any name in `shared` that a
-statement uses is put before it as a common table expression.
+statement uses is put before it as a common table expression. Those read the table `snapshot_files`, unless
+the statement's first line names another.
 """
 
 import re
@@ -24,6 +25,8 @@ def plain_sql(job: str) -> str:
 def with_shared(statement: str) -> str:
     """A statement preceded by the shared expressions that it needs, directly or not."""
     shared = {entry.name.removesuffix(".sql"): entry.read_text("utf-8") for entry in (_FOLDER / "shared").iterdir()}
+    if file_table := re.match(r"-- The shared expressions read (\w+)", statement):
+        shared["snapshot_files"] = f"SELECT * FROM {file_table[1]}\n"
 
     def used_by(text: str) -> list[str]:
         return sorted(shared.keys() & set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text)))

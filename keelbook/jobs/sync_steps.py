@@ -1,17 +1,21 @@
 """Steps that the merge, import and database jobs share."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keelbook.catalog import TableSpec
+from keelbook.operators.inserts import default_values
 from keelbook.operators.integrity import repeated_keys
-from keelbook.operators.merge import Merge
 from keelbook.plans.snapshot_checks import rejection_reasons
-from keelbook.session import cached, concurrently_by_name
+from keelbook.session import Result, cached, concurrently_by_name
+from keelbook.sources.conversion import convert_entries
 from keelbook.sources.outputs import OutputFolder
 from keelbook.sources.scratch import Scratch
-from keelbook.sources.snapshot_files import SnapshotFiles
+from keelbook.sources.snapshot_files import FIELDS, SnapshotFiles
 from keelbook.sources.snapshot_rows import accepted, source_rows, typed_objects
 from keelbook.sources.tables import read_table
 
@@ -36,38 +40,46 @@ def current_rows(source: str, files: SnapshotFiles, spec: TableSpec, scratch: Sc
     return scratch.save(spec.select(source_rows(typed_objects(files, spec), spec)))
 
 
-def publish_merged(merge: Merge, output: OutputFolder) -> DataFrame:
-    """Publish a merged table, and report under `repeated_ids` the primary keys that it holds twice."""
-    spec = merge.spec
-    table = output.publish_table(spec.name, merge.table)
+def incoming_objects(files: SnapshotFiles, spec: TableSpec, run_time: datetime) -> DataFrame:
+    """The typed objects of an insert, which need not supply the id or the columns with defaults."""
+    columns = tuple(replace(each, required=False) if each.name == spec.identity else each for each in spec.columns)
+    defaults = default_values(spec, run_time)
+    flags = {f"{name}_defaulted": ~F.map_contains_key(FIELDS, name) for name in defaults}
+    return convert_entries(files.of(spec.name).entries().withColumns(flags), replace(spec, columns=columns), defaults)
+
+
+def report_repeated_ids(merged: DataFrame, spec: TableSpec, output: OutputFolder) -> None:
+    """Report under `repeated_ids` the primary keys that a merged table holds twice."""
     if spec.merge_key and spec.primary_key:
         # An inserted row keeps the source's id, which a row that matched on the merge key may hold too.
-        output.publish_report(f"repeated_ids/{spec.name}", repeated_keys(table, spec, spec.primary_key))
-    return table
+        output.publish_report(f"repeated_ids/{spec.name}", repeated_keys(merged, spec, spec.primary_key))
 
 
 def merge_flawless_tables(
-    files: SnapshotFiles, output: OutputFolder, merge_table: Callable[[TableSpec, DataFrame], DataFrame]
-) -> tuple[dict[str, str], dict[str, DataFrame]]:
+    files: SnapshotFiles,
+    report: Callable[[str, DataFrame], object],
+    merge_table: Callable[[TableSpec, DataFrame], Result],
+) -> tuple[dict[str, str], dict[str, Result]]:
     """Validate each table's files, and pass the rows of those without any flaw to `merge_table`.
 
-    Returns every table's status (`untouched`, `rejected` or `merged`) and what `merge_table` published.
-    That may also `reject_for` reasons of its own. All reasons are reported under `rejections`.
+    Returns every table's status (`untouched`, `rejected` or `merged`) and what `merge_table` returned.
+    That may also `reject_for` reasons of its own. All reasons go to `report`, under `rejections`.
     """
 
-    def validate_and_merge(name: str) -> DataFrame | None:
+    def validate_and_merge(name: str) -> Result | None:
         spec = files.catalog[name]
         try:
             with cached(typed_objects(separated, spec)) as objects:
                 reject_for(scratch.save(rejection_reasons(objects, spec)))
                 return merge_table(spec, accepted(objects))
         except Rejection as rejection:
-            output.publish_report(f"rejections/{name}", rejection.reasons)
+            report(f"rejections/{name}", rejection.reasons)
             return None
 
-    with Scratch(output.spark) as scratch:
+    spark = files.files.sparkSession
+    with Scratch(spark) as scratch:
         separated = files.separated(scratch)
-        results = concurrently_by_name(output.spark, validate_and_merge, separated.tables())
+        results = concurrently_by_name(spark, validate_and_merge, separated.tables())
     merged = {name: result for name, result in results.items() if result is not None}
     statuses = {name: "merged" if name in merged else "rejected" for name in results}
     return {name: statuses.get(name, "untouched") for name in files.catalog}, merged

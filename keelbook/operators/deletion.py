@@ -1,13 +1,14 @@
 """What deleting rows does to the rows that depend on them, following the declared foreign keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.catalog import Catalog, TableSpec
+from keelbook.catalog import Catalog, ForeignKey, TableSpec
 from keelbook.functions.sql import literal, quoted, struct_sql
-from keelbook.operators.integrity import Tables, key_names, keyed, parent_keys
+from keelbook.operators.graph import find_descendants
+from keelbook.operators.integrity import Tables, held_parts, key_names, keyed, parent_keys, spelled_sql
 from keelbook.operators.relational import lookup, union_all
 from keelbook.sources.scratch import materialize
 
@@ -22,32 +23,36 @@ def cascade_delete(
     """Mark the rows whose primary keys `doomed` lists per table, and all that cascade from them or from rows `gone`.
 
     Every table comes back with the array `DELETED_BY`. It holds `DIRECT` and the names of the deleted
-    parents, as they apply, and is empty for a row that stays. Where cascading keys form a circle, the
-    tables are marked again and again, until a pass finds no further row.
+    parents, as they apply, and is empty for a row that stays. One pass from parents to children is enough,
+    unless cascading keys form a circle. How far a delete runs within circles is then found by doubling, on
+    the key values alone, and a second pass marks the rows.
     """
     doomed, gone = doomed or {}, gone or {}
     order = [spec for spec in catalog.parents_first(cascades_only=True) if spec.name in tables]
-    deleted = {name: catalog[name].select(rows) for name, rows in gone.items()}
-    found_before = 0
-    while True:
-        marked, awaited = {}, set()
+
+    def mark(dead_values: Mapping[ForeignKey, DataFrame]) -> tuple[dict[str, DataFrame], Tables]:
+        marked, deleted = {}, {name: catalog[name].select(rows) for name, rows in gone.items()}
         for spec in order:
             rows = tables[spec.name].withColumn(DELETED_BY, F.array().cast("array<string>"))
             if spec.name in doomed:
                 rows = _mark(rows, spec, spec.primary_key, keyed(doomed[spec.name], spec, spec.primary_key), DIRECT)
             for key in (key for key in spec.foreign_keys if key.cascade):
-                if key.parent in tables and key.parent not in marked:
-                    awaited.add(key.parent)
-                if key.parent in deleted:
+                if key.target in dead_values:
+                    rows = _mark(rows, spec, key.columns, dead_values[key.target], key.parent)
+                elif key.parent in deleted:
                     rows = _mark(rows, spec, key.columns, parent_keys(deleted[key.parent], catalog, key), key.parent)
             marked[spec.name] = rows
             earlier = [spec.select(gone[spec.name])] if spec.name in gone else []
             deleted[spec.name] = union_all([*earlier, spec.select(rows.where(IS_DELETED))])
-        deleted |= {name: materialize(deleted[name]) for name in awaited}
-        found = sum(deleted[name].count() for name in awaited)
-        if found == found_before:
-            return marked
-        found_before = found
+        return marked, deleted
+
+    marked, deleted = mark({})
+    present = catalog.only(*tables)
+    circular = [name for name in present if name in present.cascade_targets(name)]
+    if not circular:
+        return marked
+    unsettled = {name: tables[name] for name in sorted(present.cascade_targets(*circular))}
+    return mark(_dead_values(unsettled, deleted, catalog))[0]
 
 
 def survivors(marked: DataFrame) -> DataFrame:
@@ -90,6 +95,33 @@ def _reach(rows: DataFrame, spec: TableSpec, catalog: Catalog, reached: Tables)
     return materialize(found) if incoming else found
 
 
+def _dead_values(tables: Tables, deleted: Tables, catalog: Catalog) -> dict[ForeignKey, DataFrame]:
+    """Per target of a cascading key among `tables`, its `parent_keys` that go with the `deleted` rows, at any depth.
+
+    These values are the nodes of a graph. A row leads from each value that it offers to each that it holds.
+    """
+    keys = [(name, key) for name in tables for key in catalog[name].foreign_keys]
+    keys = [(name, key) for name, key in keys if key.cascade and key.parent in tables]
+    targets = list(dict.fromkeys(key.target for _, key in keys))
+
+    def node_sql(key: ForeignKey, parts: Sequence[str]) -> str:
+        return f"concat('{targets.index(key.target)} ', {spelled_sql(parts)})"
+
+    def offered(rows: DataFrame, target: ForeignKey, *extra: str) -> DataFrame:
+        node = node_sql(target, catalog[target.parent].key_sql(target.parent_columns))
+        return parent_keys(rows, catalog, target, f"{node} AS node", *extra)
+
+    edges = []
+    for lane, (name, key) in enumerate(keys):
+        held = (f"{node_sql(key, held_parts(catalog[name], key, catalog))} AS parent", f"{lane} AS lane")
+        own = (offered(tables[name], target, *held) for target in targets if target.parent == name)
+        edges += [rows.select("node", "parent", "lane") for rows in own]
+    origins = {target: offered(deleted[target.parent], target) for target in targets}
+    dead = find_descendants(union_all(edges), union_all(rows.select("node") for rows in origins.values()))
+    values = {target: offered(tables[target.parent], target).union(origins[target]) for target in targets}
+    return {target: rows.join(dead, "node", "left_semi").drop("node") for target, rows in values.items()}
+
+
 def _mark(rows: DataFrame, spec: TableSpec, columns: Sequence[str], values: DataFrame, cause: str) -> DataFrame:
     names = key_names(columns)
     hits = values.distinct().withColumn("_hit", F.lit(True))

@@ -1,4 +1,4 @@
-"""Connected components and chain roots, in a number of passes that is logarithmic in the path length.
+"""Connected components, chain roots and reachability, in a number of passes that is logarithmic in the path length.
 
 Each pass is written to the shared folder, so lineage stays short and a lost executor costs one pass.
 """
@@ -11,6 +11,9 @@ from keelbook.sources.scratch import Scratch, materialize
 
 JUMPS_PER_PASS = 3
 
+# A node follows so many walks at a time that change between lanes, besides one along each lane.
+MIXED_WALKS = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From two-column edges, each `node` with its `component`: the lowest node that it is connected to.
@@ -62,6 +65,40 @@ def find_roots(links: DataFrame) -> DataFrame:
         )
 
 
+def find_descendants(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """The `origins`, and every `node` from which (node, parent, lane) edges lead to one. Lanes count from 0.
+
+    A node may have several parents, and edges may form cycles. Every pass joins the walks to those of their
+    last nodes, which doubles their length. Keeping all walks would take quadratic space, so each node keeps
+    a few. Once those find no more, the search starts again from all edges, and it ends only when no single
+    edge leads on. The result is thus exact, and a chain along one lane or of single parents takes few passes.
+    """
+    lane = f"CASE WHEN lane = onward_lane THEN lane WHEN onward IS NOT NULL THEN ~pmod(hash(onward), {MIXED_WALKS}) END"
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.save(edges.toDF("node", "last", "lane").dropna().distinct())
+        found = [scratch.save(origins.toDF("node").dropna().distinct())]
+        walks = None
+        while True:
+            known, starts_again = union_all(found), walks is None
+            walks = edges.join(known, "node", "left_anti") if starts_again else walks
+            # A walk whose last node is null has arrived.
+            onward = _few_per_node(walks) if starts_again else walks
+            onward = onward.unionByName(known, allowMissingColumns=True).toDF("last", "onward", "onward_lane")
+            longer = lookup(walks, onward, ["last"], "inner").selectExpr("node", "onward AS last", f"{lane} AS lane")
+            longer, arrivals = scratch.save_counted(_few_per_node(longer), "last IS NULL")
+            if arrivals:
+                found.append(longer.where("last IS NULL").select("node"))
+                walks = longer.join(found[-1], "node", "left_anti")
+            elif starts_again:
+                return materialize(known)
+            else:
+                found, walks = [scratch.save(known)], None
+
+
+def _few_per_node(walks: DataFrame) -> DataFrame:
+    return walks.groupBy("node", "lane").agg(F.min("last").alias("last")).select("node", "last", "lane")
+
+
 def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
     onward = known.selectExpr("node AS target", "struct(reached, next, depth, status) AS onward")
     # An ended walk looks up itself, which spreads those rows evenly where a null key would pile them up.

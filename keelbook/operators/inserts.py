@@ -28,10 +28,16 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, run_time: datetime) -> Data
     return spec.select(rows.withColumns(filled))
 
 
-def assign_identity(new: DataFrame, existing: DataFrame, column: str, order_by: Sequence[str]) -> DataFrame:
-    """Give the `new` rows that lack an id consecutive ones, starting above every id that is in use."""
-    highest = existing.select(column).union(new.select(column)).agg(F.max(column)).first()[0]
-    start = 1 if highest is None else highest + 1
+def assign_identity(
+    new: DataFrame, existing: DataFrame | None, column: str, order_by: Sequence[str], last_id: int | None = None
+) -> DataFrame:
+    """Give the `new` rows that lack an id consecutive ones, starting above every id that is in use.
+
+    A stored sequence's `last_id` also covers the ids of deleted rows. With it, no `existing` rows need be read.
+    """
+    ids = new.select(column) if existing is None else existing.select(column).union(new.select(column))
+    used = [value for value in (ids.agg(F.max(column)).first()[0], last_id) if value is not None]
+    start = max(used, default=0) + 1
     numbered = number_rows(new.where(F.col(column).isNull()), order_by, column, start)
     numbered = numbered.withColumn(column, F.col(column).cast(new.schema[column].dataType))
     return new.where(F.col(column).isNotNull()).unionByName(numbered)

@@ -1,79 +1,122 @@
 """Key rules that a database would enforce, as checks over whole tables. Violations come back as rows."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keelbook.catalog import Catalog, ForeignKey, TableSpec
 from keelbook.errors import IntegrityError
-from keelbook.functions.sql import literal, quoted
+from keelbook.functions.sql import literal, quoted, row_digest_sql
 from keelbook.operators.relational import union_all
 from keelbook.sources.constants import empty_frame
 from keelbook.sources.scratch import materialize
 
 Tables = Mapping[str, DataFrame]
-# Per child table, its keys under numbers that are unique across all tables.
-NumberedKeys = Mapping[str, Mapping[int, ForeignKey]]
 
 EXAMPLES_IN_ERROR = 3
 
+# A number is one bit of a 64-bit word, so that a row of the shuffle stands for up to 64 key values.
+_WORD = "shiftright(_number, 6)"
+_BIT = "shiftleft(1L, int(_number & 63))"
 
-def missing_parents(tables: Tables, catalog: Catalog) -> DataFrame:
-    """One row per foreign key and value that has no parent, with the number of rows that hold it.
 
-    Each table is scanned once, for all keys that it holds or offers. Only distinct values are shuffled.
+class KeyCheck:
+    """The values that foreign keys hold and no parent offers; with `links`, those of unenforced links instead.
+
+    The parents are sought in the same `tables`, unless other `parents` are given. Each table is scanned once,
+    for all keys that it holds or offers, and one shuffle compares them all. An integer at the end of a key goes
+    into an exact bitmap, and any other parts name that bitmap. Only tables with orphans are ever read again.
     """
-    keys = _numbered_keys(tables, catalog, links=False)
-    if not keys:
-        ddl = "table_name string, column_name string, missing_key string, child_rows bigint, first_child string"
-        return _no_rows(tables, ddl)
-
-    # The lowest child is found in the type of its first column, so there is one column for each such type.
-    firsts = {name: catalog[name].columns[0] for name in keys}
-    slots = {kind: f"_child_{index}" for index, kind in enumerate(sorted({first.type for first in firsts.values()}))}
-    children = {name: [f"{quoted(first.name)} AS {slots[first.type]}"] for name, first in firsts.items()}
-    cells = _with_offered_values(_held_by_table(keys, catalog), keys, catalog)
-    scans = (tables[name].selectExpr(_stack_sql(cells[name]), *children.get(name, ())) for name in cells)
-    values = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
-    first_child = F.coalesce(*(F.min(slot).cast("string") for slot in slots.values())).alias("first_child")
-    labels = " ".join(
-        f"WHEN {number} THEN struct({', '.join(_labels(catalog[name], key))})"
-        for name, numbered in keys.items()
-        for number, key in numbered.items()
-    )
-    missing = _unmatched(values, F.count("*").alias("child_rows"), first_child)
-    return missing.withColumn("key", F.expr(f"CASE _key_no {labels} END")).selectExpr(
-        "key.*", "array_join(_value, '|') AS missing_key", "child_rows", "first_child"
-    )
 
+    def __init__(self, tables: Tables, catalog: Catalog, links: bool = False, parents: Tables | None = None) -> None:
+        self._tables, self._catalog = tables, catalog
+        self._keys = dict(enumerate(_checkable_keys(tables, catalog, links)))
+        words, seen = self._words(parents), Observation()
+        # A table's rows are counted under a negative number, beside the keys.
+        found = F.expr("collect_set(struct(_key_no, if(_key_no < 0, _rows, 0))) AS found")
+        self._missing = materialize(words.where("_missing != 0 OR _key_no < 0").observe(seen, found))
+        counts = dict(seen.get["found"])
+        self._broken = counts.keys() & self._keys.keys()
+        self.row_counts = {name: counts.get(~number, 0) for number, name in enumerate(tables)}
+
+    def missing_parents(self) -> DataFrame:
+        """One row per foreign key and value that has no parent, with the number of rows that hold it."""
+        found = [self._no_rows("missing_key string, child_rows bigint, first_child string")]
+        for spec, keys, orphans in self._orphans():
+            values = {
+                number: f"concat_ws('|', {_texts_sql(held_parts(spec, key, self._catalog))}) AS missing_key"
+                for number, key in keys.items()
+            }
+            labelled = orphans.selectExpr(_details_sql(spec, keys, values), f"{quoted(spec.columns[0].name)} AS child")
+            counted = labelled.groupBy("details").agg(F.count("*"), F.min("child").cast("string"))
+            found.append(counted.toDF("key", "child_rows", "first_child").select("key.*", "child_rows", "first_child"))
+        return union_all(found)
+
+    def orphan_rows(self) -> DataFrame:
+        """One row per row and key that finds no parent."""
+        found = [self._no_rows("row_key string, link_value string")]
+        for spec, keys, orphans in self._orphans():
+            values = {
+                number: f"{row_key_sql(spec)} AS row_key, {key_text_sql(key.columns)} AS link_value"
+                for number, key in keys.items()
+            }
+            found.append(orphans.selectExpr(_details_sql(spec, keys, values)).select("details.*"))
+        return union_all(found)
+
+    def broken_keys(self) -> list[tuple[TableSpec, ForeignKey]]:
+        """The keys that have orphans, each after its table."""
+        return [self._keys[number] for number in sorted(self._broken)]
+
+    def _words(self, parents: Tables | None) -> DataFrame:
+        """Per `_key_no`, `_bitmap` and `_word`, the bits that are held but not offered."""
+        held = {name: [f"{~number}, '', 0L, true"] for number, name in enumerate(self._tables)}
+        offered = {} if parents else held
+        for number, (spec, key) in self._keys.items():
+            held[spec.name].append(self._cell_sql(number, is_offer=False))
+            offered.setdefault(key.parent, []).append(self._cell_sql(number, is_offer=True))
+        scans = [self._tables[name].selectExpr(_stack_sql(cells)) for name, cells in held.items()]
+        if parents:
+            scans += [parents[name].selectExpr(_stack_sql(cells)) for name, cells in offered.items()]
+        cells = union_all(scans).where("_bitmap IS NOT NULL AND _number IS NOT NULL")
+        missing = F.expr(f"bit_or(if(_is_offer, 0, {_BIT})) & ~bit_or(if(_is_offer, {_BIT}, 0)) AS _missing")
+        words = cells.groupBy("_key_no", "_bitmap", F.expr(f"{_WORD} AS _word"))
+        return words.agg(missing, F.count("*").alias("_rows"))
+
+    def _cell_sql(self, number: int, is_offer: bool) -> str:
+        """For `_stack_sql`, the value that a parent offers to a key, or else the one that a child holds."""
+        spec, key = self._keys[number]
+        parent = self._catalog[key.parent]
+        parts = parent.key_sql(key.parent_columns) if is_offer else held_parts(spec, key, self._catalog)
+        value = "0L"
+        if spec.column(key.columns[-1]).is_integer and parent.column(key.parent_columns[-1]).is_integer:
+            parts, value = parts[:-1], f"bigint({quoted((key.parent_columns if is_offer else key.columns)[-1])})"
+        if is_offer and key.parent_filter:
+            value = f"if({key.parent_filter}, {value}, NULL)"
+        return f"{number}, {spelled_sql(parts)}, {value}, {is_offer}"
+
+    def _orphans(self) -> Iterator[tuple[TableSpec, dict[int, ForeignKey], DataFrame]]:
+        """Each table that has orphans, with its broken keys by number, and its rows once per `_key_no` they break."""
+        missing = self._missing.selectExpr("_key_no AS _no", "_bitmap AS _map", "_word", "_missing")
+        is_missing = F.expr(f"_key_no = _no AND _bitmap = _map AND {_WORD} = _word AND {_BIT} & _missing != 0")
+        for name, rows in self._tables.items():
+            keys = {n: key for n, (spec, key) in self._keys.items() if n in self._broken and spec.name == name}
+            if keys:
+                held = rows.selectExpr("*", _stack_sql([self._cell_sql(number, is_offer=False) for number in keys]))
+                yield self._catalog[name], keys, held.join(missing, is_missing, "left_semi")
+
+    def _no_rows(self, ddl: str) -> DataFrame:
+        return empty_frame(self._missing.sparkSession, f"table_name string, column_name string, {ddl}")
 
-def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False, parents: Tables | None = None) -> DataFrame:
-    """One row per row and foreign key that finds no parent; with `links`, per unenforced link instead.
 
-    The parents are sought in the same `tables`, unless other `parents` are given. One shuffle of distinct
-    values finds those that are missing, for all keys together. Only tables that hold any are read again.
-    """
-    found = [_no_rows(tables, "table_name string, column_name string, row_key string, link_value string")]
-    keys = _numbered_keys(tables, catalog, links)
-    if not keys:
-        return found[0]
-
-    missing, broken_keys = _missing_values(tables, parents or tables, catalog, keys)
-    for spec in (catalog[name] for name in keys if keys[name].keys() & broken_keys):
-        broken = {number: key for number, key in keys[spec.name].items() if number in broken_keys}
-        held = tables[spec.name].selectExpr("*", _stack_sql(_held_values(spec, broken, catalog)))
-        # After a merge on another key, the primary key alone may no longer tell rows apart.
-        row_key = _text_sql(list(dict.fromkeys((*spec.primary_key, *spec.merge_key))) or spec.column_names)
-        details = " ".join(
-            f"WHEN {number} THEN struct({', '.join(_labels(spec, key))}, {row_key} AS row_key, "
-            f"{_text_sql(key.columns)} AS link_value)"
-            for number, key in broken.items()
-        )
-        orphans = held.join(missing, ["_key_no", "_value"], "left_semi")
-        found.append(orphans.selectExpr(f"CASE _key_no {details} END AS orphan").select("orphan.*"))
-    return union_all(found)
+def missing_parents(tables: Tables, catalog: Catalog) -> DataFrame:
+    """Run a `KeyCheck` for its missing values."""
+    return KeyCheck(tables, catalog).missing_parents()
+
+
+def orphan_rows(tables: Tables, catalog: Catalog, links: bool = False, parents: Tables | None = None) -> DataFrame:
+    """Run a `KeyCheck` for its orphaned rows."""
+    return KeyCheck(tables, catalog, links, parents).orphan_rows()
 
 
 def repeated_keys(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
@@ -82,10 +125,15 @@ def repeated_keys(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataF
     return values.groupBy(*map(quoted, key)).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def repeats_of(rows: DataFrame, spec: TableSpec, key: Sequence[str]) -> DataFrame:
+    """`repeated_keys` in columns that fit any table: `table_name`, `column_name`, `key_value` and `copies`."""
+    labels = (f"{literal(spec.name)} AS table_name", f"{literal(','.join(key))} AS column_name")
+    return repeated_keys(rows, spec, key).selectExpr(*labels, f"{key_text_sql(key)} AS key_value", "copies")
+
+
 def fingerprint(rows: DataFrame) -> DataFrame:
     """The row count and a sum of 64-bit row hashes: a way to compare tables without shuffling them."""
-    cells = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, rows.columns))
-    return rows.selectExpr("count(*) AS row_count", f"sum(CAST(xxhash64({cells}) AS decimal(28,0))) AS checksum")
+    return rows.selectExpr("count(*) AS row_count", f"{row_digest_sql(map(quoted, rows.columns))} AS checksum")
 
 
 def require_none(violations: DataFrame, problem: str) -> None:
@@ -111,67 +159,40 @@ def parent_keys(parents: DataFrame, catalog: Catalog, key: ForeignKey, *extra: s
     return keyed(parents.where(key.parent_filter or "true"), catalog[key.parent], key.parent_columns, *extra)
 
 
-def _checkable_keys(tables: Tables, catalog: Catalog, links: bool) -> Iterator[tuple[TableSpec, ForeignKey]]:
-    for spec in (catalog[name] for name in tables):
-        yield from ((spec, key) for key in (spec.links if links else spec.foreign_keys) if key.parent in tables)
+def held_parts(spec: TableSpec, key: ForeignKey, catalog: Catalog) -> list[str]:
+    """A child's value of a key, in parts whose texts are those of the parent's comparable ones."""
+    types = (catalog[key.parent].column(name).type for name in key.parent_columns)
+    return [
+        part if spec.column(name).type == wanted else _respelled_sql(part, wanted)
+        for name, part, wanted in zip(key.columns, spec.key_sql(key.columns), types)
+    ]
 
 
-def _numbered_keys(tables: Tables, catalog: Catalog, links: bool) -> NumberedKeys:
-    keys: dict[str, dict[int, ForeignKey]] = {}
-    for number, (spec, key) in enumerate(_checkable_keys(tables, catalog, links)):
-        keys.setdefault(spec.name, {})[number] = key
-    return keys
-
-
-def _missing_values(
-    children: Tables, parents: Tables, catalog: Catalog, keys: NumberedKeys
-) -> tuple[DataFrame, set[int]]:
-    """Each `_key_no` and `_value` that a child holds and no parent has, and the numbers of those keys."""
-    held = _held_by_table(keys, catalog)
-    if parents is children:
-        scans = [(children, _with_offered_values(held, keys, catalog))]
-    else:
-        scans = [(children, held), (parents, _with_offered_values({}, keys, catalog))]
-    sides = (tables[name].selectExpr(_stack_sql(cells)) for tables, plan in scans for name, cells in plan.items())
-    seen = Observation()
-    missing = materialize(_unmatched(union_all(sides)).observe(seen, F.collect_set("_key_no").alias("numbers")))
-    return missing, set(seen.get["numbers"])
-
-
-def _unmatched(values: DataFrame, *totals: Column) -> DataFrame:
-    """The stacked values that no parent offers, once each, with `totals` over the rows that hold them."""
-    groups = values.where("_value IS NOT NULL").groupBy("_key_no", "_value")
-    return groups.agg(F.bool_or("_exists").alias("_exists"), *totals).where("NOT _exists").drop("_exists")
+def spelled_sql(parts: Sequence[str]) -> str:
+    """The parts of a key as one text that no other value has. It is null if any part is."""
+    if len(parts) < 2:
+        return _texts_sql(parts) or "''"
+    filled = " AND ".join(f"{part} IS NOT NULL" for part in parts)
+    return f"if({filled}, to_json(array({_texts_sql(parts)})), NULL)"
 
 
-def _held_by_table(keys: NumberedKeys, catalog: Catalog) -> dict[str, list[str]]:
-    return {name: _held_values(catalog[name], numbered, catalog) for name, numbered in keys.items()}
+def key_text_sql(columns: Iterable[str]) -> str:
+    """Some columns as reports show a key."""
+    return f"concat_ws('|', {_texts_sql(map(quoted, columns))})"
 
 
-def _with_offered_values(cells: Mapping[str, list[str]], keys: NumberedKeys, catalog: Catalog) -> dict[str, list[str]]:
-    """For `_stack_sql`, the `cells` of each table, and the value that it offers to each key of which it is parent."""
-    cells = {name: list(own) for name, own in cells.items()}
-    for number, key in (item for numbered in keys.values() for item in numbered.items()):
-        value = _value_sql(catalog[key.parent].key_sql(key.parent_columns))
-        cells.setdefault(key.parent, []).append(f"{number}, if({key.parent_filter or 'true'}, {value}, NULL), true")
-    return cells
+def row_key_sql(spec: TableSpec) -> str:
+    """How reports name a row. After a merge on another key, the primary key alone may no longer tell rows apart."""
+    return key_text_sql(dict.fromkeys((*spec.primary_key, *spec.merge_key)) or spec.column_names)
 
 
-def _held_values(spec: TableSpec, keys: Mapping[int, ForeignKey], catalog: Catalog) -> list[str]:
-    """For `_stack_sql`, a child's value of each key, spelled as the parent would spell it."""
-    held = []
-    for number, key in keys.items():
-        types = (catalog[key.parent].column(name).type for name in key.parent_columns)
-        parts = [
-            part if spec.column(name).type == wanted else _respelled_sql(part, wanted)
-            for name, part, wanted in zip(key.columns, spec.key_sql(key.columns), types)
-        ]
-        held.append(f"{number}, {_value_sql(parts)}, false")
-    return held
+def _checkable_keys(tables: Tables, catalog: Catalog, links: bool) -> Iterator[tuple[TableSpec, ForeignKey]]:
+    for spec in (catalog[name] for name in tables):
+        yield from ((spec, key) for key in (spec.links if links else spec.foreign_keys) if key.parent in tables)
 
 
 def _stack_sql(rows: Sequence[str]) -> str:
-    return f"stack({len(rows)}, {', '.join(rows)}) AS (_key_no, _value, _exists)"
+    return f"stack({len(rows)}, {', '.join(rows)}) AS (_key_no, _bitmap, _number, _is_offer)"
 
 
 def _respelled_sql(value: str, data_type: str) -> str:
@@ -180,19 +201,15 @@ def _respelled_sql(value: str, data_type: str) -> str:
     return f"if({converted} = {value}, string({converted}), string({value}))"
 
 
-def _value_sql(parts: Sequence[str]) -> str:
-    """The parts of a key as a list of texts. It is null if any part is, and such a row passes unchecked."""
-    filled = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-    return f"if({filled}, array({', '.join(f'string({part})' for part in parts)}), NULL)"
-
-
-def _labels(spec: TableSpec, key: ForeignKey) -> list[str]:
-    return [f"{literal(spec.name)} AS table_name", f"{literal(','.join(key.columns))} AS column_name"]
-
-
-def _text_sql(columns: Sequence[str]) -> str:
-    return f"concat_ws('|', {', '.join(f'string({quoted(name)})' for name in columns)})"
+def _details_sql(spec: TableSpec, keys: Mapping[int, ForeignKey], values: Mapping[int, str]) -> str:
+    """The struct `details` for a row's `_key_no`: the names of the table and the key, and the key's `values`."""
+    cases = (
+        f"WHEN {number} THEN struct({literal(spec.name)} AS table_name, "
+        f"{literal(','.join(key.columns))} AS column_name, {values[number]})"
+        for number, key in keys.items()
+    )
+    return f"CASE _key_no {' '.join(cases)} END AS details"
 
 
-def _no_rows(tables: Tables, ddl: str) -> DataFrame:
-    return empty_frame(next(iter(tables.values())).sparkSession, ddl)
+def _texts_sql(values: Iterable[str]) -> str:
+    return ", ".join(f"string({value})" for value in values)

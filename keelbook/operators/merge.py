@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -58,11 +58,22 @@ class Merge:
         return self.pairs.where("action != 'NONE'")
 
 
-def merge(target: DataFrame, source: DataFrame, spec: TableSpec, options: MergeOptions = MergeOptions()) -> Merge:
+def merge(
+    target: DataFrame,
+    source: DataFrame,
+    spec: TableSpec,
+    options: MergeOptions = MergeOptions(),
+    *,
+    carried: Sequence[str] = (),
+    bucketed_by: Collection[str] = (),
+) -> Merge:
     """Merge `source` into `target` on the table's merge key, or else its primary key.
 
     Text keys match loosely, and a key with a null part matches nothing. A matched row keeps its key and
     its identity value. The target may repeat a key, but the source must not.
+
+    The `carried` columns of the target stay beside its pairs. If both sides hold the comparable key in the
+    columns `bucketed_by` and are partitioned by them, the join and its result keep that partitioning.
     """
     updatable = _updatable_columns(spec, options.update_columns)
     changed = any_sql(_differs_sql(spec.column(name), options.compare) for name in updatable)
@@ -76,8 +87,8 @@ def merge(target: DataFrame, source: DataFrame, spec: TableSpec, options: MergeO
         f"{'offered' if name in updatable else 'old'}.{quoted(name)} AS {quoted(name)}" for name in spec.column_names
     )
     result = f"CASE action WHEN 'INSERT' THEN offered WHEN 'UPDATE' THEN struct({updated}) WHEN 'NONE' THEN old END"
-    pairs = _pair_rows(target, source, spec, options).selectExpr("old", "offered", f"{action} AS action")
-    return Merge(spec, pairs.selectExpr("action", "old", f"{result} AS new"))
+    pairs = _pair_rows(target, source, spec, options, carried, bucketed_by).selectExpr("*", f"{action} AS action")
+    return Merge(spec, pairs.selectExpr("action", "old", f"{result} AS new", *carried))
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -115,12 +126,22 @@ def _differs_sql(column: ColumnSpec, compare: Comparison) -> str:
     return f"{column.comparable_sql(old)} != {column.comparable_sql(offered)}"
 
 
-def _pair_rows(target: DataFrame, source: DataFrame, spec: TableSpec, options: MergeOptions) -> DataFrame:
+def _pair_rows(
+    target: DataFrame,
+    source: DataFrame,
+    spec: TableSpec,
+    options: MergeOptions,
+    carried: Sequence[str],
+    bucketed_by: Collection[str],
+) -> DataFrame:
     """Each target row as `old` beside its source row as `offered`, plus the source rows to insert."""
     keys = [f"key_{index}" for index in range(len(spec.match_key))]
-    key_values = [f"{value} AS {key}" for key, value in zip(keys, spec.key_sql(spec.match_key))]
-    old = target.selectExpr(*key_values, f"{struct_sql(spec.column_names)} AS old")
+    comparable = list(map(quoted, bucketed_by)) or spec.key_sql(spec.match_key)
+    key_values = [f"{value} AS {key}" for key, value in zip(keys, comparable)]
+    old = target.selectExpr(*key_values, f"{struct_sql(spec.column_names)} AS old", *carried)
     offered = source.selectExpr(*key_values, f"{struct_sql(spec.column_names)} AS offered")
+    if bucketed_by:
+        return old.join(offered.hint("merge"), keys, "full_outer" if options.add_missing else "left")
     if options.add_missing and options.cleanup and set(spec.match_key) == set(spec.primary_key):
         return old.join(offered, keys, "full_outer")
 

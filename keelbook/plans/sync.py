@@ -6,10 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.catalog import Catalog, TableSpec
+from keelbook.catalog import TableSpec
 from keelbook.functions.sql import literal, quoted, struct_sql
-from keelbook.operators.deletion import IS_DELETED, cascade_delete
-from keelbook.operators.integrity import Tables, key_names, keyed
+from keelbook.operators.deletion import IS_DELETED
+from keelbook.operators.integrity import key_names, keyed
 from keelbook.operators.merge import ACTION, Merge, MergeOptions, merge
 from keelbook.operators.relational import union_all
 from keelbook.sources.constants import constant_frame
@@ -21,14 +21,19 @@ SUMMARY_COUNTS = ("inserted", "updated", "deleted", "row_count", "orphans")
 def merge_objects(
     target: DataFrame, objects: DataFrame, spec: TableSpec, options: MergeOptions = MergeOptions()
 ) -> Merge:
-    """Merge what is usable of one snapshot's typed objects. Of those that share a key, the last counts.
+    """Merge what is usable of one snapshot's typed objects."""
+    return merge(target, offered_rows(objects, spec), spec, warranted(options, objects))
 
-    Files that are all missing or broken are no evidence that rows were deleted, so nothing changes then.
-    """
+
+def offered_rows(objects: DataFrame, spec: TableSpec) -> DataFrame:
+    """What is usable of one snapshot's typed objects. Of those that share a key, the last counts."""
     rows = source_rows(objects, spec)
-    if spec.merge_key:
-        rows = last_in_file_order(rows, spec, spec.merge_key)
-    return merge(target, rows, spec, replace(options, cleanup=options.cleanup and has_sound_file(objects)))
+    return spec.select(last_in_file_order(rows, spec, spec.merge_key) if spec.merge_key else rows)
+
+
+def warranted(options: MergeOptions, objects: DataFrame) -> MergeOptions:
+    """Files that are all missing or broken are no evidence that rows were deleted, so nothing changes then."""
+    return replace(options, cleanup=options.cleanup and has_sound_file(objects))
 
 
 def rows_dropped_by(objects: DataFrame, rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -47,17 +52,6 @@ def deleted_rows(before: DataFrame, after: DataFrame, spec: TableSpec) -> DataFr
     return spec.select(spec.select(before, row_key).join(after.selectExpr(row_key), "_row_key", "left_anti"))
 
 
-def follow_cascades(before: Tables, merged: Tables, catalog: Catalog) -> dict[str, DataFrame]:
-    """The tables that the deletes of the `merged` ones can reach, each with `ACTION` and marked by `cascade_delete`."""
-    reached = {
-        name: merged[name] if name in merged else catalog[name].derive(before[name], f"'NONE' AS {ACTION}")
-        for name in catalog.cascade_targets(*merged)
-    }
-    parents = {key.parent for name in reached for key in catalog[name].foreign_keys if key.cascade}
-    gone = {name: deleted_rows(before[name], merged[name], catalog[name]) for name in parents & merged.keys()}
-    return cascade_delete(reached, catalog, gone=gone)
-
-
 def row_actions(before: DataFrame, marked: DataFrame, orphans: DataFrame, spec: TableSpec) -> DataFrame:
     """What a merge and its cascades did to each row of a table whose key is its first column."""
     row_id = f"bigint({quoted(spec.columns[0].name)}) AS row_id"

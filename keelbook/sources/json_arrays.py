@@ -55,14 +55,38 @@ def parse_arrays(texts: DataFrame, name: str, json_text: str = "file_text") -> D
     return enveloped.selectExpr("* EXCEPT (json_text, envelope)", f"{objects} AS objects")
 
 
-def cut_into_arrays(fragments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Cut files that were read as text, with the closing brace as the line separator.
+def runs_of_files(fragments: DataFrame) -> DataFrame:
+    """The runs of files that were read as text, with the closing brace as the line separator."""
+    numbered = fragments.selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_size",
+        "monotonically_increasing_id() AS number",
+        f"struct(_metadata.file_block_start, number DIV {FRAGMENTS_PER_RUN} AS number) AS run",
+        "concat(value, '}') AS text",
+    )
+    return concat_small_groups(numbered, ["uri", "file_size", "run"], "text", ["number"])
+
+
+def runs_of_values(files: DataFrame) -> DataFrame:
+    """The runs of each `uri` with its valid UTF-8 `file_text`, once even if the row comes twice.
+
+    One task has to read such a value. It only looks for braces, and a shuffle deals the runs to all others.
+    """
+    run = literal(rf"(?:[^}}]*+\}}){{1,{FRAGMENTS_PER_RUN}}}+|(?<![^}}])[^}}]*+\z")
+    sized = files.selectExpr("uri", "file_text", "octet_length(file_text) AS file_size")
+    runs = sized.selectExpr("uri", "file_size", f"posexplode(regexp_extract_all(file_text, {run}, 0)) AS (run, text)")
+    dealt = runs.repartition("uri", "run").dropDuplicates(["uri", "run"])
+    return dealt.withColumn("text", F.expr("if(endswith(text, '}'), text, concat(text, '}'))"))
+
+
+def cut_into_arrays(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cut files that come as ordered runs of fragments. Every fragment has a closing brace, even a file's last.
 
     Returns each sound file (`uri`) as small arrays (`file_text`), each with the `first_position` of its
     objects, and the `uri` of each file that is broken anywhere.
     """
-    with Scratch(fragments.sparkSession) as scratch:
-        runs = scratch.save(_runs_of(fragments), long_texts=True)
+    with Scratch(runs.sparkSession) as scratch:
+        runs = scratch.save(runs, long_texts=True)
         pieces = materialize(_join_runs(runs, _place_runs(runs)), long_texts=True)
 
     in_file = Window.partitionBy("uri")
@@ -89,18 +113,6 @@ def _is_sound_sql(envelope: str) -> str:
         AND forall({envelope}.{_SEAL}['objects'], object -> object IS NOT NULL)"""
 
 
-def _runs_of(fragments: DataFrame) -> DataFrame:
-    """The files as ordered runs of fragments. Every fragment gets a closing brace, even a file's last."""
-    numbered = fragments.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_size",
-        "monotonically_increasing_id() AS number",
-        f"struct(_metadata.file_block_start, number DIV {FRAGMENTS_PER_RUN} AS number) AS run",
-        "concat(value, '}') AS text",
-    )
-    return concat_small_groups(numbered, ["uri", "file_size", "run"], "text", ["number"])
-
-
 def _place_runs(runs: DataFrame) -> DataFrame:
     """The `piece` that each run belongs to. The windows see only a few numbers per run."""
     quote = '"'

@@ -13,6 +13,11 @@ from keelbook.errors import OutputError
 WILDCARDS = r"[\\\[\]{}*?]"
 
 
+def as_pattern(path: str) -> str:
+    """A path for Spark's readers, which would take brackets and the like for wildcards."""
+    return re.sub(WILDCARDS, r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed through Hadoop's file system API."""
 
@@ -31,8 +36,7 @@ class Location:
 
     @property
     def pattern(self) -> str:
-        """The path for Spark's readers, which would take brackets and the like for wildcards."""
-        return re.sub(WILDCARDS, r"\\\g<0>", self.path)
+        return as_pattern(self.path)
 
     @property
     def path_in_system(self) -> str:
@@ -75,8 +79,12 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        stream = self._system.create(self._path)
+    def create_text(self, text: str) -> None:
+        """Write a file that must not exist yet."""
+        self.write_text(text, overwrite=False)
+
+    def write_text(self, text: str, overwrite: bool = True) -> None:
+        stream = self._system.create(self._path, overwrite)
         try:
             stream.write(bytearray(text.encode()))
         finally:

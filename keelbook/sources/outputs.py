@@ -117,9 +117,12 @@ def open_output(spark: SparkSession, out: str | None, job: str, *arguments: obje
     if out is None:
         return OutputFolder(OwnLocation(shared_folder(spark), job))
     folder = OutputFolder(Location(spark, out))
-    if folder.location.names() and not (folder.location / RUN_STAMP).exists():
-        raise OutputError(f"{out} is not empty; choose a new output folder")
     stamp = json.dumps({"job": job, "arguments": hashlib.sha256(repr(arguments).encode()).hexdigest()})
-    if folder.publish_text(RUN_STAMP, stamp).read_text() != stamp:
+    stamp_file = folder.location / RUN_STAMP
+    if not stamp_file.exists():
+        if folder.location.names():
+            raise OutputError(f"{out} is not empty; choose a new output folder")
+        stamp_file.create_text(stamp)
+    elif stamp_file.read_text() != stamp:
         raise OutputError(f"{out} belongs to another job or other arguments; choose a new output folder")
     return folder

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from keelbook.errors import OutputError
 from keelbook.sources.location import Location, OwnLocation
@@ -51,6 +52,11 @@ class Scratch:
         write_parquet(rows, table, partition_by, long_texts)
         return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
 
+    def save_counted(self, rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """`save`, with the number of written rows that meet a SQL condition."""
+        seen = Observation()
+        return self.save(rows.observe(seen, F.expr(f"count_if({condition}) AS count"))), seen.get["count"]
+
 
 def materialize(rows: DataFrame, long_texts: bool = False) -> DataFrame:
     """Compute `rows` once for a lazy result that reads them several times. The copy is left in place."""

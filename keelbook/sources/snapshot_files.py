@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,13 @@ from keelbook.functions.sql import constant_sql, literal
 from keelbook.sources.json_arrays import parse_arrays
 from keelbook.sources.location import Location
 from keelbook.sources.scratch import Scratch
-from keelbook.sources.snapshot_folder import read_folder, with_large_files_cut
-from keelbook.sources.tables import read_table, spreading
+from keelbook.sources.snapshot_folder import (
+    may_hold_large_values,
+    read_folder,
+    with_large_files_cut,
+    with_large_values_cut,
+)
+from keelbook.sources.tables import locate_table, read_table, spreading, table_size
 
 # Number 0 holds corrections and new rows; every higher number is a full export. The other two are the
 # snapshots that jobs use unless told otherwise.
@@ -37,6 +43,7 @@ FILE_TABLE = TableSpec(
     (ColumnSpec("file_path", "string"), ColumnSpec("snapshot_no", "int"), ColumnSpec("file_text", "string")),
 )
 SUPPLEMENT_TABLE = replace(FILE_TABLE, name="snapshot_supplement")
+DATED_FILE_TABLE = replace(FILE_TABLE, columns=(*FILE_TABLE.columns, ColumnSpec("written_at", "timestamp_ntz")))
 
 # The columns of `SnapshotFiles.entries`. The underscore keeps them apart from any table's own columns.
 SNAPSHOT = "_snapshot_no"
@@ -55,6 +62,7 @@ class SnapshotFiles:
     files: DataFrame
     catalog: Catalog
     folder: Location | None = None
+    cut: Callable[[DataFrame], DataFrame] | None = None
     spread: Callable[[DataFrame], DataFrame] | None = None
 
     def of(self, *tables: str) -> SnapshotFiles:
@@ -76,6 +84,10 @@ class SnapshotFiles:
     def where(self, condition: Column) -> SnapshotFiles:
         return replace(self, files=self.files.where(condition))
 
+    def without(self, known: DataFrame) -> SnapshotFiles:
+        """Only the files whose `file_path` is not among the `known` ones."""
+        return replace(self, files=self.files.join(known, "file_path", "left_anti"))
+
     def numbers(self) -> list[int]:
         """The rising numbers of the snapshots that the files come from."""
         return self.files.agg(F.sort_array(F.collect_set("snapshot_no"))).first()[0]
@@ -88,7 +100,7 @@ class SnapshotFiles:
         if self.folder:
             return self
         routed = self.files.where(F.col(TABLE).isNotNull())
-        return SnapshotFiles(scratch.save(routed, TABLE, long_texts=True), self.catalog)
+        return SnapshotFiles(scratch.save(routed, TABLE, long_texts=True), self.catalog, cut=self.cut)
 
     def tables(self) -> list[str]:
         """The tables that have files."""
@@ -123,10 +135,8 @@ class SnapshotFiles:
     def _parsed(self) -> DataFrame:
         texts = self.files.where(F.col(TABLE).isNotNull())
         texts = texts.selectExpr("*", "0 AS first_position", "false AS known_broken")
-        if self.folder:
-            texts = with_large_files_cut(texts)
-        if self.spread:
-            texts = self.spread(texts)
+        for step in filter(None, (self.cut, self.spread)):
+            texts = step(texts)
         patterns = {
             spec.name: numbers_in_fields(column.name for column in spec.columns if column.type == "string")
             for spec in self.catalog.values()
@@ -148,8 +158,9 @@ def open_snapshots(
     pattern: str = NAME_PATTERN,
     recursive: bool = True,
     file_table: str = FILE_TABLE.name,
+    arrived_before: datetime | None = None,
 ) -> SnapshotFiles:
-    """The files of one `snapshot`, or of all, in the `file_table` of `source`.
+    """The files of one `snapshot`, or of all, in the `file_table` of `source`, or those that `arrived_before`.
 
     A real `folder` takes the place of that table and counts as a single snapshot.
     """
@@ -157,11 +168,15 @@ def open_snapshots(
     if folder:
         root = Location(spark, folder)
         files = read_folder(root, FIRST_SNAPSHOT if snapshot is None else snapshot)
-        routed = replace(route_files(files, *selection, path="dataset_path"), folder=root)
+        routed = replace(route_files(files, *selection, path="dataset_path"), folder=root, cut=with_large_files_cut)
     elif source:
-        spec = replace(FILE_TABLE, name=file_table)
+        spec = replace(DATED_FILE_TABLE if arrived_before else FILE_TABLE, name=file_table)
         files = read_table(spark, source, spec)
-        routed = replace(route_files(files, *selection), spread=spreading(spark, source, spec))
+        if arrived_before:
+            files = files.where(f"written_at < TIMESTAMP_NTZ '{arrived_before}'").drop("written_at")
+        is_large = may_hold_large_values(table_size(locate_table(spark, source, file_table)))
+        steps = {"cut": with_large_values_cut if is_large else None, "spread": spreading(spark, source, spec)}
+        routed = replace(route_files(files, *selection), **steps)
     else:
         raise DeclarationError("name either a source with a file table or a folder of snapshot files")
     return routed if snapshot is None else routed.numbered(snapshot)

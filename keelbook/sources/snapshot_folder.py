@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from keelbook.operators.relational import lookup, union_all
 from keelbook.session import concurrently
-from keelbook.sources.json_arrays import cut_into_arrays
+from keelbook.sources.json_arrays import cut_into_arrays, runs_of_files, runs_of_values
 from keelbook.sources.location import WILDCARDS, Location, OwnLocation
 from keelbook.sources.scratch import materialize, shared_folder
 
 PART_FILE = r"/part-\d+-[^/]*\z"
 
 # What this library and Spark leave beside their results: unfinished output, markers and checksums.
-BOOKKEEPING = re.compile(r"_staging-[0-9a-f]{32}|_temporary|_SUCCESS|_run\.json|_inherited\.json|\..*\.crc")
+BOOKKEEPING = re.compile(r"_staging-[0-9a-f]{32}|_temporary|_SUCCESS|_run\.json|_commits|\..*\.crc")
 
 # The file names that Spark does not read, even if it is given their path.
 HIDDEN_FILE = r"/(\.[^/]*|_[^/=]*)$"
 
 # A larger file is cut into pieces first, so that no task has to parse all of it.
 MAX_WHOLE_FILE_BYTES = 32 << 20
+USUAL_COMPRESSION = 10
 
 
 def read_folder(root: Location, snapshot_no: int) -> DataFrame:
@@ -64,7 +65,7 @@ def with_large_files_cut(files: DataFrame) -> DataFrame:
     if files.where(is_large).isEmpty():
         return files
     large = materialize(files.where(is_large).drop("file_text", "first_position", "known_broken"))
-    pieces, broken = cut_into_arrays(_load(spark.read.format("text").option("lineSep", "}"), large))
+    pieces, broken = cut_into_arrays(runs_of_files(_load(spark.read.format("text").option("lineSep", "}"), large)))
     texts = pieces.withColumn("known_broken", F.lit(False))
     if not broken.isEmpty():
         whole = _contents(_load(spark.read.format("binaryFile"), broken))
@@ -72,6 +73,25 @@ def with_large_files_cut(files: DataFrame) -> DataFrame:
     return files.where(~is_large).unionByName(lookup(texts, large, ["uri"], "inner"))
 
 
+def may_hold_large_values(file_table_bytes: int) -> bool:
+    """Whether a file table of this stored size is worth a scan for values that should be cut."""
+    return file_table_bytes * USUAL_COMPRESSION > MAX_WHOLE_FILE_BYTES
+
+
+def with_large_values_cut(files: DataFrame) -> DataFrame:
+    """`with_large_files_cut` for the rows of a file table."""
+    is_large = F.expr(f"if(octet_length(file_text) > {MAX_WHOLE_FILE_BYTES}, is_valid_utf8(file_text), false)")
+    large = files.where(is_large).withColumn("uri", F.expr("concat(file_path, '#', xxhash64(file_text))"))
+    described = materialize(large.drop("file_text", "first_position"))
+    if described.isEmpty():
+        return files
+    pieces, broken = cut_into_arrays(runs_of_values(large))
+    parts = [files.where(~is_large), lookup(pieces, described, ["uri"], "inner")]
+    if not broken.isEmpty():
+        parts.append(large.join(broken, "uri", "left_semi").withColumn("known_broken", F.lit(True)))
+    return union_all(part.drop("uri") for part in parts)
+
+
 def _read_files(root: Location, hidden_folders: Sequence[Location] = ()) -> DataFrame:
     reader = root.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     listing = reader.load([folder.pattern for folder in (root, *hidden_folders)])

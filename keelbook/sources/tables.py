@@ -1,11 +1,11 @@
 """A database as a folder of Parquet tables named `<table>.parquet`.
 
-A job that changes some tables writes only those, plus a list of where all the others still lie. Its
-output is then a complete database that the next job can take as its source.
+A job that changes some tables writes only those, or only their changed files, plus a commit that says where
+everything lies. Its output is then a complete database that the next job can take as its source.
 """
 
-import json
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +14,38 @@ from keelbook.catalog import BUSINESS, Catalog, TableSpec
 from keelbook.errors import SchemaMismatchError
 from keelbook.functions.sql import quoted
 from keelbook.session import concurrently
+from keelbook.sources.commits import inheritance, last_commit, write_commit
 from keelbook.sources.location import Location
+from keelbook.sources.manifests import Manifest, highest
 from keelbook.sources.outputs import OutputFolder
 
-INHERITED_TABLES = "_inherited.json"
-
 SCAN_BYTES_PER_TASK = 4 << 20
 SPREAD_BYTES_PER_TASK = 512 << 10
 
 
 def locate_table(spark: SparkSession, source: str, name: str) -> Location:
-    """Where a table of the database at `source` lies."""
+    """Where a table of the database at `source` lies, or its manifest."""
     folder = Location(spark, source)
     own = folder / f"{name}.parquet"
-    return own if own.exists() else Location(spark, _inherited(folder).get(name, own.path))
+    return own if own.exists() else Location(spark, last_commit(folder).tables.get(name, own.path))
+
+
+def table_size(location: Location) -> int:
+    manifest = Manifest.at(location)
+    return manifest.size if manifest else location.size()
 
 
 def read_table(spark: SparkSession, source: str, spec: TableSpec) -> DataFrame:
     """The declared columns of a table. Imposing the schema unchecked would read a lost column as nulls."""
-    rows = spark.read.parquet(locate_table(spark, source, spec.name).pattern)
+    return read_location(locate_table(spark, source, spec.name), spec)
+
+
+def read_location(location: Location, spec: TableSpec, *extra: str) -> DataFrame:
+    """`read_table` for a table that is already located, followed by `extra` SQL expressions."""
+    spark, manifest = location.spark, Manifest.at(location)
+    rows = manifest.scan(spark, manifest.files) if manifest else spark.read.parquet(location.pattern)
     check_schema(rows, spec)
-    return spec.select(rows)
+    return spec.select(rows, *extra)
 
 
 def spreading(spark: SparkSession, source: str, spec: TableSpec) -> Callable[[DataFrame], DataFrame]:
@@ -43,7 +54,7 @@ def spreading(spark: SparkSession, source: str, spec: TableSpec) -> Callable[[Da
     Spark gives a task at least a few megabytes of compressed input, which can leave most cores idle. Such
     a small table is spread over them first. A large one has enough splits and is not shuffled.
     """
-    size, cores = locate_table(spark, source, spec.name).size(), spark.sparkContext.defaultParallelism
+    size, cores = table_size(locate_table(spark, source, spec.name)), spark.sparkContext.defaultParallelism
     scan_tasks, tasks = max(ceil(size / SCAN_BYTES_PER_TASK), 1), min(cores, size // SPREAD_BYTES_PER_TASK)
     return lambda rows: rows.repartition(tasks, quoted(spec.columns[0].name)) if tasks >= 2 * scan_tasks else rows
 
@@ -75,17 +86,16 @@ def check_schema(rows: DataFrame, spec: TableSpec) -> None:
         raise SchemaMismatchError(f"{spec.name}: {'; '.join(problems)}")
 
 
-def inherit_tables(database: OutputFolder, source: str) -> None:
-    """Make every table that `database` does not hold itself resolve to the one in `source`."""
-    folder = Location(database.spark, source)
-    own = {name: f"{folder}/{name}.parquet" for name in _table_names(folder.names())}
-    database.publish_text(INHERITED_TABLES, json.dumps({**_inherited(folder), **own}, indent=2))
+def inherit_tables(database: OutputFolder, source: str, shrunk: Iterable[TableSpec] = ()) -> None:
+    """Make every table that `database` does not hold itself resolve to the one in `source`.
 
-
-def _inherited(folder: Location) -> dict[str, str]:
-    listing = folder / INHERITED_TABLES
-    return json.loads(listing.read_text()) if listing.exists() else {}
-
-
-def _table_names(file_names: Iterable[str]) -> list[str]:
-    return [name.removesuffix(".parquet") for name in file_names if name.endswith(".parquet")]
+    Name the tables that may have lost rows as `shrunk`, so that their highest ids are remembered.
+    """
+    if last_commit(database.location).number:
+        return
+    state = inheritance(Location(database.spark, source))
+    last_ids = dict(state.last_ids)
+    for spec in (spec for spec in shrunk if spec.identity):
+        (held,) = read_table(database.spark, source, spec).selectExpr(f"bigint(max({quoted(spec.identity)}))").first()
+        last_ids[spec.name] = highest(held, last_ids.get(spec.name))
+    write_commit(database.location, replace(state, last_ids=last_ids))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from keelbook.session import get_session
+from keelbook.sources.database import Database
 from keelbook.sources.outputs import OutputFolder
 from tests.odd_database import odd_tables
 from tests.support import Stopped, sample_folder, write_database
@@ -66,3 +67,23 @@ def stopped_at(monkeypatch):
             yield
 
     return stop
+
+
+@pytest.fixture
+def stopped_at_commit(monkeypatch):
+    """A context in which a job must die with all of a change written, after committing so many `earlier` ones."""
+
+    @contextmanager
+    def stop(earlier: int = 0):
+        commit = Database.commit
+
+        def commit_or_stop(database, tables, **record):
+            if len(database.log) == earlier:
+                raise Stopped("stopped before the commit")
+            commit(database, tables, **record)
+
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Database, "commit", commit_or_stop)
+            yield
+
+    return stop

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote
 
 import duckdb
 import pyarrow as pa
@@ -15,9 +16,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.catalog import BUSINESS, STAFF, ColumnSpec, TableSpec
-from keelbook.sources.snapshot_files import FILE_TABLE, SUPPLEMENT_TABLE
+from keelbook.sources.snapshot_files import DATED_FILE_TABLE, FILE_TABLE, SUPPLEMENT_TABLE
 
-ALL_TABLES = {**BUSINESS.stored(), FILE_TABLE.name: FILE_TABLE, SUPPLEMENT_TABLE.name: SUPPLEMENT_TABLE}
+ALL_TABLES = {**BUSINESS.stored(), FILE_TABLE.name: FILE_TABLE, SUPPLEMENT_TABLE.name: DATED_FILE_TABLE}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -103,7 +104,21 @@ def snapshot_file(snapshot: int, table: str, content: str | list, part: str = "a
 
 def stored_rows(source: str, table: str) -> list[dict]:
     """A stored table as Python dicts."""
-    return pq.read_table(f"{source}/{table}.parquet").to_pylist()
+    return [row for file in table_files(source, table) for row in pq.read_table(file).to_pylist()]
+
+
+def table_files(source: str, table: str) -> list[Path]:
+    """The Parquet files of a table, found without the library: in its own folder, or through the last commit."""
+
+    def local(uri: str) -> Path:
+        return Path(uri.removeprefix("file:"))
+
+    path = Path(source, f"{table}.parquet")
+    if not path.exists():
+        path = local(json.loads(max(Path(source, "_commits").glob("*.json")).read_text())["tables"][table])
+    if path.name == "manifest.json":
+        return [local(unquote(file["uri"])) for file in json.loads(path.read_text())["files"]]
+    return sorted(path.rglob("[!._]*.parquet")) if path.is_dir() else [path]
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -112,6 +127,24 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_metric(rows: DataFrame, operator: str, metric: str) -> int:
+    """Compute a result, and add up a metric over the operators of one name in its plan."""
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        total += node.metrics().apply(metric).value() if name.startswith(operator) else 0
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            nodes.append(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+    return total
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with nulls first. Doubles count last, since their final digits may differ."""
 

@@ -10,9 +10,9 @@ import pytest
 
 from keelbook.catalog import BUSINESS, TableSpec
 from keelbook.errors import IntegrityError
-from keelbook.jobs import exports, history, hours, imports, inserts, merges
+from keelbook.jobs import exports, history, hours, imports, inserts, merges, upkeep
 from keelbook.jobs.sql import plain_sql, with_shared
-from tests.support import assert_matches_sql, rows_of, run_sql, snapshot_file, stored_rows, write_database
+from tests.support import assert_matches_sql, rows_of, run_sql, snapshot_file, stored_rows, table_files, write_database
 
 PARSERS = {
     "bigint": int,
@@ -84,7 +84,7 @@ def test_the_import_summary_matches_brute_force(spark, any_source):
     assert rows_of(imports.import_snapshot(spark, any_source)) == brute_force_import(any_source)
 
 
-def test_a_stopped_import_resumes_and_a_second_import_changes_nothing(spark, tmp_path, out, stopped_at):
+def test_a_stopped_import_resumes_and_a_second_import_changes_nothing(spark, tmp_path, out, stopped_at_commit):
     files = [
         snapshot_file(3, "customer_master", [{"customer_id": 1, "city": "New"}, {"customer_id": 3}]),
         snapshot_file(3, "projects", [{"project_id": 1, "project_name": "p", "customer_id": 1}] * 2),
@@ -92,7 +92,7 @@ def test_a_stopped_import_resumes_and_a_second_import_changes_nothing(spark, tmp
     source = write_database(
         tmp_path / "db", customer_master=[{}, {}], projects=[{"customer_id": 2}], snapshot_files=files
     )
-    with stopped_at("orphans.parquet"):
+    with stopped_at_commit():
         imports.import_snapshot(spark, source, out)
 
     def touched(summary):
@@ -103,8 +103,8 @@ def test_a_stopped_import_resumes_and_a_second_import_changes_nothing(spark, tmp
         ("customer_master", "merged", 1, 1, 1, 2, 0),
         rejected,
     ]
-    assert not Path(out, "projects.parquet").exists()
-    reasons = stored_rows(f"{out}/reports/rejections", "projects")
+    assert table_files(out, "projects") == table_files(source, "projects")
+    reasons = upkeep.read_report(spark, out, name="rejections/projects").collect()
     assert [row["reason"] for row in reasons] == ['the merge key {"project_id":1} occurs 2 times']
     assert touched(imports.import_snapshot(spark, out)) == [("customer_master", "merged", 0, 0, 0, 2, 0), rejected]
 
@@ -123,10 +123,11 @@ def test_an_exported_folder_is_imported_into_another_database(spark, tmp_path, o
         spark, write_database(tmp_path / "a", cars=[{"car_id": 2}, {"car_id": 3}]), folder, write_empty=True
     )
     target = write_database(tmp_path / "b", cars=[{}, {}], projects=[{}])
-    imports.import_snapshot(spark, target, out, folder=folder, catalog=BUSINESS.only("cars", "projects"), **options)
+    catalog = BUSINESS.only("cars", "projects")
+    summary = imports.import_snapshot(spark, target, out, folder=folder, catalog=catalog, **options)
     assert sorted(row["car_id"] for row in stored_rows(out, "cars")) == cars
-    written = Path(out, "projects.parquet").exists()
-    assert ([row["project_id"] for row in stored_rows(out, "projects")] if written else None) == projects
+    merged = ("projects", "merged") in rows_of(summary, "table_name", "status")
+    assert ([row["project_id"] for row in stored_rows(out, "projects")] if merged else None) == projects
 
 
 @pytest.mark.parametrize(("texts", "ids"), [([], [(1,)]), (["[{"], [(1,)]), (["[]"], [])])
@@ -211,12 +212,12 @@ def test_corrections_are_applied_once_and_can_be_corrected_again(spark, tmp_path
         ] == [(month, 10)]
 
 
-def test_new_rows_get_the_same_ids_after_a_stop(spark, tmp_path, out, stopped_at):
+def test_new_rows_get_the_same_ids_after_a_stop(spark, tmp_path, out, stopped_at_commit):
     supplied = [None, 2, 7, 7, None]
     objects = [{"transaction_id": key, "customer_id": 1} for key in supplied] + [{"customer_id": 1, "currency": None}]
     files = [snapshot_file(0, "loan_transactions", objects)]
     source = write_database(tmp_path / "db", loan_transactions=[{}, {}], snapshot_files=files)
-    with stopped_at("loan_transactions.parquet"):
+    with stopped_at_commit():
         inserts.assign_identity(spark, source, out)
     assert rows_of(
         inserts.assign_identity(spark, source, out), "position", "transaction_id"
@@ -246,7 +247,7 @@ def test_a_table_whose_merge_would_repeat_a_primary_key_is_rejected(spark, tmp_p
     source = write_database(tmp_path / "db", reported_periods=[week], snapshot_files=files)
     summary = imports.import_snapshot(spark, source, out, catalog=BUSINESS.only("reported_periods"))
     assert rows_of(summary) == [("reported_periods", "rejected", 0, 0, 0, 1, 0)]
-    (flaw,) = stored_rows(f"{out}/reports/rejections", "reported_periods")
+    (flaw,) = upkeep.read_report(spark, out, name="rejections/reported_periods").collect()
     assert flaw["reason"] == 'the primary key {"period_id":1} would occur 2 times'
 
 

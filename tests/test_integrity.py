@@ -1,5 +1,7 @@
 """Key checks, deletes and inserts on tables that the tests declare themselves."""
 
+import random
+from collections import defaultdict
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,7 +11,8 @@ from keelbook.catalog import BUSINESS, Catalog, ColumnSpec, ForeignKey, TableSpe
 from keelbook.errors import DeclarationError
 from keelbook.operators import deletion, integrity
 from keelbook.operators.inserts import apply_defaults
-from tests.support import rows_of, tuples_frame
+from keelbook.sources.scratch import Scratch, materialize
+from tests.support import physical_plan, plan_metric, rows_of, tuples_frame
 
 CITY_KEY = ("country", "code")
 CITY_COLUMNS = (ColumnSpec("country", "string"), ColumnSpec("code", "int"))
@@ -101,12 +104,74 @@ def test_a_table_without_orphans_is_read_only_for_its_distinct_values(spark, tab
     assert {path.split("/")[-2] for path in orphans.inputFiles()} & tables.keys() == {"shops"}
 
 
-def test_all_keys_are_checked_with_one_scan_per_table_and_one_shuffle(spark, tables, tmp_path, capsys):
+@pytest.fixture
+def compared(monkeypatch):
+    """The frames in which key checks have compared children with parents."""
+    frames = []
+    monkeypatch.setattr(integrity, "materialize", lambda rows: frames.append(rows) or materialize(rows))
+    return frames
+
+
+def test_all_keys_are_checked_with_one_scan_per_table_and_one_shuffle(spark, tables, tmp_path, compared):
     for name, rows in tables.items():
         rows.write.parquet(str(tmp_path / name))
-    integrity.missing_parents({name: spark.read.parquet(str(tmp_path / name)) for name in tables}, CATALOG).explain()
-    plan = capsys.readouterr().out
+    missing = integrity.missing_parents({name: spark.read.parquet(str(tmp_path / name)) for name in tables}, CATALOG)
+    (plan,) = map(physical_plan, compared)
     assert (plan.count("FileScan"), plan.count("Exchange")) == (len(tables), 1)
+    assert {path.split("/")[-2] for path in missing.inputFiles()} & tables.keys() == {"shops"}
+
+
+def test_integer_keys_are_shuffled_as_bitmaps(spark, compared):
+    numbers = spark.range(64_000, numPartitions=2)
+    shops = numbers.selectExpr("int(id) AS id", "string(NULL) AS country", "0 AS code")
+    routes = numbers.selectExpr("int(id) AS id", "int(id + 1) AS start", "int(NULL) AS goal")
+    check = integrity.KeyCheck({"shops": shops, "routes": routes}, CATALOG)
+    assert rows_of(check.missing_parents()) == [("routes", "start", "64000", 1, "63999")]
+    assert check.row_counts == {"shops": 64_000, "routes": 64_000}
+    assert 2000 < plan_metric(compared[0], "Exchange", "shuffleRecordsWritten") < 3010
+
+
+def test_bitmaps_are_exact_at_the_edges_of_words_and_of_the_integers(spark):
+    chance = random.Random(0)
+    values = [edge + step for edge in (-(2**63), -65, -2, 62, 2**32, 2**63 - 4) for step in range(4)]
+    known = [value for value in values if chance.random() < 0.5]
+    rows = [(value, None) for value in known] + [(1000 + n, chance.choice(values)) for n in range(300)]
+    columns, boss = (ColumnSpec("id", "bigint"), ColumnSpec("boss", "bigint")), ForeignKey(("boss",), "people", ("id",))
+    catalog = Catalog([TableSpec("s", "people", columns, ("id",), foreign_keys=(boss,))])
+    found = integrity.missing_parents({"people": tuples_frame(spark, rows, "id bigint, boss bigint")}, catalog)
+    children = {value: [key for key, held in rows if held == value] for value in set(values) - set(known)}
+    assert rows_of(found, "bigint(missing_key)", "child_rows", "int(first_child)") == sorted(
+        (value, len(keys), min(keys)) for value, keys in children.items()
+    )
+
+
+@pytest.mark.parametrize("shape", ["chain", "chain with mentors", "alternating keys", "random"])
+def test_a_circular_cascade_equals_a_plain_search_in_few_passes(spark, monkeypatch, shape):
+    chance, size = random.Random(0), 10_000 if shape == "chain" else 600
+    parents = {
+        "chain": lambda n: (n - 1, None),
+        "chain with mentors": lambda n: (n - 1, chance.randrange(50)),
+        "alternating keys": lambda n: chance.choice([(n - 1, None), (None, n - 1)]),
+        "random": lambda n: (chance.randrange(size), chance.choice([None, None, 70, chance.randrange(2 * size)])),
+    }[shape]
+    rows = [(number, *parents(number)) for number in range(size)]
+    children, expected, pending = defaultdict(list), set(), [70]
+    for number, *superiors in rows:
+        for superior in superiors:
+            children[superior].append(number)
+    while pending:
+        expected.add(number := pending.pop())
+        pending += [child for child in children[number] if child not in expected]
+
+    passes, save = [], Scratch.save_counted
+    monkeypatch.setattr(Scratch, "save_counted", lambda *arguments: passes.append(1) or save(*arguments))
+    keys = tuple(ForeignKey((name,), "people", ("id",), cascade=True) for name in ("boss", "mentor"))
+    columns = tuple(ColumnSpec(name, "int") for name in ("id", "boss", "mentor"))
+    catalog = Catalog([TableSpec("s", "people", columns, ("id",), foreign_keys=keys)])
+    people = tuples_frame(spark, rows, "id int, boss int, mentor int")
+    marked = deletion.cascade_delete({"people": people}, catalog, {"people": people.where("id = 70")})
+    assert {number for (number,) in rows_of(marked["people"].where(deletion.IS_DELETED), "id")} == expected
+    assert len(passes) < 20 and len(expected) > size // 2
 
 
 def test_the_first_child_is_the_lowest_in_the_type_of_its_own_table(spark, tables):
@@ -115,3 +180,23 @@ def test_the_first_child_is_the_lowest_in_the_type_of_its_own_table(spark, table
     tables["signs"] = tuples_frame(spark, [("9", 77), ("10", 77), ("1", 1)], "id string, shop bigint")
     found = integrity.missing_parents(tables, Catalog([*CATALOG.values(), replace(signs, foreign_keys=(shop,))]))
     assert rows_of(found) == [("shops", "country,code", "no|2", 2, "9"), ("signs", "shop", "77", 2, "10")]
+
+
+def test_a_delete_runs_through_a_circle_of_two_tables_and_on_to_a_third(spark):
+    def table(name: str, parent: str) -> TableSpec:
+        key = ForeignKey(("link",), parent, ("id",), cascade=True)
+        columns = (ColumnSpec("id", "string"), ColumnSpec("link", "string"))
+        return TableSpec("s", name, columns, ("id",), foreign_keys=(key,))
+
+    catalog = Catalog([table("teams", "leads"), table("leads", "teams"), table("notes", "leads")])
+    rows = {
+        "teams": [("t1", "L0 "), ("t2", "l1"), ("t3", "l2"), ("t9", "l9")],
+        "leads": [("l1", "T1"), ("l2", "t2"), ("l3", "t3"), ("l9", "t9")],
+        "notes": [("n3", "l3"), ("n8", "l8"), ("n9", "l9")],
+        "gone": [("l0", None)],
+    }
+    frames = {name: tuples_frame(spark, own, "id string, link string") for name, own in rows.items()}
+    gone = {"leads": frames.pop("gone")}
+    marked = deletion.cascade_delete(frames, catalog, gone=gone)
+    staying = [rows_of(deletion.survivors(marked[name]), "id") for name in catalog]
+    assert staying == [[("t9",)], [("l9",)], [("n8",), ("n9",)]]

@@ -101,15 +101,16 @@ def test_an_import_into_parquet_tables_tells_schemas_apart_and_cascades(spark, t
     assert [ids(out, name) for name in STAFF] == [[1], [1, 3], [1, 9], [1], [2, 4]]
 
 
-def test_the_inbox_gets_defaults_and_ids_and_is_appended_once(spark, tmp_path, out, stopped_at):
+def test_the_inbox_gets_defaults_and_ids_and_is_appended_once(spark, tmp_path, out, stopped_at, stopped_at_commit):
     new = {"note": "n", "assignment_id": 1}
     expenses = [new, {**new, "note_id": 2}, *[expense(7, 1)] * 2, {**new, "currency": None}, {"amount": "x"}, new]
     log = {"work_date": "2020-01-01", "start_time": "08:00:00", "end_time": "09:30:00", "project_id": 1}
     files = staff_files(0, {"accounting.notes": expenses, "common.notes": [new], "time_logs": [log], "teams": "["})
     source = write_database(tmp_path / "db", snapshot_supplement=staff_files(1, STANDING) + files)
     tables = ["accounting.notes", "common.notes", "time_logs", "teams"]
-    with stopped_at("accounting.notes.parquet"):
-        inserts.load_inbox(spark, source, out, tables=tables)
+    for stop in (stopped_at("inserted.parquet"), stopped_at_commit()):
+        with stop:
+            inserts.load_inbox(spark, source, out, tables=tables)
     assert [row[1:] for row in rows_of(inserts.load_inbox(spark, source, out, tables=tables))] == [
         (0, "accounting", "notes", "numbered", 8, NOW, "USD"),
         (1, "accounting", "notes", "taken", None, None, None),

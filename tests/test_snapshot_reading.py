@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -135,7 +136,10 @@ def test_filter_recursion_and_pattern_choose_the_files(spark, folder):
 
 
 @pytest.mark.parametrize("fragments_per_run", [1, 7])
-def test_a_large_file_read_in_pieces_gives_the_entries_of_the_whole(spark, tmp_path, monkeypatch, fragments_per_run):
+@pytest.mark.parametrize("place", ["folder", "source"])
+def test_a_large_file_read_in_pieces_gives_the_entries_of_the_whole(
+    spark, tmp_path, monkeypatch, fragments_per_run, place
+):
     chance = random.Random(0)
     values = [1, "}", "{{", '"}', "\\", '\\"},{"', "é😀}", {"a": {"b": "}"}}, [{}, {}], "]"]
     objects = [{"n": number, "v": chance.choice(values), "w": chance.choice(values)} for number in range(400)]
@@ -155,9 +159,12 @@ def test_a_large_file_read_in_pieces_gives_the_entries_of_the_whole(spark, tmp_p
     contents = [*(text.encode() for text in texts), compact.encode().replace(b'"n": 200', b'"\xff": 200')]
     for number, content in enumerate(contents):
         (tmp_path / f"{number} [vehicles].[cars].json").write_bytes(content)
+    if place == "source":
+        files = open_snapshots(spark, folder=str(tmp_path)).files
+        files.select("file_path", "snapshot_no", "file_text").write.parquet(str(tmp_path / "snapshot_files.parquet"))
 
     def entries(session) -> list[tuple]:
-        found = open_snapshots(session, folder=str(tmp_path)).entries()
+        found = open_snapshots(session, **{place: str(tmp_path)}).entries()
         return rows_of(found, "_file_path", "_position", "to_json(_fields)", "_broken_text")
 
     whole = entries(spark)
@@ -170,6 +177,17 @@ def test_a_large_file_read_in_pieces_gives_the_entries_of_the_whole(spark, tmp_p
     assert entries(small_splits) == whole
 
 
+def test_one_oversized_row_of_the_file_table_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshot_folder, "MAX_WHOLE_FILE_BYTES", 1 << 20)
+    chance = random.Random(0)
+    cars = [{**CAR, "car_id": number, "notes": chance.randbytes(100).hex()} for number in range(40_000)]
+    source = write_database(tmp_path, snapshot_files=[snapshot_file(3, "cars", cars)])
+    objects = typed_objects(replace(open_snapshots(spark, source), spread=None), BUSINESS["cars"])
+    found = rows_of(objects, "_position", "car_id", "notes", "spark_partition_id()")
+    assert [row[:3] for row in found] == [(number, number, car["notes"]) for number, car in enumerate(cars)]
+    assert len({row[3] for row in found}) > 1
+
+
 def test_bad_objects_are_quarantined_or_fail_a_strict_read(spark, tmp_path, out):
     files = [snapshot_file(3, "cars", [CAR, {**CAR, "model_year": "new"}]), snapshot_file(3, "cars", "[{", "b")]
     source = write_database(tmp_path / "db", snapshot_files=files)
