@@ -17,7 +17,7 @@ from keelbook.jobs import exports, merges, profiles
 from keelbook.jobs.sql import with_shared
 from keelbook.sources import snapshot_export, text_files
 from keelbook.sources.location import Location
-from tests.support import assert_same_rows, frame, rows_of, run_sql, stored_rows, write_database
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql, stored_rows, write_database
 
 PARSERS = {
     "date": date.fromisoformat,
@@ -140,6 +140,16 @@ def test_wide_rows_give_files_of_bounded_size(spark, tmp_path, monkeypatch, layo
     files = [json.loads(text) if layout == "array" else list(map(json.loads, text.splitlines())) for text in texts]
     assert [len(row["notes"]) for rows in files for row in rows] == lengths
     assert all(len(rows) <= 100 and len(json.dumps(rows[1:], separators=",:")) <= 20_000 for rows in files)
+    assert all(len(text) <= 20_000 or len(rows) == 1 for text, rows in zip(texts, files))
+    assert len(files) <= 9 and not any("\n\n" in text for text in texts)
+
+
+def test_files_are_closed_across_batches_without_a_sort_or_a_shuffle(spark):
+    lines = spark.range(50_002, numPartitions=2).selectExpr("string(id)")
+    files = text_files.file_texts(lines, snapshot_export.JSON_ARRAY, 12_500)
+    assert not [operator for operator in ("Sort", "Exchange") if operator in physical_plan(files)]
+    arrays = [json.loads(row.value) for row in files.collect()]
+    assert list(map(len, arrays)) == [12_500, 12_500, 1] * 2 and sum(arrays, []) == list(range(50_002))
 
 
 def test_the_xml_export_accounts_for_what_another_parser_finds(spark, any_source, out):
