@@ -2,22 +2,23 @@
 
 Each job writes files and returns a row per document. While all documents are small, they are rendered once,
 for both. If one is large, the files are written from parts of bounded length instead, and whole documents
-are put together only if someone reads the returned rows. Either way the files hold the same documents.
+are put together only if someone reads the returned rows. Either way the output folder has the same single
+data set with the same documents; the tables on the way to it are not published.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keelbook.plans import documents
 from keelbook.plans.fleet import master_list
 from keelbook.sources.outputs import OutputFolder, open_output
+from keelbook.sources.scratch import materialize
 from keelbook.sources.tables import read_tables
 from keelbook.sources.text_files import write_framed, write_framed_parts, write_parts_as_lines
 from keelbook.sources.xml_files import root_element
 
-MAX_WHOLE_ELEMENTS = 10_000
+MAX_WHOLE_BYTES = 4 << 20
 CUSTOMER_TABLES = ("customer_master", "invoices", "invoice_lines")
 
 
@@ -29,11 +30,14 @@ def invoice_xml(
     invoice_ids: Sequence[int] | None = None,
     places: int = 0,
 ) -> DataFrame:
-    """Render all invoices, or the chosen ones, as XML documents in `<out>/invoices.xml`."""
+    """Render all invoices, or the chosen ones, as XML documents in `<out>/invoices.xml`.
+
+    For chosen invoices, every table is read through a filter on its keys that Parquet can skip by. In tables
+    that `compact_database` or a merge wrote, the rows read then do not grow with the table.
+    """
     output = open_output(spark, out, "invoice_xml", source, invoice_ids, places)
     tables = _invoice_tables(spark, source, invoice_ids)
-    children = (rows.select("invoice_id") for rows in (tables.invoice_lines, tables.time_logs))
-    if documents.most_children(*children) <= MAX_WHOLE_ELEMENTS:
+    if documents.largest_invoice(tables) <= MAX_WHOLE_BYTES:
         return _publish_whole_xml(documents.invoice_xml(tables, places, all_small=True), output, "invoices")
     _publish_xml_parts(documents.invoice_xml_parts(tables, places), output, "invoices")
     return documents.invoice_xml(tables, places)
@@ -42,8 +46,7 @@ def invoice_xml(
 def fleet_xml(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Render each driver's cars with their fuel and service history as XML in `<out>/drivers.xml`."""
     output, tables = open_output(spark, out, "fleet_xml", source), _fleet_tables(spark, source)
-    children = (rows.select("car_id") for rows in (tables.fill_ups, tables.car_records))
-    if documents.most_children(*children, owners=tables.cars.select("car_id", "driver_id")) <= MAX_WHOLE_ELEMENTS:
+    if documents.largest_fleet(tables) <= MAX_WHOLE_BYTES:
         return _publish_whole_xml(documents.fleet_xml(tables, all_small=True), output, "drivers")
     _publish_xml_parts(documents.fleet_xml_parts(tables), output, "drivers")
     return documents.fleet_xml(tables)
@@ -56,9 +59,9 @@ def nested_json(spark: SparkSession, source: str, out: str | None = None) -> Dat
     """
     output = open_output(spark, out, "nested_json", source)
     _, invoices, lines = tables = read_tables(spark, source, *CUSTOMER_TABLES)
-    rendered, owners = documents.customer_json(*tables), invoices.select("invoice_id", "customer_id")
-    if documents.most_children(lines.select("invoice_id"), owners=owners) <= MAX_WHOLE_ELEMENTS:
-        rendered = output.publish_table("documents", rendered, long_texts=True)
+    rendered = documents.customer_json(*tables)
+    if documents.largest_customer(invoices, lines) <= MAX_WHOLE_BYTES:
+        rendered = materialize(rendered, long_texts=True)
         in_order = rendered.orderBy("customer_id").select("json_text")
         output.publish("customers.json", lambda target: in_order.write.text(target.path))
     else:
@@ -100,29 +103,28 @@ def nested_json_parts(
 
 
 def _publish_json_parts(parts: DataFrame, output: OutputFolder) -> DataFrame:
-    stored = output.publish_table("parts", parts, long_texts=True)
+    stored = materialize(parts, long_texts=True)
     output.publish("customers.json", lambda target: write_parts_as_lines(stored, target))
     return stored
 
 
 def _publish_whole_xml(rendered: DataFrame, output: OutputFolder, root: str) -> DataFrame:
-    stored = output.publish_table("documents", rendered, long_texts=True)
+    stored = materialize(rendered, long_texts=True)
     output.publish(f"{root}.xml", lambda target: write_framed(stored.select("xml_text"), target, root_element(root)))
     return stored
 
 
 def _publish_xml_parts(parts: DataFrame, output: OutputFolder, root: str) -> DataFrame:
-    stored = output.publish_table("parts", parts, long_texts=True)
+    stored = materialize(parts, long_texts=True)
     output.publish(f"{root}.xml", lambda target: write_framed_parts(stored, target, root_element(root)))
     return stored
 
 
 def _invoice_tables(spark: SparkSession, source: str, invoice_ids: Sequence[int] | None) -> documents.InvoiceTables:
     names = ("invoices", "invoice_lines", "time_logs", "projects", "customer_master", "master_lists")
-    *billed, projects, customers, lists = read_tables(spark, source, *names)
-    if invoice_ids is not None:
-        billed = [rows.where(F.col("invoice_id").isin(list(invoice_ids))) for rows in billed]
-    return documents.InvoiceTables(*billed, projects, customers, master_list(lists, "Terms"))
+    *others, lists = read_tables(spark, source, *names)
+    tables = documents.InvoiceTables(*others, master_list(lists, "Terms"))
+    return tables if invoice_ids is None else tables.only(invoice_ids)
 
 
 def _fleet_tables(spark: SparkSession, source: str) -> documents.FleetTables:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.sql import quoted, struct_sql
 
+MAX_PUSHED_VALUES = 1000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same column names."""
@@ -28,6 +30,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(known, F.expr(condition), how).drop(*aliases.values())
 
 
+def narrowed(rows: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `column` is in the only column of `wanted`.
+
+    A few values go into the scan as a filter, by which Parquet skips row groups and pages. More are joined.
+    """
+    values = wanted.toDF(column).dropna().distinct()
+    listed = [value for (value,) in values.take(MAX_PUSHED_VALUES + 1)]
+    if len(listed) > MAX_PUSHED_VALUES:
+        return rows.join(values, column, "left_semi").select(*map(quoted, rows.columns))
+    return rows.where(F.col(quoted(column)).isin(listed))
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Of the rows that agree in the SQL expressions `keys`, the one that sorts last by `order_by`.
 

@@ -7,7 +7,7 @@ A whole document is one value and ends up in one task. The `_parts` functions gi
 numbered parts of bounded length instead, and so work for a document of any size.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,13 +18,17 @@ from keelbook.functions.numbers import round_double_sql
 from keelbook.functions.xml_text import GAP, element, element_sql, escape_sql, sections_sql
 from keelbook.operators.nesting import json_items, json_object, json_sections, nest_json
 from keelbook.operators.ordered import Total, concat_in_parts, concat_small_groups, ordered_concat
-from keelbook.operators.relational import lookup, union_all
+from keelbook.operators.relational import lookup, narrowed, union_all
 from keelbook.plans import document_formats as formats
 from keelbook.plans.billing import LINE_AMOUNTS, priced_time, with_totals
 from keelbook.plans.fleet import SERVICE_SOURCES, records_of
+from keelbook.session import concurrently
 
 ELEMENTS_PER_PART = 200
 
+# About what an element takes without its free texts.
+BYTES_PER_ELEMENT = 200
+
 CUSTOMER_FIELDS = ("customer_id", "company_name", "last_name")
 INVOICE_FIELDS = ("invoice_id", "invoice_date", "status_code")
 LINE_FIELDS = ("line_id", "description", "quantity", "unit_price", "tax_rate")
@@ -39,6 +43,17 @@ class InvoiceTables(NamedTuple):
     customers: DataFrame
     terms: DataFrame
 
+    def only(self, invoice_ids: Sequence[int]) -> "InvoiceTables":
+        """The chosen invoices with their lines and logs, and the projects, customers and terms that those name."""
+        invoices, lines, logs = (rows.where(F.col("invoice_id").isin(list(invoice_ids))) for rows in self[:3])
+        parents = [
+            (self.projects, "project_id", logs.select("project_id")),
+            (self.customers, "customer_id", invoices.select("customer_id")),
+            (self.terms, "entry_id", invoices.select("terms_id")),
+        ]
+        named = concurrently(invoices.sparkSession, lambda parent: narrowed(*parent), parents)
+        return InvoiceTables(invoices, lines, logs, *named)
+
 
 class FleetTables(NamedTuple):
     drivers: DataFrame
@@ -184,16 +199,37 @@ def customer_json_parts(
     return concat_in_parts(fragments, ["customer_id"], "json_text", order, elements)
 
 
-def most_children(*parent_ids: DataFrame, owners: DataFrame | None = None) -> int:
-    """The most rows that name the same parent, out of one-column frames.
+def largest_invoice(tables: InvoiceTables) -> int:
+    """Roughly the bytes of the children of the largest document of `invoice_xml`."""
+    lines, logs = tables.invoice_lines.select("invoice_id", "description"), tables.time_logs.select("invoice_id")
+    return _largest(_sizes(lines, logs))
 
-    With `owners`, rows of parent and owner, it is the most parents and children that have the same owner.
-    """
-    sizes = union_all(ids.toDF("parent") for ids in parent_ids).dropna().groupBy("parent").count()
-    if owners is not None:
-        owned = owners.toDF("parent", "owner").join(sizes, "parent", "left")
-        sizes = owned.groupBy("owner").agg(F.expr("sum(coalesce(count, 0) + 1) AS count"))
-    return sizes.agg(F.max("count")).first()[0] or 0
+
+def largest_fleet(tables: FleetTables) -> int:
+    """The same for `fleet_xml`."""
+    fill_ups = tables.fill_ups.select("car_id", "station", "notes")
+    histories = _sizes(fill_ups, tables.car_records.select("car_id", "work_item", "notes"))
+    return _largest(_sizes(tables.cars.join(histories, "car_id", "left").select("driver_id", "notes", "bytes")))
+
+
+def largest_customer(invoices: DataFrame, invoice_lines: DataFrame) -> int:
+    """The same for `customer_json`."""
+    lines = _sizes(invoice_lines.select("invoice_id", "description"))
+    return _largest(_sizes(invoices.join(lines, "invoice_id", "left").select("customer_id", "bytes")))
+
+
+def _sizes(*children: DataFrame) -> DataFrame:
+    """The `bytes` per parent. Children have the parent's id, then their free texts and the bytes of their own."""
+    parent, sized = children[0].columns[0], []
+    for rows in children:
+        parts = (f"octet_length({name})" if kind == "string" else name for name, kind in rows.dtypes[1:])
+        size = "".join(f" + coalesce({part}, 0)" for part in parts)
+        sized.append(rows.selectExpr(parent, f"{BYTES_PER_ELEMENT}L{size} AS bytes"))
+    return union_all(sized).dropna().groupBy(parent).agg(F.sum("bytes").alias("bytes"))
+
+
+def _largest(sizes: DataFrame) -> int:
+    return sizes.agg(F.max("bytes")).first()[0] or 0
 
 
 def _rounded(attributes: Mapping[str, str], places: int) -> dict[str, str]:

@@ -10,12 +10,14 @@ from xml.etree import ElementTree
 
 import pytest
 
-from keelbook.jobs import documents
+from keelbook.catalog import BUSINESS
+from keelbook.jobs import documents, upkeep
 from keelbook.jobs.sql import plain_sql, with_shared
+from keelbook.operators import relational
 from keelbook.operators.ordered import concat_in_parts
 from keelbook.plans import documents as plans
-from keelbook.sources import text_files
-from tests.support import rows_of, run_sql, write_database
+from keelbook.sources import file_tables, text_files
+from tests.support import frame, plan_metric, rows_of, run_sql, write_database
 
 FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
@@ -167,12 +169,17 @@ def test_files_of_large_documents_are_written_from_parts(spark, odd_source, out,
     def in_short_parts(rows, by, text, order_by, _):
         return concat_in_parts(rows, by, text, order_by, 3)
 
-    monkeypatch.setattr(documents, "MAX_WHOLE_ELEMENTS", 0)
+    at_once = getattr(documents, name)(spark, odd_source, f"{out}-small")
+    monkeypatch.setattr(documents, "MAX_WHOLE_BYTES", 0)
     monkeypatch.setattr(plans, "concat_in_parts", in_short_parts)
     monkeypatch.setattr(text_files, "BYTES_PER_FILE", 5000)
-    whole = [text for _, text, *_ in rows_of(getattr(documents, name)(spark, odd_source, out))]
+    from_parts = getattr(documents, name)(spark, odd_source, out)
+    assert from_parts.dtypes == at_once.dtypes and rows_of(from_parts) == rows_of(at_once)
+    assert [path.name for folder in (out, f"{out}-small") for path in Path(folder).glob("[!._]*")] == [dataset] * 2
+
+    whole = [text for _, text, *_ in rows_of(at_once)]
     files = sorted(Path(out, dataset).glob("part-*"))
-    assert len(files) > 1 and not Path(out, "documents.parquet").exists()
+    assert len(files) > 1
     if name == "nested_json":
         lines = (line for file in files for line in file.read_bytes().splitlines())
         assert list(map(json.loads, lines)) == list(map(json.loads, whole))
@@ -180,3 +187,39 @@ def test_files_of_large_documents_are_written_from_parts(spark, odd_source, out,
         written = (ElementTree.tostring(element) for file in files for element in ElementTree.parse(file).getroot())
         canonical = partial(ElementTree.canonicalize, strip_text=True)
         assert sorted(map(canonical, written)) == sorted(map(canonical, whole))
+
+
+def test_a_few_long_texts_make_a_document_large(spark):
+    cars, fill_ups = frame(spark, "cars", [{}, {}]), frame(spark, "fill_ups", [{"notes": "x" * 1_500_000}] * 3)
+    fleet = plans.FleetTables(frame(spark, "master_lists"), cars, fill_ups, frame(spark, "car_records"))
+    assert plans.largest_fleet(fleet) > documents.MAX_WHOLE_BYTES
+
+
+def test_the_rows_read_for_one_invoice_do_not_grow_with_the_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_tables, "ROWS_PER_GROUP", 500)
+
+    def rows_read(size: int) -> list[int]:
+        scattered = [number * 7919 % size + 1 for number in range(size)]
+        tables = {
+            "invoices": [{"customer_id": key, "terms_id": key} for key in scattered],
+            "invoice_lines": [{"invoice_id": key} for key in scattered],
+            "time_logs": [{"invoice_id": key, "project_id": key} for key in scattered],
+            "projects": [{}] * size,
+            "customer_master": [{}] * size,
+            "master_lists": [{"list_name": "Terms"}] * size,
+        }
+        source, compact = write_database(tmp_path / f"plain-{size}", **tables), str(tmp_path / f"compact-{size}")
+        upkeep.compact_database(spark, source, compact, catalog=BUSINESS.only(*tables))
+        chosen = documents._invoice_tables(spark, compact, [1234])
+        assert [rows.count() for rows in chosen] == [1] * 6
+        return [plan_metric(rows, "Scan parquet", "numOutputRows") for rows in chosen]
+
+    counts = rows_read(2000) + rows_read(20_000)
+    assert all(1 <= count <= 500 for count in counts), counts
+
+
+@pytest.mark.parametrize("max_pushed_values", [0, 1000])
+def test_chosen_invoices_equal_those_of_a_full_run(spark, odd_source, monkeypatch, max_pushed_values):
+    monkeypatch.setattr(relational, "MAX_PUSHED_VALUES", max_pushed_values)
+    everything = documents.invoice_xml(spark, odd_source).where("invoice_id IN (1, 2, 5)")
+    assert rows_of(documents.invoice_xml(spark, odd_source, invoice_ids=[1, 2, 5, 10**9])) == rows_of(everything)
