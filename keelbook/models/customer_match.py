@@ -4,11 +4,14 @@ Records that are connected through an accounting address or phone number supply
 sees only the other columns, so that it can find the duplicates that share no such key.
 
 Candidates are the records that share a block, in any of several blockings. Exact copies count as one record,
-and a crowded block is split by one more column after another. Records that share a value and differ in only
-one column always meet, however many they are. Only their pairs can grow faster than the input, even if a
-third of all records share a surname or postal code.
+and a crowded block is split by one more column after another. Records that differ in at most two columns also
+form a *family*, which is never split: each member meets its nearest relatives in several orders of those columns.
+So a family of any size stays connected, and the pairs grow in proportion to the records, even if a third of
+them share a surname or postal code.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from keelbook.functions.sql import struct_sql
 from keelbook.functions.text import fold_sql
 from keelbook.models.linear import LinearScore, fit_logistic
 from keelbook.operators.graph import connected_components
+from keelbook.operators.ordered import Total, running
 from keelbook.operators.relational import lookup, union_all
 from keelbook.plans.customers import with_group
 from keelbook.sources.outputs import OutputFolder
@@ -125,12 +129,16 @@ def _block_mates(records: DataFrame) -> DataFrame:
 
 
 def _record_mates(distinct: DataFrame) -> DataFrame:
-    """Each `record` with every `mate` in one of its blocks. A large block is paired in parts, by several tasks."""
-    blocks = _blocks(distinct).unionByName(_variant_blocks(distinct)).where("size > 1")
-    members = materialize(blocks.selectExpr("record", "block", f"ceil(size / {MAX_BLOCK}) AS parts"))
-    dealt = members.selectExpr("record", "block", "pmod(xxhash64(record), parts) AS part")
-    repeated = members.selectExpr("record AS mate", "block", "explode(sequence(0, parts - 1)) AS part")
-    return dealt.join(repeated, ["block", "part"]).where("record != mate").select("record", "mate").distinct()
+    """Each `record` with every `mate` that is at most `MAX_BLOCK` places away in one of its blocks or families."""
+    families = materialize(_families(distinct).where("size > 1"))
+    small = _blocks(distinct).where("size > 1").unionByName(families.where(f"size <= {MAX_BLOCK}").drop("differing"))
+    members = small.selectExpr("record", "block", "0L AS place").union(_lined_up(families.where(f"size > {MAX_BLOCK}")))
+    members = materialize(members.withColumn("stretch", F.expr(f"place DIV {MAX_BLOCK}")))
+    later = members.selectExpr("record", "block", "place", "explode(array(stretch, stretch - 1))")
+    later = later.toDF("mate", "block", "mate_place", "stretch").where("stretch >= 0")
+    is_near = f"mate_place - place BETWEEN int(record >= mate) AND {MAX_BLOCK}"
+    near = members.join(later, ["block", "stretch"]).where(is_near)
+    return near.selectExpr("stack(2, record, mate, mate, record)").toDF("record", "mate").distinct()
 
 
 def _blocks(distinct: DataFrame) -> DataFrame:
@@ -147,14 +155,25 @@ def _blocks(distinct: DataFrame) -> DataFrame:
     return usable.groupBy("record", "blocking").agg(widest).select("record", "widest.*")
 
 
-def _variant_blocks(distinct: DataFrame) -> DataFrame:
-    """Per record and column, the `block` of all records that equal it in the other columns, unless those are empty."""
-    blocks = []
-    for left_out in COMPARED:
-        others = [name for name in COMPARED if name != left_out]
-        cells = ", ".join(f"coalesce({name}, '')" for name in others)
-        blocks.append(f"if(coalesce({', '.join(others)}) IS NULL, NULL, xxhash64('{left_out}', {cells}))")
-    return _with_size(distinct.selectExpr("record", f"explode(array({', '.join(blocks)})) AS block"))
+def _families(distinct: DataFrame) -> DataFrame:
+    """Per record and one or two `differing` values, the `block` of all that share its other values, if any."""
+    families = []
+    for left_out in (*combinations(COMPARED, 1), *combinations(COMPARED, 2)):
+        others = [name for name in COMPARED if name not in left_out]
+        same, differing = (", ".join(f"coalesce({name}, '')" for name in names) for names in (others, left_out))
+        block = f"if(coalesce({', '.join(others)}) IS NULL, NULL, xxhash64('{' '.join(left_out)}', {same}))"
+        families.append(f"{block}, array({differing})")
+    stacked = f"stack({len(families)}, {', '.join(families)}) AS (block, differing)"
+    return _with_size(distinct.selectExpr("record", stacked))
+
+
+def _lined_up(families: DataFrame) -> DataFrame:
+    """Each member's `place` by either differing value, read from either end. A typo upsets only some of the orders."""
+    forwards = [f"array_join({values}, ' ')" for values in ("differing", "reverse(differing)")]
+    spellings = ", ".join(f"{text}, reverse({text})" for text in forwards)
+    orders = f"posexplode(slice(array({spellings}), 1, 2 * size(differing))) AS (order, text)"
+    lines = families.selectExpr("*", orders).selectExpr("record", "xxhash64(block, order) AS block", "text")
+    return running(materialize(lines), ["block"], ["text", "record"], {"place": Total(F.sum, F.lit(1))}).drop("text")
 
 
 def _with_size(members: DataFrame) -> DataFrame:

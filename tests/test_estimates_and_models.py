@@ -12,8 +12,9 @@ import pytest
 
 from keelbook.jobs import fleet, models, profiles
 from keelbook.jobs.sql import with_shared
-from keelbook.models.customer_match import COMPARED, MAX_BLOCK
-from tests.support import rows_of, run_sql, sample_folder, stored_rows, write_database
+from keelbook.models.customer_match import COMPARED, MAX_BLOCK, candidate_pairs
+from keelbook.plans.customers import surviving_ids
+from tests.support import frame, rows_of, run_sql, sample_folder, stored_rows, write_database
 from tests.test_graph_and_pair_joins import edit_distance
 
 
@@ -154,18 +155,56 @@ def test_models_with_a_single_row_and_nothing_to_learn_from(spark, tmp_path):
     assert rows_of(models.car_cost_segments(spark, source), "fuel_share", "segment") == [(1.0, 0)]
 
 
-def test_a_crowded_block_is_split_and_exact_copies_form_a_star(spark, tmp_path):
-    namesakes = [{"last_name": "Common", "first_name": f"name {number // 2}"} for number in range(200)]
-    source = write_database(tmp_path, customer_master=namesakes + [{"last_name": "Common"}] * 100)
-    pairs = rows_of(models.customer_match_model(spark, source), "first_customer_id", "second_customer_id")
-    assert pairs == [(first, second) for first, second in combinations(range(1, 301), 2) if first <= 201]
+def candidates(spark, customers: list[dict]) -> set[tuple]:
+    table = frame(spark, "customer_master", customers)
+    return set(rows_of(candidate_pairs(table, surviving_ids(table)), "first_customer_id", "second_customer_id"))
 
 
-def test_namesakes_that_differ_in_several_columns_are_parted_in_a_crowded_block(spark, tmp_path):
-    namesakes = [{"last_name": "Common", "first_name": f"name {n // 2}", "city": f"city {n // 2}"} for n in range(200)]
-    source = write_database(tmp_path, customer_master=namesakes + [{"last_name": "Common"}] * 100)
-    pairs = rows_of(models.customer_match_model(spark, source), "first_customer_id", "second_customer_id")
-    assert pairs == [(first, first + 1) for first in range(1, 200, 2)] + [(201, other) for other in range(202, 301)]
+def test_many_exact_copies_form_a_star_and_few_all_meet(spark):
+    namesakes = [{"last_name": "Common", "first_name": f"name {number // 2}"} for number in range(2 * MAX_BLOCK)]
+    everyone = combinations(range(1, len(namesakes) + 101), 2)
+    found = candidates(spark, namesakes + [{"last_name": "Common"}] * 100)
+    assert found == {(first, second) for first, second in everyone if first <= len(namesakes) + 1}
+
+
+def test_namesakes_that_differ_in_several_columns_are_parted_in_a_crowded_block(spark):
+    differing = ("first_name", "city", "contract_email")
+    namesakes = [{"last_name": "Common"} | {name: f"{name} {n // 2}" for name in differing} for n in range(200)]
+    found = candidates(spark, namesakes + [{"last_name": "Common"}] * 100)
+    assert found == {(first, first + 1) for first in range(1, 200, 2)} | {(201, other) for other in range(202, 301)}
+
+
+def test_a_record_that_differs_in_two_columns_meets_its_family_at_any_size(spark):
+    # The families and their mail addresses are made up for the test.
+    customers, strays = [], []
+    for size in (MAX_BLOCK - 1, MAX_BLOCK, 10 * MAX_BLOCK):
+        record = {name: f"{name} of {size}" for name in COMPARED}
+        customers += [record | {"contract_email": f"{number}@example.com"} for number in range(size)]
+        customers.append(record | {"address1": f"{record['address1']}."})
+        strays.append(len(customers))
+    partners = Counter(customer for pair in candidates(spark, customers) for customer in pair)
+    assert [min(partners[stray], MAX_BLOCK) for stray in strays] == [MAX_BLOCK - 1, MAX_BLOCK, MAX_BLOCK]
+
+
+def test_sparse_records_give_pairs_in_proportion_and_keep_their_duplicates(spark):
+    # The companies and their typos are made up for the test.
+    chance = random.Random(0)
+
+    def name() -> str:
+        return "".join(chance.choices("abcdefghijklmnopqrst", k=10))
+
+    def mistyped(text: str) -> str:
+        place = chance.randrange(len(text))
+        return text[:place] + chance.choice(["", "z"]) + text[place + 1 :]
+
+    companies = [{"city": "One", "company_name": name()} for _ in range(1500)]
+    assert len(candidates(spark, companies)) <= 2 * MAX_BLOCK * len(companies)
+
+    companies = [company | {"address1": name()} for company in companies]
+    planted = [row | {key: mistyped(row[key]) for key in ("company_name", "address1")} for row in companies[:200]]
+    found = candidates(spark, companies + planted)
+    assert len(found) <= 4 * MAX_BLOCK * len(companies + planted)
+    assert sum((number, 1500 + number) in found for number in range(1, 201)) >= 0.98 * len(planted)
 
 
 def test_many_copies_meet_all_their_variants_and_share_their_match_group(spark, tmp_path, out):
