@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark reads thousands of rows at a time, but never past a row group. Small groups thus bound its memory.
 LONG_TEXT_OPTIONS = {"parquet.block.size": str(2 << 20), "parquet.page.size.row.check.min": "1"}
 
+_enclosing_folder: ContextVar[Location] = ContextVar("enclosing_folder")
+
 
 def write_parquet(rows: DataFrame, target: Location, partition_by: Sequence[str], long_texts: bool) -> None:
     """Write a new table. Set `long_texts` if its rows hold whole files or documents."""
@@ -38,7 +42,7 @@ class Scratch:
     """A private folder for intermediate tables. As a context manager, it removes them at the end."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._folder = OwnLocation(shared_folder(spark), "scratch")
+        self._folder = OwnLocation(_enclosing_folder.get(None) or shared_folder(spark), "scratch")
 
     def __enter__(self) -> Scratch:
         return self
@@ -61,3 +65,15 @@ class Scratch:
 def materialize(rows: DataFrame, long_texts: bool = False) -> DataFrame:
     """Compute `rows` once for a lazy result that reads them several times. The copy is left in place."""
     return Scratch(rows.sparkSession).save(rows, long_texts=long_texts)
+
+
+@contextmanager
+def without_leftovers(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove what this thread has materialized in it. Lazy results die with it."""
+    folder = OwnLocation(shared_folder(spark), "scratch")
+    previous = _enclosing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _enclosing_folder.reset(previous)
+        folder.remove()

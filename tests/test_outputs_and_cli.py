@@ -12,7 +12,7 @@ from keelbook import cli
 from keelbook.errors import OutputError
 from keelbook.jobs import merges, views
 from keelbook.sources.outputs import open_output
-from keelbook.sources.scratch import Scratch, shared_folder
+from keelbook.sources.scratch import Scratch, materialize, shared_folder, without_leftovers
 from tests.support import rows_of, stored_rows, write_database
 
 
@@ -33,6 +33,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_removed(spark):
     assert not written.exists() and shared_folder(spark).exists()
 
 
+def test_a_block_can_remove_what_was_materialized_in_it(spark):
+    with Scratch(spark) as scratch:
+        with without_leftovers(spark):
+            passing = materialize(spark.range(3))
+            kept = scratch.save(passing)
+        assert not Path(passing.inputFiles()[0].removeprefix("file://")).exists()
+        assert materialize(kept).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(OutputError, match="spark.checkpoint.dir"):
