@@ -1,8 +1,11 @@
 """Finding benchmark items in a corpus by greedy string tiling, even if their passages were reordered.
 
-Tokens are words without case and punctuation, and a *seed* is a run of `min_tile` tokens. Documents and
-items are joined on their seeds. A pair is tiled if its shared seeds could cover enough of the item. Every
-tile consists of shared seeds, so only the tokens in those leave the scan, and no text is shuffled.
+Documents and items are joined on their seeds, runs of `min_tile` tokens. A pair is tiled if its shared seeds
+could cover enough of the item. Every tile consists of shared seeds, so only excerpts are shuffled.
+
+Documents with the same excerpt have one *wording*, which is tiled once. Seeds that many items have are *stock*,
+and what they cover of an item is its *template*. A wording that shares no other seed with an item is tiled by it
+exactly as by its template. So one tiling serves all those items, and the work follows documents plus items.
 """
 
 from collections.abc import Iterator
@@ -10,30 +13,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.errors import DeclarationError
-from keelbook.llm.arrays import RunningHash, covered, list_array
-from keelbook.llm.frames import KEY, keyed, original_columns, per_text, struct_array, text_column
+from keelbook.llm.excerpts import gaps_sql, known_part, whole_text
+from keelbook.llm.frames import KEY, keyed, original_columns, text_column
 from keelbook.llm.tiling import greedy_tiles
-from keelbook.llm.words import bare, tokenize
+from keelbook.operators.ordered import Total, running
 from keelbook.operators.relational import lookup
 from keelbook.sources.scratch import Scratch, materialize
 
 MIN_TILE = 4
 MIN_COVERAGE = 0.5
 
-# Tasks drop most seeds of the corpus by a bitmap of the benchmark's seeds. A full one only lets more through.
-BITMAP_WORDS_PER_SEED = 16
-MAX_BITMAP_WORDS = 1 << 22
-
-# A seed in more items than this is stock wording, such as a question's template.
+# A seed in more items than this is stock wording, such as a question's instruction.
 MAX_ITEMS_PER_SEED = 16
 
 TILES = pa.list_(pa.struct([("item_start", pa.int32()), ("doc_start", pa.int32()), ("length", pa.int32())]))
-TILED = "id long, tie long, item_id long, coverage double, tiles array<struct<item_start:int,doc_start:int,length:int>>"
+TILED = "wording long, pattern long, matched int, tiles array<struct<item_start:int,doc_start:int,length:int>>"
 
 
 def find_contamination(
@@ -41,17 +39,20 @@ def find_contamination(
 ) -> DataFrame:
     """Judge every document against the `item_id` and `text` rows of a benchmark.
 
-    A document holds an item if tiles of at least `min_tile` tokens cover `min_coverage` of the item. Returns
-    per row `doc_id`, `contaminated` and `n_items`, and for the best covered item, the smallest among equals,
-    `item_id`, `coverage` and `tiles`; those three are null for a clean document. Items with the same text
-    count once, under their smallest id. Null texts and texts shorter than a tile match nothing.
+    A document holds an item if tiles of at least `min_tile` tokens cover `min_coverage` of the item. A shorter
+    item is one tile, so leave out beforehand any that are too short to mean anything. Returns per row `doc_id`,
+    `contaminated` and `n_items`, and for the best covered item, the smallest among equals, `item_id`, `coverage`
+    and `tiles`. `own_coverage` is the most that is covered of any held item's tokens outside its template, so
+    it is 0 for a document that only has stock wording. Those four are null for a clean document.
+
+    Items with the same text count once, under their smallest id. Texts without tokens match nothing.
     """
     texts = keyed(docs.select("doc_id", "text"))
-    best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "tiles"))
-    leaks = _leaks(texts, benchmark, min_tile, min_coverage)
-    found = leaks.groupBy(KEY).agg(F.count("*").alias("n_items"), best.alias("best"))
-    return texts.join(found, KEY, "left").selectExpr(
-        "row.doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "best.*"
+    return texts.join(_leaks(texts, benchmark, min_tile, min_coverage), KEY, "left").selectExpr(
+        "row.doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        *("item_id", "coverage", "tiles", "own_coverage"),
     )
 
 
@@ -65,91 +66,115 @@ def drop_contaminated(
 
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, min_tile: int, min_coverage: float) -> DataFrame:
-    """One row per document and item that it holds."""
+    """One row per document that holds any item."""
     if min_tile < 1 or not 0 < min_coverage <= 1:
         raise DeclarationError("a tile needs at least one token, and the coverage must be above 0 and at most 1")
     with Scratch(texts.sparkSession) as scratch:
-        distinct = benchmark.groupBy(text_column()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
-        item = F.xxhash64("item_id", "text").alias("item")
-        items = scratch.save(distinct.select("item_id", item, _excerpts(min_tile, None)))
-        index = scratch.save(_seed_index(items, min_tile, min_coverage))
-        excerpts = texts.select(*KEY, _excerpts(min_tile, _seed_bitmap(items))).where("size(seeds) > 0")
+        items = _items(benchmark, min_tile, min_coverage, scratch)
+        items, templated = scratch.save_counted(items, "template IS NOT NULL")
+        excerpts = texts.select(*KEY, known_part(items)).where("size(seeds) > 0")
+        excerpts = excerpts.selectExpr("*", f"{gaps_sql('positions')} AS gaps", "xxhash64(tokens, gaps) AS wording")
         excerpts = scratch.save(excerpts.dropDuplicates(KEY))
-
-        patterns = items.selectExpr("item", "item_id", "tokens AS item_tokens")
-        pairs = lookup(_candidates(excerpts, index), patterns, ["item"], "inner")
-        tiled = lookup(pairs, excerpts.drop("seeds"), KEY, "inner").mapInArrow(partial(_tile, min_tile), TILED)
-        return materialize(tiled.where(F.col("coverage") >= min_coverage))
-
-
-def _seed_index(items: DataFrame, min_tile: int, min_coverage: float) -> DataFrame:
-    """Per `seed` and `item`, the most tokens that the seed `covers`, and those `needed` from all the item's seeds.
-
-    Stock wording would pair every document that has it with every item that has it. Unless it is enough
-    to reach the threshold, it is taken as matched and left out of the index.
-    """
-    needed = F.ceil((F.size("seeds") + min_tile - 1) * min_coverage - 1e-9)
-    places = items.select("item", needed.alias("needed"), F.posexplode("seeds").alias("start", "seed"))
-    spread = places.groupBy("seed").agg((F.count_distinct("item") > MAX_ITEMS_PER_SEED).alias("is_stock"))
-    places = lookup(places, spread, ["seed"])
-    stock = places.where("is_stock").selectExpr("item", f"explode(sequence(start, start + {min_tile - 1})) AS token")
-    places = places.join(stock.groupBy("item").agg(F.count_distinct("token").alias("granted")), "item", "left")
-    indexed = places.where("NOT is_stock OR granted >= needed")
-    return indexed.groupBy("seed", "item").agg(
-        (F.count("*") * min_tile).alias("covers"),
-        F.expr("min(if(granted < needed, needed - granted, needed)) AS needed"),
+        wordings = excerpts.select("wording", "seeds", "tokens", "gaps").dropDuplicates(["wording"])
+        tiled = scratch.save(_tilings(wordings, _patterns(items), min_tile))
+
+        held = _held_directly(tiled, items)
+        if templated:
+            held = held.union(_held_by_template(tiled, items.where("template IS NOT NULL"), scratch))
+        best = F.min_by(F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "tiles"))
+        totals = (F.sum("n_items").alias("n_items"), F.max("own_coverage").alias("own_coverage"))
+        verdicts = held.groupBy("wording").agg(best.alias("best"), *totals)
+        leaks = lookup(excerpts, verdicts.select("*", "best.*"), ["wording"], "inner")
+        tiles = _tiles_placed("doc_start", "positions")
+        return materialize(leaks.select(*KEY, "n_items", "item_id", "coverage", tiles, "own_coverage"))
+
+
+def _items(benchmark: DataFrame, min_tile: int, min_coverage: float, scratch: Scratch) -> DataFrame:
+    """Each `item` with the tokens `needed` to hold it, its `stock` positions, and its `template` if that is enough."""
+    distinct = benchmark.groupBy(text_column()).agg(F.min(F.col("item_id").cast("long")).alias("item_id"))
+    items = distinct.select("item_id", F.xxhash64("item_id", "text").alias("item"), whole_text(min_tile))
+    items = scratch.save(items.where("size(tokens) > 0").drop("positions"))
+    places = items.select("item", F.posexplode("seeds").alias("start", "seed"))
+    spread = places.groupBy("seed").agg(F.count_distinct("item").alias("items"))
+    stock = lookup(places, spread.where(F.col("items") > MAX_ITEMS_PER_SEED), ["seed"], "left_semi")
+    stock = stock.groupBy("item").agg(F.collect_list("start"), F.collect_set("seed"))
+    runs = "transform(coalesce(starts, array()), start -> sequence(start, start + size(tokens) - size(seeds)))"
+    return (
+        items.join(stock.toDF("item", "starts", "stock_seeds"), "item", "left")
+        .selectExpr("*", f"sort_array(array_distinct(flatten({runs}))) AS stock")
+        .withColumn("needed", F.ceil(F.size("tokens") * min_coverage - 1e-9))
+        .selectExpr("*", "transform(stock, place -> tokens[place]) AS stock_tokens", f"{gaps_sql('stock')} AS gaps")
+        .selectExpr("* EXCEPT (starts)", "if(size(stock) >= needed, xxhash64(stock_tokens, gaps), NULL) AS template")
     )
 
 
-def _candidates(excerpts: DataFrame, index: DataFrame) -> DataFrame:
-    shared = lookup(excerpts.select(*KEY, F.explode(F.array_distinct("seeds")).alias("seed")), index, ["seed"], "inner")
-    pairs = shared.groupBy(*KEY, "item").agg(F.expr("sum(covers) >= min(needed) AS may_reach"))
-    return pairs.where("may_reach").drop("may_reach")
-
-
-def _seed_bitmap(items: DataFrame) -> Broadcast:
-    """A bitmap of every seed of every item. Tiles need the stock wording too, which the index may leave out."""
-    seeds = items.select(F.explode(F.array_distinct("seeds")).alias("seed"))
-    size = min(BITMAP_WORDS_PER_SEED * seeds.count() + 1, MAX_BITMAP_WORDS)
-    bits = seeds.selectExpr(f"shiftrightunsigned(seed, 6) % {size} AS word", "shiftleft(1L, int(seed & 63)) AS bit")
-    words = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bitmap = np.zeros(size, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return items.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
-
-
-def _excerpts(min_tile: int, bitmap: Broadcast | None) -> Column:
-    """A text's `seeds` that the bitmap holds, or all of them, and the `tokens` in those with their `positions`."""
+def _patterns(items: DataFrame) -> DataFrame:
+    """What wordings are tiled by: templates, and items, whose own seeds need only cover what their stock does not."""
+    is_stock = "coalesce(array_contains(stock_seeds, seed), false)"
+    own_seeds, stock_seeds = (f"filter(seeds, seed -> {is_stock} = {wanted})" for wanted in (False, True))
+    own = items.selectExpr("item", "tokens", "array_repeat(false, size(tokens))", own_seeds, "needed - size(stock)")
+    templates = items.where("template IS NOT NULL").groupBy("template", "stock_tokens", "gaps", F.expr(stock_seeds))
+    return own.union(templates.min("needed")).toDF("pattern", "pattern_tokens", "pattern_gaps", "seeds", "needed")
+
+
+def _tilings(wordings: DataFrame, patterns: DataFrame, min_tile: int) -> DataFrame:
+    """The tiles of every `wording` and `pattern` whose shared seeds could cover what the pattern needs."""
+    index = patterns.select("pattern", "needed", F.explode("seeds").alias("seed"))
+    index = index.groupBy("seed", "pattern", "needed").agg((F.count("*") * min_tile).alias("covers"))
+    shared = lookup(wordings.selectExpr("wording", "explode(array_distinct(seeds)) AS seed"), index, ["seed"], "inner")
+    pairs = shared.groupBy("wording", "pattern").agg(F.expr("sum(covers) >= min(needed) AS may_reach"))
+    pairs = lookup(pairs.where("may_reach"), patterns.drop("seeds"), ["pattern"], "inner")
+    return lookup(pairs, wordings.drop("seeds"), ["wording"], "inner").mapInArrow(partial(_tile, min_tile), TILED)
+
+
+def _held_directly(tiled: DataFrame, items: DataFrame) -> DataFrame:
+    held = lookup(tiled, items.withColumnRenamed("item", "pattern"), ["pattern"], "inner").where("matched >= needed")
+    places = "flatten(transform(tiles, tile -> sequence(tile.item_start, tile.item_start + tile.length - 1)))"
+    own_coverage = f"size(array_except({places}, stock)) / greatest(size(tokens) - size(stock), 1) AS own_coverage"
+    coverage = "matched / size(tokens) AS coverage"
+    return held.selectExpr("wording", "1L AS n_items", "item_id", coverage, "tiles", own_coverage)
+
+
+def _held_by_template(tiled: DataFrame, items: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per wording and *cohort*, the items of one template and size: those not tiled directly, and the first of them."""
+    cohort = ["template", "size"]
+    items = items.selectExpr("template", "size(tokens) AS size", "needed", "item_id", "item AS pattern", "stock")
+    members = scratch.save(running(items, cohort, ["item_id", "pattern"], {"rank": Total(F.sum, F.lit(1))}))
+    cohorts = members.groupBy(*cohort, "needed").agg(F.count("*").alias("members"))
+    direct = lookup(tiled, members, ["pattern"], "inner")
+    direct = direct.groupBy("wording", *cohort).agg(F.collect_list("rank").alias("ranks"))
+
+    held = lookup(tiled.withColumnRenamed("pattern", "template"), cohorts, ["template"], "inner")
+    rest = (
+        held.where("matched >= needed")
+        .join(direct, ["wording", *cohort], "left")
+        .withColumn("ranks", F.expr("coalesce(ranks, array())"))
+        .withColumn("rank", F.expr("array_min(array_except(sequence(1L, size(ranks) + 1), ranks))"))
+    )
+    firsts = lookup(rest, members.drop("needed"), [*cohort, "rank"], "inner")
+    placed = firsts.withColumn("tiles", _tiles_placed("item_start", "stock"))
+    return placed.selectExpr("wording", "members - size(ranks)", "item_id", "matched / size", "tiles", "0D")
 
-    def excerpt(texts: pa.Array) -> pa.Array:
-        tokens = tokenize(texts, bare)
-        at = np.flatnonzero(tokens.remaining() >= min_tile)
-        seeds = RunningHash(tokens.hashes)(at, at + min_tile)
-        if bitmap is not None:
-            is_held = (bitmap.value[(seeds >> 6) % len(bitmap.value)] >> (seeds & 63) & 1).astype(bool)
-            at, seeds = at[is_held], seeds[is_held]
-        kept = np.flatnonzero(covered(len(tokens.hashes), at, at + min_tile))
-        offsets = np.searchsorted(kept, tokens.offsets)
-        fields = {
-            "seeds": list_array(seeds.view(np.int64), np.searchsorted(at, tokens.offsets)),
-            "tokens": list_array(tokens.hashes[kept].view(np.int64), offsets),
-            "positions": list_array(tokens.positions()[kept].astype(np.int32), offsets),
-        }
-        return struct_array(fields)
 
-    return F.inline(F.array(per_text(excerpt, "seeds array<long>, tokens array<long>, positions array<int>")))
+def _tiles_placed(start: str, positions: str) -> Column:
+    """The `tiles`, with a `start` within an excerpt turned into that within the whole text."""
+    return F.transform("tiles", lambda tile: tile.withField(start, F.get(positions, tile[start]))).alias("tiles")
 
 
 def _tile(min_tile: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in batches:
-        tilings, coverages = [], []
-        lists = (pairs[name].to_numpy(zero_copy_only=False) for name in ("item_tokens", "tokens", "positions"))
-        for item, tokens, positions in zip(*lists):
-            # A token that matches nothing stands for each stretch that the excerpt leaves out.
-            gaps = np.flatnonzero(np.diff(positions) > 1) + 1
-            tokens, positions = np.insert(tokens, gaps, 0), np.insert(positions, gaps, 0)
-            tiles = greedy_tiles(item.view(np.uint64), tokens.view(np.uint64), min_tile)
-            tilings.append([tile._replace(text_start=positions[tile.text_start]) for tile in tiles])
-            coverages.append(sum(tile.length for tile in tiles) / len(item))
-        tiled = pairs.select([*KEY, "item_id"]).append_column("coverage", pa.array(coverages, pa.float64()))
+        tilings, lists = [], pairs.select(["pattern_tokens", "pattern_gaps", "tokens", "gaps"]).columns
+        for pattern, pattern_gaps, text, text_gaps in zip(*(each.to_numpy(zero_copy_only=False) for each in lists)):
+            pattern, in_pattern = _with_gaps(pattern, pattern_gaps, filler=0)
+            text, in_text = _with_gaps(text, text_gaps, filler=1)
+            tiles = greedy_tiles(pattern, text, min(min_tile, len(pattern)))
+            tilings.append([(in_pattern[here], in_text[there], length) for here, there, length in tiles])
+        matched = pa.array([sum(length for _, _, length in tiles) for tiles in tilings], pa.int32())
+        tiled = pairs.select(["wording", "pattern"]).append_column("matched", matched)
         yield tiled.append_column("tiles", pa.array(tilings, TILES))
+
+
+def _with_gaps(tokens: np.ndarray, gaps: np.ndarray, filler: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with a `filler` that matches nothing in every gap, and the place that each had before."""
+    places = np.flatnonzero(gaps)
+    return np.insert(tokens.view(np.uint64), places, filler), np.insert(np.arange(len(tokens)), places, 0)

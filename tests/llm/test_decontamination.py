@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keelbook.llm import decontamination
+from keelbook.llm import decontamination, excerpts
 from keelbook.llm.arrays import scramble
 from keelbook.llm.decontamination import drop_contaminated, find_contamination
 from keelbook.llm.tiling import greedy_tiles
@@ -56,7 +56,8 @@ def test_whole_partial_and_reordered_items_are_caught_and_clean_documents_stay(s
         "shuffled words": item[::-1],
     }
     docs = documents(spark, enumerate(f"{prose(1, 30)} {' '.join(words)} {prose(2, 9)}" for words in passages.values()))
-    items = benchmark(spark, [(7, " ".join(item)), (9, " ".join(item)), (1, None), (2, "word0 word1"), (None, "")])
+    absent = [(1, None), (2, "word0 word2"), (3, "?!"), (None, "")]
+    items = benchmark(spark, [(7, " ".join(item)), (9, " ".join(item)), *absent])
     found = find_contamination(docs, items)
     assert rows_of(found, "doc_id", "contaminated", "n_items", "item_id", "coverage", "size(tiles)") == [
         (0, True, 1, 7, 1.0, 1),
@@ -72,18 +73,60 @@ def test_whole_partial_and_reordered_items_are_caught_and_clean_documents_stay(s
 @pytest.mark.parametrize("max_items_per_seed, max_bitmap_words", [(100, 1 << 20), (2, 1), (2, 1 << 20)])
 def test_the_seed_join_loses_no_pair(spark, monkeypatch, max_items_per_seed, max_bitmap_words):
     monkeypatch.setattr(decontamination, "MAX_ITEMS_PER_SEED", max_items_per_seed)
-    monkeypatch.setattr(decontamination, "MAX_BITMAP_WORDS", max_bitmap_words)
+    monkeypatch.setattr(excerpts, "MAX_BITMAP_WORDS", max_bitmap_words)
     chance = random.Random(0)
-    items = [chance.choices("abcd", k=chance.randint(6, 12)) for _ in range(25)]
-    texts = [chance.choices("abcdef", k=chance.randint(0, 30)) for _ in range(60)]
+    items = [chance.choices("abcd", k=chance.randint(6, 12)) for _ in range(25)] + [["e", "f"], ["g"]]
+    items += [[*"aabba", first, second] for first in "cdef" for second in "def"]
+    texts = [chance.choices("abcdef", k=chance.randint(0, 30)) for _ in range(60)] + [["a", "g"]]
+    texts += [[*chance.choices("hij", k=shift), *"aabba", *chance.choices("cdeh", k=2)] for shift in range(20)]
 
-    def holds(text: list[str], item: list[str]) -> bool:
-        return 2 * sum(length for _, _, length in plain_tiles(item, text, 3)) >= len(item)
+    def verdict(text: list[str]) -> tuple:
+        tilings = [plain_tiles(item, text, min(3, len(item))) for item in items]
+        coverages = [sum(length for _, _, length in tiles) / len(item) for item, tiles in zip(items, tilings)]
+        best, held = coverages.index(max(coverages)), sum(coverage >= 0.5 for coverage in coverages)
+        return (held, best, coverages[best], tilings[best]) if held else (0, None, None, None)
 
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = find_contamination(docs, benchmark(spark, enumerate(map(" ".join, items))), min_tile=3)
-    expected = [sum(holds(text, item) for item in items) for text in texts]
-    assert rows_of(found, "doc_id", "n_items") == list(enumerate(expected)) and 0 in expected and max(expected) > 3
+    expected = list(map(verdict, texts))
+    assert [row[2:6] for row in sorted(found.collect())] == expected
+    assert {0, 1, 2, 12} <= {held for held, *_ in expected}
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    items = benchmark(spark, enumerate(["Who wrote Hamlet?", "谁写了这本关于大海的小说？", "photosynthesis"]))
+    texts = ["who wrote hamlet", "请问谁写了这本关于大海的小说呢", "On Photosynthesis.", "who wrote it", "这本书是谁的"]
+    assert rows_of(find_contamination(documents(spark, enumerate(texts)), items), "doc_id", "item_id", "coverage") == [
+        *((number, number, 1.0) for number in range(3)),
+        *((number, None, None) for number in (3, 4)),
+    ]
+
+
+def test_of_different_items_with_equal_coverage_the_smallest_is_reported(spark):
+    items = benchmark(spark, [(9, prose(1, 12)), (4, prose(2, 20))])
+    found = find_contamination(documents(spark, [(1, f"{prose(1, 12)} {prose(2, 20)}")]), items)
+    assert rows_of(found, "n_items", "item_id", "coverage") == [(2, 4, 1.0)]
+
+
+def test_a_template_that_fills_half_of_every_item_is_tiled_once_per_wording(spark, monkeypatch):
+    tile, tilings, size = decontamination._tilings, [], 5000
+
+    def counted(*arguments):
+        tilings.append(tile(*arguments).count())
+        return tile(*arguments)
+
+    monkeypatch.setattr(decontamination, "_tilings", counted)
+    template = " ".join(f"stock{place}" for place in range(17))
+    items = [f"{template} {' '.join(f'item{n}word{place}' for place in range(8 + n % 12))}" for n in range(size)]
+    docs = documents(spark, ((n, f"{prose(n, n % 40)} {template if n % 2 else items[n]}") for n in range(size)))
+    found = find_contamination(docs, benchmark(spark, enumerate(items)))
+    short_items = sum(n % 12 <= 9 for n in range(size))
+    assert rows_of(found, "doc_id", "n_items", "item_id", "coverage", "own_coverage", "tiles[0].doc_start") == [
+        (n, short_items, 0, 17 / 25, 0.0, n % 40) if n % 2 else (n, short_items + (n % 12 > 9), n, 1.0, 1.0, n % 40)
+        for n in range(size)
+    ]
+    assert sum(tilings) < 1.1 * size
 
 
 def test_wording_that_many_items_share_counts_towards_coverage(spark):
