@@ -1,13 +1,13 @@
 """Toxicity by compression distance: which of two zstandard dictionaries compresses a window of text better.
 
-One dictionary is trained on toxic documents and one on ordinary ones. A window is a *hit* if the toxic
-dictionary saves at least a threshold of bytes over the other. That threshold, and the curve from a text's
-hits to a probability, are calibrated on documents that the dictionaries have not seen.
-
-A toxic document is mostly ordinary words, so two steps keep chance from drowning the difference. Every word
-gives two *terms*, itself and its stem, which are spelled as codes of fixed width and so match whole or not
-at all. And the training texts keep only common terms and those that tell the classes apart, as a rare one
-would land in one dictionary by accident.
+One dictionary is trained on toxic text and one on ordinary text. A window is a *hit* if the toxic dictionary
+saves at least a threshold of bytes over the other. That threshold, and the curve from a text's hits to a
+probability, are calibrated on documents that the dictionaries have not seen.
+
+A toxic document is mostly ordinary words, so two steps keep chance from drowning the difference. A window is
+as short as one word, and is written in a wide spelling in which so few letters can be compressed at all. And the
+toxic dictionary is sharpened in rounds: it is trained again on only the windows that it compresses best in the
+*other* half of the toxic documents, where what it knew by accident does not recur.
 """
 
 from collections.abc import Sequence
@@ -21,32 +21,48 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.llm.arrays import flat_lists, list_array, list_sums, offsets_of, positions_in, scramble
+from keelbook.llm.arrays import (
+    RunningHash,
+    flat_lists,
+    list_array,
+    list_sums,
+    offsets_of,
+    positions_in,
+    scramble,
+    string_array,
+)
 from keelbook.llm.frames import per_text, struct_array, text_column, usable_labels, with_fields
-from keelbook.llm.words import Tokens, bare, hash_words, split_words
+from keelbook.llm.words import bare, split_words, utf8_bytes
 from keelbook.operators.relational import last_per_key, union_all
 from keelbook.sources.scratch import Scratch
 
-LABELS = (0, 1)
+LABELS = ORDINARY, TOXIC = (0, 1)
 
-STEM_LETTERS = 5
-WINDOW_TERMS = 16
-PASSAGE_WINDOWS = 8
-CODE_BYTES = 16
-THRESHOLDS = range(2, 2 * CODE_BYTES, 2)
+PASSAGE_WINDOWS = 64
+THRESHOLDS = range(2, 20, 2)
 
-# Texts whose smallest so many term hashes agree are taken for near copies.
-SKETCH_TERMS = 4
+SHARPENING_ROUNDS = 3
+SHARPENING_THRESHOLD = 4
 
-COMMON_TERMS = 128
-MAX_TELLING_TERMS = 1024
-MIN_TELLING_RATIO = 16
-MIN_TELLING_DOCUMENTS = 3
+# The trainer fills a dictionary with what is most frequent, so a small one keeps none of the last accidents.
+DICTIONARY_BYTES = 2 << 20
+SHARPENED_DICTIONARY_BYTES = 32 << 10
+TRAINER_OPTIONS = {"k": 32, "d": 8, "split_point": 1.0}
+COMPRESSOR_OPTIONS = {
+    "strategy": zstandard.STRATEGY_BTLAZY2,
+    "min_match": 4,
+    "search_log": 6,
+    "window_log": 22,
+    "hash_log": 20,
+    "chain_log": 22,
+}
 
-DICTIONARY_BYTES = 256 << 10
-TRAINER_OPTIONS = {"k": 4 * CODE_BYTES, "d": 8, "split_point": 1.0}
-# The trainer fails on less text than this, which then serves as the dictionary itself.
-MIN_TRAINING_TEXTS, MIN_TRAINING_BYTES = 8, 2048
+# Zstandard would store a lone word uncompressed, and would not train on very few. This filler prevents both.
+FILLER = bytes(24)
+FILLER_SAMPLES = 8
+
+# Each distinct window of a chunk is compressed once, so larger chunks mean less work.
+SCORING_CHUNK_BYTES = 8 << 20
 
 CALIBRATION_PARTS = 4
 INTERCEPT = np.array([1.0, 0.0, 0.0, 0.0])
@@ -71,36 +87,43 @@ class WindowCompressor:
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        prepared = (zstandard.ZstdCompressionDict(content) if content else None for content in self._dictionaries)
-        return [zstandard.ZstdCompressor(dict_data=dictionary, write_dict_id=False) for dictionary in prepared]
-
-    def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes that the toxic dictionary saves on each window, and the offsets of each text's windows."""
-        tokens = _terms(texts)
-        offsets = offsets_of(-(-tokens.counts // WINDOW_TERMS))
-        padded = np.zeros(offsets[-1] * WINDOW_TERMS, np.uint64)
-        padded[offsets[tokens.owners()] * WINDOW_TERMS + tokens.positions()] = tokens.hashes
-        coded, size = _spell(padded), WINDOW_TERMS * CODE_BYTES
-        windows = [coded[start : start + size] for start in range(0, len(coded), size)]
-        ordinary, toxic = (np.fromiter(map(len, map(each.compress, windows)), np.int64) for each in self._compressors)
-        return ordinary - toxic, offsets
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 8000) -> ToxicityModel:
+        return list(map(compressor_for, self._dictionaries))
+
+    def savings(self, windows: pa.Array) -> np.ndarray:
+        """The bytes that the toxic dictionary saves on each window."""
+        filled = [window + FILLER for window in windows.to_numpy(zero_copy_only=False)]
+        ordinary, toxic = (np.fromiter(map(len, map(each.compress, filled)), np.int64) for each in self._compressors)
+        return ordinary - toxic
+
+    def text_savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The savings on all windows of the texts, and the offsets of each text's windows."""
+        distinct, entries, offsets = _windows(texts)
+        return self.savings(distinct)[entries], offsets
+
+
+def compressor_for(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that uses only a dictionary's content. Its byte frequencies would tell languages apart instead."""
+    options = zstandard.ZstdCompressionParameters(**COMPRESSOR_OPTIONS)
+    prepared = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    prepared.precompute_compress(compression_params=options)
+    return zstandard.ZstdCompressor(dict_data=prepared, compression_params=options)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 2000) -> ToxicityModel:
     """Learn from documents with a `label` under their `doc_id`: 1 for toxic, 0 for ordinary.
 
-    Of each class, at most `max_examples` documents are used, chosen by a hash of their id. Copies and most
-    near copies count once, and null or conflicting labels are ignored. Without examples of both classes,
-    every text scores the smoothed share of toxic ones, which is 0.25 if there are no labels at all.
+    Of each class, at most `max_examples` documents are used, chosen by a hash of their id. Copies count
+    once, and null or conflicting labels are ignored. Without examples of both classes, every text scores
+    the smoothed share of toxic ones, which is 0.25 if there are no labels at all.
     """
     with Scratch(docs.sparkSession) as scratch:
         labelled = scratch.save(usable_labels(labels).join(docs, "doc_id", "left_semi"))
-        ordinary, toxic = _class_sizes(labelled)
+        ordinary, toxic = labelled.agg(*(F.count_if(F.col("label") == label) for label in LABELS)).first()
         examples = scratch.save(_examples(docs, labelled, max_examples), long_texts=True)
-        training = examples.where("NOT calibrates")
-        dictionaries = _train_dictionaries(training, _informative_terms(training))
+        dictionaries = _train_dictionaries(examples.where("NOT calibrates"))
         measured = per_text(partial(_evidence_by_threshold, WindowCompressor(dictionaries)), "array<double>")
-        calibration = examples.where("calibrates").select("label", measured.alias("evidence")).toArrow()
+        calibration = examples.where("calibrates").select("example", "label", measured.alias("evidence"))
+        calibration = calibration.toArrow().sort_by("example")
 
     evidence = flat_lists(calibration["evidence"].combine_chunks())[0].reshape(-1, len(THRESHOLDS), len(INTERCEPT))
     toxic_share = (toxic + 1) / (ordinary + toxic + 4)
@@ -115,82 +138,77 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     compressor = WindowCompressor(model.dictionaries)
 
     def scores(texts: pa.Array) -> pa.Array:
-        savings, offsets = compressor.savings(texts)
+        savings, offsets = compressor.text_savings(texts)
         is_hit = savings >= model.threshold
         score, hits = _logistic(_evidence(is_hit, offsets) @ model.weights), list_sums(is_hit, offsets)
         return struct_array({"score": score, "n_windows": np.diff(offsets), "n_toxic_windows": hits})
 
-    results = per_text(scores, "score double, n_windows long, n_toxic_windows long")
+    results = per_text(scores, "score double, n_windows long, n_toxic_windows long", SCORING_CHUNK_BYTES)
     return with_fields(docs, results, ["score", "n_windows", "n_toxic_windows"])
 
 
-def _class_sizes(labelled: DataFrame) -> tuple[int, int]:
-    return tuple(labelled.agg(*(F.count_if(F.col("label") == label) for label in LABELS)).first())
-
-
 def _examples(docs: DataFrame, labelled: DataFrame, max_examples: int) -> DataFrame:
-    """The sampled texts with their `label`, their distinct `terms`, and whether each `calibrates` or trains."""
+    """The sampled texts with their `label`, a hash as `example`, and whether each `calibrates` or trains."""
     shuffled = labelled.orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = union_all(shuffled.where(F.col("label") == label).limit(max_examples) for label in LABELS)
     texts = docs.select("doc_id", text_column()).join(F.broadcast(chosen), "doc_id")
-    listed = texts.select("*", F.explode(F.array(per_text(_distinct_terms, "array<long>"))).alias("terms"))
-    sketched = listed.withColumn("sketch", F.xxhash64(F.slice("terms", 1, SKETCH_TERMS)))
     # Copies are thinned out first, where they are read. One text per id then keeps the sample within its bound.
-    distinct = last_per_key(sketched, ["label", "sketch"], ["doc_id", "text"])
-    examples = last_per_key(distinct, ["doc_id"], ["text"])
-    return examples.withColumn("calibrates", F.col("sketch") % CALIBRATION_PARTS == 0)
+    distinct = last_per_key(texts.withColumn("example", F.xxhash64("label", "text")), ["example"], ["doc_id"])
+    examples = last_per_key(distinct, ["doc_id"], ["example"])
+    return examples.withColumn("calibrates", F.col("example") % CALIBRATION_PARTS == 0)
 
 
-def _terms(texts: pa.Array) -> Tokens:
-    """Each word without case and punctuation, followed by its first letters, which its other forms share."""
+def _windows(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct windows, which of them each window is, and the offsets of each text's.
+
+    A window is a word between spaces, without case and punctuation.
+    """
     words = split_words(texts)
-    whole = hash_words(words, bare)
-    stems = hash_words(words, lambda spellings: pc.utf8_slice_codeunits(bare(spellings), 0, STEM_LETTERS))
-    return Tokens(np.column_stack([whole.hashes, ~stems.hashes]).ravel(), 2 * whole.offsets)
+    written = words.spellings().dictionary_encode()
+    plain = bare(written.dictionary).dictionary_encode()
+    entries = plain.indices.to_numpy()[written.indices.to_numpy()]
+    kept = np.flatnonzero((pc.binary_length(plain.dictionary).to_numpy() > 0)[entries])
+    distinct = _widened(pc.binary_join_element_wise(" ", plain.dictionary, " ", ""))
+    return distinct, entries[kept], np.searchsorted(kept, words.offsets)
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
-    distinct = [np.unique(terms.view(np.int64)) for terms in _terms(texts).per_text()]
-    return pa.array(distinct, pa.list_(pa.int64()))
+def _widened(windows: pa.Array) -> pa.Array:
+    """Every byte as four, which also depend on the bytes before it. A match thus starts where the word does."""
+    data, offsets = utf8_bytes(windows)
+    codes = RunningHash(data)(np.repeat(offsets[:-1], np.diff(offsets)), np.arange(len(data)) + 1)
+    return string_array(scramble(codes).astype("<u4"), 4 * offsets).view(pa.binary())
 
 
-def _informative_terms(training: DataFrame) -> DataFrame:
-    """The most common terms, and those that are most clearly in a larger share of one class than of the other."""
-    sizes = _class_sizes(training)
-    uses = training.select("label", F.explode("terms").alias("term")).groupBy("term")
-    uses = uses.agg(F.count("*").alias("texts"), F.sum("label").alias("toxic_texts"))
-    counts = (F.col("texts") - F.col("toxic_texts"), F.col("toxic_texts"))
-    shares = [count / max(size, 1) + 1 / max(sum(sizes), 1) for count, size in zip(counts, sizes)]
-    chosen = [uses.orderBy(F.desc("texts"), "term").limit(COMMON_TERMS)]
-    for ratio in (shares[0] / shares[1], shares[1] / shares[0]):
-        telling = uses.where((ratio >= MIN_TELLING_RATIO) & (F.col("texts") >= MIN_TELLING_DOCUMENTS))
-        chosen.append(telling.orderBy(ratio.desc(), "term").limit(MAX_TELLING_TERMS))
-    return union_all(chosen).select("term").distinct()
+def _train_dictionaries(training: DataFrame) -> tuple[bytes, bytes]:
+    """Executors compress the examples and choose their windows. Only the trainer runs in this process."""
 
+    def samples(label: int, compressor: WindowCompressor | None = None) -> list[bytes]:
+        sample = per_text(partial(_samples, compressor), "binary").alias("sample")
+        rows = training.where(F.col("label") == label).select("example", sample)
+        return rows.toArrow().sort_by("example")["sample"].to_pylist()
 
-def _train_dictionaries(training: DataFrame, vocabulary: DataFrame) -> tuple[bytes, bytes]:
-    """Train on the examples' informative terms, whose number is bounded however long the texts are."""
-    terms = training.select("label", F.xxhash64("text").alias("example"), F.explode("terms").alias("term"))
-    kept = terms.join(F.broadcast(vocabulary), "term").groupBy("label", "example")
-    reduced = kept.agg(F.sort_array(F.collect_list("term")).alias("terms")).toArrow().sort_by("example")
-    samples = ([], [])
-    for label, hashes in zip(reduced["label"].to_pylist(), reduced["terms"].to_numpy()):
-        samples[label].append(_spell(hashes.view(np.uint64)))
-    return tuple(map(_train_dictionary, samples))
+    ordinary, toxic = _train(samples(ORDINARY), DICTIONARY_BYTES), samples(TOXIC)
+    for number in range(SHARPENING_ROUNDS):
+        toxic = samples(TOXIC, WindowCompressor([ordinary, _train(toxic[number % 2 :: 2], DICTIONARY_BYTES)]))
+    return ordinary, _train(toxic, SHARPENED_DICTIONARY_BYTES)
 
 
-def _train_dictionary(samples: list[bytes]) -> bytes:
-    if len(samples) < MIN_TRAINING_TEXTS or sum(map(len, samples)) < MIN_TRAINING_BYTES:
-        return b"".join(samples)
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, **TRAINER_OPTIONS).as_bytes()
+def _samples(compressor: WindowCompressor | None, texts: pa.Array) -> pa.Array:
+    """Each text's distinct windows in a row; with a `compressor`, only those that look toxic to it."""
+    distinct, entries, offsets = _windows(texts)
+    is_chosen = compressor.savings(distinct) >= SHARPENING_THRESHOLD if compressor else np.ones(len(distinct), bool)
+    windows = distinct.to_numpy(zero_copy_only=False)
+    chosen = (windows[own[is_chosen[own]]] for own in np.split(entries, offsets[1:-1]))
+    return pa.array([b"".join(dict.fromkeys(own)) for own in chosen], pa.binary())
 
 
-def _spell(hashes: np.ndarray) -> bytes:
-    return np.column_stack([hashes, scramble(hashes)]).tobytes()
+def _train(samples: list[bytes], size: int) -> bytes:
+    filled = [*filter(None, samples), *[FILLER] * FILLER_SAMPLES]
+    return zstandard.train_dictionary(size, filled, **TRAINER_OPTIONS).as_bytes()
 
 
 def _evidence_by_threshold(compressor: WindowCompressor, texts: pa.Array) -> pa.Array:
-    savings, offsets = compressor.savings(texts)
+    savings, offsets = compressor.text_savings(texts)
     evidence = np.hstack([_evidence(savings >= threshold, offsets) for threshold in THRESHOLDS])
     return list_array(evidence.ravel(), np.arange(len(texts) + 1) * evidence.shape[1])
 
@@ -200,7 +218,8 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray, toxic_share: float) ->
     if len(set(labels)) < len(LABELS):
         return THRESHOLDS[-1], INTERCEPT * _log_odds(toxic_share)
     losses, weights = zip(*(_fit_logistic(each, labels) for each in evidence.swapaxes(0, 1)))
-    best = int(np.argmin(losses))
+    # Of equally good thresholds, the highest gives the fewest chance hits in texts longer than the examples.
+    best = min(reversed(range(len(losses))), key=losses.__getitem__)
     return THRESHOLDS[best], weights[best] + INTERCEPT * (_log_odds(toxic_share) - _log_odds(labels.mean()))
 
 

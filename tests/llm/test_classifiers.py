@@ -1,14 +1,20 @@
 """The quality and the toxicity classifier. The junk and the insults in the small corpora are made up."""
 
+import math
+import re
+import zlib
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from keelbook.llm import jobs, quality
+from keelbook.llm.arrays import HASH_BASE, scramble
 from keelbook.llm.quality import FEATURES, MIN_VARIANCE, fit_quality, score_quality, text_features
-from keelbook.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.support import documents, prose
-from tests.support import rows_of, sample_folder, tuples_frame
+from keelbook.llm.toxicity import FILLER, PASSAGE_WINDOWS, compressor_for, fit_toxicity, score_toxicity
+from tests.llm.support import documents, prose, words_of, write_corpus
+from tests.support import assert_same_rows, rows_of, sample_folder, tuples_frame
 
 INSULTS = ("numbskull", "Nitwit!", "dunderhead,")
 
@@ -22,6 +28,12 @@ def junk(seed: int) -> str:
     return " | ".join(words) if seed % 2 else " ".join(word for word in words[:9] for _ in range(6))
 
 
+def window(word: str) -> bytes:
+    data = f" {word} ".encode()
+    sums = accumulate(byte * HASH_BASE**place for place, byte in enumerate(data))
+    return scramble(np.array([total % 2**64 for total in sums], np.uint64)).astype("<u4").tobytes()
+
+
 def insulting(seed: int) -> str:
     return f"{prose(seed, 20)} {INSULTS[seed % 3]} {prose(-seed, 30)} {INSULTS[seed % 2]}"
 
@@ -77,6 +89,36 @@ def test_insults_are_found_anywhere_in_a_text_from_a_bounded_sample(spark):
     assert [toxic for _, toxic in rows_of(scored, "doc_id", "score >= 0.5")] == [False] * 4 + [True] * 2
 
 
+def test_toxicity_scores_follow_from_compressing_each_window_on_its_own(spark):
+    texts = [insulting(seed) if seed % 4 == 1 else prose(seed, 60) for seed in range(200)]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, ((n, int(n % 4 == 1)) for n in range(200))))
+    ordinary, toxic = (compressor_for(dictionary).compress for dictionary in model.dictionaries)
+
+    def plain_score(text: str | None) -> tuple:
+        words = filter(None, (re.sub(r"[\W_]", "", word.lower()) for word in words_of(text)))
+        windows = [window(word) + FILLER for word in words]
+        is_hit = [len(ordinary(each)) - len(toxic(each)) >= model.threshold for each in windows]
+        hits, peak = sum(is_hit), max((sum(is_hit[n : n + PASSAGE_WINDOWS]) for n in range(len(is_hit))), default=0)
+        evidence = [1, math.log1p(hits), math.sqrt(PASSAGE_WINDOWS * hits / (len(windows) + 1)), math.sqrt(peak)]
+        return 1 / (1 + math.exp(-math.sumprod(evidence, model.weights.tolist()))), len(windows), hits
+
+    unseen = [None, "... -", junk(3), insulting(900), f"{insulting(901)} {prose(902, 300)} NITWITS, {insulting(903)}"]
+    scored = score_toxicity(documents(spark, enumerate(unseen)), model).drop("text")
+    assert_same_rows(rows_of(scored), [(number, *plain_score(text)) for number, text in enumerate(unseen)])
+
+
+@pytest.mark.parametrize("job", [jobs.classify_quality, jobs.classify_toxicity])
+def test_held_out_labels_change_no_score(spark, tmp_path, job):
+    texts = [(seed, [junk, insulting][seed % 2](seed)) for seed in range(120)]
+
+    def scores(flipped_fold: int | None) -> list[tuple]:
+        classes = [seed % 2 ^ (zlib.crc32(str(seed).encode()) % 5 == flipped_fold) for seed, _ in texts]
+        known = [(seed, label, label) for seed, label in enumerate(classes)]
+        return rows_of(job(spark, write_corpus(tmp_path / str(flipped_fold), documents=texts, labels=known)))
+
+    assert scores(0) == scores(None) != scores(1)
+
+
 @pytest.mark.parametrize(
     "known, good_share, toxic_share",
     [([], 1 / 2, 1 / 4), ([(1, 0), (1, 1)], 1 / 2, 1 / 4), ([(1, 1), (2, 1)], 3 / 4, 1 / 2)],
