@@ -23,6 +23,9 @@ NOTICE_FORMS = (
     "This project is licensed under {}",
 )
 
+# The titles that licence files have above their text.
+TITLE_FORMS = ("", "License", "{key}", "{name}", "The {name}", "{name} ({key})", "The {name} ({key})")
+
 # The names of licences, by SPDX identifier. The identifier itself is a name too.
 NAMES = {
     "MIT": "the MIT License",
@@ -49,10 +52,10 @@ NAMES = {
 # The canonical digests of long licences as their stewards publish them. They depend on how texts are normalised.
 LONG_TEXT_DIGESTS = {
     "Apache-2.0": "4765ba823b46cd5de33261b5146e48500d4580c2242b68be9b7e53d84044c897",
-    "MPL-1.1": "64b80520912e233f20c2bffa32ffeefadbadc2a351ae2af41292d9f5d3e8c6e5",
+    "MPL-1.1": "6fda2e7ae347523aa7438092914da93ca52272b11d7fc5da1fdd0dd1a63c531f",
     "MPL-2.0": "a22c7d4c66fdc9b29facd2c0e21ac6181c0478f8821babd2973df1b62cb150ad",
-    "GPL-2.0-only": "9c4a4e6fc4ed8db96c5f7f091e51cdddea82ad3e372b842e2ee06b68782d34f8",
-    "GPL-3.0-only": "aabe930bbaaff1604380405b8cfa89496a1548d699048b0ebbf925306df6167f",
+    "GPL-2.0-only": "b375490943745f61c740237a06cfb950cdc9e6d072efe46214584ef11347f302",
+    "GPL-3.0-only": "512a9b1d0aade6bf868ff82d42bf58b4c3f8af543764e6954bf94b40a0d0b2c8",
     "LGPL-2.0-only": "3acc90777f42c0acf0c46cdc11d1301fb3e8dfa145c8f55278561c7a8a1e144d",
     "LGPL-2.1-only": "8e8a95712861cc8ba3841f82914f43309e0f4c762ca221523764dfe0a6061f4b",
     "LGPL-3.0-only": "495e1418c3644219d6269d68cfa201c7fa28cf3244a5f57bf483e624854f3bda",
@@ -67,7 +70,8 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
     known += [(key, form.format(name)) for key in NAMES for name in (key, NAMES[key]) for form in NOTICE_FORMS]
     for file in (files(__package__) / "license_texts").iterdir():
         key, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
-        known += [(key, f"{title}\n{text}") for title in ("", NAMES[key], NAMES[key].removeprefix("the "))]
+        titles = (form.format(key=key, name=NAMES[key].removeprefix("the ")) for form in TITLE_FORMS)
+        known += [(key, f"{title}\n{text}") for title in titles]
     return license_digests(_pairs(spark, known, "text")).union(_pairs(spark, LONG_TEXT_DIGESTS.items(), "digest"))
 
 

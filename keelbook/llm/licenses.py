@@ -30,11 +30,30 @@ EQUIVALENT_SPELLINGS = {
     "https": "http",
 }
 
-# After any comment marks: a copyright statement, the reservation that may close it, and the mark of a list item.
-COPYRIGHT_LINE = r"(copyright[^\p{L}\p{N}\n]*(\(c\)|©|\d{4}|year|yyyy)|©|\(c\) *\d{4})[^\n]*"
-RESERVATION = r"(\n[^\p{L}\p{N}\n]*all rights reserved)?"
-LIST_MARK = r"(\d{1,2}|[a-z])[.)](?= )"
-LINE_START = r"(?md)^[^\p{L}\p{N}\n]*?"
+# Words after "copyright" that show it to be part of a sentence, and not followed by a holder's name.
+AFTER_COPYRIGHT_IN_PROSE = (
+    "and|disclaimer|doctrines|holders?|in|interest|is|laws?|licen[cs]e|line|notices?|of|on|or|owners?|permission"
+    "|statement|treaty|the (?:library|software)"
+)
+# Words with which terms begin. No holder's name runs on into them.
+OPENING_OF_TERMS = (
+    "all rights|distributed|everyone|licen[cs]ed?|permission|redistributions?|released|spdx|this|use|you"
+)
+# Abbreviations in holders' names, whose full stop ends no sentence.
+ABBREVIATIONS = "al|co|corp|dr|inc|jr|llc|ltd|pty|sr|st"
+
+# A copyright statement is a mark and a short holder, up to the end of its sentence or line, or to any terms.
+LINE_START = r"^[^\p{L}\p{N}\n]*?"
+COPYRIGHT_MARK = (
+    r"copyright[^\p{L}\p{N}\n]*(?:\(c\)|©|\d{4}|year|yyyy)|©|\(c\) *\d{4}"
+    rf"|{LINE_START}copyright ++(?=\S)(?!(?:{AFTER_COPYRIGHT_IN_PROSE})\b)"
+)
+HOLDER = rf"[^\n]{{0,200}}?(?:(?= (?:{OPENING_OF_TERMS})\b)|(?<=\p{{L}}{{2}})(?<!\b(?:{ABBREVIATIONS}))\.(?= )|$)"
+COPYRIGHT_STATEMENT = rf"(?md)(?:{COPYRIGHT_MARK})(?:{HOLDER})?( +all rights reserved)?"
+LIST_MARK = rf"(?md){LINE_START}(\d{{1,2}}|[a-z])[.)](?= )"
+
+# In a canonical text, a reservation of rights between the title and the terms.
+LEADING_RESERVATION = r"\A((?: [^ ]+){0,8}?)(?: all rights reserved)+(?= [^ ])"
 
 MAX_BROADCAST_DIGESTS = 200_000
 
@@ -78,19 +97,20 @@ def license_digests(licenses: DataFrame) -> DataFrame:
 
 
 def canonical_lines(text: Column) -> Column:
-    """Lower-case words in their standard spelling, without punctuation, list marks and copyright lines.
+    """Lower-case words in their standard spelling, without punctuation, list marks and copyright statements.
 
-    Line breaks stay, and every word has a space on either side.
+    Line breaks stay, what follows a statement starts a new line, and every word has a space on either side.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, f"{LINE_START}({COPYRIGHT_LINE}{RESERVATION}|{LIST_MARK})", "")
+    text = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_STATEMENT, "\n$1\n"), LIST_MARK, "")
     text = F.replace(F.replace(text, F.lit("&"), F.lit(" and ")), F.lit("\n"), F.lit(" \n "))
     return _respelled(F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"[^\p{L}\p{N}\n]+", " "))
 
 
 def _as_one_line(lines: Column) -> Column:
     """Canonical lines as one text. A variant of two words may have been broken over two of them."""
-    return _respelled(F.regexp_replace(lines, "\n[ \n]*", ""), min_words=2)
+    joined = _respelled(F.regexp_replace(lines, "\n[ \n]*", ""), min_words=2)
+    return F.regexp_replace(joined, LEADING_RESERVATION, "$1")
 
 
 def _respelled(text: Column, min_words: int = 1) -> Column:

@@ -1,5 +1,8 @@
 """Licence lookups by canonical digest. The copyright holders and the house licence are made up."""
 
+import hashlib
+import random
+import re
 import textwrap
 from importlib.resources import files
 from pathlib import Path
@@ -36,6 +39,11 @@ def test_form_does_not_matter_but_wording_does(spark, tmp_path):
         "// SPDX-License-Identifier: MPL-2.0\nx = 1\nAll rights reserved.": ([ALL_RIGHTS_RESERVED, "MPL-2.0"], False),
         "Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], True),
         "It was never released under the MIT License.": ([], False),
+        f"Copyright (c) 2020 A. {' '.join(MIT.split())}": (["MIT"], True),
+        f"The MIT License (MIT)\n\nCopyright Example Authors\n\n{MIT}": (["MIT"], True),
+        "© 2021 A. Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], True),
+        "Copyright 2020 A. All rights reserved.": ([ALL_RIGHTS_RESERVED], True),
+        f"{prose(2, 9)} © Example. All rights reserved. License: ISC": (["ISC", ALL_RIGHTS_RESERVED], False),
         "Copyright 2020 Example": ([], False),
         "": ([], False),
         None: ([], False),
@@ -44,6 +52,37 @@ def test_form_does_not_matter_but_wording_does(spark, tmp_path):
     assert [row[1:3] for row in rows_of(found)] == list(expected.values())
 
 
+def plain_digest(terms: str) -> str:
+    words = re.findall(r"[^\W_]+", terms.lower())
+    return hashlib.sha256(f" {' '.join(words)} ".encode()).hexdigest()
+
+
+def test_generated_variants_have_the_digest_of_their_title_and_terms(spark):
+    chance, rows, expected = random.Random(0), [], []
+    marks = ["Copyright (c) 2020", "Copyright 1999-2004,", "© 2021", "(C) 2003", "Copyright ©", "Copyright (c)"]
+    holders = ["A.", "Ada Q. Example", "Example, Inc. and others.", "The Example Authors.", "Bo <bo@example.com>"]
+    bodies = {MIT: ["MIT"], "Permission is given to read this once.": [], "Use it while it lasts.": []}
+    for number in range(300):
+        terms, title = chance.choice(list(bodies)), chance.choice(["", "MIT License", "The MIT License (MIT)"])
+        statements = [
+            f"{chance.choice(marks)} {chance.choice(holders)}{chance.choice(['', ' All rights reserved.'])}"
+            for _ in range(chance.randrange(3))
+        ]
+        body = textwrap.fill(terms, chance.choice([chance.randint(25, 90), 10**6]), break_on_hyphens=False)
+        text = chance.choice(["\n", "\r\n\r\n", " ", "\n# "]).join([title, *statements, body])
+        rows.append((number, chance.choice([str, str.upper, str.lower])(text)))
+        reserved = [ALL_RIGHTS_RESERVED] if "reserved" in text else []
+        expected.append((number, bodies[terms] or reserved, plain_digest(f"{title} {terms}")))
+    found = scan_licenses(documents(spark, rows), built_in_licenses(spark))
+    assert rows_of(found, "doc_id", "licenses", "digest") == expected
+
+
+def test_a_long_line_keeps_all_that_follows_its_copyright_statement(spark):
+    terms = " ".join(f"term{number}" for number in range(50_000))
+    found = scan_licenses(documents(spark, [(1, f"Copyright 2020 Example. {terms}")]), built_in_licenses(spark))
+    assert rows_of(found, "digest") == [(plain_digest(terms),)]
+
+
 def test_a_folder_adds_licences(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("Copyright <year> <owner>\n\nUse it, whilst\nit lasts.")
     source = write_corpus(tmp_path / "corpus", documents=[(1, "(c) 2024 Example\nUSE IT WHILE IT LASTS")])
