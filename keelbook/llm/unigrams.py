@@ -9,7 +9,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.llm.arrays import list_array, list_sums
+from keelbook.llm.arrays import is_among, list_array, list_sums
 from keelbook.llm.frames import packed_columns, per_text, struct_array
 from keelbook.llm.language_model import UNSEEN_COUNT, WordCounts, framed_tokens
 from keelbook.operators.relational import lookup
@@ -48,9 +48,8 @@ def _frequent_part(frequent: Broadcast, texts: pa.Array) -> pa.Array:
     framed = framed_tokens(texts)
     tokens, offsets = framed.hashes[framed.positions() > 0].view(np.int64), framed.offsets - np.arange(len(texts) + 1)
     distinct, entries = np.unique(tokens, return_inverse=True)
-    _, own, listed = np.intersect1d(distinct, grams, assume_unique=True, return_indices=True)
-    found = np.zeros(len(distinct))
-    found[own] = counts[listed]
+    found, is_listed = np.zeros(len(distinct)), is_among(distinct, grams)
+    found[is_listed] = counts[np.searchsorted(grams, distinct[is_listed])]
     rare = np.flatnonzero(found[entries] == 0)
     return struct_array(
         {
