@@ -15,7 +15,7 @@ from keelbook.llm.quality import drop_poor_quality, fit_quality
 from keelbook.llm.simhash import drop_near_duplicates
 from keelbook.llm.substrings import drop_repeated_passages
 from keelbook.llm.tokenization import encode
-from keelbook.sources.scratch import Scratch, materialize
+from keelbook.sources.scratch import Scratch, materialize, without_leftovers
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,10 +57,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus in `sf_dir`. Each result is written to the shared folder and read again."""
+    """Apply the stages to the corpus in `sf_dir`. Each result is written to the shared folder and read again.
+
+    Only the last one stays there.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
-            docs = scratch.save(stage(spark, docs, sf_dir), long_texts=True)
+            with without_leftovers(spark):
+                docs = scratch.save(stage(spark, docs, sf_dir), long_texts=True)
         return materialize(last_stage(spark, docs, sf_dir), long_texts=True)

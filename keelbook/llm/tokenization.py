@@ -21,7 +21,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `token_ids`, the pieces of `text` after a leading space, `n_tokens`, and whether the text `decodes_back`.
 
     A null or empty text has no pieces. Characters without a piece are spelled in byte pieces. So is the
-    character that SentencePiece writes for a space, which that library would turn into one.
+    character that SentencePiece writes for a space, which that library would turn into one. Of equally
+    probable segmentations, that with the longest last piece wins, and so on towards the start.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
 

@@ -1,13 +1,17 @@
 """Document statistics, the beta prior and host verdicts."""
 
+import random
+import statistics
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from keelbook.llm import jobs
 from keelbook.llm.host_rules import MAX_PRIOR_STRENGTH, BetaPrior, fit_prior, judge_by_host, text_statistics
 from keelbook.llm.plain_sql import HOST_RULES_SQL
-from tests.llm.support import assert_matches_corpus_sql, final_plan, prose
-from tests.support import rows_of, sample_folder, tuples_frame
+from tests.llm.support import assert_matches_corpus_sql, final_plan, prose, words_of
+from tests.support import assert_same_rows, rows_of, sample_folder, tuples_frame
 
 DOCUMENTS = "doc_id bigint, text string, source string"
 
@@ -61,6 +65,38 @@ def test_hosts_that_show_no_spread_get_the_strongest_prior(spark, hosts, mean):
     assert fit_prior(counts) == BetaPrior(mean, MAX_PRIOR_STRENGTH)
 
 
+def plain_failures(text: str | None) -> tuple[bool, bool]:
+    """Whether a text fails a hard rule, and whether it fails any."""
+    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    uses, letters = Counter(windows), len("".join(words))
+    repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
+    hard = len(words) < 10 or len(repeated) > len(words) / 5
+    many_symbols = sum(character in "#*$%&|<>" for character in text or "") > len(words) / 10
+    repeated_lines = 10 * (len(lines) - len(set(lines))) > 3 * len(lines)
+    return hard, hard or many_symbols or repeated_lines or not 3 * len(words) <= letters <= 10 * len(words)
+
+
+def test_verdicts_and_rates_equal_a_plain_version_with_its_own_prior(spark):
+    chance, rows = random.Random(0), []
+    poor = [None, "too short", f"{prose(1, 8)} " * 3, f"{prose(2, 20)} # # #", "a b c d e f g h i j k"]
+    poor.append(prose(3, 40) + "\nx" * 3)
+    for host in range(25):
+        rate = chance.betavariate(1, 2)
+        texts = (chance.choice(poor) if chance.random() < rate else prose(n, 30) for n in range(chance.randint(1, 40)))
+        rows += [(1000 * host + number, text, f"host{host}") for number, text in enumerate(texts)]
+
+    sizes, failed = Counter(row[2] for row in rows), Counter(host for _, text, host in rows if plain_failures(text)[1])
+    rates, noise = [failed[host] / sizes[host] for host in sizes], statistics.mean(1 / n for n in sizes.values())
+    mean = statistics.mean(rates)
+    strength = max((1 - noise) / (statistics.variance(rates) / (mean * (1 - mean)) - noise) - 1, 2)
+    shrunk = {host: (failed[host] + mean * strength) / (sizes[host] + strength) for host in sizes}
+    expected = [(key, shrunk[host], shrunk[host] <= 0.5 and not plain_failures(text)[0]) for key, text, host in rows]
+    judged = judge_by_host(tuples_frame(spark, rows, DOCUMENTS))
+    assert_same_rows(rows_of(judged, "doc_id", "host_failure_rate", "kept"), expected)
+    assert min(shrunk.values()) < 0.5 < max(shrunk.values())
+
+
 def test_the_job_matches_its_sql(spark):
     source = sample_folder("sf0.01")
     assert_matches_corpus_sql(jobs.apply_host_rules(spark, source), HOST_RULES_SQL, source)

@@ -98,6 +98,8 @@ def test_every_row_gets_one_result(spark, source, docs, name):
     assert len({column.lower() for column in result.columns}) == len(result.columns)
     found = result.toArrow()
     assert sorted(found["doc_id"].to_pylist(), key=str) == sorted((row[0] for row in rows_of(docs, "doc_id")), key=str)
+    one_id = [row for row in found.to_pylist() if row["doc_id"] == 1]
+    assert not one_id or any(one_id.count(row) > 1 for row in one_id), "the repeated row got two different results"
     if "score" in result.columns:
         assert all(-float("inf") < score <= 1 for score in found["score"].to_pylist())
 

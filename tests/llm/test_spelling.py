@@ -72,7 +72,8 @@ def test_a_shared_half_does_not_crowd_one_bucket(spark):
 
 
 def test_words_are_runs_of_latin_letters_and_every_row_counts(spark):
-    texts = [None, "", "Éclair ÉCLAIR, éclair×2 señor's", "naïveĀnaïve 😀TOKEN7token_Token", "x" * 300_000, "\x00ÿÀÿÀÿ"] * 2
+    texts = [None, "", "Éclair ÉCLAIR, éclair×2 señor's", "naïveĀnaïve 😀TOKEN7token_Token", "\x00ÿÀÿÀÿ"]
+    texts = [*texts, "x" * 300_000] * 2
     lowered = (re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "") for text in texts)
     counts = Counter(word for text in lowered for word in re.findall("[a-zÀ-ÿ]{5,}", text))
     docs = documents(spark, ((None, text) for text in texts)).withColumns({"word": F.lit(1), "n": F.lit("own")})

@@ -64,6 +64,12 @@ def test_a_byte_pair_vocabulary_gives_the_ids_of_the_library(segmenter, library,
     assert encoded.to_pylist() == [library.encode(text) for text in texts]
 
 
+def test_of_equally_probable_segmentations_the_longest_last_piece_wins_also_in_a_long_word():
+    pieces, scores = [*BYTES, "a", "aa", "aaa"], [0.0] * 256 + [-1.0, -2.0, -3.0]
+    encoded = Segmenter(build_vocabulary(pieces, scores, byte_pairs=False)).encode(pa.array(["a" * 5, "a" * 9001]))
+    assert [[pieces[piece] for piece in ids] for ids in encoded.to_pylist()] == [["aa", "aaa"], ["a"] + ["aaa"] * 3000]
+
+
 def test_runs_of_one_character_are_merged_from_the_left(segmenter, library):
     texts = [character * length + "x" for character in " -=a" for length in range(70)]
     assert segmenter.encode(pa.array([f" {text}" for text in texts])).to_pylist() == library.encode(texts)

@@ -67,7 +67,7 @@ def test_many_trees_and_query_blocks_give_the_same_matches_with_a_third_of_copie
 
 
 def test_awkward_vectors(spark, tmp_path):
-    usable = {0: [0.5, -0.0001], 100: [], 200: [0.0, 0.0], 1: [0.5], 2: [0.5, 0.0, 7.0], -100: [3e9, 3e9], 3: [4e9, 1.0]}
+    usable = {0: [0.5, -0.0001], 100: [], 200: [0.0, 0.0], 1: [0.5], 2: [0.5, 0.0, 7.0], -100: [3e9, 3e9], 3: [4e9, 1]}
     unusable = [(300, None), (400, [1.0, None]), (500, [float("nan")]), (4, [float("-inf")]), (None, [1.0])]
     source = write_corpus(tmp_path, embeddings=[*usable.items(), *unusable, (0, [0.5, -0.0001]), (2, [0.25])])
     vectors = {key: [int(np.floor(1024 * float(np.float32(x)))) for x in row] for key, row in usable.items()}
