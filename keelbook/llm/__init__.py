@@ -4,7 +4,8 @@ Documents are DataFrames with an integer `doc_id` and a `text`. These rules hold
 
 - A null text counts as an empty one. Texts are always processed whole, however long.
 - Every input row gets its result, also if its id is null or repeated. Rows that agree in id and text are
-  one document and get the same result. A null id comes after all others.
+  one document and get the same result. A null id comes after all others. In counts of words and phrases,
+  every row counts.
 - An empty table gives an empty result.
 - Further columns may have any name. One that is named like a result column gives way to it.
 """
