@@ -74,7 +74,9 @@ def merge_table(
 
     def change(target: FileTable) -> FileTable:
         with _usable_objects(files, spec, output) as objects, Scratch(spark) as scratch:
-            return merge_into(target, scratch.save(offered_rows(objects, spec)), warranted(options, objects))
+            # A sync reads its source twice, once of them only for a summary. An upsert reads it more often.
+            offered = offered_rows(objects, spec)
+            return merge_into(target, offered if cleanup else scratch.save(offered), warranted(options, objects))
 
     database = Database(output, source)
     merged = database.stage(spec, change)
