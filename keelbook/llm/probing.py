@@ -17,15 +17,7 @@ from pyspark.sql.types import StructType
 
 from keelbook.llm.arrays import flat_lists, list_array, offsets_of
 from keelbook.llm.bloom import join_shards, probe_levels, shards_of
-from keelbook.llm.frames import (
-    chunks,
-    map_chunks,
-    original_columns,
-    packed_columns,
-    per_text,
-    struct_array,
-    with_fields,
-)
+from keelbook.llm.frames import chunks, map_chunks, original_columns, packed_columns, per_text
 from keelbook.sources.scratch import materialize
 
 BLOCK_BYTES = 3 << 20
@@ -90,9 +82,10 @@ def _score_by_broadcast(docs: DataFrame, stored: StoredFilter, scorer: Scorer) -
     shared = docs.sparkSession.sparkContext.broadcast(joined)
 
     def scores(texts: pa.Array) -> pa.Array:
-        return struct_array({"score": scorer(texts, partial(probe_levels, *shared.value))})
+        return pa.array(scorer(texts, partial(probe_levels, *shared.value)))
 
-    return with_fields(docs, per_text(scores, "score double"), ["score"])
+    # As a plain column, the score shares its Python worker with any other that is made from the text.
+    return docs.drop("score").withColumn("score", per_text(scores, "double"))
 
 
 def _score_at_slabs(docs: DataFrame, shards: DataFrame, slabs: Slabs, scorer: Scorer) -> DataFrame:

@@ -31,8 +31,9 @@ def score_unigrams(docs: DataFrame, words: WordCounts, max_frequent_words: int =
     frequent = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in listed.columns])
     partly = per_text(partial(_frequent_part, frequent), "n_tokens long, log_counts double, rare array<long>")
     # The row numbers are used only once they are written, so a retried task cannot change them.
-    numbered = docs.select(*packed_columns(docs.drop(*RESULTS)), F.monotonically_increasing_id().alias("number"))
-    texts = materialize(numbered.select("number", "row", F.inline(F.array(partly))))
+    number = F.monotonically_increasing_id().alias("number")
+    numbered = docs.select(*packed_columns(docs.drop(*RESULTS)), number, partly.alias("partly"))
+    texts = materialize(numbered.drop("text")).select("number", "row", "partly.*")
 
     known = lookup(texts.select("number", F.explode("rare").alias("gram")), words.table, ["gram"], "inner")
     gain = F.sum(F.log10(F.col("count") / UNSEEN_COUNT + 1)).alias("gain")

@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from keelbook.llm import bloom, jobs, language_model, probing
+from keelbook.llm import bloom, jobs, language_model, probing, unigrams
 from keelbook.llm.language_model import count_words, fit_ngrams, score_ngrams
 from keelbook.llm.unigrams import score_unigrams
 from tests.llm.support import documents, final_plan, prose, words_of
@@ -95,6 +95,15 @@ def test_unigram_scores_are_exact_however_many_counts_are_broadcast(spark, max_f
     assert_same_rows(rows_of(scored), [(doc_id, *unigram_row(text, counts)) for doc_id, text in UNSEEN])
 
 
+def test_both_scores_of_a_text_come_from_one_python_worker(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(unigrams, "materialize", lambda rows: plans.append(final_plan(rows)) or rows)
+    docs = documents(spark, UNSEEN)
+    words = count_words(docs)
+    score_unigrams(score_ngrams(docs, fit_ngrams(docs, words)), words)
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1]
+
+
 def test_the_job_has_an_exact_baseline_and_beats_it_on_held_out_documents(spark):
     source = sample_folder("sf0.01")
     texts = {row["doc_id"]: row["text"] for row in stored_rows(source, "documents")}
