@@ -118,12 +118,15 @@ def classify_quality(spark: SparkSession, source: str, threshold: float = qualit
     return _predictions(quality.score_quality(docs, model), threshold)
 
 
-def score_language_model(spark: SparkSession, source: str, order: int = 2) -> DataFrame:
-    """Count the n-grams of the documents that are not held out, and score all documents beside a unigram baseline."""
+def score_language_model(spark: SparkSession, source: str, order: int = 2, weight: float | None = None) -> DataFrame:
+    """Count the n-grams of the documents that are not held out, and score all documents beside a unigram baseline.
+
+    The higher the `weight`, the less a rare n-gram counts. By default it is fitted to the counted documents.
+    """
     docs = read_texts(spark, source)
     training = docs.where(~held_out(LANGUAGE_MODEL_FOLD))
     words = count_words(training)
-    scored = score_unigrams(score_ngrams(docs, fit_ngrams(training, words, order)), words)
+    scored = score_unigrams(score_ngrams(docs, fit_ngrams(training, words, order, weight)), words)
     train_tokens = F.lit(words.tokens).cast("long").alias("train_tokens")
     return scored.select(
         "doc_id", held_out(LANGUAGE_MODEL_FOLD), "n_tokens", "n_known", train_tokens, "base_score", "score"

@@ -19,6 +19,7 @@ from keelbook.errors import DeclarationError
 from keelbook.llm.arrays import list_sums, offsets_of, positions_in, scramble
 from keelbook.llm.bloom import build_shard, expected_counts
 from keelbook.llm.frames import map_chunks, materialize_and_release, text_column
+from keelbook.llm.prior_weight import Bands, passage_sketch
 from keelbook.llm.probing import Scorer, StoredFilter, add_scores
 from keelbook.llm.words import Tokens, tokenize
 
@@ -33,11 +34,18 @@ COUNTING_CHUNK_BYTES = 6 << 20
 
 @dataclass(frozen=True)
 class WordCounts:
-    """The exact `count` of each token, as a table by its hash `gram`, with their sum and their number."""
+    """The exact `count` of each token, as a table by its hash `gram`, and their summary in `bands`."""
 
     table: DataFrame
-    tokens: int
-    distinct: int
+    bands: Bands
+
+    @property
+    def tokens(self) -> int:
+        return int(self.bands.tokens.sum())
+
+    @property
+    def distinct(self) -> int:
+        return int(self.bands.words.sum())
 
     @property
     def smoothed_total(self) -> float:
@@ -77,21 +85,29 @@ class NgramModel:
 
 def count_words(docs: DataFrame) -> WordCounts:
     """Count the tokens of all rows, repeated ones included. A null or empty text has its end token."""
-    table = materialize_and_release(_count_per_chunk(docs, 1, 1).groupBy("gram").agg(F.sum("count").alias("count")))
-    return WordCounts(table, *table.selectExpr("coalesce(sum(count), 0)", "count(*)").first())
+    texts = docs.select(text_column())
+    per_chunk = map_chunks(texts, _words_and_sketch, "gram long, count long, passage long", COUNTING_CHUNK_BYTES)
+    counted = materialize_and_release(per_chunk.groupBy("gram", "passage").agg(F.sum("count").alias("count")))
+    table = counted.where("passage IS NULL").drop("passage")
+    return WordCounts(table, Bands.of(table, counted.where("passage IS NOT NULL")))
+
 
+def fit_ngrams(docs: DataFrame, words: WordCounts, order: int = 2, weight: float | None = None) -> NgramModel:
+    """Put all n-grams of `docs` up to `order` into a filter. `words` is `count_words(docs)`.
 
-def fit_ngrams(docs: DataFrame, words: WordCounts, order: int = 2, weight: float = 1000.0) -> NgramModel:
-    """Put all n-grams of `docs` up to `order` into a filter. `words` is `count_words(docs)`."""
-    if order < 2 or weight <= 0:
+    Unless it is given, the `weight` of the prior is fitted to the word pairs of all these documents.
+    """
+    if order < 2 or (weight is not None and weight <= 0):
         raise DeclarationError("the order must be at least 2, and the weight of the prior above 0")
     shard_count = (words.distinct + (order - 1) * words.tokens) // NGRAMS_PER_SHARD + 1
-    grams = _count_per_chunk(docs, 2, order).union(words.table).withColumn("shard", F.pmod("gram", F.lit(shard_count)))
+    grams = _count_per_chunk(docs, order).union(words.table).withColumn("shard", F.pmod("gram", F.lit(shard_count)))
     # One shuffle serves both groupings. It carries a frequent n-gram once per chunk of text.
     counts = grams.repartition("shard").groupBy("shard", "gram").agg(F.sum("count").alias("count"))
-    shards = counts.groupBy("shard").applyInArrow(_shard_row, "shard long, size long, words binary")
-    smoothing = Smoothing(order, weight, words.smoothed_total)
-    return NgramModel(StoredFilter(materialize_and_release(shards, long_texts=True), shard_count), smoothing)
+    shards = counts.groupBy("shard").applyInArrow(_shard_row, "shard long, keys long, size long, words binary")
+    stored = StoredFilter(materialize_and_release(shards, long_texts=True), shard_count)
+    if weight is None:
+        weight = words.bands.fit_weight(_distinct_pairs(docs, words, order, stored))
+    return NgramModel(stored, Smoothing(order, weight, words.smoothed_total))
 
 
 def score_ngrams(docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -126,18 +142,36 @@ def _ngrams_by_text(order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray
     return ngrams(tokens, order), tokens.offsets
 
 
-def _count_per_chunk(docs: DataFrame, lowest: int, highest: int) -> DataFrame:
-    """The `count` of each `gram` of these orders, within each chunk of text."""
+def _words_and_sketch(chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """A row per word with its `count`, and a row per sketched `passage`, so that the texts are read only once."""
+    tokens = framed_tokens(chunk["text"])
+    grams, counts = np.unique_counts(tokens.hashes[tokens.positions() > 0].view(np.int64))
+    passages, endings = passage_sketch(tokens)
+    words = pa.record_batch({"gram": grams, "count": counts, "passage": pa.nulls(len(grams), pa.int64())})
+    sketch = pa.record_batch({"gram": endings, "count": pa.nulls(len(endings), pa.int64()), "passage": passages})
+    return pa.concat_batches([words, sketch])
+
+
+def _count_per_chunk(docs: DataFrame, order: int) -> DataFrame:
+    """The `count` of each `gram` of 2 to `order` tokens, within each chunk of text."""
 
     def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
         tokens = framed_tokens(chunk["text"])
-        grams, positions = ngrams(tokens, highest), tokens.positions()
-        found = [grams[:, history][positions >= max(history, 1)] for history in range(lowest - 1, highest)]
+        grams, positions = ngrams(tokens, order), tokens.positions()
+        found = [grams[:, history][positions >= history] for history in range(1, order)]
         return pa.record_batch(list(np.unique_counts(np.concatenate(found).view(np.int64))), ["gram", "count"])
 
     return map_chunks(docs.select(text_column()), count, "gram long, count long", COUNTING_CHUNK_BYTES)
 
 
+def _distinct_pairs(docs: DataFrame, words: WordCounts, order: int, stored: StoredFilter) -> int:
+    """A filter of order 2 holds only words and pairs, so its number of keys spares a pass over the texts."""
+    if order == 2:
+        return stored.shards.selectExpr("coalesce(sum(keys), 0)").first()[0] - words.distinct
+    return _count_per_chunk(docs, 2).select("gram").distinct().count()
+
+
 def _shard_row(counts: pa.Table) -> pa.Table:
     words = build_shard(counts["gram"].to_numpy().view(np.uint64), counts["count"].to_numpy())
-    return pa.table({"shard": counts["shard"][:1], "size": [len(words)], "words": [words.tobytes()]})
+    row = {"shard": counts["shard"][0].as_py(), "keys": len(counts), "size": len(words), "words": words.tobytes()}
+    return pa.Table.from_pylist([row])

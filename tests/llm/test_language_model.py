@@ -1,14 +1,17 @@
 """The log-frequency Bloom filter, and the scores against models with exact counts."""
 
+import random
 import zlib
-from collections import Counter
-from math import log10
+from collections import Counter, defaultdict
+from itertools import pairwise
+from math import floor, log2, log10
 
 import numpy as np
 import pytest
 
 from keelbook.llm import bloom, jobs, language_model, probing, unigrams
 from keelbook.llm.language_model import count_words, fit_ngrams, score_ngrams
+from keelbook.llm.prior_weight import CANDIDATE_WEIGHTS, Bands
 from keelbook.llm.unigrams import score_unigrams
 from tests.llm.support import documents, final_plan, prose, words_of
 from tests.support import assert_same_rows, rows_of, sample_folder, stored_rows
@@ -43,6 +46,53 @@ def ngram_score(text: str | None, order: int, weight: float) -> float:
     return score
 
 
+def text_drawn_under(weight: float) -> str:
+    """Made-up words, each either drawn afresh or repeated from those that followed its predecessor before."""
+    chance, followers, words = random.Random(weight), defaultdict(list), ["w0"]
+    for _ in range(100_000):
+        earlier = followers[words[-1]]
+        is_fresh = chance.random() < weight / (weight + len(earlier))
+        earlier.append(f"w{int(1000 * chance.random() ** 2)}" if is_fresh else chance.choice(earlier))
+        words.append(earlier[-1])
+    return " ".join(words)
+
+
+def fitted_weight(spark, texts: list[str | None], order: int = 2) -> float:
+    training = documents(spark, enumerate(texts))
+    return fit_ngrams(training, count_words(training), order).smoothing.weight
+
+
+@pytest.mark.parametrize("weight", [20, 300])
+def test_the_fit_finds_the_weight_under_which_a_text_was_drawn(spark, weight):
+    assert fitted_weight(spark, [text_drawn_under(weight)]) == pytest.approx(weight, rel=0.15)
+
+
+def test_copies_and_near_copies_leave_the_weight_alone(spark):
+    text = text_drawn_under(50)
+    assert fitted_weight(spark, [text, f"again {text}", *[text[:2000]] * 200]) == pytest.approx(50, rel=0.15)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_the_fit_from_bands_and_shards_is_that_from_plain_counts(spark, order):
+    text = text_drawn_under(20)[:20_000]
+    texts = [None, "The end", "the END", text, text[:500]]
+    framed = [(END, *tokens_of(text)) for text in texts]
+    counts = Counter(token for tokens in framed for token in tokens[1:])
+    passages = {tokens[:end][-8:] for tokens in framed for end in range(2, len(tokens) + 1)}
+    words, tokens, ended = (
+        Counter(floor(4 * log2(counts[word])) for word in listed)
+        for listed in (counts, counts.elements(), (passage[-1] for passage in passages))
+    )
+    bands = Bands(*(np.array([tally[band] for band in words]) for tally in (words, tokens, ended)))
+    expected = bands.fit_weight(len({pair for tokens in framed for pair in pairwise(tokens)}))
+    assert 10 < expected < 40 and fitted_weight(spark, texts, order) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""], ["a b"] * 50])
+def test_a_corpus_that_says_nothing_about_the_weight_still_gets_one(spark, texts):
+    assert 1 <= round(fitted_weight(spark, texts)) <= CANDIDATE_WEIGHTS[-1]
+
+
 def test_the_filter_never_gives_too_low_a_level_and_seldom_too_high():
     chance = np.random.default_rng(0)
     stored, absent = chance.integers(0, 2**64, (2, 50_000), np.uint64)
