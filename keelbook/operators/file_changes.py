@@ -17,9 +17,6 @@ from keelbook.sources.scratch import Scratch
 
 AS_INSERTED = f"'INSERT' AS {ACTION}"
 
-# A table is bucketed anew once it calls for this many times its number of buckets.
-OUTGROWN = 4
-
 
 def merge_into(table: FileTable, source: DataFrame, options: MergeOptions = MergeOptions()) -> FileTable:
     """The table that `merge` gives, sharing its unchanged files with the old one.
@@ -95,8 +92,10 @@ def _sync_buckets(table: FileTable, source: DataFrame, options: MergeOptions) ->
         merged = merge(target, into_buckets(offered, spec, count), spec, options, bucketed_by=bucket_columns(spec))
         return table.rewritten_buckets(files, merged.table, count, source_rows // count)
 
-    wanted = table.file_count(source_rows)
-    if wanted >= OUTGROWN * buckets:
+    # A bucket is one task of the join, which also has to take the rows that the sync deletes.
+    joined_rows = max(source_rows, table.manifest.rows)
+    if not table.has_buckets_for(joined_rows):
+        wanted = table.file_count(joined_rows)
         return synced(table.files, into_buckets(table.read(table.files), spec, wanted), source, wanted)
     if not differing:
         return table

@@ -31,6 +31,9 @@ FILE_SQL = f"_metadata.file_path AS {FILE}"
 SINGLE_FILE_BYTES = 128 << 10
 MAX_FILES = 1 << 16
 
+# A table gives its buckets up once it calls for this many times their number.
+OUTGROWN = 4
+
 # Until a table has more rows than this, its own say little about their size.
 TYPICAL_ROWS, TYPICAL_ROW_BYTES = 1000, 100
 
@@ -124,18 +127,27 @@ class FileTable:
         row_bytes = (self.manifest.size + TYPICAL_ROWS * TYPICAL_ROW_BYTES) / (self.manifest.rows + TYPICAL_ROWS)
         return files_for(int(rows * row_bytes))
 
+    def has_buckets_for(self, rows: int) -> bool:
+        """Whether the table is bucketed, and finely enough for one task per bucket to cope with so many rows."""
+        return self.file_count(rows) < OUTGROWN * self.manifest.buckets
+
     def rewritten(self, replaced: Sequence[DataFile], rows: DataFrame, growth: int = 0) -> FileTable:
-        """The table with `rows`, which have an `ACTION`, in place of some files. They hold about `growth` more."""
-        expected = sum(file.rows for file in replaced) + growth
+        """The table with `rows`, which have an `ACTION`, in place of some files. They hold about `growth` more.
+
+        A table that outgrows its buckets keeps its other files, and is without buckets until the next sync.
+        """
+        expected, total = sum(file.rows for file in replaced) + growth, max(self.manifest.rows + growth, 1)
         if not (replaced or expected):
             return self
-        if buckets := self.manifest.buckets:
+        if self.has_buckets_for(total):
+            buckets = self.manifest.buckets
             rows_per_file = max((file.rows for file in replaced), default=0) + max(growth, 0) // buckets
             return self.rewritten_buckets(replaced, into_buckets(rows, self.spec, buckets), buckets, rows_per_file)
-        total, folder = max(self.manifest.rows + growth, 1), OwnLocation(self.home, self.spec.name)
+        folder = OwnLocation(self.home, self.spec.name)
         files = max(round(self.file_count(total) * expected / total), 1)
         write_sorted(self.spec.derive(rows, ACTION), self.spec, folder, files, expected // files)
-        return self._swapped(replaced, folder, buckets=0)
+        table = self._swapped(replaced, folder, buckets=0)
+        return replace(table, manifest=table.manifest.without_buckets())
 
     def rewritten_buckets(
         self, replaced: Sequence[DataFile], rows: DataFrame, buckets: int, rows_per_file: int

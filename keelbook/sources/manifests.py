@@ -76,6 +76,10 @@ class Manifest:
         """The same table as the starting point of another change."""
         return replace(self, files=tuple(replace(file, inserted=0, updated=0) for file in self.files), deleted=0)
 
+    def without_buckets(self) -> Manifest:
+        """The same files, known only by their key ranges."""
+        return replace(self, files=tuple(replace(file, bucket=None, digest=0) for file in self.files), buckets=0)
+
     def having_used(self, *ids: int | None) -> Manifest:
         return replace(self, last_id=highest(self.last_id, *ids))
 

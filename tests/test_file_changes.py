@@ -2,12 +2,13 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from keelbook.catalog import ColumnSpec, TableSpec
-from keelbook.operators.file_changes import merge_into
+from keelbook.operators.file_changes import append, merge_into
 from keelbook.operators.merge import MergeOptions, merge
 from keelbook.sources import file_tables
 from keelbook.sources.file_tables import FileTable
@@ -101,6 +102,24 @@ def test_a_table_that_outgrows_its_buckets_gets_more(spark, stored):
     assert (small.manifest.buckets, large.manifest.buckets, large.manifest.rows) == (1, 8, 800)
 
 
+def test_a_small_snapshot_does_not_gather_a_large_table_in_one_task(spark, stored):
+    table = stored(ITEMS, [item(number) for number in range(800)])
+    synced = merge_into(table, frame(spark, ITEMS, [item(1)]))
+    assert (synced.manifest.buckets, synced.manifest.rows, synced.manifest.deleted) == (8, 1, 799)
+
+
+@pytest.mark.parametrize("add", [append, partial(merge_into, options=UPSERT)], ids=["append", "upsert"])
+def test_many_new_rows_are_not_squeezed_into_the_few_buckets_of_a_small_table(spark, stored, add):
+    rows = [item(number) for number in range(800)]
+    small = merge_into(stored(ITEMS, []), frame(spark, ITEMS, rows[:1]))
+    grown = add(small, frame(spark, ITEMS, rows[1:]))
+    assert grown.files[0].uri == small.files[0].uri and max(file.rows for file in grown.files) < 200
+    assert rows_of(grown.read(grown.files)) == rows_of(frame(spark, ITEMS, rows))
+    assert grown.files_that_may_hold(frame(spark, ITEMS, rows[:1])) == [grown.files[0]]
+    synced = merge_into(grown, frame(spark, ITEMS, rows[1:]))
+    assert (synced.manifest.buckets, synced.manifest.rows) == (8, 799)
+
+
 @pytest.mark.parametrize("key", KEYS)
 def test_any_series_of_merges_equals_full_merges(spark, stored, key):
     spec, chance = KEYS[key], random.Random(key)
