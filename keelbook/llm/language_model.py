@@ -5,6 +5,7 @@ text's first word as its context. Each order is smoothed with the one below it a
 `p(w | h) = (count(h w) + weight * p(w | shorter h)) / (count(h) + weight)`, down to add-one-half unigrams.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.errors import DeclarationError
-from keelbook.llm.arrays import list_sums, offsets_of, positions_in, scramble
-from keelbook.llm.bloom import build_shard, expected_counts
+from keelbook.llm.arrays import flat_lists, list_array, list_sums, offsets_of, positions_in, scramble
+from keelbook.llm.bloom import build_shard, expected_counts, shards_of
 from keelbook.llm.frames import map_chunks, materialize_and_release, text_column
 from keelbook.llm.prior_weight import Bands, passage_sketch
 from keelbook.llm.probing import Scorer, StoredFilter, add_scores
@@ -29,7 +30,6 @@ UNSEEN_COUNT = 0.5
 
 NGRAMS_PER_SHARD = 1 << 16
 MAX_BROADCAST_BYTES = 256 << 20
-COUNTING_CHUNK_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -86,7 +86,7 @@ class NgramModel:
 def count_words(docs: DataFrame) -> WordCounts:
     """Count the tokens of all rows, repeated ones included. A null or empty text has its end token."""
     texts = docs.select(text_column())
-    per_chunk = map_chunks(texts, _words_and_sketch, "gram long, count long, passage long", COUNTING_CHUNK_BYTES)
+    per_chunk = map_chunks(texts, _words_and_sketch, "gram long, count long, passage long")
     counted = materialize_and_release(per_chunk.groupBy("gram", "passage").agg(F.sum("count").alias("count")))
     table = counted.where("passage IS NULL").drop("passage")
     return WordCounts(table, Bands.of(table, counted.where("passage IS NOT NULL")))
@@ -99,14 +99,11 @@ def fit_ngrams(docs: DataFrame, words: WordCounts, order: int = 2, weight: float
     """
     if order < 2 or (weight is not None and weight <= 0):
         raise DeclarationError("the order must be at least 2, and the weight of the prior above 0")
-    shard_count = (words.distinct + (order - 1) * words.tokens) // NGRAMS_PER_SHARD + 1
-    grams = _count_per_chunk(docs, order).union(words.table).withColumn("shard", F.pmod("gram", F.lit(shard_count)))
-    # One shuffle serves both groupings. It carries a frequent n-gram once per chunk of text.
-    counts = grams.repartition("shard").groupBy("shard", "gram").agg(F.sum("count").alias("count"))
-    shards = counts.groupBy("shard").applyInArrow(_shard_row, "shard long, keys long, size long, words binary")
-    stored = StoredFilter(materialize_and_release(shards, long_texts=True), shard_count)
+    stored = _build_filter(docs, words, order)
     if weight is None:
-        weight = words.bands.fit_weight(_distinct_pairs(docs, words, order, stored))
+        up_to_pairs = stored if order == 2 else _build_filter(docs, words, 2)
+        (keys,) = up_to_pairs.shards.selectExpr("coalesce(sum(keys), 0)").first()
+        weight = words.bands.fit_weight(keys - words.distinct)
     return NgramModel(stored, Smoothing(order, weight, words.smoothed_total))
 
 
@@ -152,26 +149,35 @@ def _words_and_sketch(chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.concat_batches([words, sketch])
 
 
-def _count_per_chunk(docs: DataFrame, order: int) -> DataFrame:
-    """The `count` of each `gram` of 2 to `order` tokens, within each chunk of text."""
-
-    def count(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = framed_tokens(chunk["text"])
-        grams, positions = ngrams(tokens, order), tokens.positions()
-        found = [grams[:, history][positions >= history] for history in range(1, order)]
-        return pa.record_batch(list(np.unique_counts(np.concatenate(found).view(np.int64))), ["gram", "count"])
-
-    return map_chunks(docs.select(text_column()), count, "gram long, count long", COUNTING_CHUNK_BYTES)
-
-
-def _distinct_pairs(docs: DataFrame, words: WordCounts, order: int, stored: StoredFilter) -> int:
-    """A filter of order 2 holds only words and pairs, so its number of keys spares a pass over the texts."""
-    if order == 2:
-        return stored.shards.selectExpr("coalesce(sum(keys), 0)").first()[0] - words.distinct
-    return _count_per_chunk(docs, 2).select("gram").distinct().count()
+def _build_filter(docs: DataFrame, words: WordCounts, order: int) -> StoredFilter:
+    """Each chunk of text sends each shard one packed list, so a frequent n-gram travels once per chunk."""
+    shard_count = (words.distinct + (order - 1) * words.tokens) // NGRAMS_PER_SHARD + 1
+    count = partial(_counts_by_shard, order, shard_count)
+    longer = map_chunks(docs.select(text_column()), count, "shard long, grams array<long>, counts array<long>")
+    single = words.table.selectExpr(f"pmod(gram, {shard_count})", "array(gram)", "array(count)")
+    by_shard = longer.union(single).groupBy("shard")
+    shards = by_shard.applyInArrow(_shard_row, "shard long, keys long, size long, words binary")
+    return StoredFilter(materialize_and_release(shards, long_texts=True), shard_count)
 
 
-def _shard_row(counts: pa.Table) -> pa.Table:
-    words = build_shard(counts["gram"].to_numpy().view(np.uint64), counts["count"].to_numpy())
-    row = {"shard": counts["shard"][0].as_py(), "keys": len(counts), "size": len(words), "words": words.tobytes()}
-    return pa.Table.from_pylist([row])
+def _counts_by_shard(order: int, shard_count: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
+    """The distinct `grams` of 2 to `order` tokens and their `counts`, in one row per `shard`."""
+    tokens = framed_tokens(chunk["text"])
+    endings, positions = ngrams(tokens, order), tokens.positions()
+    found = [endings[:, history][positions >= history] for history in range(1, order)]
+    grams, counts = np.unique_counts(np.concatenate(found).view(np.int64))
+    homes = shards_of(grams, shard_count)
+    (shards, lengths), by_shard = np.unique_counts(homes), np.argsort(homes)
+    lists = [list_array(values[by_shard], offsets_of(lengths)) for values in (grams, counts)]
+    return pa.record_batch([shards, *lists], ["shard", "grams", "counts"])
+
+
+def _shard_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum a shard's lists batch by batch, so that only its distinct keys are ever held."""
+    keys, counts = np.zeros(0, np.int64), np.zeros(0)
+    for batch in batches:
+        shard = batch["shard"][0].as_py()
+        keys, places = np.unique(np.append(keys, flat_lists(batch["grams"])[0]), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, flat_lists(batch["counts"])[0]))
+    words = build_shard(keys.view(np.uint64), counts)
+    yield pa.record_batch({"shard": [shard], "keys": [len(keys)], "size": [len(words)], "words": [words.tobytes()]})
