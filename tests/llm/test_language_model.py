@@ -7,6 +7,7 @@ from itertools import pairwise
 from math import floor, log2, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from keelbook.llm import bloom, jobs, language_model, probing, unigrams
@@ -114,6 +115,13 @@ def test_a_roomy_filter_scores_like_quantised_exact_counts(spark, monkeypatch, o
     assert_same_rows(rows_of(scored), expected)
 
 
+def test_a_shard_sums_a_frequent_key_over_all_its_batches():
+    lists = [{"shard": [3, 3], "grams": [[-7, number], [-7]], "counts": [[2, 1], [5]]} for number in range(40)]
+    (row,) = language_model._shard_row(map(pa.record_batch, lists))
+    words = bloom.build_shard(np.array([-7, *range(40)]).view(np.uint64), np.array([280, *[1] * 40]))
+    assert row.to_pylist() == [{"shard": 3, "keys": 41, "size": len(words), "words": words.tobytes()}]
+
+
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 2)
     training, docs = documents(spark, enumerate(TRAINING[:8])), documents(spark, UNSEEN)
