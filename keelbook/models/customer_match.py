@@ -20,7 +20,7 @@ from keelbook.functions.text import fold_sql
 from keelbook.models.linear import LinearScore, fit_logistic
 from keelbook.operators.graph import connected_components
 from keelbook.operators.ordered import Total, running
-from keelbook.operators.relational import lookup, union_all
+from keelbook.operators.relational import lookup, shuffled, union_all
 from keelbook.plans.customers import with_group
 from keelbook.sources.outputs import OutputFolder
 from keelbook.sources.scratch import materialize
@@ -58,8 +58,8 @@ def candidate_pairs(customers: DataFrame, survivors: DataFrame) -> DataFrame:
         for side in ("first", "second")
     )
     return (
-        lookup(_block_mates(records), first, ["first_customer_id"], "inner")
-        .join(second, "second_customer_id")
+        lookup(_block_mates(records), shuffled(first), ["first_customer_id"], "inner")
+        .join(shuffled(second), "second_customer_id")
         .selectExpr(
             "first_customer_id",
             "second_customer_id",
@@ -117,13 +117,13 @@ def _block_mates(records: DataFrame) -> DataFrame:
     filled = filled.selectExpr("customer_id", f"{struct_sql(COMPARED)} AS cells")
     distinct = filled.groupBy("cells").agg(F.min("customer_id").alias("record"), F.count("*").alias("copies"))
     distinct = materialize(distinct)
-    owners = lookup(filled, distinct, ["cells"], "inner")
+    owners = lookup(filled, shuffled(distinct), ["cells"], "inner")
     leaders = owners.where(f"copies <= {MAX_BLOCK} OR customer_id = record").selectExpr("record", "customer_id AS own")
 
     mates = _record_mates(distinct.select("record", "cells.*"))
     mates = mates.union(distinct.where("copies > 1").selectExpr("record", "record AS mate"))
-    pairs = lookup(mates, leaders, ["record"], "inner")
-    pairs = lookup(pairs, owners.selectExpr("record AS mate", "customer_id AS other"), ["mate"], "inner")
+    pairs = lookup(mates, shuffled(leaders), ["record"], "inner")
+    pairs = lookup(pairs, shuffled(owners.selectExpr("record AS mate", "customer_id AS other")), ["mate"], "inner")
     ordered = ("least(own, other) AS first_customer_id", "greatest(own, other) AS second_customer_id")
     return pairs.where("own != other").selectExpr(*ordered).distinct()
 
@@ -137,7 +137,7 @@ def _record_mates(distinct: DataFrame) -> DataFrame:
     later = members.selectExpr("record", "block", "place", "explode(array(stretch, stretch - 1))")
     later = later.toDF("mate", "block", "mate_place", "stretch").where("stretch >= 0")
     is_near = f"mate_place - place BETWEEN int(record >= mate) AND {MAX_BLOCK}"
-    near = members.join(later, ["block", "stretch"]).where(is_near)
+    near = members.join(shuffled(later), ["block", "stretch"]).where(is_near)
     return near.selectExpr("stack(2, record, mate, mate, record)").toDF("record", "mate").distinct()
 
 
@@ -178,7 +178,7 @@ def _lined_up(families: DataFrame) -> DataFrame:
 
 def _with_size(members: DataFrame) -> DataFrame:
     members = members.where("block IS NOT NULL")
-    return lookup(members, members.groupBy("block").agg(F.count("*").alias("size")), ["block"], "inner")
+    return lookup(members, shuffled(members.groupBy("block").agg(F.count("*").alias("size"))), ["block"], "inner")
 
 
 def _comparison_sql(name: str) -> list[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.text import fold_sql
 from keelbook.operators.graph import connected_components
-from keelbook.operators.relational import lookup
+from keelbook.operators.relational import lookup, shuffled
 
 # Anything shorter is a placeholder, such as `0`.
 MIN_PHONE_DIGITS = 7
@@ -30,8 +30,8 @@ def surviving_ids(customers: DataFrame) -> DataFrame:
     """
     contacts = contact_keys(customers)
     shared = contacts.groupBy("contact").agg(F.min("customer_id").alias("first_id"), F.count("*").alias("holders"))
-    links = lookup(contacts, shared.where("holders > 1"), ["contact"], "inner").select("customer_id", "first_id")
-    return connected_components(links).toDF("customer_id", "surviving_id")
+    links = lookup(contacts, shuffled(shared.where("holders > 1")), ["contact"], "inner")
+    return connected_components(links.select("customer_id", "first_id")).toDF("customer_id", "surviving_id")
 
 
 def with_group(rows: DataFrame, survivors: DataFrame) -> DataFrame:

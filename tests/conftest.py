@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 from keelbook.session import get_session
 from keelbook.sources.database import Database
 from keelbook.sources.outputs import OutputFolder
+from keelbook.sources.scratch import Scratch
 from tests.odd_database import odd_tables
-from tests.support import Stopped, sample_folder, write_database
+from tests.support import Stopped, plan_metric, sample_folder, write_database
 
 
 @pytest.fixture(scope="session")
@@ -47,6 +48,22 @@ def out(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def broadcast_rows(monkeypatch):
+    """Counts the rows that are broadcast for a result and for the intermediate tables on the way to it."""
+    counts, save = [], Scratch.save
+
+    def count(rows):
+        return plan_metric(rows, "BroadcastExchange", "numOutputRows")
+
+    def count_and_save(scratch, rows, *partition_by, **options):
+        counts.append(count(rows))
+        return save(scratch, rows, *partition_by, **options)
+
+    monkeypatch.setattr(Scratch, "save", count_and_save)
+    return lambda result: sum(counts) + count(result)
+
+
 @pytest.fixture
 def stopped_at(monkeypatch):
     """A context in which a job must die after writing the named result, but before publishing it."""

@@ -160,6 +160,16 @@ def candidates(spark, customers: list[dict]) -> set[tuple]:
     return set(rows_of(candidate_pairs(table, surviving_ids(table)), "first_customer_id", "second_customer_id"))
 
 
+def test_neither_customers_nor_their_blocks_are_broadcast(spark, broadcast_rows):
+    # The customers and their mail addresses are made up for the test.
+    customers = [{name: f"{name} {n}" for name in COMPARED} for n in range(100)]
+    customers = [row | {"accounting_email": f"{n}@example.com"} for n, row in enumerate(customers)]
+    table = frame(spark, "customer_master", [*customers, customers[0] | {"city": "moved"}])
+    pairs = candidate_pairs(table, surviving_ids(table))
+    assert rows_of(pairs, "first_customer_id", "second_customer_id", "linked_by_key") == [(1, 101, True)]
+    assert broadcast_rows(pairs) < 10
+
+
 def test_many_exact_copies_form_a_star_and_few_all_meet(spark):
     namesakes = [{"last_name": "Common", "first_name": f"name {number // 2}"} for number in range(2 * MAX_BLOCK)]
     everyone = combinations(range(1, len(namesakes) + 101), 2)
