@@ -2,7 +2,9 @@
 
 from contextlib import contextmanager
 
+import pyarrow as pa
 import pytest
+from pyspark import AccumulatorParam
 from pyspark.sql import SparkSession
 
 from keelbook.session import get_session
@@ -64,6 +66,37 @@ def broadcast_rows(monkeypatch):
     return lambda result: sum(counts) + count(result)
 
 
+@pytest.fixture
+def python_bytes(spark, monkeypatch):
+    """The most bytes that a `mapInArrow` task was sent at once, or that it held in Arrow copies for one result."""
+
+    class Largest(AccumulatorParam):
+        def zero(self, value):
+            return 0
+
+        def addInPlace(self, one, other):
+            return max(one, other)
+
+    frame_type, largest = type(spark.range(0)), spark.sparkContext.accumulator(0, Largest())
+    map_in_arrow = frame_type.mapInArrow
+
+    def map_and_measure(rows, work, schema):
+        def note(batch):
+            largest.add(batch.nbytes)
+            return batch
+
+        def measured(batches):
+            before = pa.total_allocated_bytes()
+            for result in work(map(note, batches)):
+                largest.add(pa.total_allocated_bytes() - before)
+                yield result
+
+        return map_in_arrow(rows, measured, schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", map_and_measure)
+    return largest
+
+
 @pytest.fixture
 def stopped_at(monkeypatch):
     """A context in which a job must die after writing the named result, but before publishing it."""

@@ -223,3 +223,11 @@ def test_chosen_invoices_equal_those_of_a_full_run(spark, odd_source, monkeypatc
     monkeypatch.setattr(relational, "MAX_PUSHED_VALUES", max_pushed_values)
     everything = documents.invoice_xml(spark, odd_source).where("invoice_id IN (1, 2, 5)")
     assert rows_of(documents.invoice_xml(spark, odd_source, invoice_ids=[1, 2, 5, 10**9])) == rows_of(everything)
+
+
+def test_invoice_files_are_filled_without_copies_of_their_text(spark, tmp_path, out, python_bytes):
+    notes = [f"{number:04000}" for number in range(4000)]
+    documents.invoice_xml(spark, write_database(tmp_path / "db", invoices=[{"notes": text} for text in notes]), out)
+    roots = [ElementTree.parse(part).getroot() for part in Path(out, "invoices.xml").glob("part-*")]
+    assert sorted(invoice.get("notes") for root in roots for invoice in root) == notes
+    assert 0 < python_bytes.value < 4 << 20

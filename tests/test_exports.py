@@ -152,6 +152,14 @@ def test_files_are_closed_across_batches_without_a_sort_or_a_shuffle(spark):
     assert list(map(len, arrays)) == [12_500, 12_500, 1] * 2 and sum(arrays, []) == list(range(50_002))
 
 
+def test_tables_reach_python_in_small_batches(spark, tmp_path, out, python_bytes):
+    invoices, customers = ([{"notes": f"{n:04000}"} for n in range(count)] for count in (4000, 1))
+    exports.export_snapshot(spark, write_database(tmp_path / "db", invoices=invoices, customer_master=customers), out)
+    assert sum(len(json.loads(part.read_text())) for part in Path(out).rglob("part-*.txt")) == 4001
+    assert 0 < python_bytes.value < 4 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_the_xml_export_accounts_for_what_another_parser_finds(spark, any_source, out):
     def measure(text: str, data_type: str) -> float:
         if data_type in ("date", "timestamp_ntz"):
