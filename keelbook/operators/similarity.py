@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.sql import constant_sql
-from keelbook.operators.relational import lookup, union_all
+from keelbook.operators.relational import lookup, shuffled, union_all
 from keelbook.sources.scratch import Scratch
 
 MAX_EDITS = 2
@@ -24,28 +24,39 @@ SEGMENTS = 4
 # A bucket is joined directly once either side has at most this many texts, so the work stays linear.
 MAX_DIRECT_PARTNERS = 32
 
+# A text has up to 42 signatures, so a task that took a whole file of texts would get far too many.
+TEXTS_PER_TASK = 20_000
+
 
 def near_texts(queries: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs (`query`, `known`, `distance`) within `MAX_EDITS`. Each input is one column of distinct texts."""
     scratch = Scratch(queries.sparkSession)
     queries, known = (
-        texts.toDF("text").selectExpr("text", "text AS rest", "0L AS bucket") for texts in (queries, known)
+        _in_portions(texts.toDF("text"), scratch).selectExpr("text", "text AS rest", "0L AS bucket")
+        for texts in (queries, known)
     )
     candidates = []
     while True:
         queries, known = _signatures(queries, _edit_shapes()), _signatures(known, _edit_shapes(unchanged=True))
         crowded = scratch.save(_crowded_buckets(queries, known))
         direct = lookup(queries, crowded, ["bucket"], "left_anti").selectExpr("bucket", "text AS query")
-        candidates.append(lookup(direct, known.selectExpr("bucket", "text AS known"), ["bucket"], "inner"))
+        candidates.append(lookup(direct, shuffled(known.selectExpr("bucket", "text AS known")), ["bucket"], "inner"))
         if crowded.isEmpty():
             break
         queries, known = (
-            scratch.save(lookup(side, crowded, ["bucket"], "left_semi").distinct()) for side in (queries, known)
+            _in_portions(lookup(side, crowded, ["bucket"], "left_semi").distinct(), scratch)
+            for side in (queries, known)
         )
     measured = union_all(candidates).selectExpr("query", "known", f"levenshtein(query, known, {MAX_EDITS}) AS distance")
     return measured.where("distance >= 0").distinct()
 
 
+def _in_portions(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Compute `texts` once, and deal them to tasks by their number."""
+    saved, count = scratch.save_counted(texts)
+    return saved.repartition(count // TEXTS_PER_TASK + 1)
+
+
 def _edit_shapes(unchanged: bool = False) -> list[dict[str, int]]:
     """The ways to edit two segments: which ones, and by how many characters each of them grows."""
     shapes = []

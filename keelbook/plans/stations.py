@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.text import fold
+from keelbook.operators.relational import shuffled
 from keelbook.operators.similarity import near_texts
 from keelbook.sources.scratch import materialize
 
@@ -12,10 +13,12 @@ def match_station_names(fill_ups: DataFrame, stations: DataFrame) -> DataFrame:
     """For each typed name that matches no station, every station within two edits of it."""
     known = stations.select(fold("entry_name").alias("known"), F.col("entry_id").alias("station_id"))
     typed = fill_ups.groupBy(fold("station").alias("query")).agg(F.count("*").alias("fill_ups"))
-    unmatched = materialize(typed.where("query != ''").join(known, F.expr("query = known"), "left_anti"))
+    # Spark would move an anti join ahead of the count, and shuffle every fill-up instead of every name.
+    looked_up = typed.where("query != ''").join(shuffled(known), F.expr("query = known"), "left")
+    unmatched = materialize(looked_up.where("known IS NULL").select("query", "fill_ups"))
     return (
         near_texts(unmatched.select("query"), known.select("known").distinct())
-        .join(unmatched, "query")
-        .join(known, "known")
+        .join(shuffled(unmatched), "query")
+        .join(shuffled(known), "known")
         .selectExpr("query AS station_text", "station_id", "distance", "fill_ups")
     )

@@ -9,6 +9,7 @@ import pytest
 from keelbook.operators import overlap, similarity
 from keelbook.operators.graph import connected_components, find_roots
 from keelbook.operators.overlap import overlapping_pairs
+from keelbook.plans.stations import match_station_names
 from tests.support import in_order, rows_of, tuples_frame
 
 
@@ -95,3 +96,12 @@ def test_near_texts_are_exactly_those_within_two_edits(spark, monkeypatch, kind)
     expected = [(query, text, edit_distance(query, text)) for query in queries for text in known]
     frames = (tuples_frame(spark, [(text,) for text in texts], "text string") for texts in (queries, known))
     assert rows_of(similarity.near_texts(*frames)) == in_order(pair for pair in expected if pair[2] <= 2)
+
+
+def test_neither_station_names_nor_their_signatures_are_broadcast(spark, broadcast_rows):
+    names = [letter * 12 for letter in "abcdefghijklmnopqrst"]
+    stations = tuples_frame(spark, list(enumerate(names)), "entry_id bigint, entry_name string")
+    typed = [*names, *(f"{name}z" for name in names * 2), "", None]
+    matches = match_station_names(tuples_frame(spark, [(text,) for text in typed], "station string"), stations)
+    assert rows_of(matches) == [(f"{name}z", key, 1, 2) for key, name in enumerate(names)]
+    assert broadcast_rows(matches) == 0
