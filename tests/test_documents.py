@@ -231,3 +231,17 @@ def test_invoice_files_are_filled_without_copies_of_their_text(spark, tmp_path,
     roots = [ElementTree.parse(part).getroot() for part in Path(out, "invoices.xml").glob("part-*")]
     assert sorted(invoice.get("notes") for root in roots for invoice in root) == notes
     assert 0 < python_bytes.value < 4 << 20
+
+
+def test_few_long_fleet_documents_do_not_reach_python_together(spark, tmp_path, out, python_bytes):
+    source = write_database(
+        tmp_path / "db",
+        master_lists=[{"list_name": "Drivers"}] * 40,
+        cars=[{"driver_id": driver} for driver in range(1, 41)],
+        fill_ups=[{"car_id": car, "notes": "é" * 2000} for car in range(1, 41) for _ in range(100)],
+    )
+    documents.fleet_xml(spark, source, out)
+    roots = [ElementTree.parse(part).getroot() for part in Path(out, "drivers.xml").glob("part-*")]
+    notes = [[fill_up.get("notes") for fill_up in driver.iter("fill-up")] for root in roots for driver in root]
+    assert notes == [["é" * 2000] * 100] * 40
+    assert 0 < python_bytes.value < 4 << 20
